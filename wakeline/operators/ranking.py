@@ -1,0 +1,153 @@
+"""Row numbers and running aggregates within groups of any size.
+
+An ordinary group takes a plain window. A crowded one is cut into bands along the sort order:
+each band takes its own window, and the totals of the bands before it are added by a join.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wakeline.operators.groups import by_group_size
+from wakeline.runtime import materialize
+
+
+class Fold(NamedTuple):
+    """An aggregate that can be taken in parts. It is null over no rows."""
+
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def tally() -> Fold:
+    return Fold(F.lit(1), F.sum, lambda left, right: F.coalesce(left + right, left, right))
+
+
+def least(value: Column | str) -> Fold:
+    return Fold(value, F.min, F.least)
+
+
+def greatest(value: Column | str) -> Fold:
+    return Fold(value, F.max, F.greatest)
+
+
+def number_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``name``, counting each group's rows from 0 along ``order``, which must have no ties."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    return by_group_size(
+        rows,
+        keys,
+        whole=lambda group: group.withColumn(name, position),
+        split=lambda group: number_in_bands(group, keys, order, name),
+        census=census,
+    )
+
+
+def number_in_bands(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """:func:`number_rows` for groups that are known to be crowded."""
+    counted = _fold_in_bands(rows, list(keys), list(order), {name: tally()}, {})
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)).cast("int"))
+
+
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    *,
+    before: Mapping[str, Fold],
+    overall: Mapping[str, Fold] | None = None,
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Add aggregates over each row's group.
+
+    Those in ``before`` cover the rows whose non-null ``order`` is strictly smaller than the
+    row's own, and those in ``overall`` cover the whole group.
+    """
+    keys, overall = list(keys), overall or {}
+    return by_group_size(
+        rows,
+        keys,
+        whole=lambda group: _running_in_windows(group, keys, order, before, overall),
+        split=lambda group: running_in_bands(group, keys, order, before, overall),
+        census=census,
+    )
+
+
+def running_in_bands(
+    rows: DataFrame,
+    keys: list[str],
+    order: str,
+    before: Mapping[str, Fold],
+    overall: Mapping[str, Fold],
+) -> DataFrame:
+    """:func:`with_running` for crowded groups. Ties are folded first, as a band can't cut them."""
+    parts = [fold.aggregate(fold.value).alias(name) for name, fold in {**before, **overall}.items()]
+    levels = _fold_in_bands(
+        rows.groupBy(*keys, order).agg(*parts),
+        keys,
+        [order],
+        {name: fold._replace(value=name) for name, fold in before.items()},
+        {name: fold._replace(value=name) for name, fold in overall.items()},
+    )
+    return rows.join(levels, [*keys, order])
+
+
+def _running_in_windows(
+    rows: DataFrame,
+    keys: list[str],
+    order: str,
+    before: Mapping[str, Fold],
+    overall: Mapping[str, Fold],
+) -> DataFrame:
+    group = Window.partitionBy(keys)
+    by_level = group.orderBy("_level")
+    smaller = by_level.rangeBetween(Window.unboundedPreceding, -1)
+    everyone = by_level.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {
+        name: fold.aggregate(fold.value).over(frame)
+        for folds, frame in ((before, smaller), (overall, everyone))
+        for name, fold in folds.items()
+    }
+    levelled = rows.withColumn("_level", F.dense_rank().over(group.orderBy(order)))
+    return levelled.withColumns(columns).drop("_level")
+
+
+def _fold_in_bands(
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    before: Mapping[str, Fold],
+    overall: Mapping[str, Fold],
+) -> DataFrame:
+    # Range boundaries come from a sample, so the bands are stored before anything relies on them.
+    ranged = rows.repartitionByRange(*keys, *order)
+    banded = materialize(ranged.withColumn("_band", F.spark_partition_id()))
+    band = [*keys, "_band"]
+
+    group = Window.partitionBy(keys)
+    earlier_bands = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    carried = banded.groupBy(band).agg(
+        *(
+            fold.aggregate(fold.aggregate(fold.value)).over(frame).alias(f"_carried_{name}")
+            for folds, frame in ((before, earlier_bands), (overall, group))
+            for name, fold in folds.items()
+        )
+    )
+
+    earlier_rows = Window.partitionBy(band).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    columns = {name: F.col(f"_carried_{name}") for name in (*before, *overall)}
+    for name, fold in before.items():
+        columns[name] = fold.merge(columns[name], fold.aggregate(fold.value).over(earlier_rows))
+    helpers = [column for column in carried.columns if column not in keys]
+    return banded.join(carried, band).withColumns(columns).drop(*helpers)
