@@ -1,36 +1,46 @@
 """Each boat's own story: its names, its speed and its progress."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import MICROS_PER_DAY, wall_micros
 from wakeline.functions.geo import MAX_DAY_RUN_NM
-from wakeline.operators.series import along_boat, reports, so_far, with_run_number
+from wakeline.operators.ordered import GroupOrder, per_group, with_run_number
+from wakeline.operators.series import reports
 from wakeline.schemas import BOAT
 
 
-def _latest_dtf():
+def _boat_reports(silver: DataFrame, *columns: str) -> DataFrame:
+    """The reports, so partitioned that work by boat needs no second shuffle unless one is hot."""
+    return per_group(silver, BOAT, lambda rows, _along: reports(rows, *columns))
+
+
+def _latest_dtf() -> Column:
     return F.max_by("dtf", F.when(F.col("dtf").isNotNull(), F.col("file_ts")))
 
 
 def name_history(silver: DataFrame) -> DataFrame:
     """One row per run of a boat's reports with the same sailor and team, with its span."""
-    named = reports(silver, "sailor", "team").where("sailor != ''")
-    return (
-        with_run_number(named, along_boat("file_ts"), F.struct("sailor", "team"), "version_no")
-        .groupBy(*BOAT, "version_no", "sailor", "team")
-        .agg(
-            F.min("file_ts").alias("valid_from"),
-            F.lead(F.min("file_ts")).over(along_boat("version_no")).alias("valid_to"),
-            F.count("*").alias("reports"),
+
+    def versions(rows: DataFrame, along: GroupOrder) -> DataFrame:
+        named = reports(rows, "sailor", "team").where("sailor != ''")
+        return (
+            with_run_number(named, along, "file_ts", F.struct("sailor", "team"), "version_no")
+            .groupBy(*BOAT, "version_no", "sailor", "team")
+            .agg(
+                F.min("file_ts").alias("valid_from"),
+                F.max_by("next", "file_ts").alias("valid_to"),
+                F.count("*").alias("reports"),
+            )
         )
-    )
+
+    return per_group(silver, BOAT, versions)
 
 
 def summary(silver: DataFrame) -> DataFrame:
     """Per boat: who mostly sailed it, from when to when, how fast and how far."""
     return (
-        reports(silver, "sailor", "speed_30min", "distance_last_report", "dtf")
+        _boat_reports(silver, "sailor", "speed_30min", "distance_last_report", "dtf")
         .groupBy(BOAT)
         .agg(
             F.mode(F.nullif("sailor", F.lit("")), deterministic=True).alias("sailor"),
@@ -47,11 +57,11 @@ def summary(silver: DataFrame) -> DataFrame:
 
 def daily_progress(silver: DataFrame) -> DataFrame:
     """Per boat and day: its closing distance to the finish, and the gain on the day before."""
-    by_day = along_boat("race_day")
+    by_day = Window.partitionBy(BOAT).orderBy("race_day")
     follows_on = F.lag("race_day").over(by_day) == F.date_sub("race_day", 1)
     gain = F.lag("closing_dtf").over(by_day).cast("double") - F.col("closing_dtf")
     return (
-        reports(silver, "report_time", "speed_30min", "dtf")
+        _boat_reports(silver, "report_time", "speed_30min", "dtf")
         .where("report_time IS NOT NULL")
         .groupBy(*BOAT, F.col("report_time").cast("date").alias("race_day"))
         .agg(
@@ -68,7 +78,7 @@ def best_day_runs(silver: DataFrame, places: int = 3) -> DataFrame:
     run = F.col("distance_24h")
     podium = Window.partitionBy("race_id").orderBy(run.desc(), "file_ts", "sail")
     return (
-        reports(silver, "distance_24h")
+        _boat_reports(silver, "distance_24h")
         .where((run > 0) & (run <= MAX_DAY_RUN_NM))
         .groupBy(BOAT)
         .agg(
@@ -89,7 +99,7 @@ def rolling_speed(silver: DataFrame) -> DataFrame:
     """
     micros = F.col("micros")
     rows = (
-        reports(silver, "report_time", "speed_30min")
+        _boat_reports(silver, "report_time", "speed_30min")
         .where("report_time IS NOT NULL")
         .withColumn("micros", wall_micros(F.col("report_time")))
         .withColumn("echo", F.explode(F.array(F.lit(0), F.lit(1))))
@@ -123,26 +133,21 @@ def rolling_speed(silver: DataFrame) -> DataFrame:
 
 def stalls(silver: DataFrame, below_kts: float = 2, min_reports: int = 2) -> DataFrame:
     """Runs of consecutive slow reports, in which a boat was becalmed or stopped."""
-    in_order = along_boat("file_ts")
     slow = F.col("speed_30min") < below_kts
-    return (
-        reports(silver, "speed_30min")
-        .where("speed_30min IS NOT NULL")
-        .withColumns(
-            {
-                "fast_so_far": F.count_if(~slow).over(so_far(in_order)),
-                "next_ts": F.lead("file_ts").over(in_order),
-            }
-        )
-        .where(slow)
-        .groupBy(*BOAT, "fast_so_far")
-        .agg(
-            F.min("file_ts").alias("first_ts"),
-            F.max("file_ts").alias("last_ts"),
-            F.count("*").alias("reports"),
-            F.avg("speed_30min").alias("mean_speed"),
-            F.max_by("next_ts", "file_ts").alias("resumed_ts"),
+
+    def spells(rows: DataFrame, along: GroupOrder) -> DataFrame:
+        speeds = reports(rows, "speed_30min").where("speed_30min IS NOT NULL")
+        return (
+            with_run_number(speeds, along, "file_ts", slow, "run")
+            .where(slow)
+            .groupBy(*BOAT, "run")
+            .agg(
+                F.min("file_ts").alias("first_ts"),
+                F.max("file_ts").alias("last_ts"),
+                F.count("*").alias("reports"),
+                F.avg("speed_30min").alias("mean_speed"),
+                F.max_by("next", "file_ts").alias("resumed_ts"),
+            )
         )
-        .where(F.col("reports") >= min_reports)
-        .drop("fast_so_far")
-    )
+
+    return per_group(silver, BOAT, spells).where(F.col("reports") >= min_reports).drop("run")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import MICROS_PER_DAY, add_hours, hours_between, wall_micros
 from wakeline.functions.geo import MAX_DAY_RUN_NM, MAX_SPEED_KTS
 from wakeline.functions.keys import key_to_time
-from wakeline.operators.series import along_boat, latest_per, reports, so_far
+from wakeline.operators.ordered import GroupOrder, least, per_group, tally, total
+from wakeline.operators.series import latest_per, reports
 from wakeline.runtime import materialize
 from wakeline.schemas import BOAT, SNAPSHOT
 
@@ -29,6 +30,8 @@ _FINAL_APPROACH_HOURS = 6
 _MIN_FINISHED_BOATS = 10
 _UNLEARNT_RANGE = 1.5
 
+_LONGEST_COURSE_NM = 50_000
+
 
 def _plausible_speeds() -> Column:
     return reduce(and_, (F.col(name).between(0, MAX_SPEED_KTS) for name in _SPEEDS))
@@ -72,7 +75,9 @@ def _progress_samples(silver: DataFrame) -> DataFrame:
         .withColumn("past_cutoff", micros - (F.min(micros).over(race) + F.max(micros).over(race)) / 2)
         .where(micros.isNotNull())
     )
-    a_day_later = along_boat("micros").rangeBetween(MICROS_PER_DAY, MICROS_PER_DAY)
+    # Reports a whole number of days apart share their time of day, which keeps the windows short.
+    daily = Window.partitionBy(*BOAT, F.substring("file_ts", -6, 6)).orderBy(micros)
+    a_day_later = daily.rangeBetween(MICROS_PER_DAY, MICROS_PER_DAY)
     return (
         dated.join(snapshots, SNAPSHOT)
         .withColumn("actual_nm", F.col("dtf").cast("double") - F.max("dtf").over(a_day_later))
@@ -89,7 +94,7 @@ def estimate_finish_times(silver: DataFrame, finishers: DataFrame, out: DataFram
     gives the range. A boat is still racing if it is neither in ``finishers`` nor in ``out`` and
     has reported within a day of its race's latest report.
     """
-    passage = materialize(_passage(silver))
+    passage = materialize(per_group(silver, BOAT, _passage))
     latest = materialize(latest_per(passage, BOAT, ["file_ts"]))
     features = ("log_dtf", "log_pace", "log_day_speed", "log_speed_now")
     examples = materialize(_finished_passages(passage, latest, finishers))
@@ -128,25 +133,27 @@ def _on_final_approach() -> Column:
     return F.col("dtf") <= F.col("avg_speed_last_report") * _FINAL_APPROACH_HOURS
 
 
-def _passage(silver: DataFrame) -> DataFrame:
+def _passage(silver: DataFrame, along: GroupOrder) -> DataFrame:
     """Reports with believable figures, and the model's inputs as they stood at each."""
-    in_order = along_boat("file_ts")
-    # A distance that is more than a day's run above the least so far is a typing error.
-    on_course = F.col("dtf") <= F.col("least_dtf") + MAX_DAY_RUN_NM
-    logged = {
-        "log_pace": "pace",
+    believable = (
+        reports(silver, "dtf", *_SPEEDS)
+        .withColumn("as_of", key_to_time(F.col("file_ts")))
+        .where(F.expr("as_of IS NOT NULL AND dtf > 0") & (F.col("dtf") < _LONGEST_COURSE_NM))
+        .where(_plausible_speeds())
+    )
+    so_far = {"seen": tally(), "made_good": total("avg_speed_last_report"), "least": least("dtf")}
+    speeds = {
+        "log_pace": F.expr("made_good / seen"),
         "log_day_speed": "avg_speed_24h",
         "log_speed_now": "avg_speed_30min",
     }
     return (
-        reports(silver, "dtf", *_SPEEDS)
-        .withColumn("as_of", key_to_time(F.col("file_ts")))
-        .where(F.expr("as_of IS NOT NULL AND dtf > 0 AND dtf < 1e5") & _plausible_speeds())
-        .withColumn("pace", F.avg("avg_speed_last_report").over(so_far(in_order)))
-        .withColumn("least_dtf", F.min("dtf").over(so_far(in_order)))
-        .where(on_course)
+        along.with_running(believable, "file_ts", **so_far)
+        # A distance that is more than a day's run above the least so far is a typing error.
+        .where(F.col("dtf") <= F.col("least") + MAX_DAY_RUN_NM)
         .withColumn("log_dtf", F.log("dtf"))
-        .withColumns({name: F.log(F.greatest(speed, F.lit(1))) for name, speed in logged.items()})
+        .withColumns({name: F.log(F.greatest(speed, F.lit(1))) for name, speed in speeds.items()})
+        .drop(*so_far)
     )
 
 

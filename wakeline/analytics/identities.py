@@ -1,17 +1,13 @@
-"""Who is who: boats behind differently written sails, and sailors with long names."""
+"""The boats behind differently written sail numbers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.components import connected_components
-from wakeline.operators.series import latest_per
 from wakeline.operators.typed import with_long_name, with_typed
 from wakeline.runtime import materialize
 from wakeline.schemas import BOAT
 
-# The run of name-like words that a cell starts with. A name is looked for anywhere within it.
-_NAME_LIKE = r"\A(?:[\p{L}\p{M}'’.-]++ )++"
-
 
 def resolve_boats(bronze: DataFrame, long_names: DataFrame | None = None) -> DataFrame:
     """Per race and sail: the most used spelling of its boat, and how many spellings there are.
@@ -40,103 +36,3 @@ def resolve_boats(bronze: DataFrame, long_names: DataFrame | None = None) -> Dat
         F.count("*").alias("spellings"),
     )
     return sails.join(boats, ["race_id", "boat"]).select(*BOAT, "row_count", "main_sail", "spellings")
-
-
-def discover_long_names(
-    bronze: DataFrame, long_names: DataFrame, min_sailors: int = 3, min_rows: int = 3
-) -> DataFrame:
-    """Names of more than two words that are not listed yet, with the ``evidence`` for each.
-
-    ``particle``: the words between the first and the last are particles such as *van*, which are
-    learnt as the words that stand inside at least ``min_sailors`` listed names and end none.
-
-    ``teams``: the same words come before different teams in different races. The last must be no
-    particle, nor a word that ``min_sailors`` sailors have in their cells, as team names do.
-
-    Each cell backs only its longest such name, and a name needs ``min_rows`` bronze rows.
-    """
-    cells = (
-        bronze.groupBy("race_id", "skipper_boat")
-        .agg(F.count("*").alias("row_count"))
-        .transform(with_long_name, long_names)
-    )
-    heads = materialize(_heads(cells, _particles(long_names, min_sailors)))
-
-    common_words = (
-        heads.groupBy("last_word")
-        .agg(F.count_distinct("owner").alias("sailors"))
-        .where(F.col("sailors") >= min_sailors)
-    )
-    before_teams = (
-        heads.where("words > 2 AND NOT is_particle")
-        .groupBy("head", "last_word")
-        .agg(F.expr("min(next_word) < max(next_word) AND min(race_id) < max(race_id) AS by_teams"))
-        .where("by_teams")
-        .join(common_words, "last_word", "left_anti")
-        .select("head", "by_teams")
-    )
-    by_particle = F.min(F.when(~F.col("is_particle"), F.col("words")))
-    by_teams = F.max(F.when(F.col("by_teams"), F.col("words")))
-    verdicts = (
-        heads.join(before_teams, "head", "left")
-        .groupBy("cell")
-        .agg(
-            F.greatest(by_particle, by_teams).alias("words"),
-            F.when(by_teams.isNull(), "particle").otherwise("teams").alias("evidence"),
-        )
-        .where("words > 2")
-    )
-    names = (
-        cells.withColumn("cell", F.xxhash64("skipper_boat"))
-        .join(verdicts, "cell")
-        .withColumn("sailor", F.expr("substring_index(skipper_boat, ' ', words)"))
-        .where("length(sailor) >= length(coalesce(long_name, ''))")
-        .groupBy("sailor", "words")
-        .agg(
-            F.count_distinct("race_id").alias("races"),
-            F.sum("row_count").alias("row_count"),
-            F.max("evidence").alias("evidence"),
-        )
-    )
-    return (
-        latest_per(names.withColumn("folded", F.upper("sailor")), ["folded"], ["row_count", "sailor"])
-        .where(F.col("row_count") >= min_rows)
-        .join(long_names, "sailor", "left_anti")
-        .drop("folded")
-    )
-
-
-def _particles(long_names: DataFrame, min_sailors: int) -> DataFrame:
-    words = long_names.distinct().select(F.split("sailor", " ").alias("words"))
-    return (
-        words.select(F.size("words").alias("length"), F.posexplode("words").alias("at", "last_word"))
-        .where("at > 0")
-        .groupBy("last_word")
-        .agg(F.expr(f"count(*) >= {min_sailors} AND bool_and(at < length - 1) AS is_particle"))
-        .where("is_particle")
-    )
-
-
-def _heads(cells: DataFrame, particles: DataFrame) -> DataFrame:
-    """One row for each place from the second word on at which a cell's name could end.
-
-    ``cell``, ``head`` and ``owner`` are hashes of the whole text, of the words up to that place,
-    and of the first two words. They keep the rows short, however long a team's name is.
-    """
-    name_like = F.regexp_count(F.regexp_extract("skipper_boat", _NAME_LIKE, 0), F.lit(" "))
-    return (
-        cells.withColumns({"tokens": F.split("skipper_boat", " "), "name_like": name_like})
-        .withColumn("cell", F.xxhash64("skipper_boat"))
-        .withColumn("words", F.expr("explode(IF(name_like > 1, sequence(2, name_like), NULL))"))
-        .selectExpr(
-            "race_id",
-            "cell",
-            "words",
-            "xxhash64(substring_index(skipper_boat, ' ', words)) AS head",
-            "xxhash64(upper(substring_index(skipper_boat, ' ', 2))) AS owner",
-            "tokens[words - 1] AS last_word",
-            "tokens[words] AS next_word",
-        )
-        .join(particles, "last_word", "left")
-        .fillna({"is_particle": False})
-    )

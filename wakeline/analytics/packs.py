@@ -37,12 +37,11 @@ def boat_packs(silver: DataFrame, reach_nm: float = 10) -> DataFrame:
     """
     reach = chord_of(reach_nm)
     return by_group_size(
-        located_reports(silver),
+        silver,
         SNAPSHOT,
-        whole=lambda boats: _packs_by_sweep(boats, reach),
-        split=lambda boats: _packs_by_cells(boats, reach),
+        whole=lambda rows: _packs_by_sweep(located_reports(rows), reach),
+        split=lambda rows: _packs_by_cells(materialize(located_reports(rows)), reach),
         limit=sweep_limit(silver),
-        census=silver,
     )
 
 

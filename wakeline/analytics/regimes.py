@@ -3,6 +3,7 @@
 from functools import reduce
 from operator import add, and_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,9 @@ from wakeline.schemas import BOAT
 _SPEEDS = ("speed_30min", "speed_last_report", "speed_24h")
 
 # Fitting ends once a pass moves no more than this share of the reports to another regime.
-_SETTLED_SHARE = 0.01
+_SETTLED_SHARE = 0.005
+
+_MAX_ROUGH_PASSES = 200
 
 
 def sailing_regimes(silver: DataFrame, regimes: int = 4) -> DataFrame:
@@ -22,19 +25,14 @@ def sailing_regimes(silver: DataFrame, regimes: int = 4) -> DataFrame:
 
     Lloyd's method starts from equally large groups cut by the sum of the speeds. No pass can
     raise the squared error, so the result is at least as tight as that cut and needs no seed.
-    Each pass is one aggregation that returns a row per regime.
+    Each pass over the reports is one aggregation that returns a row per regime.
     """
     plausible = reduce(and_, (F.col(name).between(0, MAX_SPEED_KTS) for name in _SPEEDS))
     points = materialize(reports(silver, *_SPEEDS).where(plausible))
 
-    total = reduce(add, (F.col(name).cast("double") for name in _SPEEDS))
-    shares = [number / regimes for number in range(1, regimes)]
-    (cuts,) = points.agg(F.percentile_approx(total, shares, 100_000)).first()
-    label = reduce(add, ((total > cut).cast("int") for cut in cuts or ()), F.lit(0))
-
-    previous = F.lit(-1)
+    previous, label = F.lit(-1), _nearest(_rough_centres(points, regimes))
     while True:
-        groups = (
+        groups = sorted(
             points.groupBy(label.alias("label"))
             .agg(
                 F.array(*map(F.avg, _SPEEDS)).alias("centre"),
@@ -45,13 +43,39 @@ def sailing_regimes(silver: DataFrame, regimes: int = 4) -> DataFrame:
         )
         if sum(row.moved for row in groups) <= _SETTLED_SHARE * sum(row.size for row in groups):
             break
-        previous, label = label, _nearest([row.centre for row in sorted(groups)])
+        previous, label = label, _nearest([row.centre for row in groups])
 
     by_day_speed = [row.label for row in sorted(groups, key=lambda row: row.centre[::-1])]
     regime = F.array_position(F.lit(by_day_speed).cast("array<bigint>"), label) - 1
     return points.select(*BOAT, "file_ts", regime.cast("int").alias("regime"))
 
 
+def _rough_centres(points: DataFrame, regimes: int) -> list[list[float]]:
+    """Make the many early passes on a one-knot histogram, which spares them over the reports.
+
+    Speeds run from 0 to 45, so the histogram has at most 46 cubed cells for each starting group.
+    """
+    total = reduce(add, (F.col(name).cast("double") for name in _SPEEDS))
+    shares = [number / regimes for number in range(1, regimes)]
+    (cuts,) = points.agg(F.percentile_approx(total, shares)).first()
+    if cuts is None:
+        return [[0.0] * len(_SPEEDS)]
+    start = reduce(add, ((total > cut).cast("int") for cut in cuts))
+    cells = (
+        points.groupBy(start.alias("label"), *map(F.floor, _SPEEDS))
+        .agg(F.count("*").alias("size"), *(F.avg(name).alias(name) for name in _SPEEDS))
+        .toArrow()
+    )
+    means = np.column_stack([cells[name] for name in _SPEEDS])
+    label, size = np.asarray(cells["label"]), np.asarray(cells["size"])
+    for _ in range(_MAX_ROUGH_PASSES):
+        centres = np.array([np.average(means, 0, size * (label == n)) for n in np.unique(label)])
+        previous, label = label, ((means[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        if np.array_equal(previous, label):
+            break
+    return centres.tolist()
+
+
 def _nearest(centres: list[list[float]]) -> Column:
     """The number of the centre nearest to a report.
 

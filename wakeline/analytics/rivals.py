@@ -17,7 +17,7 @@ from wakeline.analytics.sphere import (
 )
 from wakeline.functions.geo import EARTH_RADIUS_NM
 from wakeline.operators.groups import by_group_size, map_groups
-from wakeline.operators.ranking import greatest, number_in_bands, running_in_bands
+from wakeline.operators.ordered import InBands, greatest
 from wakeline.runtime import materialize
 from wakeline.schemas import SNAPSHOT, silver_schema
 
@@ -35,12 +35,11 @@ _PAIRS_PER_STEP = 1 << 16
 def nearest_rivals(silver: DataFrame) -> DataFrame:
     """For each located report, the nearest boat of its race and snapshot; the least sail on a tie."""
     return by_group_size(
-        located_reports(silver),
+        silver,
         SNAPSHOT,
-        whole=lambda boats: _nearest_within(boats, SNAPSHOT),
-        split=_nearest_in_crowd,
+        whole=lambda rows: _nearest_within(located_reports(rows), SNAPSHOT),
+        split=lambda rows: _nearest_in_crowd(materialize(located_reports(rows))),
         limit=sweep_limit(silver),
-        census=silver,
     )
 
 
@@ -131,7 +130,8 @@ def _nearest_across_slabs(boats: DataFrame) -> DataFrame:
     """
     # A slanted unit axis, so that boats on one parallel or meridian do not all have one depth.
     depth = F.expr("0.48D * x + 0.6D * y + 0.64D * z")
-    ranked = number_in_bands(boats.withColumn("depth", depth), SNAPSHOT, ["depth", "sail"], "slab")
+    field = InBands(SNAPSHOT)
+    ranked = field.with_position(boats.withColumn("depth", depth), "depth", "sail", name="slab")
     residents = materialize(ranked.withColumn("slab", F.expr(f"slab DIV {sweep_limit(boats)}")))
 
     reach = F.coalesce(F.col("distance_nm") / EARTH_RADIUS_NM, F.lit(2)) + _SLACK
@@ -145,7 +145,7 @@ def _nearest_across_slabs(boats: DataFrame) -> DataFrame:
     marks = materialize(bounds.unionByName(starts, allowMissingColumns=True))
     falls_into = F.zeroifnull("entered")
     visitors = (
-        running_in_bands(marks, SNAPSHOT, "depth", {"entered": greatest("slab")}, {})
+        field.with_smaller(marks, "depth", {"entered": greatest("slab")}, {})
         .where("sail IS NOT NULL")
         .groupBy(*_REPORT, *AXES)
         .agg(F.explode(F.sequence(F.min(falls_into), F.max(falls_into))).alias("slab"))

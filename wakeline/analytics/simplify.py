@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.analytics.tracks import linked_fixes
 from wakeline.functions.geo import dateline_shift
 from wakeline.operators.groups import by_group_size, group_starts, map_groups
-from wakeline.operators.series import along_boat, fixes, so_far
+from wakeline.operators.ordered import GroupOrder, InBands, InWindows, tally, total
 from wakeline.runtime import materialize
 from wakeline.schemas import BOAT, ddl
 
@@ -21,42 +22,52 @@ _PIECE = [*BOAT, "piece"]
 
 def simplify_tracks(silver: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """The fixes that keep each track within ``tolerance`` degrees, numbered from 1 per boat."""
-    in_order = along_boat("report_time")
-    longitude = F.col("longitude").cast("double")
-    points = (
-        fixes(silver)
-        .withColumn("turn", dateline_shift(F.lag(longitude).over(in_order), longitude))
-        .select(
-            *BOAT,
-            "report_time",
-            "latitude",
-            "longitude",
-            (longitude + F.sum("turn").over(so_far(in_order))).alias("x"),
-            F.col("latitude").cast("double").alias("y"),
-            F.row_number().over(in_order).alias("fix_no"),
-            F.lit(1).alias("piece"),
-        )
+    kept = by_group_size(
+        silver,
+        BOAT,
+        whole=lambda rows: _thin_in_tasks(_plane_points(rows, InWindows(BOAT)), BOAT, tolerance),
+        split=lambda rows: _thin_long_tracks(_plane_points(rows, InBands(BOAT)), tolerance),
     )
-    return (
-        _thin(points, tolerance, census=silver.withColumn("piece", F.lit(1)))
-        # A piece is numbered by its first fix, which also ends the piece before.
-        .where("piece = 1 OR fix_no > piece")
-        .withColumn("point_no", F.row_number().over(in_order))
-        .select(*BOAT, "report_time", "point_no", "latitude", "longitude")
+    return kept.selectExpr(*BOAT, "report_time", "int(point_no) point_no", "latitude", "longitude")
+
+
+def _plane_points(silver: DataFrame, along: GroupOrder) -> DataFrame:
+    """The fixes, numbered from 1, with longitudes unrolled across the 180th meridian as ``x``."""
+    turn = dateline_shift(F.col("before.longitude"), F.col("longitude"))
+    turning = linked_fixes(silver, along).withColumn("turn", turn).drop("before", "here", "after")
+    return along.with_running(turning, "report_time", turns=total("turn"), fix_no=tally()).selectExpr(
+        *BOAT,
+        "report_time",
+        "latitude",
+        "longitude",
+        "double(longitude) + turns AS x",
+        "double(latitude) AS y",
+        "fix_no",
     )
 
 
-def _thin(points: DataFrame, tolerance: float, census: DataFrame | None = None) -> DataFrame:
+def _thin_in_tasks(points: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
     def kernel(table: pa.Table, piece: np.ndarray) -> pa.Table:
-        return table.filter(_kept(np.asarray(table["x"]), np.asarray(table["y"]), piece, tolerance))
-
-    return by_group_size(
-        points,
-        _PIECE,
-        whole=lambda short: map_groups(short, _PIECE, ["fix_no"], kernel, ddl(short)),
-        split=lambda long: _thin(_split_once(long, tolerance), tolerance),
-        census=census,
-    )
+        kept = _kept(np.asarray(table["x"]), np.asarray(table["y"]), piece, tolerance)
+        point_no = np.arange(kept.sum()) - group_starts(piece[kept])[piece[kept]] + 1
+        return table.filter(kept).append_column("point_no", pa.array(point_no))
+
+    return map_groups(points, keys, ["report_time"], kernel, f"{ddl(points)}, point_no bigint")
+
+
+def _thin_long_tracks(points: DataFrame, tolerance: float) -> DataFrame:
+    def thin(long_pieces: DataFrame) -> DataFrame:
+        return by_group_size(
+            _split_once(materialize(long_pieces), tolerance),
+            _PIECE,
+            whole=lambda short_pieces: _thin_in_tasks(short_pieces, _PIECE, tolerance),
+            split=thin,
+        )
+
+    # A piece is numbered by its first fix, which also ends the piece before.
+    kept = thin(points.withColumn("piece", F.lit(1))).where("piece = 1 OR fix_no > piece")
+    kept = materialize(kept.select(points.columns))
+    return InBands(BOAT).with_running(kept, "report_time", point_no=tally())
 
 
 def _kept(x: np.ndarray, y: np.ndarray, piece: np.ndarray, tolerance: float) -> np.ndarray:

@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import hours_between
 from wakeline.operators.inversions import count_inversions
-from wakeline.operators.ranking import greatest, least, tally, with_running
-from wakeline.operators.series import along_boat, reports, with_run_number
+from wakeline.operators.ordered import (
+    GroupOrder,
+    InWindows,
+    greatest,
+    least,
+    per_group,
+    tally,
+    with_run_number,
+)
+from wakeline.operators.series import reports
 from wakeline.schemas import BOAT, SNAPSHOT
 
 # Reports meet the front's history in stretches of the course. The last one is open-ended.
@@ -20,29 +28,37 @@ def _contenders(silver: DataFrame, *columns: str) -> DataFrame:
 
 def standings(silver: DataFrame) -> DataFrame:
     """Every boat's place at every snapshot, its gaps, and the places gained since its last report."""
-    field = with_running(
-        _contenders(silver),
-        SNAPSHOT,
-        "dtf",
-        before={"ahead": tally(), "next_dtf": greatest("dtf")},
-        overall={"boats": tally(), "leader_dtf": least("dtf")},
-        census=silver,
-    )
-    return field.selectExpr(
-        *SNAPSHOT,
-        "sail",
-        "dtf",
-        "int(coalesce(ahead, 0) + 1) AS place",
-        "boats",
-        "double(dtf) - leader_dtf AS gap_leader",
-        "double(dtf) - next_dtf AS gap_ahead",
-    ).withColumn("places_gained", F.lag("place").over(along_boat("file_ts")) - F.col("place"))
+
+    def places(rows: DataFrame, field: GroupOrder) -> DataFrame:
+        ranked = field.with_smaller(
+            _contenders(rows),
+            "dtf",
+            smaller={"ahead": tally(), "next_dtf": greatest("dtf")},
+            overall={"boats": tally(), "leader_dtf": least("dtf")},
+        )
+        return ranked.selectExpr(
+            *SNAPSHOT,
+            "sail",
+            "dtf",
+            "int(coalesce(ahead, 0) + 1) AS place",
+            "boats",
+            "double(dtf) - leader_dtf AS gap_leader",
+            "double(dtf) - next_dtf AS gap_ahead",
+        )
+
+    def gains(rows: DataFrame, along: GroupOrder) -> DataFrame:
+        linked = along.with_neighbours(rows, "file_ts", F.col("place"))
+        return linked.selectExpr(*placed.columns, "before - place AS places_gained")
+
+    placed = per_group(silver, SNAPSHOT, places)
+    return per_group(placed, BOAT, gains, census=silver)
 
 
 def lead_spells(silver: DataFrame) -> DataFrame:
     """Runs of snapshots with the same leader, with the greatest margin of each.
 
     Each task passes on only its first two boats of a snapshot, so a large field is never gathered.
+    The window along a race then sees one row per snapshot.
     """
     place = F.row_number().over(Window.partitionBy(SNAPSHOT).orderBy("dtf", "sail"))
     margin = F.when(F.count("*") > 1, F.max("dtf").cast("double") - F.min("dtf"))
@@ -53,9 +69,8 @@ def lead_spells(silver: DataFrame) -> DataFrame:
         .groupBy(SNAPSHOT)
         .agg(F.min_by("sail", "place").alias("sail"), margin.alias("margin"))
     )
-    in_order = Window.partitionBy("race_id").orderBy("file_ts")
     return (
-        with_run_number(leaders, in_order, F.col("sail"), "spell_no")
+        with_run_number(leaders, InWindows(["race_id"]), "file_ts", F.col("sail"), "spell_no")
         .groupBy("race_id", "spell_no", "sail")
         .agg(
             F.min("file_ts").alias("first_ts"),
@@ -72,20 +87,20 @@ def overtakes(silver: DataFrame) -> DataFrame:
     A pass is an inversion between the order before and the order now, so passes are counted by
     sorting and no pair of boats is ever formed.
     """
-    contenders = _contenders(silver)
+
+    def with_before(rows: DataFrame, along: GroupOrder) -> DataFrame:
+        return along.with_neighbours(_contenders(rows), "file_ts", F.struct("file_ts", "dtf"))
+
+    contenders = per_group(silver, BOAT, with_before)
     race_before = F.lag("file_ts").over(Window.partitionBy("race_id").orderBy("file_ts"))
     steps = contenders.select(SNAPSHOT).distinct().withColumn("race_before", race_before)
-    moves = (
-        contenders.withColumn("before", F.lag(F.struct("file_ts", "dtf")).over(along_boat("file_ts")))
-        .join(steps, SNAPSHOT)
-        .selectExpr(
-            *SNAPSHOT,
-            "sail",
-            "coalesce(before.dtf, dtf) AS x",
-            "dtf AS y",
-            # A boat that missed the race's previous snapshot takes no part in this step.
-            "IF(before.file_ts = race_before, 1L, 0L) AS weight",
-        )
+    moves = contenders.join(steps, SNAPSHOT).selectExpr(
+        *SNAPSHOT,
+        "sail",
+        "coalesce(before.dtf, dtf) AS x",
+        "dtf AS y",
+        # A boat that missed the race's previous snapshot takes no part in this step.
+        "IF(before.file_ts = race_before, 1L, 0L) AS weight",
     )
     return (
         count_inversions(moves, SNAPSHOT, ["sail"], census=silver)

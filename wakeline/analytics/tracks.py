@@ -11,20 +11,18 @@ from wakeline.functions.geo import (
     initial_bearing,
     wrap_longitude,
 )
-from wakeline.operators.series import along_boat, fixes, so_far
+from wakeline.operators.ordered import GroupOrder, per_group, total
+from wakeline.operators.series import fixes
 from wakeline.schemas import BOAT
 
 # A shorter leg has no meaningful course.
 _MIN_LEG_NM = 0.001
 
 
-def _with_neighbours(silver: DataFrame) -> tuple[DataFrame, Column, Column, Column]:
-    """The fixes, and structs of time and position for the previous, this and the next one."""
-    fix = F.expr("struct(report_time, double(latitude) AS latitude, double(longitude) AS longitude)")
-    in_order = along_boat("report_time")
-    track = fixes(silver).withColumn("here", fix)
-    neighbours = {"before": F.lag("here").over(in_order), "after": F.lead("here").over(in_order)}
-    return track.withColumns(neighbours), F.col("before"), F.col("here"), F.col("after")
+def linked_fixes(silver: DataFrame, along: GroupOrder) -> DataFrame:
+    """The fixes, with time and position as structs ``before``, ``here`` and ``after``."""
+    fix = F.expr("struct(report_time, double(latitude) latitude, double(longitude) longitude)")
+    return along.with_neighbours(fixes(silver), "report_time", fix).withColumn("here", fix)
 
 
 def _hours(start: Column, end: Column) -> Column:
@@ -37,28 +35,33 @@ def _speed(start: Column, end: Column) -> Column:
 
 def legs(silver: DataFrame) -> DataFrame:
     """Length, speed and course from each fix's predecessor, and the miles sailed so far."""
-    track, before, here, _ = _with_neighbours(silver)
-    length = F.col("distance_nm")
-    return (
-        track.where(before.isNotNull())
-        .withColumn("distance_nm", distance_nm(before, here))
-        .select(
-            *BOAT,
-            "report_time",
-            before["report_time"].alias("from_time"),
-            length,
-            (length / _hours(before, here)).alias("speed_kts"),
-            F.when(length >= _MIN_LEG_NM, initial_bearing(before, here)).alias("bearing"),
-            F.sum(length).over(so_far(along_boat("report_time"))).alias("sailed_nm"),
+    before, here, length = F.col("before"), F.col("here"), F.col("distance_nm")
+
+    def measure(rows: DataFrame, along: GroupOrder) -> DataFrame:
+        measured = (
+            linked_fixes(rows, along)
+            .where(before.isNotNull())
+            .withColumn("distance_nm", distance_nm(before, here))
+            .select(
+                *BOAT,
+                "report_time",
+                before["report_time"].alias("from_time"),
+                length,
+                (length / _hours(before, here)).alias("speed_kts"),
+                F.when(length >= _MIN_LEG_NM, initial_bearing(before, here)).alias("bearing"),
+            )
         )
-    )
+        return along.with_running(measured, "report_time", sailed_nm=total(length))
+
+    return per_group(silver, BOAT, measure)
 
 
 def spikes(silver: DataFrame, max_kts: float = MAX_SPEED_KTS) -> DataFrame:
     """Single fixes that no boat could have reached and left, between two that agree."""
-    track, before, here, after = _with_neighbours(silver)
+    before, here, after = F.col("before"), F.col("here"), F.col("after")
     return (
-        track.withColumns({"speed_in": _speed(before, here), "speed_out": _speed(here, after)})
+        per_group(silver, BOAT, linked_fixes)
+        .withColumns({"speed_in": _speed(before, here), "speed_out": _speed(here, after)})
         .where((F.col("speed_in") > max_kts) & (F.col("speed_out") > max_kts))
         .where(_speed(before, after) <= max_kts)
         .select(*BOAT, "report_time", "latitude", "longitude", "speed_in", "speed_out")
@@ -67,8 +70,9 @@ def spikes(silver: DataFrame, max_kts: float = MAX_SPEED_KTS) -> DataFrame:
 
 def line_crossings(silver: DataFrame) -> DataFrame:
     """The legs that cross the equator or the 180th meridian, and how many hours in they do."""
-    track, before, here, _ = _with_neighbours(silver)
-    lat1, lon1, lat2, lon2 = (fix[axis] for fix in (before, here) for axis in ("latitude", "longitude"))
+    before, here = F.col("before"), F.col("here")
+    lat1, lat2 = before["latitude"], here["latitude"]
+    lon1, lon2 = before["longitude"], here["longitude"]
     shift = dateline_shift(lon1, lon2)
 
     def crossing(line: str, direction: Column, to_line: Column, step: Column) -> Column:
@@ -82,15 +86,13 @@ def line_crossings(silver: DataFrame) -> DataFrame:
 
     southward = F.when(lat2 < 0, "south").otherwise("north")
     eastward = F.when(shift > 0, "east").otherwise("west")
+    equator = crossing("equator", southward, lat1, lat2 - lat1)
+    dateline = crossing("antimeridian", eastward, 180 - F.abs(lon1), lon2 + shift - lon1)
     over_equator, over_dateline = (lat1 < 0) != (lat2 < 0), shift != 0
-    crossed = F.array(
-        F.when(over_equator, crossing("equator", southward, lat1, lat2 - lat1)),
-        F.when(
-            over_dateline, crossing("antimeridian", eastward, 180 - F.abs(lon1), lon2 + shift - lon1)
-        ),
-    )
+    crossed = F.array(F.when(over_equator, equator), F.when(over_dateline, dateline))
     return (
-        track.where(over_equator | over_dateline)
+        per_group(silver, BOAT, linked_fixes)
+        .where(over_equator | over_dateline)
         .select(*BOAT, before["report_time"].alias("from_time"), F.inline(crossed))
         .where("line_name IS NOT NULL")
     )
@@ -98,28 +100,29 @@ def line_crossings(silver: DataFrame) -> DataFrame:
 
 def resample_hourly(silver: DataFrame, max_gap_hours: float = 12) -> DataFrame:
     """Each boat's position at every full hour that is a fix or lies in a short gap between two."""
-    track, _, here, after = _with_neighbours(silver)
-    start, grid_time = here["report_time"], F.col("grid_time")
-    end = F.when(_hours(here, after) <= max_gap_hours, after["report_time"]).otherwise(start)
+    here, after, grid_time = F.col("here"), F.col("after"), F.col("grid_time")
+    start, gap = here["report_time"], _hours(here, after)
     turn = dateline_shift(here["longitude"], after["longitude"])
-    per_hour = {
-        "north": (after["latitude"] - here["latitude"]) / _hours(here, after),
-        "east": (after["longitude"] + turn - here["longitude"]) / _hours(here, after),
+    onward = {
+        "end": F.when(gap <= max_gap_hours, after["report_time"]).otherwise(start),
+        "north_per_hour": (after["latitude"] - here["latitude"]) / gap,
+        "east_per_hour": (after["longitude"] + turn - here["longitude"]) / gap,
     }
 
     def moved(axis: str, rate: str) -> Column:
         return here[axis] + F.zeroifnull(F.col(rate) * hours_between(start, grid_time))
 
     return (
-        track.withColumns({"end": end, **per_hour})
+        per_group(silver, BOAT, linked_fixes)
+        .withColumns(onward)
         .withColumn("hour", F.explode(F.sequence(clock_hour(start), clock_hour(F.col("end")))))
         .withColumn("grid_time", hour_start(F.col("hour")))
         .where((grid_time == start) | ((grid_time > start) & (grid_time < F.col("end"))))
         .select(
             *BOAT,
             grid_time,
-            moved("latitude", "north").alias("latitude"),
-            wrap_longitude(moved("longitude", "east")).alias("longitude"),
+            moved("latitude", "north_per_hour").alias("latitude"),
+            wrap_longitude(moved("longitude", "east_per_hour")).alias("longitude"),
             (grid_time > start).alias("interpolated"),
         )
     )

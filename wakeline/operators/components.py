@@ -13,9 +13,7 @@ from wakeline.runtime import materialize
 from wakeline.schemas import ddl
 
 
-def connected_components(
-    edges: DataFrame, keys: Sequence[str], census: DataFrame | None = None
-) -> DataFrame:
+def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``node`` of the edges ``a`` to ``b``, with the least node it reaches as ``component``.
 
     Every value of ``keys`` is a graph of its own.
@@ -25,8 +23,7 @@ def connected_components(
         edges.select(*keys, "a", "b"),
         keys,
         whole=lambda small: _label_in_tasks(small, keys),
-        split=lambda large: _contract_to_stars(large, keys),
-        census=census,
+        split=lambda large: _contract_to_stars(materialize(large), keys),
     )
 
 

@@ -32,19 +32,20 @@ def by_group_size(
 ) -> DataFrame:
     """Apply ``whole`` to the groups of at most ``limit`` rows and ``split`` to the crowded ones.
 
-    Both must give the same result: ``whole`` cheaply, with each group in one task, and ``split``
-    with more shuffles but never a group in one place. Groups are counted at once, in ``census``
-    if given: a frame that is cheaper than ``rows`` and undercounts no crowded group. Keys must
-    not be null.
+    Both must give the same result. ``whole`` gets its rows partitioned by ``keys``, and so needs
+    no other shuffle. ``split`` may take many, but must never bring a group into one place.
+
+    Groups are counted at once, in ``census`` if given: a frame that is cheaper than ``rows`` and
+    undercounts no crowded group. Keys must not be null.
     """
     keys = list(keys)
     sizes = (rows if census is None else census).groupBy(keys).count()
     crowded = sizes.where(F.col("count") > (limit or group_limit(rows))).select(keys)
     if crowded.isEmpty():
-        return whole(rows)
+        return whole(rows.repartition(*keys))
     crowded = materialize(crowded)
-    ordinary = whole(rows.join(crowded, keys, "left_anti"))
-    return ordinary.unionByName(split(materialize(rows.join(crowded, keys, "left_semi"))))
+    ordinary = whole(rows.join(crowded, keys, "left_anti").repartition(*keys))
+    return ordinary.unionByName(split(rows.join(crowded, keys, "left_semi")))
 
 
 def map_groups(

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wakeline.operators.groups import by_group_size, group_limit, map_groups
-from wakeline.operators.ranking import number_in_bands
+from wakeline.operators.ordered import InBands
 from wakeline.runtime import materialize
 from wakeline.schemas import ddl
 
@@ -75,8 +75,8 @@ def _count_on_grid(points: DataFrame, keys: list[str], ids: list[str]) -> DataFr
     Each case is the same count on far fewer points.
     """
     size, keep = group_limit(points), [*keys, *ids, "weight"]
-    ranked = number_in_bands(points, keys, ["x", "y", *ids], "x_rank")
-    ranked = number_in_bands(ranked, keys, ["y", "x_rank"], "y_rank")
+    ranked = InBands(keys).with_position(materialize(points), "x", "y", *ids, name="x_rank")
+    ranked = InBands(keys).with_position(ranked, "y", "x_rank", name="y_rank")
     grid = materialize(
         ranked.selectExpr(
             *keep, "x_rank AS x", "y_rank AS y", f"x_rank DIV {size} AS i", f"y_rank DIV {size} AS j"

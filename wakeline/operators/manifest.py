@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.cells import LINE_END, strip
 from wakeline.functions.clock import add_hours, hours_between
-from wakeline.functions.keys import (
-    bronze_key,
-    feed_label,
-    key_to_time,
-    object_key,
-    snapshot_key,
-    time_to_key,
-)
+from wakeline.functions.keys import bronze_key, key_to_time, object_key, snapshot_key, time_to_key
 
 DEFAULT_STEP_HOURS = 4
 
@@ -119,13 +112,3 @@ def schedule_gaps(
             "closing.step_no = last_step_no AS at_end",
         )
     )
-
-
-def races_by_feed(files: DataFrame, feeds: DataFrame) -> DataFrame:
-    """``source_file`` and ``race_id`` of the files that are named after a feed's downloads."""
-    labels = feeds.groupBy(feed_label("url_template").alias("label"))
-    return (
-        files.select("source_file", feed_label("source_file").alias("label"))
-        .join(labels.agg(F.min("race_id").alias("race_id")), "label")
-        .drop("label")
-    )

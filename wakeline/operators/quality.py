@@ -7,9 +7,9 @@ from wakeline.functions.clock import add_hours, hours_between
 from wakeline.functions.geo import MAX_SPEED_KTS, on_globe
 from wakeline.functions.keys import key_to_time
 from wakeline.functions.parsing import time_of_day
-from wakeline.operators.ranking import greatest, least, with_running
+from wakeline.operators.ordered import GroupOrder, greatest, least, per_group
 from wakeline.operators.series import distinct_lines
-from wakeline.operators.typed import typed, with_snapshot_key, with_typed
+from wakeline.operators.typed import with_snapshot_key, with_typed
 from wakeline.runtime import materialize
 from wakeline.schemas import (
     FIGURE_COLUMNS,
@@ -27,25 +27,15 @@ GAP_TOLERANCE_NM = 0.25
 RUN_TOLERANCE_NM = 0.125
 
 
-def _loss_counts(column: str) -> Column:
-    text = F.col(column)
-    if column == "time_text":
-        lost = time_of_day(text).isNull()
-    elif column in POSITION_COLUMNS:
-        lost = F.isnan(typed(column))
-    else:
-        lost = typed(column).isNull()
-    altered = F.lit(0).cast("long")
-    if column in MEASURE_COLUMNS:
-        altered = F.count_if((text.contains("-") | text.contains(",")) & ~lost)
-    missing = F.count("*") - F.count(text)
-    return F.struct(
-        F.lit(column).alias("column_name"),
-        F.count("*").alias("total_rows"),
-        missing.alias("missing"),
-        (F.count_if(lost) - missing).alias("failed"),
-        altered.alias("altered"),
-    )
+def _loss_counts(column: str) -> str:
+    """SQL for one column's counts, over rows with its parsed value and its text in ``raw``."""
+    lost = f"isnan({column})" if column in POSITION_COLUMNS else f"isnull({column})"
+    signed = f"contains(raw.{column}, '-') OR contains(raw.{column}, ',')"
+    altered = f"count_if(({signed}) AND NOT {lost})" if column in MEASURE_COLUMNS else "0L"
+    missing = f"count(*) - count(raw.{column})"
+    return f"""struct(
+        '{column}' AS column_name, count(*) AS total_rows, {missing} AS missing,
+        count_if({lost}) - ({missing}) AS failed, {altered} AS altered)"""
 
 
 def profile_parse_losses(bronze: DataFrame) -> DataFrame:
@@ -53,9 +43,15 @@ def profile_parse_losses(bronze: DataFrame) -> DataFrame:
 
     All columns are counted in one aggregation, and only its totals are turned into rows.
     """
-    counts = F.array(*map(_loss_counts, ("time_text", *POSITION_COLUMNS, *FIGURE_COLUMNS)))
-    totals = bronze.groupBy("race_id").agg(counts.alias("counts"))
-    return totals.select("race_id", F.inline("counts"))
+    numbers = (*POSITION_COLUMNS, *FIGURE_COLUMNS)
+    texts = {"raw": F.struct("time_text", *numbers), "time_text": time_of_day("time_text")}
+    counts = F.array(*(F.expr(_loss_counts(column)) for column in ("time_text", *numbers)))
+    return (
+        with_typed(bronze.withColumns(texts), *numbers)
+        .groupBy("race_id")
+        .agg(counts.alias("counts"))
+        .select("race_id", F.inline("counts"))
+    )
 
 
 def with_failed_checks(bronze: DataFrame) -> DataFrame:
@@ -68,18 +64,21 @@ def with_failed_checks(bronze: DataFrame) -> DataFrame:
         .agg(F.min("row_no").alias("first_row"), F.count("*").alias("listings"))
         .where("listings > 1")
     )
-    off_compass = F.greatest(*(F.abs(typed(name).cast("long") - 180) for name in HEADING_COLUMNS))
+    checked = ("report_time", *POSITION_COLUMNS, *HEADING_COLUMNS, *SPEED_COLUMNS)
     failures = {
-        "time": typed("report_time").isNull(),
+        "time": F.isnull("report_time"),
         "sail": F.col("sail") == "",
-        "position": ~on_globe(*map(typed, POSITION_COLUMNS)),
-        "heading": off_compass > 180,
-        "speed": F.greatest(*map(typed, SPEED_COLUMNS)) > MAX_SPEED_KTS,
+        "position": ~on_globe(),
+        "heading": (F.least(*HEADING_COLUMNS) < 0) | (F.greatest(*HEADING_COLUMNS) > 360),
+        "speed": F.greatest(*SPEED_COLUMNS) > MAX_SPEED_KTS,
         "repeat": F.expr("row_no > first_row"),
     }
     reasons = F.concat_ws(",", *(F.when(failed, name) for name, failed in failures.items()))
-    return listed.join(doubled, ["source_file", "sail"], "left").select(
-        *bronze.columns, reasons.alias("reasons")
+    return (
+        listed.join(doubled, ["source_file", "sail"], "left")
+        .withColumn("raw", F.struct(*bronze.columns))
+        .transform(with_typed, *checked)
+        .select("raw.*", reasons.alias("reasons"))
     )
 
 
@@ -155,15 +154,15 @@ def audit_figures(silver: DataFrame) -> DataFrame:
     """
     unranked = 10**9
     rank = F.regexp_extract("rank_text", r"\A\d{1,9}\z", 0).try_cast("int")
-    lines = distinct_lines(silver, "rank_text", "dtf", "dtl", "speed_30min", "distance_30min")
-    compared = with_running(
-        lines.withColumn("rank", F.coalesce(rank, F.lit(unranked))).drop("rank_text"),
-        ["source_file"],
-        "rank",
-        before={"dtf_ranked_before": greatest("dtf")},
-        overall={"leader_dtf": least("dtf")},
-        census=silver,
-    )
+
+    def with_file_figures(rows: DataFrame, in_file: GroupOrder) -> DataFrame:
+        lines = distinct_lines(rows, "rank_text", "dtf", "dtl", "speed_30min", "distance_30min")
+        return in_file.with_smaller(
+            lines.withColumn("rank", F.coalesce(rank, F.lit(unranked))).drop("rank_text"),
+            "rank",
+            smaller={"dtf_ranked_before": greatest("dtf")},
+            overall={"leader_dtf": least("dtf")},
+        )
 
     def check(name: str, published: str, expected: Column, tolerance: float | None) -> Column:
         figure, due = F.col(published).cast("double"), expected.cast("double")
@@ -178,4 +177,5 @@ def audit_figures(silver: DataFrame) -> DataFrame:
         check("distance_30min", "distance_30min", F.col("speed_30min") / 2, RUN_TOLERANCE_NM),
         check("rank", "dtf", F.when(F.col("rank") < unranked, F.col("dtf_ranked_before")), None),
     )
+    compared = per_group(silver, ["source_file"], with_file_figures)
     return compared.select(*LINE, F.inline(findings)).where("check_name IS NOT NULL")

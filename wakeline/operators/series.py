@@ -1,12 +1,8 @@
-"""Clean per-boat time series from silver, which keeps replayed files and doubled boats.
-
-Copies are folded inside each task before anything is shuffled. What is left has at most one row
-per boat and moment, so the calendar bounds a window over one boat, however many rows name it.
-"""
+"""Clean per-boat time series from silver, which keeps replayed files and doubled boats."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import on_globe
@@ -15,7 +11,10 @@ from wakeline.schemas import BOAT, LINE, SILVER_TYPES
 
 
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the one row that comes last in ``order``."""
+    """For each key, the one row that comes last in ``order``.
+
+    Where rows have to be shuffled, each task first folds its own, so a hot key costs no more.
+    """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
@@ -45,20 +44,3 @@ def fixes(silver: DataFrame, *columns: str) -> DataFrame:
     return latest_per(usable, key, LINE).select(
         *key, "latitude", "longitude", *_finite_columns(columns)
     )
-
-
-def along_boat(order: str) -> WindowSpec:
-    """A window over one boat's series."""
-    return Window.partitionBy(BOAT).orderBy(order)
-
-
-def so_far(window: WindowSpec) -> WindowSpec:
-    """The frame from a window's first row to the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def with_run_number(rows: DataFrame, window: WindowSpec, value: Column, name: str) -> DataFrame:
-    """Add ``name``, which counts from 1 the runs of equal ``value`` along ``window``."""
-    starts_run = ~F.lag(value).over(window).eqNullSafe(value)
-    run_number = F.count_if(name).over(so_far(window)).cast("int")
-    return rows.withColumn(name, starts_run).withColumn(name, run_number)

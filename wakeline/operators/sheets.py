@@ -18,7 +18,7 @@ from wakeline.operators.layout import (
     accepted,
     last_filled,
 )
-from wakeline.operators.ranking import number_rows
+from wakeline.operators.ordered import number_rows
 from wakeline.schemas import BOAT, BRONZE_COLUMNS
 
 
@@ -64,7 +64,7 @@ def drop_leading_columns(rows: DataFrame, form: SheetFormat = STANDARD_FORMAT) -
 
 def renumber_rows(rows: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Add ``row_no``, which counts each sheet's remaining rows from 0 in sheet order."""
-    return number_rows(rows, ["source_file"], ["row_idx"], "row_no", census)
+    return number_rows(rows, ["source_file"], "row_idx", name="row_no", census=census)
 
 
 def name_columns(rows: DataFrame) -> DataFrame:

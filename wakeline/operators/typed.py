@@ -45,17 +45,11 @@ def with_long_name(rows: DataFrame, long_names: DataFrame | None = None) -> Data
     return candidates.withColumn("long_name", longest).drop("_first", "_names")
 
 
-def typed(column: str) -> Column:
-    """The expression for a silver value over a bronze row.
-
-    ``sailor`` and ``team`` need :func:`with_long_name`, and ``report_time`` needs ``file_ts``.
-    """
+def _value(column: str) -> Column:
     if column in POSITION_COLUMNS:
         return parse_coordinate(column)
     if column in HEADING_COLUMNS:
         return parse_heading(column)
-    if column in MEASURE_COLUMNS:
-        return parse_measure(column)
     match column:
         case "rank_text":
             return F.col(column)
@@ -73,15 +67,26 @@ def typed(column: str) -> Column:
 
 
 def with_typed(rows: DataFrame, *columns: str) -> DataFrame:
-    """Add the named silver values, each in place of any bronze column of the same name."""
-    return rows.withColumns({column: typed(column) for column in columns})
+    """Add the named silver values, each in place of any bronze column of the same name.
+
+    ``sailor`` and ``team`` need :func:`with_long_name`, and ``report_time`` needs ``file_ts``.
+    """
+    measures = [name for name in columns if name in MEASURE_COLUMNS]
+    values = {name: _value(name) for name in columns if name not in measures}
+    if not measures:
+        return rows.withColumns(values)
+    # The measures share one parser over an array. Spelt out for each column, the generated method
+    # grows past the size that the JVM compiles, and typing takes several times as long.
+    values["_measures"] = F.transform(F.array(*measures), parse_measure)
+    unpacked = {name: F.get("_measures", position) for position, name in enumerate(measures)}
+    return rows.withColumns(values).withColumns(unpacked).drop("_measures")
 
 
 def to_silver(bronze: DataFrame, long_names: DataFrame | None = None) -> DataFrame:
     """All 22 silver values of bronze rows that have a ``file_ts``, after the rows' lineage."""
     lineage = [column for column in LINEAGE_COLUMNS if column in bronze.columns]
-    values = (typed(column).alias(column) for column in VALUE_COLUMNS)
-    return with_long_name(bronze, long_names).select(*lineage, *values)
+    typed = with_typed(with_long_name(bronze, long_names), *VALUE_COLUMNS)
+    return typed.select(*lineage, *VALUE_COLUMNS)
 
 
 def as_published(silver: DataFrame) -> DataFrame:

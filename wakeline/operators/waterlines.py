@@ -3,7 +3,7 @@
 A waterline is a batch high-water mark and not a stream's watermark. Keys compare as text.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.cells import strip
@@ -29,14 +29,14 @@ def with_waterline(rows: DataFrame, waterline: Waterline) -> DataFrame:
     return rows.join(waterline, "race_id", "left").fillna({"waterline": START_MARK})
 
 
-def after_waterline(rows: DataFrame, waterline: Waterline) -> DataFrame:
-    """The rows whose ``file_ts`` is strictly above the waterline. Strays are on neither side."""
-    return with_waterline(rows, waterline).where("file_ts > waterline").drop("waterline")
+def is_new() -> Column:
+    """Whether ``file_ts`` is strictly above ``waterline``. Null for a stray, which has no side."""
+    return F.expr("file_ts > waterline")
 
 
-def up_to_waterline(rows: DataFrame, waterline: Waterline) -> DataFrame:
-    """The rows whose ``file_ts`` is at or below the waterline, which a load passes over."""
-    return with_waterline(rows, waterline).where("file_ts <= waterline").drop("waterline")
+def after_waterline(rows: DataFrame, waterline: Waterline) -> DataFrame:
+    """The rows of snapshots that are newer than the waterline."""
+    return with_waterline(rows, waterline).where(is_new()).drop("waterline")
 
 
 def _files(rows: DataFrame) -> DataFrame:
@@ -49,11 +49,7 @@ def _files(rows: DataFrame) -> DataFrame:
 
 def classify_files(rows: DataFrame, waterline: Waterline) -> DataFrame:
     """Per bronze file: its snapshot key, and whether the next load finds it new, old or stray."""
-    disposition = (
-        F.when(F.expr("file_ts IS NULL"), "stray")
-        .when(F.expr("file_ts > waterline"), "new")
-        .otherwise("old")
-    )
+    disposition = F.when(is_new(), "new").when(~is_new(), "old").otherwise("stray")
     return with_waterline(_files(rows), waterline).select(
         "race_id",
         "source_file",
@@ -68,7 +64,7 @@ def classify_files(rows: DataFrame, waterline: Waterline) -> DataFrame:
 
 def next_waterline(rows: DataFrame, waterlines: DataFrame) -> DataFrame:
     """Per race in either input: its mark before and after a load of the new bronze ``rows``."""
-    is_new = F.expr("file_ts > old_mark")
+    to_load = F.expr("file_ts > old_mark")
     return (
         _files(rows)
         .join(waterlines, "race_id", "full")
@@ -76,8 +72,8 @@ def next_waterline(rows: DataFrame, waterlines: DataFrame) -> DataFrame:
         .groupBy("race_id", "old_mark")
         .agg(
             F.greatest(F.max("file_ts"), "old_mark").alias("new_mark"),
-            F.count_if(is_new).alias("new_files"),
-            F.sum(F.when(is_new, F.col("row_count")).otherwise(0)).alias("new_rows"),
+            F.count_if(to_load).alias("new_files"),
+            F.sum(F.when(to_load, F.col("row_count")).otherwise(0)).alias("new_rows"),
         )
     )
 

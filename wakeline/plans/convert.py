@@ -7,7 +7,7 @@ from wakeline.operators.layout import STANDARD_FORMAT, SheetFormat, accepted
 from wakeline.operators.sheets import cut_racing_table, find_layouts
 from wakeline.operators.workbooks import convert_workbooks, grid_rows, is_workbook, open_workbooks
 from wakeline.plans.state import State
-from wakeline.runtime import materialize
+from wakeline.runtime import many_files, materialize
 from wakeline.sources.bronze import write_bronze
 from wakeline.sources.journal import append_new
 from wakeline.sources.staging import scan_staged
@@ -28,7 +28,8 @@ def workbooks_to_bronze(
     means that the CSV is stored, so the owner of staging may let that workbook expire.
     """
     options = {"modifiedAfter": modified_after} if modified_after else {}
-    return publish_workbooks(scan_staged(spark, staging, **options), bronze, state, form)
+    with many_files(spark):
+        return publish_workbooks(scan_staged(spark, staging, **options), bronze, state, form)
 
 
 def publish_workbooks(

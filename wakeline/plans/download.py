@@ -15,7 +15,7 @@ from wakeline.operators.manifest import (
 )
 from wakeline.operators.series import latest_per
 from wakeline.plans.state import State
-from wakeline.runtime import materialize
+from wakeline.runtime import many_files, materialize
 from wakeline.sources.journal import append, read_journal
 from wakeline.sources.objects import list_objects, storing
 from wakeline.sources.url_lists import read_url_lists, save_manifest
@@ -45,19 +45,18 @@ def download_snapshots(
     is ``skipped`` (staged before this run), ``stored``, ``failed`` or still ``pending``.
     """
     spark, log = feeds.sparkSession, State(state).requests
-    queue = _queued_urls(feeds, State(state).url_lists)
     staged = list_objects(spark, staging).selectExpr("source_file AS object_key", "true AS staged")
-    objects = materialize(
-        queue.groupBy("object_key")
-        .agg(F.min("url").alias("url"))
-        .join(staged, "object_key", "left")
-    )
+    with many_files(spark):
+        queue = _queued_urls(feeds, State(state).url_lists)
+        planned = queue.groupBy("object_key").agg(F.min("url").alias("url"))
+        objects = materialize(planned.join(staged, "object_key", "left"))
 
     wanted = _standing(objects, log, max_attempts).where("outcome = 'pending'")
     if batch_size is not None:
         due = next_batch(queue.join(wanted, "object_key", "left_semi"), batch_size)
         wanted = wanted.join(due, "object_key", "left_semi")
-    append(fetch_snapshots(wanted, site, staging, max_attempts), log)
+    if not wanted.isEmpty():
+        append(fetch_snapshots(wanted, site, staging, max_attempts), log)
     return _standing(objects, log, max_attempts)
 
 

@@ -1,25 +1,20 @@
 """Picking the bronze files that a load takes, from a CSV folder or from a table of rows."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.keys import snapshot_key
+from wakeline.functions.keys import START_MARK, snapshot_key
 from wakeline.operators.groups import group_limit
-from wakeline.operators.ranking import number_rows
+from wakeline.operators.ordered import number_rows
+from wakeline.operators.races import RaceLookup
 from wakeline.operators.typed import with_snapshot_key
-from wakeline.runtime import materialize
+from wakeline.operators.waterlines import Waterline, with_waterline
+from wakeline.runtime import materialize, spread
 from wakeline.sources.bronze import read_bronze
 from wakeline.sources.objects import scan_objects
 
-# The race of files that no mapping assigns, and so of all files in a lake with a single race.
-DEFAULT_RACE = 0
-
-# Keeps the wanted ones among rows that have race_id and file_ts.
-Selection = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Increment:
@@ -33,27 +28,28 @@ class Increment:
     strays: DataFrame
 
 
-def from_table(rows: DataFrame, select: Selection) -> Increment:
-    """An increment of bronze rows that are split into fields already."""
-    catalog = _catalog(rows.select("source_file", "race_id").distinct())
-    return Increment(select(catalog), select(with_snapshot_key(rows)), _strays(catalog))
+def from_table(rows: DataFrame, waterline: Waterline, wanted: Column) -> Increment:
+    """The bronze rows, split into fields already, that are on the ``wanted`` side of a waterline."""
+    catalog = _catalog(rows.select("source_file", "race_id").distinct(), waterline)
+    chosen = with_waterline(with_snapshot_key(spread(rows)), waterline).where(wanted)
+    return Increment(catalog.where(wanted).drop("waterline"), chosen, _strays(catalog))
 
 
 def from_folder(
-    spark: SparkSession, folder: str, races: DataFrame | None, select: Selection
+    spark: SparkSession, folder: str, races: RaceLookup, waterline: Waterline, wanted: Column
 ) -> Increment:
-    """An increment of a CSV folder. It is chosen by name, and files outside its span stay shut."""
-    catalog = _catalog(_with_race(scan_objects(spark, folder).select("source_file"), races))
-    files = select(catalog)
+    """The same for a CSV folder. Files are chosen by name, and those outside their span stay shut."""
+    catalog = _catalog(races(scan_objects(spark, folder).select("source_file")), waterline)
+    files = catalog.where(wanted).drop("waterline")
     first, last = files.agg(F.min("file_ts"), F.max("file_ts")).first()
     records = read_bronze(spark, folder).where(snapshot_key("source_file").between(first, last))
     return Increment(files, number_records(records).join(files, "source_file"), _strays(catalog))
 
 
-def from_records(records: DataFrame, races: DataFrame | None) -> Increment:
-    """An increment of all the CSV records of a micro-batch."""
-    catalog = _catalog(_with_race(records.select("source_file").distinct(), races))
-    files = catalog.where("file_ts IS NOT NULL")
+def from_records(records: DataFrame, races: RaceLookup) -> Increment:
+    """All the CSV records of a micro-batch, to which no waterline applies."""
+    catalog = _catalog(races(records.select("source_file").distinct()), START_MARK)
+    files = catalog.where("file_ts IS NOT NULL").drop("waterline")
     return Increment(files, number_records(records).join(files, "source_file"), _strays(catalog))
 
 
@@ -63,18 +59,12 @@ def number_records(records: DataFrame) -> DataFrame:
     lines = records.withColumn("read_no", F.monotonically_increasing_id())
     # A record takes at least a byte, so only large files have to be counted.
     large = records.where(F.col("file_size") > group_limit(records))
-    return number_rows(lines, ["source_file"], ["split_start", "read_no"], "row_no", census=large)
-
-
-def _with_race(names: DataFrame, races: DataFrame | None) -> DataFrame:
-    if races is None:
-        return names.withColumn("race_id", F.lit(DEFAULT_RACE).cast("long"))
-    assigned = names.join(races.select("source_file", "race_id"), "source_file", "left")
-    return assigned.fillna({"race_id": DEFAULT_RACE})
+    return number_rows(lines, ["source_file"], "split_start", "read_no", name="row_no", census=large)
 
 
-def _catalog(files: DataFrame) -> DataFrame:
-    return materialize(with_snapshot_key(files).select("source_file", "race_id", "file_ts"))
+def _catalog(files: DataFrame, waterline: Waterline) -> DataFrame:
+    keyed = files.withColumn("file_ts", snapshot_key("source_file"))
+    return materialize(with_waterline(keyed, waterline))
 
 
 def _strays(catalog: DataFrame) -> DataFrame:

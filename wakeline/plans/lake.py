@@ -4,11 +4,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from wakeline.operators.manifest import races_by_feed
+from wakeline.operators.races import races_by_feed
 from wakeline.plans.convert import workbooks_to_bronze
 from wakeline.plans.download import download_snapshots
 from wakeline.plans.load import DEFAULT_OPTIONS, LoadOptions, incremental_load
-from wakeline.sources.objects import scan_objects
 from wakeline.sources.web import Site
 
 
@@ -51,6 +50,5 @@ def site_to_silver(
     spark, lake = feeds.sparkSession, Lake(root)
     download_snapshots(feeds, lake.staging, lake.state, site)
     workbooks_to_bronze(spark, lake.staging, lake.bronze, lake.state)
-    races = races_by_feed(scan_objects(spark, lake.bronze), feeds)
-    options = replace(options, bronze_format="csv", races=races)
+    options = replace(options, bronze_format="csv", races=races_by_feed(feeds))
     return incremental_load(spark, lake.bronze, lake.silver, lake.state, options=options)

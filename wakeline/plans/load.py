@@ -8,21 +8,23 @@ import re
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.keys import KEY_PATTERN, START_MARK
+from wakeline.operators.races import RaceLookup, single_race
 from wakeline.operators.typed import to_silver
 from wakeline.operators.waterlines import (
-    after_waterline,
+    Waterline,
     current_waterlines,
-    up_to_waterline,
+    is_new,
+    next_waterline,
     with_waterline,
 )
 from wakeline.plans.gold import update_gold
-from wakeline.plans.increment import Increment, Selection, from_folder, from_table
+from wakeline.plans.increment import Increment, from_folder, from_table
 from wakeline.plans.state import State
-from wakeline.runtime import materialize
+from wakeline.runtime import many_files, materialize
 from wakeline.schemas import BRONZE_ROWS_SCHEMA, SILVER_COLUMNS
 from wakeline.sources.journal import append_new
 from wakeline.sources.silver import DEFAULT_LAYOUT, SilverTable
@@ -35,14 +37,14 @@ class LoadOptions:
 
     Attributes:
         bronze_format: ``csv`` for a folder of files, ``parquet`` for a table of bronze rows.
-        races: ``source_file`` and ``race_id`` of CSV files. Without it they are all of one race.
+        races: tells which race a CSV file belongs to. By default they are all of one race.
         long_names: sailors' names of more than two words, in a ``sailor`` column.
         layout: the partition column of a new silver table.
         gold: where to keep the latest positions and the daily summary current, if anywhere.
     """
 
     bronze_format: Literal["csv", "parquet"] = "csv"
-    races: DataFrame | None = None
+    races: RaceLookup = single_race
     long_names: DataFrame | None = None
     layout: str = DEFAULT_LAYOUT
     gold: str | None = None
@@ -66,8 +68,10 @@ def incremental_load(
     if waterline is not None and not re.fullmatch(KEY_PATTERN, waterline, re.ASCII):
         raise ValueError(f"A waterline is written yyyyMMdd_HHmmss, not {waterline!r}.")
     marks = _stored_waterlines(spark, state)
-    increment = _take(spark, bronze, options, lambda rows: after_waterline(rows, waterline or marks))
-    if store_increment(increment, silver, state, options):
+    with many_files(spark):
+        increment = _take(spark, bronze, options, waterline or marks, is_new())
+        loaded = store_increment(increment, silver, state, options)
+    if loaded:
         reached = increment.files.groupBy("race_id").agg(F.max("file_ts").alias("new_mark"))
         moves = with_waterline(reached, marks).withColumnRenamed("waterline", "old_mark")
         store_waterlines(moves, State(state).waterlines)
@@ -91,27 +95,25 @@ def backfill_silver(
     whether it ``differs``.
     """
     marks = _stored_waterlines(spark, state)
-    increment = _take(spark, bronze, options, lambda rows: up_to_waterline(rows, marks))
-    append_new(increment.strays, State(state).strays)
+    with many_files(spark):
+        increment = _take(spark, bronze, options, marks, ~is_new())
+        append_new(increment.strays, State(state).strays)
+        reports = to_silver(increment.rows, options.long_names)
+        compared = materialize(_compare(increment.files, reports, SilverTable(spark, silver).read()))
+        changed = compared.where("differs")
+        if not changed.isEmpty():
+            _replace(changed, reports.join(changed, "source_file", "left_semi"), silver, options)
+    return compared
 
-    reports = to_silver(increment.rows, options.long_names)
-    held = SilverTable(spark, silver).read()
-    compared = materialize(
-        increment.files.groupBy("source_file")
-        .agg(F.max("file_ts").alias("file_ts"))
-        .join(_fingerprints(reports, "offered"), "source_file", "left")
-        .join(_fingerprints(held, "held"), "source_file", "left")
-        .selectExpr(
-            "source_file",
-            "file_ts",
-            "IF(held IS NULL, 'added', 'replaced') AS origin",
-            "offered IS DISTINCT FROM held AS differs",
-        )
-    )
-    changed = compared.where("differs")
-    if not changed.isEmpty():
-        _replace(changed, reports.join(changed, "source_file", "left_semi"), silver, options)
-    return compared.drop("file_ts")
+
+def advance_waterlines(rows: DataFrame, state: str) -> DataFrame:
+    """Raise the stored waterlines past bronze ``rows`` that were loaded by other means.
+
+    Returns each race's old and new mark. Only the marks that moved are logged.
+    """
+    moves = materialize(next_waterline(rows, _stored_waterlines(rows.sparkSession, state)))
+    store_waterlines(moves, State(state).waterlines)
+    return moves
 
 
 def store_increment(increment: Increment, silver: str, state: str, options: LoadOptions) -> bool:
@@ -136,10 +138,27 @@ def _stored_waterlines(spark: SparkSession, state: str) -> DataFrame:
     return current_waterlines(read_waterline_log(spark, State(state).waterlines))
 
 
-def _take(spark: SparkSession, bronze: str, options: LoadOptions, select: Selection) -> Increment:
+def _take(
+    spark: SparkSession, bronze: str, options: LoadOptions, waterline: Waterline, wanted: Column
+) -> Increment:
     if options.bronze_format == "csv":
-        return from_folder(spark, bronze, options.races, select)
-    return from_table(spark.read.schema(BRONZE_ROWS_SCHEMA).parquet(bronze), select)
+        return from_folder(spark, bronze, options.races, waterline, wanted)
+    return from_table(spark.read.schema(BRONZE_ROWS_SCHEMA).parquet(bronze), waterline, wanted)
+
+
+def _compare(files: DataFrame, offered: DataFrame, held: DataFrame) -> DataFrame:
+    return (
+        files.select("source_file", "file_ts")
+        .distinct()
+        .join(_fingerprints(offered, "offered"), "source_file", "left")
+        .join(_fingerprints(held, "held"), "source_file", "left")
+        .selectExpr(
+            "source_file",
+            "file_ts",
+            "IF(held IS NULL, 'added', 'replaced') AS origin",
+            "offered IS DISTINCT FROM held AS differs",
+        )
+    )
 
 
 def _fingerprints(reports: DataFrame, name: str) -> DataFrame:

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.quality import with_failed_checks
 from wakeline.operators.typed import as_published
+from wakeline.runtime import settings
 from wakeline.schemas import LINE, PUBLISHED_TITLES, SILVER_COLUMNS, SILVER_SCHEMA, ddl
 from wakeline.sources.silver import read_partitioned, write_partitioned, write_silver
 
+COMPACT_LAYOUT = "report_month"
+
 
 def without_copies(silver: DataFrame) -> DataFrame:
     """One row per loaded line, with the number of ``copies`` that replayed loads left of it."""
@@ -19,7 +22,7 @@ def without_copies(silver: DataFrame) -> DataFrame:
     )
 
 
-def compact_silver(silver: DataFrame, target: str, layout: str = "report_month") -> DataFrame:
+def compact_silver(silver: DataFrame, target: str, layout: str = COMPACT_LAYOUT) -> DataFrame:
     """Write silver without copies, in few large files, as a new table. Returns it as read back.
 
     The old table is only read, so a stop leaves it whole. Loads can carry on in the new one.
@@ -46,5 +49,7 @@ def quarantine_bad_reports(bronze: DataFrame, target: str) -> DataFrame:
     """
     checked = with_failed_checks(bronze)
     verdict = F.when(F.col("reasons") == "", "passed").otherwise("quarantined")
-    checked.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(target)
+    # With a writer open for each folder, Spark does not sort every task's rows by verdict.
+    with settings(bronze.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+        checked.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(target)
     return read_partitioned(bronze.sparkSession, f"{target}/verdict=quarantined", ddl(checked))

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import waterlines
 from wakeline.operators.quality import reconcile
-from wakeline.plans.state import State
+from wakeline.plans import load
 from wakeline.queries.shared_sql import WATERLINE, key_of
-from wakeline.runtime import materialize, scratch_folder
+from wakeline.queries.working_copy import working_lake
 from wakeline.sources.tables import read_table
-from wakeline.sources.waterline_log import store_waterlines
 
 _BRONZE_FILES = f"""(
     SELECT race_id, source_file, {key_of("source_file")} AS file_ts,
@@ -34,12 +33,8 @@ FROM (
 
 def advance_waterlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race's next waterline. The marks that move are appended to a copy of the log."""
-    log, stored_log = read_table(spark, data_dir, "waterlines"), State(scratch_folder(spark)).waterlines
-    log.write.parquet(stored_log)
-    rows = read_table(spark, data_dir, "bronze_rows")
-    moves = materialize(waterlines.next_waterline(rows, waterlines.current_waterlines(log)))
-    store_waterlines(moves, stored_log)
-    return moves
+    lake = working_lake(spark, data_dir, "waterlines")
+    return load.advance_waterlines(read_table(spark, data_dir, "bronze_rows"), lake.state)
 
 
 ADVANCE_WATERLINES_SQL = f"""

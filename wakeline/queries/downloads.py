@@ -4,24 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import manifest
 from wakeline.plans import download
-from wakeline.plans.lake import Lake
 from wakeline.plans.state import State
 from wakeline.queries.shared_sql import key_of, stripped, time_of
+from wakeline.queries.working_copy import working_lake
 from wakeline.runtime import scratch_folder
-from wakeline.sources.objects import write_objects
 from wakeline.sources.tables import read_table
-from wakeline.sources.url_lists import import_url_lists, save_manifest
+from wakeline.sources.url_lists import save_manifest
 from wakeline.sources.web import RecordedSite
 
 
-def restore_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A working lake with the dataset's staged objects and URL lists as files."""
-    lake = Lake(scratch_folder(spark))
-    write_objects(read_table(spark, data_dir, "staged_files"), lake.staging)
-    import_url_lists(read_table(spark, data_dir, "url_queues"), State(lake.state).url_lists)
-    return lake
-
-
 def _schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.build_manifest(manifest.snapshot_timeline(read_table(spark, data_dir, "feeds")))
 
@@ -108,7 +99,7 @@ FROM runs WHERE NOT present GROUP BY feed_id, run
 
 def download_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the download job against the recorded site: per object, skipped, stored or failed."""
-    lake = restore_lake(spark, data_dir)
+    lake = working_lake(spark, data_dir, "url_queues", "staged_files")
     site = RecordedSite(read_table(spark, data_dir, "site_responses"))
     feeds = read_table(spark, data_dir, "feeds")
     return download.download_snapshots(feeds, lake.staging, lake.state, site)

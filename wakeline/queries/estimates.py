@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.analytics import fleet, forecasts, identities, ratings, regimes
+from wakeline.analytics import fleet, forecasts, names, ratings, regimes
 from wakeline.operators.sheets import finishers, status_log
 from wakeline.plans.gold import BoatCounts
 from wakeline.runtime import materialize, scratch_folder
@@ -45,4 +45,4 @@ def estimate_finish_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_long_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sailors' names of more than two words that the hand-kept list lacks, with the evidence."""
     rows = read_table(spark, data_dir, "bronze_rows")
-    return identities.discover_long_names(rows, read_table(spark, data_dir, "long_names"))
+    return names.discover_long_names(rows, read_table(spark, data_dir, "long_names"))

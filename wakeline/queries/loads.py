@@ -2,50 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators.typed import to_silver, with_snapshot_key
+from wakeline.operators.races import races_by_name
+from wakeline.operators.typed import with_snapshot_key, with_typed
 from wakeline.operators.waterlines import after_waterline, current_waterlines
 from wakeline.plans import load, upkeep
 from wakeline.plans.gold import DailySummary, LatestPositions
-from wakeline.plans.lake import Lake
-from wakeline.plans.state import State
 from wakeline.queries.shared_sql import ON_GLOBE, TYPED_ROWS, VALUE_LIST, WATERLINE, typed
+from wakeline.queries.working_copy import working_lake
 from wakeline.runtime import scratch_folder
 from wakeline.schemas import BRONZE_COLUMNS, PUBLISHED_TITLES, SILVER_COLUMNS, VALUE_COLUMNS
 from wakeline.sources.bronze import read_bronze
-from wakeline.sources.objects import write_objects
-from wakeline.sources.silver import DEFAULT_LAYOUT, SilverTable, write_silver
+from wakeline.sources.silver import SilverTable
 from wakeline.sources.tables import read_table, table_path
 from wakeline.streaming.layers import stream_to_silver
 
 _SILVER_LIST = ", ".join(SILVER_COLUMNS)
 
 
-def _restore(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
-    """A working lake that holds the named tables of the dataset, each in its stored form."""
-    lake = Lake(scratch_folder(spark))
-    writers = {
-        "bronze_files": lambda rows: write_objects(rows, lake.bronze),
-        "silver_reports": lambda rows: write_silver(rows, lake.silver, "report_month"),
-        "waterlines": lambda rows: rows.write.parquet(State(lake.state).waterlines),
-    }
-    for name in tables:
-        writers[name](read_table(spark, data_dir, name))
-    return lake
-
-
 def _options(spark: SparkSession, data_dir: str, **options) -> load.LoadOptions:
     return load.LoadOptions(long_names=read_table(spark, data_dir, "long_names"), **options)
 
 
-def _typed_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+def _typed_increment(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
     marks = current_waterlines(read_table(spark, data_dir, "waterlines"))
     rows = with_snapshot_key(read_table(spark, data_dir, "bronze_rows"))
-    return to_silver(after_waterline(rows, marks))
+    return with_typed(after_waterline(rows, marks), *values)
 
 
 def read_bronze_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of a folder of bronze CSV files, as twenty text fields."""
-    lake = _restore(spark, data_dir, "bronze_files")
+    lake = working_lake(spark, data_dir, "bronze_files")
     return read_bronze(spark, lake.bronze).select("source_file", *BRONZE_COLUMNS)
 
 
@@ -68,8 +54,9 @@ READ_BRONZE_CSV_SQL = f"SELECT * EXCLUDE (race_id) FROM {_CSV_RECORDS}"
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly load on a folder of CSV files, into an empty silver table."""
-    lake = _restore(spark, data_dir, "bronze_files", "waterlines")
-    options = _options(spark, data_dir, races=read_table(spark, data_dir, "bronze_files"))
+    lake = working_lake(spark, data_dir, "bronze_files", "waterlines")
+    races = races_by_name(read_table(spark, data_dir, "bronze_files"))
+    options = _options(spark, data_dir, races=races)
     load.incremental_load(spark, lake.bronze, lake.silver, lake.state, options=options)
     return SilverTable(spark, lake.silver).read().drop("row_no")
 
@@ -82,8 +69,8 @@ WHERE file_ts > {WATERLINE}
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain a folder of CSV files through the load stream, which takes late files too."""
-    lake = _restore(spark, data_dir, "bronze_files")
-    races = read_table(spark, data_dir, "bronze_files")
+    lake = working_lake(spark, data_dir, "bronze_files")
+    races = races_by_name(read_table(spark, data_dir, "bronze_files"))
     options = _options(spark, data_dir, races=races, layout="report_month")
     stream_to_silver(spark, lake.bronze, lake.silver, lake.state, options).awaitTermination()
     return SilverTable(spark, lake.silver).read().drop("row_no", "race_id")
@@ -96,8 +83,8 @@ SELECT source_file, file_ts, {VALUE_LIST} FROM {typed(_CSV_RECORDS)} WHERE file_
 
 def rebuild_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all bronze rows into an empty silver table that is laid out by report time."""
-    lake = _restore(spark, data_dir)
-    options = _options(spark, data_dir, bronze_format="parquet", layout=DEFAULT_LAYOUT)
+    lake = working_lake(spark, data_dir)
+    options = _options(spark, data_dir, bronze_format="parquet")
     load.rebuild_silver(spark, table_path(data_dir, "bronze_rows"), lake.silver, lake.state, options)
     return SilverTable(spark, lake.silver).read()
 
@@ -107,7 +94,7 @@ REBUILD_SILVER_SQL = f"SELECT {_SILVER_LIST} FROM {TYPED_ROWS} WHERE file_ts > '
 
 def incremental_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the bronze rows above the waterlines to the existing silver, over half-written files."""
-    lake = _restore(spark, data_dir, "silver_reports", "waterlines")
+    lake = working_lake(spark, data_dir, "silver_reports", "waterlines")
     bronze = table_path(data_dir, "bronze_rows")
     options = _options(spark, data_dir, bronze_format="parquet")
     load.incremental_load(spark, bronze, lake.silver, lake.state, options=options)
@@ -128,7 +115,7 @@ INCREMENTAL_SILVER_LOAD_SQL = f"SELECT * EXCLUDE (is_new) FROM {_SILVER_AFTER_LO
 
 def backfill_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late and corrected files into the existing silver; each row tells its ``origin``."""
-    lake = _restore(spark, data_dir, "silver_reports", "waterlines")
+    lake = working_lake(spark, data_dir, "silver_reports", "waterlines")
     bronze = table_path(data_dir, "bronze_rows")
     options = _options(spark, data_dir, bronze_format="parquet")
     merged = load.backfill_silver(spark, bronze, lake.silver, lake.state, options)
@@ -170,7 +157,8 @@ def upsert_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each boat's latest position from silver, then merge the new bronze rows into it."""
     positions = LatestPositions(spark, scratch_folder(spark))
     positions.start_from(read_table(spark, data_dir, "silver_reports"))
-    return positions.merge(_typed_increment(spark, data_dir))
+    values = ("sail", "report_time", "latitude", "longitude", "speed_30min", "dtf")
+    return positions.merge(_typed_increment(spark, data_dir, *values))
 
 
 UPSERT_LATEST_POSITIONS_SQL = f"""
@@ -192,7 +180,7 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = read_table(spark, data_dir, "silver_reports")
     summary = DailySummary(spark, scratch_folder(spark))
     summary.start_from(silver)
-    increment = _typed_increment(spark, data_dir)
+    increment = _typed_increment(spark, data_dir, "sail", "speed_30min", "dtf")
     return summary.refresh(silver, increment.select("source_file").distinct(), increment)
 
 

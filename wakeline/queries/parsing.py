@@ -6,7 +6,7 @@ from wakeline.operators import quality
 from wakeline.operators.typed import with_long_name, with_snapshot_key, with_typed
 from wakeline.plans import upkeep
 from wakeline.queries.shared_sql import LINES, ON_GLOBE, TYPED_ROWS, hours, time_of
-from wakeline.runtime import scratch_folder
+from wakeline.runtime import scratch_folder, spread
 from wakeline.schemas import (
     FIGURE_COLUMNS,
     HEADING_COLUMNS,
@@ -63,7 +63,7 @@ PARSE_REPORT_TIMES_SQL = _values_sql(("file_ts", "report_time"))
 
 def parse_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per race and column, how many values typing silently loses or alters."""
-    return quality.profile_parse_losses(read_table(spark, data_dir, "bronze_rows"))
+    return quality.profile_parse_losses(spread(read_table(spark, data_dir, "bronze_rows")))
 
 
 _CELL_OUTCOMES = ", ".join(
@@ -89,7 +89,7 @@ GROUP BY race_id, column_name
 
 def quarantine_bad_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split bronze into usable rows and a quarantine, and read the quarantine's reasons back."""
-    rows = read_table(spark, data_dir, "bronze_rows")
+    rows = spread(read_table(spark, data_dir, "bronze_rows"))
     quarantine = upkeep.quarantine_bad_reports(rows, f"{scratch_folder(spark)}/checked")
     return quarantine.select(*LINE, "race_id", "reasons")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.cells import NULL_TOKENS
 from wakeline.operators import sheets
-from wakeline.operators.typed import to_silver, with_snapshot_key
+from wakeline.operators.typed import with_long_name, with_snapshot_key, with_typed
 from wakeline.operators.waterlines import after_waterline
 from wakeline.plans.convert import extract_racing_table
 from wakeline.queries.shared_sql import BRONZE_LIST, key_of, sail_of, stripped, typed
@@ -142,7 +142,6 @@ WHERE sail <> '' AND file_ts IS NOT NULL GROUP BY race_id, sail, status
 DEFAULT_SINCE = "20241115_100000"
 
 _POSITION_REPORT = (
-    *LINEAGE_COLUMNS,
     *("rank_text", "sailor", "team", "sail", "report_time"),
     *("latitude", "longitude", "heading_30min", "speed_30min", "dtf"),
 )
@@ -155,10 +154,11 @@ def racing_positions_since(
     sheet = with_snapshot_key(read_table(spark, data_dir, "sheet_rows"), "xlsx")
     recent = after_waterline(sheet, waterline)
     racing = sheets.cut_racing_table(recent, sheets.find_layouts(recent))
-    return to_silver(racing, read_table(spark, data_dir, "long_names")).select(*_POSITION_REPORT)
+    named = with_long_name(racing, read_table(spark, data_dir, "long_names"))
+    return with_typed(named, *_POSITION_REPORT).select(*LINEAGE_COLUMNS, *_POSITION_REPORT)
 
 
 RACING_POSITIONS_SINCE_SQL = f"""
-SELECT {", ".join(_POSITION_REPORT)} FROM {typed(_RACING_ROWS, "xlsx")}
+SELECT {", ".join(LINEAGE_COLUMNS + _POSITION_REPORT)} FROM {typed(_RACING_ROWS, "xlsx")}
 WHERE file_ts > '{DEFAULT_SINCE}'
 """

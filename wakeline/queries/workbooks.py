@@ -6,23 +6,16 @@ from wakeline.functions.keys import bronze_key
 from wakeline.plans import convert, lake
 from wakeline.plans.increment import number_records
 from wakeline.plans.load import LoadOptions
-from wakeline.queries.downloads import restore_lake
+from wakeline.queries.working_copy import working_lake
 from wakeline.runtime import scratch_folder, spread
 from wakeline.schemas import BRONZE_COLUMNS
 from wakeline.sources.bronze import read_bronze_by_workbook
-from wakeline.sources.objects import write_objects
 from wakeline.sources.silver import SilverTable
 from wakeline.sources.tables import read_table
 from wakeline.sources.web import RecordedSite
 from wakeline.streaming.layers import stream_to_bronze
 
 
-def _restore_staging(spark: SparkSession, data_dir: str) -> lake.Lake:
-    work = lake.Lake(scratch_folder(spark))
-    write_objects(read_table(spark, data_dir, "staged_files"), work.staging)
-    return work
-
-
 def _stored_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     return number_records(read_bronze_by_workbook(spark, bronze)).select(
         "source_file", bronze_key("source_file").alias("bronze_key"), "row_no", *BRONZE_COLUMNS
@@ -43,21 +36,21 @@ def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbooks_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the conversion job on a staging folder, and read the bronze CSV files back."""
-    work = _restore_staging(spark, data_dir)
+    work = working_lake(spark, data_dir, "staged_files")
     convert.workbooks_to_bronze(spark, work.staging, work.bronze, work.state)
     return _stored_bronze(spark, work.bronze)
 
 
 def stream_workbooks_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain a staging folder through the conversion stream, and read the bronze CSV files back."""
-    work = _restore_staging(spark, data_dir)
+    work = working_lake(spark, data_dir, "staged_files")
     stream_to_bronze(spark, work.staging, work.bronze, work.state).awaitTermination()
     return _stored_bronze(spark, work.bronze)
 
 
 def site_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download from the recorded site, convert and load, and read silver back."""
-    work = restore_lake(spark, data_dir)
+    work = working_lake(spark, data_dir, "url_queues", "staged_files")
     site = RecordedSite(read_table(spark, data_dir, "site_responses"))
     options = LoadOptions(long_names=read_table(spark, data_dir, "long_names"), layout="report_month")
     lake.site_to_silver(read_table(spark, data_dir, "feeds"), work.root, site, options)

@@ -100,10 +100,19 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """List many paths with one task per core, where Spark would start one task per path."""
+def many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for folders of very many small files, as leaderboards are.
+
+    Left alone, Spark lists each path in a task of its own and reads only 32 files per task.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+    return settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+            "spark.sql.files.openCostInBytes": "256k",
+        },
+    )
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.keys import bronze_key
-from wakeline.runtime import batched_listing, empty_frame, exists, materialize
+from wakeline.runtime import empty_frame, exists, many_files, materialize
 from wakeline.schemas import BRONZE_COLUMNS, BRONZE_CSV_OPTIONS, BRONZE_HEADER, text_schema
 from wakeline.sources.objects import scan_objects, storing, with_object_name, write_objects
 
@@ -38,7 +38,7 @@ def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
     if not exists(spark, folder):
         return empty_frame(spark, _RECORD_SCHEMA)
     reader = spark.read.schema(text_schema(*BRONZE_HEADER)).options(**_READ_OPTIONS)
-    with batched_listing(spark):
+    with many_files(spark):
         return _records(reader.csv(folder), folder)
 
 

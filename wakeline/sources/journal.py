@@ -23,4 +23,6 @@ def append_new(entries: DataFrame, path: str) -> None:
     spark = entries.sparkSession
     if exists(spark, path):
         entries = entries.subtract(spark.read.schema(entries.schema).parquet(path))
+        if entries.isEmpty():
+            return
     append(entries, path)

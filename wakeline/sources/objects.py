@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.runtime import batched_listing, empty_frame, exists, qualified
+from wakeline.runtime import empty_frame, exists, many_files, qualified
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -142,7 +142,7 @@ def scan_objects(spark: SparkSession, folder: str, glob: str = "*", **options: s
     """``source_file`` and ``content`` of the non-empty objects whose base name matches ``glob``."""
     if not exists(spark, folder):
         return empty_frame(spark, "source_file string, content binary")
-    with batched_listing(spark):
+    with many_files(spark):
         scan = spark.read.load(
             folder, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True, **options
         )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.runtime import batched_listing, empty_frame, exists, matches, settings
+from wakeline.runtime import empty_frame, exists, many_files, matches, settings
 from wakeline.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 
 # The partition columns that a table can be laid out by, finest first.
@@ -43,7 +43,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
     declared = empty_frame(spark, schema)
     if not exists(spark, path):
         return declared
-    with batched_listing(spark):
+    with many_files(spark):
         return spark.read.schema(schema).parquet(path).select(declared.columns)
 
 

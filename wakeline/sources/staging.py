@@ -14,6 +14,7 @@ def empty_workbooks(spark: SparkSession, staging: str) -> DataFrame:
         list_objects(spark, staging)
         .where(F.col("source_file").endswith(WORKBOOK_SUFFIX) & (F.col("size_bytes") == 0))
         .select("source_file", F.lit(b"").alias("content"))
+        .hint("rebalance")
     )
 
 

@@ -9,9 +9,10 @@ from wakeline.sources.journal import append, read_journal
 
 def read_waterline_log(spark: SparkSession, path: str) -> DataFrame:
     """The log's entries. Only an absent log means a first load: an unreadable one raises."""
-    intact = F.expr("race_id IS NOT NULL AND mark IS NOT NULL")
-    mark = F.when(intact, F.col("mark")).otherwise(F.raise_error(f"{path} is no waterline log"))
-    return read_journal(spark, path, WATERLINE_SCHEMA).withColumn("mark", mark)
+    # Files of another table would read as nulls, and so as races that were never loaded.
+    refusal = F.raise_error(f"{path} is no waterline log")
+    checked = {name: F.coalesce(name, refusal) for name in ("race_id", "mark")}
+    return read_journal(spark, path, WATERLINE_SCHEMA).withColumns(checked)
 
 
 def store_waterlines(moves: DataFrame, path: str) -> None:

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.clock import hours_between
 from wakeline.functions.parsing import finite
-from wakeline.operators.ranking import tally, with_running
-from wakeline.operators.series import along_boat, so_far
+from wakeline.operators.ordered import per_group, tally
 from wakeline.operators.typed import with_snapshot_key, with_typed
 from wakeline.runtime import materialize
 from wakeline.schemas import BOAT, LINE, silver_schema
@@ -38,7 +37,11 @@ class LiveLeaderboard:
 
     def read(self) -> DataFrame:
         """The boats with their ``place``, which is not stored since one report can shift them all."""
-        placed = with_running(self._table.read(), ["race_id"], "dtf", before={"ahead": tally()})
+        placed = per_group(
+            self._table.read(),
+            ["race_id"],
+            lambda boats, field: field.with_smaller(boats, "dtf", {"ahead": tally()}, {}),
+        )
         return placed.selectExpr(*BOAT, "int(coalesce(ahead, 0) + 1) AS place", *_LEADERBOARD_VALUES)
 
 
@@ -103,12 +106,12 @@ class ReportingSessions:
                 *BOAT, "report_time AS first_time", "report_time AS last_time", "1L AS reports"
             )
         )
-        in_order = along_boat("first_time")
+        in_order = Window.partitionBy(BOAT).orderBy("first_time")
         reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
             points.unionByName(self.read().join(points, BOAT, "left_semi"))
             .withColumn("after_gap", hours_between(reached, F.col("first_time")) > self._gap_hours)
-            .withColumn("session", F.count_if("after_gap").over(so_far(in_order)))
+            .withColumn("session", F.count_if("after_gap").over(in_order))
             .groupBy(*BOAT, "session")
             .agg(
                 F.min("first_time").alias("first_time"),

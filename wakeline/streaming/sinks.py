@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.runtime import batched_listing
+from wakeline.runtime import many_files
 from wakeline.sources.keyed import KeyedTable
 
 
@@ -18,7 +18,7 @@ def start(
     """Run ``handle`` on the new or changed rows of each micro-batch. It must bear a replay."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with batched_listing(stream.sparkSession):
+    with many_files(stream.sparkSession):
         return writer.start(checkpointLocation=checkpoint)
 
 
