@@ -101,7 +101,8 @@ def _dirty_csv(rng: random.Random) -> str:
             "\n" + csv_text(boats, "\n\n"),
             csv_text([cells[:7] for cells in boats]).rstrip("\n"),
             csv_text([[*cells, "more"] for cells in boats]),
-            'a,b\n"",""," x "\n#1,\\N\n',
+            'a,b\n"",""," x "\n#1,\\N\n \t\n""\n',
+            " \n1,2",
             "",
         )
     )

@@ -40,7 +40,7 @@ FOOTER_ROWS = [[], [None, "Speeds in knots"], [None, "Subject to the jury"], [No
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
-    fields = (field.split() for field in TABLE_SCHEMAS[name].replace("`", "").split(", "))
+    fields = (field.split() for field in TABLE_SCHEMAS[name].split(", "))
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in fields})
     return pa.Table.from_pylist(list(rows), schema)
 

@@ -26,10 +26,10 @@ from wakeline.operators.waterlines import current_waterlines
 from wakeline.plans import lake as whole_run
 from wakeline.plans import load, upkeep
 from wakeline.plans.gold import DailySummary, LatestPositions
-from wakeline.plans.increment import number_records
 from wakeline.plans.load import LoadOptions
 from wakeline.plans.state import State
 from wakeline.runtime import settings
+from wakeline.sources import bronze as bronze_storage
 from wakeline.sources import silver as silver_storage
 from wakeline.sources.bronze import read_bronze
 from wakeline.sources.silver import SilverTable
@@ -92,9 +92,11 @@ def test_hourly_loads(spark, lake):
 
 
 def test_files_below_the_waterline_are_not_opened(spark, lake):
-    write_files(lake.bronze, {f"{A}.gz": b"\x1f\x8b cannot be unpacked"})
+    deliver(lake, A, *range(50))
     deliver(lake, C, 1)
-    assert run(spark, lake, waterline=KEY_B) == [C]
+    # Under this setting, opening the longer file is an error.
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 2000}):
+        assert run(spark, lake, waterline=KEY_B) == [C]
 
 
 def test_each_race_has_its_own_waterline(spark, lake):
@@ -167,15 +169,14 @@ def test_backfill_merges_late_and_corrected_files_once(spark, lake):
     assert files_below(lake.root) == before
 
 
-@pytest.mark.parametrize("limit", [10_000, 50])
-def test_lines_keep_their_order_when_a_file_is_read_in_parts(spark, lake, group_limit, limit):
-    deliver(lake, A, *range(400))
-    deliver(lake, B, *range(3))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 9000}), group_limit(limit):
-        records = number_records(read_bronze(spark, lake.bronze))
+def test_a_large_file_is_read_in_parts_to_the_same_records(spark, lake, monkeypatch):
+    monkeypatch.setattr(bronze_storage, "SMALL_FILE_BYTES", 9000)
+    boats = {A: [boat(number) for number in range(400)], B: [boat(1), boat(2)]}
+    write_files(lake.bronze, {name: "\n" + csv_text(rows, "\r\n\r\n") for name, rows in boats.items()})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 9000}):
         assert_rows(
-            records.select("source_file", "row_no", "nationality_sail"),
-            [(name, n, f"POR POR {n}") for name, lines in ((A, 400), (B, 3)) for n in range(lines)],
+            read_bronze(spark, lake.bronze),
+            [(name, n, *cells) for name, rows in boats.items() for n, cells in enumerate(rows)],
         )
 
 

@@ -25,6 +25,7 @@ from tests.builders import (
 from tests.compare import assert_matches_sql, assert_rows
 from wakeline.plans.state import State
 from wakeline.queries import live
+from wakeline.sources import bronze
 from wakeline.sources.keyed import KeyedTable
 from wakeline.sources.silver import SilverTable
 from wakeline.sources.tables import stream_table, table_path
@@ -42,7 +43,7 @@ def stop_before_commit(monkeypatch, owner, step, start):
 
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="stopped"):
         broken.setattr(owner, step, then_fail)
-        start().awaitTermination()
+        start()
 
 
 def deliver(folder, name, rows):
@@ -75,7 +76,7 @@ def test_shuffled_batches_with_a_replay(
         if part == 1:
             stop_before_commit(monkeypatch, KeyedTable, "upsert", start)
         else:
-            start().awaitTermination()
+            start()
     assert_matches_sql(table.read(), sql, awkward_dir)
 
 
@@ -86,7 +87,7 @@ def test_a_late_report_joins_two_sessions(spark, lake, tmp_path):
     def after(*times):
         reports = silver_rows({"sail": "A", "at": time} for time in times)
         deliver(tmp_path, "silver_reports", arrow_table("silver_reports", reports))
-        sessions.follow(stream_table(spark, str(tmp_path), "silver_reports")).awaitTermination()
+        sessions.follow(stream_table(spark, str(tmp_path), "silver_reports"))
         return sessions.read().select("first_time", "last_time", "reports")
 
     assert_rows(after(first, last), [(first, first, 1), (last, last, 1)])
@@ -100,12 +101,12 @@ def test_a_restart_converts_only_new_workbooks_however_old(spark, lake, monkeypa
     # The second and third workbooks are made-up damage.
     write_files(lake.staging, {"a.xlsx": workbook(sheet([boat(1)])), "x.xlsx": b"?", "y.xlsx": b""})
     stop_before_commit(monkeypatch, layers, "publish_workbooks", start)
-    start().awaitTermination()
+    start()
     converted_at = Path(lake.bronze, "a.csv").stat().st_mtime_ns
 
     write_files(lake.staging, {"b.xlsx": workbook(sheet([boat(2)]))})
     os.utime(f"{lake.staging}/b.xlsx", (1e9, 1e9))
-    start().awaitTermination()
+    start()
     expected = {"a.csv": csv_text([boat(1)]).encode(), "b.csv": csv_text([boat(2)]).encode()}
     assert files_below(lake.bronze) == expected
     assert Path(lake.bronze, "a.csv").stat().st_mtime_ns == converted_at
@@ -117,16 +118,18 @@ def test_each_bronze_file_is_loaded_once_however_late(spark, lake, monkeypatch):
     def start():
         return layers.stream_to_silver(spark, lake.bronze, lake.silver, lake.state)
 
+    # The first files count as large, and the late one as small.
+    monkeypatch.setattr(bronze, "SMALL_FILE_BYTES", len(csv_text([boat()]).encode()))
     write_files(lake.bronze, dict.fromkeys((file_name(KEY_C), "notes.csv"), csv_text([boat()] * 2)))
     stop_before_commit(monkeypatch, layers, "store_increment", start)
-    start().awaitTermination()
+    start()
     before = files_below(lake.silver)
-    start().awaitTermination()
+    start()
     assert files_below(lake.silver) == before
 
     write_files(lake.bronze, {file_name(KEY_A): csv_text([boat()])})
     os.utime(f"{lake.bronze}/{file_name(KEY_A)}", (1e9, 1e9))
-    start().awaitTermination()
+    start()
     lines = SilverTable(spark, lake.silver).read().select("file_ts", "row_no")
     assert_rows(lines, [(KEY_A, 0), (KEY_C, 0), (KEY_C, 1)])
     assert_rows(spark.read.parquet(State(lake.state).strays), [("notes.csv",)])

@@ -16,7 +16,7 @@ from wakeline.functions.keys import key_to_time
 from wakeline.operators.ordered import GroupOrder, least, per_group, tally, total
 from wakeline.operators.series import latest_per, reports
 from wakeline.runtime import materialize
-from wakeline.schemas import BOAT, SNAPSHOT
+from wakeline.schemas import BOAT
 
 _SPEEDS = ("avg_speed_30min", "avg_speed_last_report", "avg_speed_24h")
 
@@ -53,7 +53,7 @@ def forecast_daily_progress(silver: DataFrame) -> DataFrame:
     a boat's three average speeds and, as a stand-in for the weather, the mean speed of its race
     at that moment. With nothing to learn from, it carries the last day's speed forward.
     """
-    samples = materialize(_progress_samples(silver))
+    samples = _progress_samples(silver)
     training = samples.where(F.col("past_cutoff") <= -MICROS_PER_DAY)
     forecast = F.col("avg_speed_24h").cast("double") * 24
     if not training.isEmpty():
@@ -65,23 +65,28 @@ def forecast_daily_progress(silver: DataFrame) -> DataFrame:
 
 
 def _progress_samples(silver: DataFrame) -> DataFrame:
-    """Reports with the gain over exactly one day, and their time past the middle of the race."""
-    dated = reports(silver, "dtf", *_SPEEDS)
+    """Reports with a plausible gain over one day, and their time past the middle of the race."""
+    dated = materialize(per_group(silver, BOAT, lambda rows, _along: _with_day_gain(rows)))
     race, micros = Window.partitionBy("race_id"), F.col("micros")
-    snapshots = (
-        dated.groupBy(SNAPSHOT)
+    cutoff = (F.min(micros).over(race) + F.max(micros).over(race)) / 2
+    snapshots = materialize(
+        dated.groupBy("race_id", "micros")
         .agg(F.avg(F.when(_plausible_speeds(), F.col("avg_speed_30min"))).alias("race_speed"))
-        .withColumn("micros", wall_micros(key_to_time(F.col("file_ts"))))
-        .withColumn("past_cutoff", micros - (F.min(micros).over(race) + F.max(micros).over(race)) / 2)
-        .where(micros.isNotNull())
+        .withColumn("past_cutoff", micros - cutoff)
     )
+    samples = dated.where(F.col("actual_nm").between(0, MAX_DAY_RUN_NM) & _plausible_speeds())
+    return samples.join(snapshots, ["race_id", "micros"])
+
+
+def _with_day_gain(silver: DataFrame) -> DataFrame:
     # Reports a whole number of days apart share their time of day, which keeps the windows short.
-    daily = Window.partitionBy(*BOAT, F.substring("file_ts", -6, 6)).orderBy(micros)
-    a_day_later = daily.rangeBetween(MICROS_PER_DAY, MICROS_PER_DAY)
+    daily = Window.partitionBy(*BOAT, F.substring("file_ts", -6, 6)).orderBy("micros")
+    a_day_later = F.max("dtf").over(daily.rangeBetween(MICROS_PER_DAY, MICROS_PER_DAY))
     return (
-        dated.join(snapshots, SNAPSHOT)
-        .withColumn("actual_nm", F.col("dtf").cast("double") - F.max("dtf").over(a_day_later))
-        .where(F.col("actual_nm").between(0, MAX_DAY_RUN_NM) & _plausible_speeds())
+        reports(silver, "dtf", *_SPEEDS)
+        .withColumn("micros", wall_micros(key_to_time(F.col("file_ts"))))
+        .where("micros IS NOT NULL")
+        .withColumn("actual_nm", F.col("dtf").cast("double") - a_day_later)
     )
 
 

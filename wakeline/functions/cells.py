@@ -34,7 +34,7 @@ NULL_TOKENS = (
     "null",
 )
 
-LINE_END = r"\r\n|\n|\r"
+LINE_ENDS = ("\r\n", "\n", "\r")
 
 
 def strip(text: Column | str) -> Column:
@@ -49,7 +49,9 @@ def clean_header(title: Column | str) -> Column:
 
 def clean_cell(cell: Column | str) -> Column:
     """Turn every single line break into a space, then strip."""
-    return strip(F.regexp_replace(cell, LINE_END, " "))
+    for line_end in LINE_ENDS:
+        cell = F.replace(cell, F.lit(line_end), F.lit(" "))
+    return strip(cell)
 
 
 def null_tokens(cell: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.cells import LINE_END, strip
+from wakeline.functions.cells import LINE_ENDS, strip
 from wakeline.functions.clock import add_hours, hours_between
 from wakeline.functions.keys import bronze_key, key_to_time, object_key, snapshot_key, time_to_key
 
@@ -49,7 +49,7 @@ def read_manifest(queues: DataFrame) -> DataFrame:
 
     Blank lines are skipped and take no position. Other lines are not trimmed.
     """
-    lines = F.filter(F.split("urls", LINE_END), lambda line: strip(line) != "")
+    lines = F.filter(F.split("urls", "|".join(LINE_ENDS)), lambda line: strip(line) != "")
     return (
         queues.select("feed_id", F.posexplode(lines).alias("queue_pos", "url"))
         .groupBy("feed_id", "url")

@@ -2,18 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.keys import START_MARK, snapshot_key
-from wakeline.operators.groups import group_limit
-from wakeline.operators.ordered import number_rows
+from wakeline.functions.keys import snapshot_key
 from wakeline.operators.races import RaceLookup
 from wakeline.operators.typed import with_snapshot_key
 from wakeline.operators.waterlines import Waterline, with_waterline
 from wakeline.runtime import materialize, spread
-from wakeline.sources.bronze import read_bronze
-from wakeline.sources.objects import scan_objects
+from wakeline.sources.bronze import read_records
 
 
 @dataclass(frozen=True)
@@ -35,31 +32,19 @@ def from_table(rows: DataFrame, waterline: Waterline, wanted: Column) -> Increme
     return Increment(catalog.where(wanted).drop("waterline"), chosen, _strays(catalog))
 
 
-def from_folder(
-    spark: SparkSession, folder: str, races: RaceLookup, waterline: Waterline, wanted: Column
+def from_files(
+    listed: DataFrame, folder: str, races: RaceLookup, waterline: Waterline, wanted: Column
 ) -> Increment:
-    """The same for a CSV folder. Files are chosen by name, and those outside their span stay shut."""
-    catalog = _catalog(races(scan_objects(spark, folder).select("source_file")), waterline)
+    """The same for the ``listed`` CSV files of a folder.
+
+    Files are chosen by name, and those outside the span of the chosen snapshots are not opened.
+    """
+    catalog = _catalog(races(listed.select("source_file")), waterline)
     files = catalog.where(wanted).drop("waterline")
     first, last = files.agg(F.min("file_ts"), F.max("file_ts")).first()
-    records = read_bronze(spark, folder).where(snapshot_key("source_file").between(first, last))
-    return Increment(files, number_records(records).join(files, "source_file"), _strays(catalog))
-
-
-def from_records(records: DataFrame, races: RaceLookup) -> Increment:
-    """All the CSV records of a micro-batch, to which no waterline applies."""
-    catalog = _catalog(races(records.select("source_file").distinct()), START_MARK)
-    files = catalog.where("file_ts IS NOT NULL").drop("waterline")
-    return Increment(files, number_records(records).join(files, "source_file"), _strays(catalog))
-
-
-def number_records(records: DataFrame) -> DataFrame:
-    """Add ``row_no``, the place in its file, to records that come straight from a CSV scan."""
-    # A task reads its part of a file from top to bottom, so the ids rise with the lines.
-    lines = records.withColumn("read_no", F.monotonically_increasing_id())
-    # A record takes at least a byte, so only large files have to be counted.
-    large = records.where(F.col("file_size") > group_limit(records))
-    return number_rows(lines, ["source_file"], "split_start", "read_no", name="row_no", census=large)
+    in_span = listed.where(snapshot_key("source_file").between(first, last))
+    rows = read_records(in_span.join(files, "source_file"), folder)
+    return Increment(files, rows, _strays(catalog))
 
 
 def _catalog(files: DataFrame, waterline: Waterline) -> DataFrame:

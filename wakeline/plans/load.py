@@ -22,10 +22,11 @@ from wakeline.operators.waterlines import (
     with_waterline,
 )
 from wakeline.plans.gold import update_gold
-from wakeline.plans.increment import Increment, from_folder, from_table
+from wakeline.plans.increment import Increment, from_files, from_table
 from wakeline.plans.state import State
 from wakeline.runtime import many_files, materialize
 from wakeline.schemas import BRONZE_ROWS_SCHEMA, SILVER_COLUMNS
+from wakeline.sources.bronze import scan_bronze
 from wakeline.sources.journal import append_new
 from wakeline.sources.silver import DEFAULT_LAYOUT, SilverTable
 from wakeline.sources.waterline_log import read_waterline_log, store_waterlines
@@ -142,7 +143,7 @@ def _take(
     spark: SparkSession, bronze: str, options: LoadOptions, waterline: Waterline, wanted: Column
 ) -> Increment:
     if options.bronze_format == "csv":
-        return from_folder(spark, bronze, options.races, waterline, wanted)
+        return from_files(scan_bronze(spark, bronze), bronze, options.races, waterline, wanted)
     return from_table(spark.read.schema(BRONZE_ROWS_SCHEMA).parquet(bronze), waterline, wanted)
 
 

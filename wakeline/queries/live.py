@@ -11,7 +11,7 @@ from wakeline.streaming.live import DailyRaceStats, LiveLeaderboard, ReportingSe
 def stream_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each boat's latest report and its place, kept from the stream of typed reports."""
     board = LiveLeaderboard(spark, scratch_folder(spark))
-    board.follow(stream_table(spark, data_dir, "silver_reports")).awaitTermination()
+    board.follow(stream_table(spark, data_dir, "silver_reports"))
     return board.read()
 
 
@@ -28,7 +28,7 @@ FROM (
 def stream_daily_race_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily speed figures per race, kept from the stream of bronze rows."""
     stats = DailyRaceStats(spark, scratch_folder(spark))
-    stats.follow(stream_table(spark, data_dir, "bronze_rows")).awaitTermination()
+    stats.follow(stream_table(spark, data_dir, "bronze_rows"))
     return stats.read()
 
 
@@ -43,7 +43,7 @@ FROM {TYPED_ROWS} WHERE report_time IS NOT NULL GROUP BY race_id, race_day
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each boat's spells of reports at most eight hours apart, kept from the stream."""
     sessions = ReportingSessions(spark, scratch_folder(spark))
-    sessions.follow(stream_table(spark, data_dir, "silver_reports")).awaitTermination()
+    sessions.follow(stream_table(spark, data_dir, "silver_reports"))
     return sessions.read()
 
 

@@ -9,8 +9,14 @@ from wakeline.plans import load, upkeep
 from wakeline.plans.gold import DailySummary, LatestPositions
 from wakeline.queries.shared_sql import ON_GLOBE, TYPED_ROWS, VALUE_LIST, WATERLINE, typed
 from wakeline.queries.working_copy import working_lake
-from wakeline.runtime import scratch_folder
-from wakeline.schemas import BRONZE_COLUMNS, PUBLISHED_TITLES, SILVER_COLUMNS, VALUE_COLUMNS
+from wakeline.runtime import materialize, scratch_folder
+from wakeline.schemas import (
+    BRONZE_COLUMNS,
+    LINEAGE_COLUMNS,
+    PUBLISHED_TITLES,
+    SILVER_COLUMNS,
+    VALUE_COLUMNS,
+)
 from wakeline.sources.bronze import read_bronze
 from wakeline.sources.silver import SilverTable
 from wakeline.sources.tables import read_table, table_path
@@ -26,7 +32,8 @@ def _options(spark: SparkSession, data_dir: str, **options) -> load.LoadOptions:
 def _typed_increment(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
     marks = current_waterlines(read_table(spark, data_dir, "waterlines"))
     rows = with_snapshot_key(read_table(spark, data_dir, "bronze_rows"))
-    return with_typed(after_waterline(rows, marks), *values)
+    new = with_typed(after_waterline(rows, marks), *values)
+    return materialize(new.select(*LINEAGE_COLUMNS, *values))
 
 
 def read_bronze_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +79,7 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = working_lake(spark, data_dir, "bronze_files")
     races = races_by_name(read_table(spark, data_dir, "bronze_files"))
     options = _options(spark, data_dir, races=races, layout="report_month")
-    stream_to_silver(spark, lake.bronze, lake.silver, lake.state, options).awaitTermination()
+    stream_to_silver(spark, lake.bronze, lake.silver, lake.state, options)
     return SilverTable(spark, lake.silver).read().drop("row_no", "race_id")
 
 
@@ -119,8 +126,9 @@ def backfill_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = table_path(data_dir, "bronze_rows")
     options = _options(spark, data_dir, bronze_format="parquet")
     merged = load.backfill_silver(spark, bronze, lake.silver, lake.state, options)
-    rows = SilverTable(spark, lake.silver).read().join(merged, "source_file", "left")
-    return rows.select(*SILVER_COLUMNS, "origin").fillna({"origin": "kept"})
+    origins = merged.select("source_file", "origin")
+    rows = SilverTable(spark, lake.silver).read().join(origins, "source_file", "left")
+    return rows.fillna({"origin": "kept"})
 
 
 BACKFILL_SILVER_SQL = f"""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.keys import bronze_key
 from wakeline.plans import convert, lake
-from wakeline.plans.increment import number_records
 from wakeline.plans.load import LoadOptions
 from wakeline.queries.working_copy import working_lake
 from wakeline.runtime import scratch_folder, spread
@@ -17,7 +16,7 @@ from wakeline.streaming.layers import stream_to_bronze
 
 
 def _stored_bronze(spark: SparkSession, bronze: str) -> DataFrame:
-    return number_records(read_bronze_by_workbook(spark, bronze)).select(
+    return read_bronze_by_workbook(spark, bronze).select(
         "source_file", bronze_key("source_file").alias("bronze_key"), "row_no", *BRONZE_COLUMNS
     )
 
@@ -44,7 +43,7 @@ def workbooks_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_workbooks_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain a staging folder through the conversion stream, and read the bronze CSV files back."""
     work = working_lake(spark, data_dir, "staged_files")
-    stream_to_bronze(spark, work.staging, work.bronze, work.state).awaitTermination()
+    stream_to_bronze(spark, work.staging, work.bronze, work.state)
     return _stored_bronze(spark, work.bronze)
 
 

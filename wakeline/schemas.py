@@ -81,14 +81,9 @@ def silver_schema(*columns: str) -> str:
     return ", ".join(f"{name} {SILVER_TYPES[name]}" for name in columns)
 
 
-def text_schema(*columns: str) -> str:
-    """DDL of columns that are all strings."""
-    return ", ".join(f"`{name}` string" for name in columns)
-
-
 SILVER_SCHEMA = silver_schema(*SILVER_COLUMNS)
+BRONZE_SCHEMA = ", ".join(f"{name} string" for name in BRONZE_COLUMNS)
 BRONZE_ROWS_SCHEMA = (
-    "source_file string, row_no int, race_id bigint, modified_at timestamp_ntz, "
-    + text_schema(*BRONZE_COLUMNS)
+    f"source_file string, row_no int, race_id bigint, modified_at timestamp_ntz, {BRONZE_SCHEMA}"
 )
 WATERLINE_SCHEMA = "race_id bigint, mark string, stored_at timestamp_ntz"

@@ -1,51 +1,95 @@
-"""The bronze folder: one CSV file with a header per workbook, every field text."""
+"""The bronze folder: one CSV file with a header per workbook, every field text.
+
+A leaderboard has a few dozen lines, and opening a file as lines costs Spark several times as much
+as parsing those. So small files are taken whole and split in place, which also numbers their
+lines without a shuffle. A large file is read in parts by many tasks.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.keys import bronze_key
-from wakeline.runtime import empty_frame, exists, many_files, materialize
-from wakeline.schemas import BRONZE_COLUMNS, BRONZE_CSV_OPTIONS, BRONZE_HEADER, text_schema
-from wakeline.sources.objects import scan_objects, storing, with_object_name, write_objects
-
-_READ_OPTIONS = {**BRONZE_CSV_OPTIONS, "header": "true", "recursiveFileLookup": "true"}
-_RECORD_SCHEMA = (
-    f"{text_schema('source_file', *BRONZE_COLUMNS)}, file_size bigint, split_start bigint"
+from wakeline.operators.ordered import InBands
+from wakeline.runtime import exists, many_files, materialize
+from wakeline.schemas import BRONZE_CSV_OPTIONS, BRONZE_SCHEMA
+from wakeline.sources.objects import (
+    scan_objects,
+    storing,
+    stream_objects,
+    with_object_name,
+    write_objects,
 )
 
+SMALL_FILE_BYTES = 16 << 20
+
 # Holds the CSV of each workbook whose bronze key another workbook could have too. Readers of the
 # bronze folder do not see it, because of the underscore.
 _CONTESTED = "_contested/by_workbook"
 
 
-def _records(scan: DataFrame, folder: str) -> DataFrame:
-    fields = (f"`{title}` AS {name}" for title, name in zip(BRONZE_HEADER, BRONZE_COLUMNS))
-    return with_object_name(scan, folder).selectExpr(
-        "source_file",
-        *fields,
-        "_metadata.file_size AS file_size",
-        "_metadata.file_block_start AS split_start",
-    )
+def scan_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per non-empty file below ``folder``, to be passed to :func:`read_records`.
 
+    A filter on ``source_file`` keeps Spark from opening the other files.
+    """
+    return _by_size(scan_objects(spark, folder))
+
+
+def stream_bronze(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """:func:`scan_bronze` as a stream of the files that arrive in the folder."""
+    return _by_size(stream_objects(spark, folder, **options))
 
-def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of every file below ``folder``, with fields taken by position.
 
-    A file's header is ignored, narrow records are padded with nulls and surplus fields dropped.
-    Each record also tells its ``file_size`` and the ``split_start`` of the part it was read in.
-    A filter on ``source_file`` or ``file_size`` keeps Spark from opening the other files.
+def read_records(files: DataFrame, folder: str) -> DataFrame:
+    """The records of ``files``, with ``row_no`` from 0 and the twenty fields by position.
+
+    Empty lines are skipped and a file's first other line is ignored, whatever it says. Narrow
+    records are padded with nulls and surplus fields dropped. Columns added to ``files`` are kept.
     """
-    if not exists(spark, folder):
-        return empty_frame(spark, _RECORD_SCHEMA)
-    reader = spark.read.schema(text_schema(*BRONZE_HEADER)).options(**_READ_OPTIONS)
-    with many_files(spark):
-        return _records(reader.csv(folder), folder)
+    labels = [name for name in files.columns if name not in ("content", "is_large")]
+    text = F.array_remove(F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    lines = files.where("NOT is_large").select(*labels, F.posexplode(text).alias("line_no", "line"))
+    large = files.where("is_large").select(labels)
+    if not large.isEmpty():
+        lines = lines.unionByName(_lines_in_parts(materialize(large), folder))
+    fields = F.from_csv("line", BRONZE_SCHEMA, BRONZE_CSV_OPTIONS)
+    return (
+        lines.where("line_no > 0")
+        .select(*labels, F.expr("line_no - 1 AS row_no"), fields.alias("fields"))
+        .select(*labels, "row_no", "fields.*")
+    )
 
 
-def stream_bronze(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """:func:`read_bronze` as a stream of the files that arrive in the folder."""
-    reader = spark.readStream.schema(text_schema(*BRONZE_HEADER))
-    return _records(reader.options(**_READ_OPTIONS, **options).csv(folder), folder)
+def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every file below ``folder``."""
+    return read_records(scan_bronze(spark, folder), folder)
+
+
+def _by_size(objects: DataFrame) -> DataFrame:
+    is_small = F.col("size_bytes") <= SMALL_FILE_BYTES
+    small = objects.where(is_small).selectExpr("source_file", "string(content)", "false")
+    large = objects.where(~is_small).selectExpr("source_file", "string(NULL)", "true")
+    return small.union(large).toDF("source_file", "content", "is_large")
+
+
+def _lines_in_parts(files: DataFrame, folder: str) -> DataFrame:
+    with many_files(files.sparkSession):
+        scan = files.sparkSession.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = (
+        with_object_name(scan, folder)
+        .where(F.col("_metadata.file_size") > SMALL_FILE_BYTES)
+        .select(
+            "source_file",
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            F.col("_metadata.file_block_start").alias("part"),
+            # A task reads its part of a file from top to bottom, so the ids rise with the lines.
+            F.monotonically_increasing_id().alias("read_no"),
+        )
+        .where("line != ''")
+        .join(files, "source_file")
+    )
+    numbered = InBands(["source_file"]).with_position(lines, "part", "read_no", name="line_no")
+    return numbered.drop("part", "read_no")
 
 
 def _contested(key: Column) -> Column:

@@ -138,22 +138,27 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _objects(scan: DataFrame, folder: str) -> DataFrame:
+    named = with_object_name(scan, folder)
+    return named.selectExpr("source_file", "_metadata.file_size AS size_bytes", "content")
+
+
 def scan_objects(spark: SparkSession, folder: str, glob: str = "*", **options: str) -> DataFrame:
-    """``source_file`` and ``content`` of the non-empty objects whose base name matches ``glob``."""
+    """``source_file``, ``size_bytes`` and ``content`` of the non-empty objects that match ``glob``."""
     if not exists(spark, folder):
-        return empty_frame(spark, "source_file string, content binary")
+        return empty_frame(spark, "source_file string, size_bytes bigint, content binary")
     with many_files(spark):
         scan = spark.read.load(
             folder, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True, **options
         )
-    return with_object_name(scan, folder).select("source_file", "content")
+    return _objects(scan, folder)
 
 
 def stream_objects(spark: SparkSession, folder: str, glob: str = "*", **options: str) -> DataFrame:
     """:func:`scan_objects` as a stream of the objects that arrive in the folder."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     scan = reader.load(folder, pathGlobFilter=glob, recursiveFileLookup=True, **options)
-    return with_object_name(scan, folder).select("source_file", "content")
+    return _objects(scan, folder)
 
 
 def storing(

@@ -13,7 +13,7 @@ def empty_workbooks(spark: SparkSession, staging: str) -> DataFrame:
     return (
         list_objects(spark, staging)
         .where(F.col("source_file").endswith(WORKBOOK_SUFFIX) & (F.col("size_bytes") == 0))
-        .select("source_file", F.lit(b"").alias("content"))
+        .withColumn("content", F.lit(b""))
         .hint("rebalance")
     )
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-None sets a watermark: a leaderboard may come days late and must still count. Each job starts a
-query and returns it. By default the query takes what has arrived and stops; given ``every``, such
-as ``"5 minutes"``, it keeps running.
+None sets a watermark: a leaderboard may come days late and must still count. By default a job
+takes what has arrived and returns when that is done. Given ``every``, such as ``"5 minutes"``, it
+returns at once with a query that keeps running.
 """

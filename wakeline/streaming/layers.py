@@ -1,11 +1,13 @@
 """The two hand-offs between layers as streams, which remember files instead of a waterline."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.functions.keys import START_MARK
 from wakeline.operators.layout import STANDARD_FORMAT, SheetFormat
 from wakeline.plans.convert import publish_workbooks
-from wakeline.plans.increment import from_records
+from wakeline.plans.increment import from_files
 from wakeline.plans.load import DEFAULT_OPTIONS, LoadOptions, store_increment
 from wakeline.runtime import make_folder
 from wakeline.sources.bronze import stream_bronze
@@ -55,12 +57,13 @@ def stream_to_silver(
     ``source_options`` go to Spark's file source, for instance ``maxBytesPerTrigger``.
     """
 
-    def load(records: DataFrame, _batch_id: int) -> None:
-        records.persist()
+    def load(files: DataFrame, _batch_id: int) -> None:
+        files.persist()
         try:
-            store_increment(from_records(records, options.races), silver, state, options)
+            increment = from_files(files, bronze, options.races, START_MARK, F.isnotnull("file_ts"))
+            store_increment(increment, silver, state, options)
         finally:
-            records.unpersist()
+            files.unpersist()
 
     make_folder(spark, bronze)
     arrivals = stream_bronze(spark, bronze, **{**_NO_AGE_LIMIT, **source_options})

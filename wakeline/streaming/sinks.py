@@ -19,7 +19,10 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     with many_files(stream.sparkSession):
-        return writer.start(checkpointLocation=checkpoint)
+        query = writer.start(checkpointLocation=checkpoint)
+        if not every:
+            query.awaitTermination()
+    return query
 
 
 def start_upserts(
