@@ -19,7 +19,7 @@ from tests.builders import (
     sheet_rows,
     workbook,
 )
-from wakeline.schemas import HEADING_COLUMNS, MEASURE_COLUMNS
+from wakeline.schemas import HEADING_COLUMNS, MEASURE_COLUMNS, POSITION_COLUMNS
 
 NAN, INF = math.nan, math.inf
 
@@ -51,13 +51,26 @@ _DIRTY_CELLS = {
         HEADING_COLUMNS,
         ("245.7°", "-5°", "361°", " 7.° ", "-.5", ".", "1e2", "2147483648", "-2147483648", None),
     ),
-    **dict.fromkeys(MEASURE_COLUMNS, ("-1.2 kts", "1,5", "24 100.5", "1.2.3", "-", "5.", "45", None)),
+    **dict.fromkeys(MEASURE_COLUMNS, ("-1.2 kts", "1,5", "2 100.5", "1.2.3", "-", "45.", None)),
+}
+
+_SPOTS = ((0, 0), (0, 180), (0, -180), (89.95, 20), (90, -70), (-45, 179.9), (-45, -179.9))
+
+_SILVER_VALUES = {
+    "rank_text": ("1", "2", "02", "3", "10", "1234567890", "x", None),
+    **dict.fromkeys(HEADING_COLUMNS, (0, 10, 180, 350, 360, 400, None)),
+    **dict.fromkeys(MEASURE_COLUMNS, (0, 0.5, 1, 1.5, 2, 12.3, 45, 46, NAN, INF, None)),
+    "dtf": (0, -0.0, -3, 64, 64, 65.5, 130, 900, 1e5, 1e30, NAN, -INF, None),
+    "sailor": ("Bo Lind", "Bo Lind", "Ida van Dorn", "Émile Roy", ""),
+    "team": ("Kite", "Kite", "Kite", ""),
+    "nation_code": ("POR", "FRA", None),
+    "sail": ("", "por 1", "É", "～", "😀", *(f"POR {number}" for number in range(14))),
 }
 
 
 def _dirty_boats(rng: random.Random) -> list[list]:
     def dirt() -> dict:
-        return {name: rng.choice(cells) for name, cells in _DIRTY_CELLS.items() if rng.random() < 0.3}
+        return {name: rng.choice(bad) for name, bad in _DIRTY_CELLS.items() if rng.random() < 0.3}
 
     boats = [boat(rng.randrange(5), **dirt()) for _ in range(rng.randrange(7))]
     return [*boats, [None] * 20] if rng.random() < 0.2 else boats
@@ -71,7 +84,7 @@ def _names(rng: random.Random, extension: str) -> list[str]:
 
 
 def _dirty_sheet(rng: random.Random) -> list[list]:
-    arrivals = ("27/10/2024 02:30:00 FR", "30/03/2025 02:30:00", "30/02/2025 10:00:00", "soon", None)
+    arrivals = ("27/10/2024 02:30:00 FR", "30/03/2025 02:30:00", "30/02/2025 10:00:00", "?", None)
     places = ("1\nARV", "2 ARV", "1234567890 ARV", "ARV")
     finishers = [
         [rng.choice(places), f"POR\r\nPOR {number}", "Bo Lind\nKite", rng.choice(arrivals)]
@@ -108,39 +121,26 @@ def _dirty_csv(rng: random.Random) -> str:
     )
 
 
+def _silver_values(rng: random.Random, published: datetime) -> dict:
+    def near(at: float) -> float:
+        return rng.choice((*[at] * 4, at + rng.randint(-8, 8) / 16, at - rng.random(), NAN))
+
+    minutes = rng.choice((0, 0, 0, 30, -30, 240, 720, -720, 721, -1410, 0.00001))
+    return {
+        **{column: rng.choice(values) for column, values in _SILVER_VALUES.items()},
+        **dict(zip(POSITION_COLUMNS, map(near, rng.choice(_SPOTS)))),
+        "report_time": published + timedelta(minutes=minutes) if rng.random() < 0.9 else None,
+    }
+
+
 def _silver(rng: random.Random) -> list[dict]:
-    spots = ((0, 0), (0, 180), (0, -180), (89.95, 20), (90, -70), (-45, 179.9), (-45, -179.9))
     rows = []
     for key in (*KEYS, "soon"):
         published = datetime.strptime(key if key in KEYS[:-1] else KEYS[0], "%Y%m%d_%H%M%S")
         for name in (file_name(key, feed=feed) for feed in _FEEDS[:3]):
-            race_id = rng.choice((1, 1, 1, 2))
+            lineage = {"source_file": name, "race_id": rng.choice((1, 1, 1, 2)), "file_ts": key}
             for row_no in rng.sample(range(200), rng.randrange(24)):
-                latitude, longitude = (
-                    rng.choice((at, at, at + rng.randint(-8, 8) / 16, at - rng.random(), at, at, NAN))
-                    for at in rng.choice(spots)
-                )
-                minutes = rng.choice((0, 0, 0, 30, -30, 240, 720, -720, 721, -1410, 0.00001))
-                row = {
-                    "source_file": name,
-                    "row_no": row_no,
-                    "race_id": race_id,
-                    "file_ts": key,
-                    "rank_text": rng.choice(("1", "2", "02", "3", "10", "1234567890", "x", None)),
-                    "latitude": latitude,
-                    "longitude": longitude,
-                    **{column: rng.choice((0, 10, 180, 350, 360, 400, None)) for column in HEADING_COLUMNS},
-                    **{
-                        column: rng.choice((0, 0.5, 1, 1.5, 2, 12.3, 45, 46, NAN, INF, None))
-                        for column in MEASURE_COLUMNS
-                    },
-                    "dtf": rng.choice((0, -0.0, -3, 64, 64, 65.5, 130, 900, 1e5, 1e30, NAN, -INF, None)),
-                    "sailor": rng.choice(("Bo Lind", "Bo Lind", "Ida van Dorn", "Émile Roy", "")),
-                    "team": rng.choice(("Kite", "Kite", "Kite", "")),
-                    "nation_code": rng.choice(("POR", "FRA", None)),
-                    "sail": rng.choice(("", "por 1", "É", "～", "😀", *(f"POR {n}" for n in range(14)))),
-                    "report_time": rng.choice((*[published + timedelta(minutes=minutes)] * 9, None)),
-                }
+                row = {**lineage, "row_no": row_no, **_silver_values(rng, published)}
                 rows += [row] * rng.choice((1, 1, 1, 3))
     return rows
 
@@ -174,9 +174,10 @@ def _web(rng: random.Random, staged: list[str]) -> dict[str, list[dict]]:
     ]
     urls = [f"{site}/{name}" for name in (*staged, *_names(rng, "xlsx"), "", "..", "a b ", "%")]
     lines = [*urls, "", " \t", "\xa0", "no-slash"]
+    shapes = {3: ("\n", 90), 4: ("\r\n", 40), 5: ("\r", 40), 2: ("", 0), 99: ("\n", 5)}
     queues = [
         {"feed_id": feed_id, "urls": end.join(rng.choices(lines, k=length))}
-        for feed_id, end, length in ((3, "\n", 90), (4, "\r\n", 40), (5, "\r", 40), (2, "", 0), (99, "\n", 5))
+        for feed_id, (end, length) in shapes.items()
     ]
     responses = [
         {
@@ -199,13 +200,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def stored(name: str, content: str | bytes) -> dict:
         race_id = rng.choice((1, 2, 3))
-        return {"source_file": name, "race_id": race_id, "modified_at": arrival(), "content": content}
+        return dict(source_file=name, race_id=race_id, modified_at=arrival(), content=content)
 
     sound = workbook(sheet([boat(1), boat(2)]))
     staged = {name: workbook(_dirty_sheet(rng)) for name in _names(rng, "xlsx")}
     staged |= {"empty.xlsx": b"", "cut.xlsx": sound[:-40], "page.xlsx": b"<html>"}
-    staged |= {file_name(KEYS[0], "csv.xlsx"): sound, file_name(KEYS[0], "xlsx.xlsx"): workbook(sheet([boat(3)]))}
-    marks = ((1, KEYS[1]), (1, f"{KEYS[4]}\n"), (1, "_"), (1, "00000000_000000"), (2, ""), (7, KEYS[2]))
+    staged[file_name(KEYS[0], "csv.xlsx")] = sound
+    staged[file_name(KEYS[0], "xlsx.xlsx")] = workbook(sheet([boat(3)]))
+    marks = {1: (KEYS[1], f"{KEYS[4]}\n", "_", "00000000_000000"), 2: ("",), 7: (KEYS[2],)}
     return {
         **_web(rng, list(staged)),
         "silver_reports": _silver(rng),
@@ -220,8 +222,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "bronze_rows": [
             row
             for name in _names(rng, "csv")
-            for row in bronze_rows(name, _dirty_boats(rng), rng.choice((1, 1, 2, 3)), modified_at=arrival())
+            for row in bronze_rows(
+                name, _dirty_boats(rng), rng.choice((1, 1, 2, 3)), modified_at=arrival()
+            )
+        ],
+        "waterlines": [
+            {"race_id": race_id, "mark": mark, "stored_at": arrival()}
+            for race_id, logged in marks.items()
+            for mark in logged
         ],
-        "waterlines": [{"race_id": race, "mark": mark, "stored_at": arrival()} for race, mark in marks],
         "long_names": [{"sailor": name} for name in LONG_NAMES],
     }

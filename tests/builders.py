@@ -80,7 +80,7 @@ def boat(number: int = 12, **cells: str | None) -> list[str | None]:
 
 
 def bronze_rows(name: str, boats: Sequence[list], race_id: int = 1, **more) -> list[dict]:
-    common = {"source_file": name, "race_id": race_id, "modified_at": datetime(2024, 11, 10), **more}
+    common = {"source_file": name, "race_id": race_id, "modified_at": datetime(2024, 11, 10)} | more
     return [
         {**common, "row_no": row_no, **dict(zip(BRONZE_COLUMNS, cells))}
         for row_no, cells in enumerate(boats)
@@ -138,7 +138,11 @@ def archive(parts: dict[str, str]) -> bytes:
 def workbook_from_xml(rows_xml: str, shared_xml: str = "") -> bytes:
     """A workbook whose first tab, which is not called ``sheet1``, holds ``rows_xml``."""
     base = "http://schemas.openxmlformats.org"
-    main, office = f'xmlns="{base}/spreadsheetml/2006/main"', f"{base}/officeDocument/2006/relationships"
+    main = f'xmlns="{base}/spreadsheetml/2006/main"'
+    office = f"{base}/officeDocument/2006/relationships"
+
+    def worksheet(rows: str) -> str:
+        return f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
 
     def links(*targets: tuple[str, str]) -> str:
         items = "".join(
@@ -148,18 +152,18 @@ def workbook_from_xml(rows_xml: str, shared_xml: str = "") -> bytes:
         return f'<Relationships xmlns="{base}/package/2006/relationships">{items}</Relationships>'
 
     tabs = '<sheet name="Board" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/>'
-    notes = '<row r="1"><c r="A1"><v>404</v></c></row>'
+    book = f'<workbook {main} xmlns:r="{office}"><sheets>{tabs}</sheets></workbook>'
     return archive(
         {
             "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-            "xl/workbook.xml": f'<workbook {main} xmlns:r="{office}"><sheets>{tabs}</sheets></workbook>',
+            "xl/workbook.xml": book,
             "xl/_rels/workbook.xml.rels": links(
                 ("worksheet", "worksheets/sheet1.xml"),
                 ("worksheet", "/xl/worksheets/board.xml"),
                 ("sharedStrings", "strings.xml"),
             ),
-            "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData>{notes}</sheetData></worksheet>",
-            "xl/worksheets/board.xml": f"<worksheet {main}><sheetData>{rows_xml}</sheetData></worksheet>",
+            "xl/worksheets/sheet1.xml": worksheet('<row r="1"><c r="A1"><v>404</v></c></row>'),
+            "xl/worksheets/board.xml": worksheet(rows_xml),
             "xl/strings.xml": f"<sst {main}>{shared_xml}</sst>",
         }
     )

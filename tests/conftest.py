@@ -9,7 +9,6 @@ from wakeline.operators.groups import GROUP_LIMIT_SETTING
 from wakeline.plans.lake import Lake
 from wakeline.runtime import settings
 
-
 _SESSION = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.enabled": "false",

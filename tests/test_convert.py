@@ -1,6 +1,9 @@
 """From workbooks to bronze. The damaged workbooks are made up."""
 
+import csv
 import os
+from itertools import product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,6 +28,7 @@ from wakeline.plans.state import State
 from wakeline.queries import downloads, sheets, workbooks
 from wakeline.queries.shared_sql import BRONZE_LIST, VALUE_LIST, typed
 from wakeline.schemas import BRONZE_COLUMNS
+from wakeline.sources.bronze import read_bronze
 from wakeline.sources.tables import table_path
 from wakeline.sources.xlsx import first_sheet
 
@@ -49,7 +53,7 @@ ACCEPTED = {
 }
 REJECTED = {"wide": sheet([[*boat(), "extra"]]), "no_header": [[None, "Gale Cup"]]}
 GRIDS = {**{name: grid for name, (grid, _) in ACCEPTED.items()}, **REJECTED}
-CORRUPT = {"empty": b"", "page": b"<html>", "cut": workbook([["a"]])[:-9], "zip": archive({"a": ""})}
+CORRUPT = {"empty": b"", "page": b"<html>", "cut": workbook([])[:-9], "zip": archive({"a": ""})}
 
 STAGED = {
     **{f"{name}.xlsx": workbook(grid) for name, grid in GRIDS.items()},
@@ -61,7 +65,8 @@ UNREADABLE = [(f"{name}.xlsx", "corrupt") for name in CORRUPT]
 
 
 def staged_frame(spark):
-    return frame(spark, "staged_files", [{"source_file": n, "content": c} for n, c in STAGED.items()])
+    rows = [{"source_file": name, "content": content} for name, content in STAGED.items()]
+    return frame(spark, "staged_files", rows)
 
 
 def rejects(spark, lake):
@@ -79,6 +84,16 @@ def test_each_accepted_workbook_gives_one_csv_and_the_rest_are_reported(spark, l
     assert files_below(lake.staging) == STAGED
 
 
+def test_every_short_mix_of_special_characters_survives_the_csv(spark, lake):
+    mixes = ("".join(mix) for size in range(1, 5) for mix in product('",\\#\' a', repeat=size))
+    boats = [[text] * len(BRONZE_COLUMNS) for text in mixes if text == text.strip()]
+    write_files(lake.staging, {"a.xlsx": workbook(sheet(boats))})
+    convert.workbooks_to_bronze(spark, lake.staging, lake.bronze, lake.state)
+    assert list(csv.reader(Path(lake.bronze, "a.csv").read_text().splitlines()))[1:] == boats
+    records = [("a.csv", row_no, *cells) for row_no, cells in enumerate(boats)]
+    assert_rows(read_bronze(spark, lake.bronze), records)
+
+
 def test_decoded_sheets_give_the_same_rows(spark, lake):
     rows = [row for name, grid in GRIDS.items() for row in sheet_rows(f"{name}.xlsx", grid)]
     table = convert.extract_racing_table(frame(spark, "sheet_rows", rows), lake.state)
@@ -157,11 +172,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("query", [workbooks.workbooks_to_bronze, workbooks.stream_workbooks_to_bronze])
+@pytest.mark.parametrize(
+    "query", [workbooks.workbooks_to_bronze, workbooks.stream_workbooks_to_bronze]
+)
 def test_conversion_equals_the_sql_over_sheets_decoded_one_by_one(spark, data_dir, tmp_path, query):
     decoded = write_dataset(tmp_path, sheet_rows=decoded_one_by_one(staged_objects(data_dir)))
     sql = f"""
-        SELECT source_file, replace(source_file, '.xlsx', '.csv') AS bronze_key, row_no, {BRONZE_LIST}
+        SELECT source_file, replace(source_file, '.xlsx', '.csv') bronze_key, row_no, {BRONZE_LIST}
         FROM ({sheets.RACING_TABLE_SQL})"""
     assert_matches_sql(query(spark, data_dir), sql, decoded)
 
@@ -169,7 +186,8 @@ def test_conversion_equals_the_sql_over_sheets_decoded_one_by_one(spark, data_di
 def test_the_whole_run_equals_the_sql_of_its_stages(spark, data_dir, tmp_path):
     bodies = {(r["url"], r["attempt"]): r["body"] for r in table_rows(data_dir, "site_responses")}
     objects = staged_objects(data_dir)
-    for key, url, outcome, attempt, *_ in tuples(run_sql(downloads.DOWNLOAD_SNAPSHOTS_SQL, data_dir)):
+    downloaded = tuples(run_sql(downloads.DOWNLOAD_SNAPSHOTS_SQL, data_dir))
+    for key, url, outcome, attempt, *_ in downloaded:
         if outcome == "stored":
             objects[key] = bodies[url, attempt] or b""
     names = table_rows(data_dir, "long_names")

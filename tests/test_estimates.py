@@ -83,6 +83,16 @@ def test_regimes_of_fewer_points_than_regimes(spark):
     assert_rows(labelled.select("sail", "regime"), [("A", 1), ("B", 0), ("C", 0)])
 
 
+def test_all_regimes_occur_although_most_reports_are_alike(spark):
+    day_speeds = [0] * 900 + [n / 4 for n in range(100)]
+    reports = silver_rows(
+        {"sail": f"S{n}", "at": START, "speed_30min": 0, "speed_last_report": 0, "speed_24h": knots}
+        for n, knots in enumerate(day_speeds)
+    )
+    labelled = regimes.sailing_regimes(frame(spark, "silver_reports", reports))
+    assert_rows(labelled.select("regime").distinct(), [(0,), (1,), (2,), (3,)])
+
+
 def test_the_forecast_covers_each_second_half_and_beats_carrying_the_speed_on(spark, data_dir):
     sql = f"""
         WITH timed AS (SELECT *, epoch({time_of("file_ts")}) AS t FROM {REPORTS})
@@ -108,6 +118,13 @@ def test_with_nothing_to_learn_from_the_forecast_is_the_last_days_speed(spark):
     assert_rows(forecast.select("actual_nm", "predicted_nm"), [(200.0, 240.0)])
 
 
+def test_a_single_example_is_enough_to_forecast_from(spark):
+    course = {0: 900, 24: 750, 100: 500, 124: 300}
+    reports = silver_rows(steady("A", hour, dtf) for hour, dtf in course.items())
+    forecast = forecasts.forecast_daily_progress(frame(spark, "silver_reports", reports))
+    assert_rows(forecast.select("actual_nm", "predicted_nm"), [(200.0, 150.0)])
+
+
 def test_finish_times_of_races_whose_arrivals_were_held_out(spark, archive_dir):
     arrivals = materialize(finishers(read_table(spark, archive_dir, "sheet_rows")))
     halves = [arrivals.where(f"race_id % 2 = {half}") for half in (0, 1)]
@@ -119,13 +136,14 @@ def test_finish_times_of_races_whose_arrivals_were_held_out(spark, archive_dir):
     assert len(rows) > 100
     errors = [abs(r.expected_finish - r.arrived_at) / (r.arrived_at - r.as_of) for r in rows]
     assert np.median(errors) < 0.15
-    assert 0.65 < np.mean([r.earliest_finish <= r.arrived_at <= r.latest_finish for r in rows]) < 0.95
+    in_range = [r.earliest_finish <= r.arrived_at <= r.latest_finish for r in rows]
+    assert 0.65 < np.mean(in_range) < 0.95
 
 
 def test_only_boats_still_racing_get_a_finish_time(spark):
     reports = [steady(sail, 48, 100) for sail in ("racing", "finished", "retired")]
     reports += [steady("silent", 0, 600), steady("typo", 44, 200), steady("typo", 48, 1600)]
-    finished = spark.sql("SELECT 1L race_id, 'finished' sail, CAST(NULL AS timestamp_ntz) arrived_at")
+    finished = spark.sql("SELECT 1L race_id, 'finished' sail, NULL::timestamp_ntz arrived_at")
     out = spark.sql("SELECT 1L race_id, 'retired' sail")
     silver = frame(spark, "silver_reports", silver_rows(reports))
     assert_rows(
@@ -153,7 +171,7 @@ def test_names_that_were_taken_off_the_list_are_found_again(spark, archive_dir):
 def test_a_name_without_particles_is_told_by_its_changing_teams(spark):
     cells = {
         1: ("Eva Maria Holm Red Wing", "Bo Lind Blue Kite", "EVA MARIA HOLM RED WING", None),
-        2: ("Eva Maria Holm Sea Fox", "Bo Lind Blue Star", "Al Roy Blue Auk", "Cy Orr Blue Oar", ""),
+        2: ("Eva Maria Holm Sea Fox", "Bo Lind Blue Star", "Al Roy Blue Auk", "Cy Orr Blue Oar"),
     }
     rows = [
         row

@@ -25,7 +25,8 @@ START = datetime(2024, 11, 10)
 def large_field_dir(tmp_path_factory):
     """Three snapshots of 400 boats: tight knots, loose chains, shared spots and loners."""
     rng = random.Random(3)
-    knots = [(0, 180, 1.2), (89.8, 0, 0.3), (-40, 20, 0), (10, 10, 0.02), (10.2, 10, 0.02), (0, 0, 80)]
+    knots = [(0, 180, 1.2), (89.8, 0, 0.3), (-40, 20, 0), (0, 0, 80)]
+    knots += [(10, 10, 0.02), (10.2, 10, 0.02)]
 
     def report(number, step):
         latitude, longitude, spread = rng.choice(knots)
@@ -42,7 +43,9 @@ def large_field_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("limit", [DEFAULT_GROUP_LIMIT, 40])
-@pytest.mark.parametrize("query", [standings.nearest_rival, standings.boat_packs, standings.overtakes])
+@pytest.mark.parametrize(
+    "query", [standings.nearest_rival, standings.boat_packs, standings.overtakes]
+)
 def test_a_large_field(spark, large_field_dir, group_limit, query, limit):
     # Batches this short cut through the groups that a task is given.
     with group_limit(limit), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 97}):
@@ -111,7 +114,7 @@ def test_a_long_straight_track_over_the_dateline_keeps_only_its_ends(spark, tmp_
 
 def ratings_by_least_squares(entries):
     races, sailors = (sorted({entry[side] for entry in entries}) for side in (0, 1))
-    design = [[race == r for r in races] + [sailor == s for s in sailors] for race, sailor, _ in entries]
+    design = [[term in (race, sailor) for term in races + sailors] for race, sailor, _ in entries]
     penalty = np.eye(len(sailors), len(races) + len(sailors), len(races))
     paces = [math.log(speed) for *_, speed in entries] + [0] * len(sailors)
     ratings = np.linalg.lstsq(np.vstack([design, penalty]), paces)[0][len(races) :]
@@ -128,7 +131,8 @@ def test_ratings_of_a_season(spark, season_dir):
 
 @pytest.mark.parametrize("limit", [DEFAULT_GROUP_LIMIT, 2])
 def test_both_rating_solvers(spark, group_limit, limit):
-    entries = [(1, "Ann", 12), (1, "Bo", 10), (2, "Bo", 20), (2, "Cy", 15), (2, "Ann", 21), (3, "Di", 5)]
+    entries = [(1, "Al", 12), (1, "Bo", 9), (2, "Bo", 20), (2, "Cy", 15), (2, "Al", 21)]
+    entries += [(3, "Di", 5)]
     unusable = [(1, "", 9), (1, "Ed", 0), (2, "Flo", 46), (3, "Gus", math.nan), (3, "Hal", None)]
     reports = silver_rows(
         {"race_id": race, "sail": f"S{name}", "sailor": name, "avg_speed_24h": speed, "at": START}

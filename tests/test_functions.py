@@ -93,7 +93,7 @@ def test_known_answers(spark, function, ansi):
 
 
 def test_report_time_takes_the_files_date_without_rollover(spark):
-    answers = {"00:30 FR": datetime(2024, 11, 10, 0, 30), "9:30 FR": None, "24:00": None, None: None}
+    answers = {"00:30 FR": datetime(2024, 11, 10, 0, 30), **dict.fromkeys(("9:30", "24:00", None))}
     times = apply(spark, lambda text: parsing.report_time(F.lit("20241110"), text), list(answers))
     assert_rows(times, list(answers.items()))
 

@@ -172,7 +172,8 @@ def test_backfill_merges_late_and_corrected_files_once(spark, lake):
 def test_a_large_file_is_read_in_parts_to_the_same_records(spark, lake, monkeypatch):
     monkeypatch.setattr(bronze_storage, "SMALL_FILE_BYTES", 9000)
     boats = {A: [boat(number) for number in range(400)], B: [boat(1), boat(2)]}
-    write_files(lake.bronze, {name: "\n" + csv_text(rows, "\r\n\r\n") for name, rows in boats.items()})
+    for name, rows in boats.items():
+        write_files(lake.bronze, {name: "\n" + csv_text(rows, "\r\n\r\n")})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 9000}):
         assert_rows(
             read_bronze(spark, lake.bronze),
@@ -204,7 +205,8 @@ def test_loads_carry_on_in_a_compacted_table(spark, lake, tmp_path):
 
 
 def test_every_row_lands_in_exactly_one_of_quarantine_and_passed(spark, lake):
-    boats = [boat(1), boat(1, speed_24h="46 kts"), boat(2, latitude="91°0N", time_text=None), boat(3)]
+    lost = boat(2, latitude="91°0N", time_text=None)
+    boats = [boat(1), boat(1, speed_24h="46 kts"), lost, boat(3)]
     upkeep.quarantine_bad_reports(frame(spark, "bronze_rows", bronze_rows(A, boats)), lake.root)
     assert_rows(
         spark.read.parquet(lake.root).select("row_no", "verdict", "reasons", "speed_24h"),
@@ -232,9 +234,10 @@ def test_loads_keep_gold_current_and_write_only_what_they_touch(spark, lake):
 
 
 def test_a_day_that_loses_all_its_reports_leaves_the_summary(spark, lake):
+    report = {"at": datetime(2024, 11, 10), "sail": "A"}
     wrong, right = (
-        frame(spark, "silver_reports", silver_rows([{"at": datetime(2024, 11, 10), "sail": "A", "race_id": n}]))
-        for n in (1, 2)
+        frame(spark, "silver_reports", silver_rows([{**report, "race_id": race_id}]))
+        for race_id in (1, 2)
     )
     summary = DailySummary(spark, lake.gold)
     summary.start_from(wrong)
@@ -246,8 +249,9 @@ def test_the_whole_run_resumes_after_a_stop_and_then_changes_nothing(spark, lake
     url = f"https://gale.example/{file_name('{}', 'xlsx')}"
     feed = {"feed_id": 1, "race_id": 5, "url_template": url, "start_key": KEY_A, "end_key": KEY_B}
     bodies = {KEY_A: workbook(sheet([boat(2), boat(1)])), KEY_B: b"<html>"}
-    answers = [{"url": url.format(k), "attempt": 2, "status": 200, "body": b} for k, b in bodies.items()]
-    inputs = (frame(spark, "feeds", [feed]), lake.root, RecordedSite(frame(spark, "site_responses", answers)))
+    answers = [dict(url=url.format(k), attempt=2, status=200, body=b) for k, b in bodies.items()]
+    site = RecordedSite(frame(spark, "site_responses", answers))
+    inputs = (frame(spark, "feeds", [feed]), lake.root, site)
 
     with monkeypatch.context() as broken, pytest.raises(Stop):
         broken.setattr(whole_run, "incremental_load", stop)

@@ -11,7 +11,14 @@ from pyspark.errors import PySparkException
 
 from tests.builders import files_below, write_files
 from tests.compare import assert_rows
-from wakeline.runtime import CHECKPOINT_SETTING, materialize, scratch_folder, settings
+from wakeline.runtime import (
+    CHECKPOINT_SETTING,
+    exists,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    settings,
+)
 from wakeline.sources import keyed
 from wakeline.sources.keyed import KeyedTable
 from wakeline.sources.objects import (
@@ -25,15 +32,16 @@ from wakeline.sources.objects import (
 
 
 @example_settings(database=None)
-@given(st.text() | st.text("./_%a"))
+@given(st.text() | st.text("./_%a") | st.text("._%😀", min_size=200))
 def test_any_name_encodes_to_a_visible_path_inside_the_folder(name):
     path = encode_name(name)
     assert decode_name(path) == name
-    assert all(part and part[0] not in "._" for part in path.split("/"))
+    assert all(0 < len(part.encode()) < 256 and part[0] not in "._" for part in path.split("/"))
 
 
 def test_objects_keep_their_names_and_bytes(spark, lake):
-    names = ("a (1).csv", "x/y/z", "../out", "/abs", "_SUCCESS", "", "5%2B+ é", "a:b*", "c.gz", "d/")
+    names = ("a (1).csv", "x/y/z", "../out", "/abs", "_SUCCESS", "", "5%2B+ é", "a:b*", "c.gz")
+    names += ("d/", "._%海" * 150)
     objects = [(name, f"<{name}>".encode()) for name in names]
     rows = spark.createDataFrame([*objects, ("nil", b"")], "source_file string, content binary")
     write_objects(rows, lake.staging)
@@ -91,6 +99,13 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
     assert all(str(tmp_path) in file for file in stored.inputFiles())
 
 
+def test_a_scope_frees_only_the_scratch_that_was_made_in_it(spark):
+    outer = scratch_folder(spark)
+    with scratch_scope(spark):
+        inner = scratch_folder(spark)
+    assert exists(spark, outer) and not exists(spark, inner)
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -27,6 +27,7 @@ def test_a_grid_survives_being_written_and_read(rows):
         ("<c><v>1E999999</v></c>", "1E999999"),
         ('<c t="e"><f>NA()</f><v>#N/A</v></c>', "#N/A"),
         ('<c t="str"><f>A2</f><v>3.0</v></c>', "3.0"),
+        ("<c><f>A2</f><v>3.0</v></c>", "3.0"),
         ('<c t="b"><v>1</v></c>', "1"),
         ('<c t="inlineStr"><is><t>a</t><rPh><t>guide</t></rPh></is></c>', "a"),
         ('<c t="inlineStr"><is><t>_x005F_x000D_ _xD83D__xDE00_</t></is></c>', "_x000D_ 😀"),

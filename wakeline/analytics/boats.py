@@ -74,7 +74,7 @@ def daily_progress(silver: DataFrame) -> DataFrame:
 
 
 def best_day_runs(silver: DataFrame, places: int = 3) -> DataFrame:
-    """The boats with the longest plausible 24-hour runs of each race; the earlier run wins a tie."""
+    """Each race's boats with the longest plausible 24-hour runs; the earlier run wins a tie."""
     run = F.col("distance_24h")
     podium = Window.partitionBy("race_id").orderBy(run.desc(), "file_ts", "sail")
     return (

@@ -73,7 +73,8 @@ def by_sea_area(silver: DataFrame, degrees: int = 5) -> DataFrame:
         )
     )
     east, north = _mean_of_parts("east"), _mean_of_parts("north")
-    prevailing = F.when(F.hypot(east, north) >= 1e-6, F.round(compass_degrees(east, north), 2) % 360)
+    direction = F.round(compass_degrees(east, north), 2) % 360
+    prevailing = F.when(F.hypot(east, north) >= 1e-6, direction)
     return visits.groupBy(*corner).agg(
         F.sum("fixes").alias("fixes"),
         F.count("*").alias("boats"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.components import connected_components
+from wakeline.operators.components import connected_components, relabel
 from wakeline.operators.typed import with_long_name, with_typed
 from wakeline.runtime import materialize
 from wakeline.schemas import BOAT
@@ -15,6 +15,7 @@ def resolve_boats(bronze: DataFrame, long_names: DataFrame | None = None) -> Dat
     Sails belong to one boat if a chain of shared sailors joins them. Sailors are nodes of the
     graph too, so one who is listed under many sails adds an edge for each and not for each pair.
     """
+    race = ["race_id"]
     cells = bronze.groupBy("race_id", "nationality_sail", "skipper_boat").count()
     entries = materialize(
         with_typed(with_long_name(cells, long_names), "sail", "sailor")
@@ -24,15 +25,12 @@ def resolve_boats(bronze: DataFrame, long_names: DataFrame | None = None) -> Dat
     edges = entries.where("sailor != ''").selectExpr(
         "race_id", "'sail:' || sail AS a", "'sailor:' || sailor AS b"
     )
-    sails = materialize(
-        entries.groupBy(BOAT)
-        .agg(F.sum("row_count").alias("row_count"))
-        .withColumn("node", F.expr("'sail:' || sail"))
-        .join(connected_components(edges, ["race_id"]), ["race_id", "node"], "left")
-        .select(*BOAT, "row_count", F.coalesce("component", "node").alias("boat"))
+    sails = entries.groupBy(BOAT).agg(
+        F.sum("row_count").alias("row_count"), F.expr("'sail:' || sail AS boat")
     )
-    boats = sails.groupBy("race_id", "boat").agg(
+    sails = materialize(relabel(sails, race, "boat", connected_components(edges, race)))
+    boats = sails.groupBy(*race, "boat").agg(
         F.min_by("sail", F.struct(-F.col("row_count"), "sail")).alias("main_sail"),
         F.count("*").alias("spellings"),
     )
-    return sails.join(boats, ["race_id", "boat"]).select(*BOAT, "row_count", "main_sail", "spellings")
+    return sails.join(boats, [*race, "boat"]).select(*BOAT, "row_count", "main_sail", "spellings")

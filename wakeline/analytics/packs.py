@@ -1,7 +1,7 @@
 """Packs: the boats of a snapshot that are joined by chains of short links."""
 
 import math
-from functools import reduce
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -18,13 +18,12 @@ from wakeline.analytics.sphere import (
     sweep_limit,
     vectors,
 )
-from wakeline.operators.components import connected_components, unite
+from wakeline.operators.components import connected_components, relabel, unite
 from wakeline.operators.groups import by_group_size, group_starts, map_groups
 from wakeline.runtime import materialize
 from wakeline.schemas import SNAPSHOT, silver_schema
 
 _REPORT = [*SNAPSHOT, "sail"]
-_CELL_PAIR = [*SNAPSHOT, "a", "b"]
 
 # An undecided box is cut into this many parts along each axis.
 _CUTS = 4
@@ -86,22 +85,56 @@ def _packs_by_sweep(boats: DataFrame, reach: float) -> DataFrame:
 def _packs_by_cells(boats: DataFrame, reach: float) -> DataFrame:
     """Find the packs of crowded snapshots among grid cells instead of boats.
 
-    A cell's diagonal is within reach, so its boats are one pack however many they are.
+    A cell's diagonal is within reach, so its boats start as one pack however many they are.
     """
     side = 0.999999 * reach / math.sqrt(3)
-    boats = boats.withColumn("node", _box(side).cast("string"))
-    cell = [*SNAPSHOT, "node"]
-    cells = materialize(
-        boats.groupBy(cell)
-        .agg(F.min("sail").alias("least_sail"), F.count("*").alias("boats"))
-        .join(_cell_components(boats, side, reach), cell, "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    boats = boats.withColumn("pack", _box(side).cast("string"))
+    pack = [*SNAPSHOT, "pack"]
+    cells = boats.groupBy(pack).agg(
+        F.col("pack").alias("cell"), F.min("sail").alias("least_sail"), F.count("*").alias("boats")
     )
-    pack = [*SNAPSHOT, "component"]
+    for merged in _merges(boats, side, reach):
+        cells = relabel(cells, SNAPSHOT, "pack", merged)
+    cells = materialize(cells)
     packs = cells.groupBy(pack).agg(
         F.min("least_sail").alias("pack_sail"), F.sum("boats").alias("pack_size")
     )
-    return boats.join(cells.join(packs, pack), cell).select(*_REPORT, "pack_sail", "pack_size")
+    return (
+        boats.withColumnRenamed("pack", "cell")
+        .join(cells.join(packs, pack), [*SNAPSHOT, "cell"])
+        .select(*_REPORT, "pack_sail", "pack_size")
+    )
+
+
+def _merges(boats: DataFrame, side: float, reach: float) -> Iterator[DataFrame]:
+    """Step by step, the packs that prove to hold two boats within reach of each other.
+
+    Most pairs of nearby boxes are settled by their extents or by one sample boat from each. A
+    pair that stays open, and is not joined some other way, is cut into smaller boxes and judged
+    again. At the latest, that ends when a box holds a single position.
+    """
+    pairs = _nearby(_boxes(boats, side))
+    while True:
+        judged = _judge(pairs, reach)
+        links = judged.where("linked").select(*SNAPSHOT, "a", "b").distinct()
+        merged = materialize(connected_components(links, SNAPSHOT))
+        yield merged
+
+        pairs = judged.where("NOT linked")
+        for end in "ab":
+            pairs = relabel(pairs, SNAPSHOT, end, merged)
+        pairs = materialize(pairs.where("a != b").select(*SNAPSHOT, "box_a", "box_b"))
+        if pairs.isEmpty():
+            return
+
+        open_boxes = pairs.selectExpr(*SNAPSHOT, "explode(array(box_a, box_b)) AS box")
+        boxed = boats.withColumn("box", _box(side))
+        inside = boxed.join(open_boxes, [*SNAPSHOT, "box"], "left_semi")
+        boats, side = materialize(relabel(inside, SNAPSHOT, "pack", merged)), side / _CUTS
+        boxes = _boxes(boats, side)
+        for end in "ab":
+            parts = boxes.selectExpr(*SNAPSHOT, f"parent AS box_{end}", f"info AS {end}")
+            pairs = pairs.join(parts, [*SNAPSHOT, f"box_{end}"])
 
 
 def _box(side: float) -> Column:
@@ -109,13 +142,25 @@ def _box(side: float) -> Column:
 
 
 def _boxes(boats: DataFrame, side: float) -> DataFrame:
-    """Per occupied box: its cell, the ``parent`` box it was cut from, its extent and one boat."""
+    """Per occupied box: the ``parent`` that it was cut from, its pack, its extent and one boat."""
     extent = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in AXES for end in ("min", "max")]
+    info = F.struct("pack", "box", F.min(F.struct(*AXES)).alias("sample"), *extent)
     return materialize(
         boats.withColumns({"box": _box(side), "parent": _box(side * _CUTS)})
-        .groupBy(*SNAPSHOT, "node", "box", "parent")
-        .agg(F.struct("node", "box", F.min(F.struct(*AXES)).alias("sample"), *extent).alias("info"))
-        .drop("node")
+        .groupBy(*SNAPSHOT, "pack", "box", "parent")
+        .agg(info.alias("info"))
+        .drop("pack")
+    )
+
+
+def _nearby(cells: DataFrame) -> DataFrame:
+    """Each two cells that are at most two steps apart, once: at most 62 pairs for a cell."""
+    steps = [list(step) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+    neighbour = F.expr("array(box[0] + step[0], box[1] + step[1], box[2] + step[2])")
+    return (
+        cells.withColumn("step", F.explode(F.lit(steps)))
+        .select(*SNAPSHOT, neighbour.alias("box"), F.col("info").alias("a"))
+        .join(cells.withColumnRenamed("info", "b"), [*SNAPSHOT, "box"])
     )
 
 
@@ -130,48 +175,5 @@ def _judge(pairs: DataFrame, reach: float) -> DataFrame:
     return materialize(
         pairs.where(gap <= reach)
         .withColumn("linked", linked)
-        .selectExpr(*SNAPSHOT, "a.node a", "b.node b", "a.box box_a", "b.box box_b", "linked")
+        .selectExpr(*SNAPSHOT, "a.pack a", "b.pack b", "a.box box_a", "b.box box_b", "linked")
     )
-
-
-def _cell_components(boats: DataFrame, side: float, reach: float) -> DataFrame:
-    """Join the cells that hold two boats within reach of each other.
-
-    Most pairs of nearby cells are settled by their extents or by one sample boat from each. A
-    pair that stays open, and is not joined through other cells, is cut into smaller boxes and
-    judged again. At the latest, that ends when a box holds a single position.
-    """
-    boxes = _boxes(boats, side)
-    steps = [list(step) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    neighbour = F.expr("array(box[0] + step[0], box[1] + step[1], box[2] + step[2])")
-    pairs = (
-        boxes.withColumn("step", F.explode(F.from_json(F.lit(str(steps)), "array<array<int>>")))
-        .select(*SNAPSHOT, neighbour.alias("box"), F.col("info").alias("a"))
-        .join(boxes.withColumnRenamed("info", "b"), [*SNAPSHOT, "box"])
-    )
-    links = []
-    while True:
-        judged = _judge(pairs, reach)
-        links.append(judged.where("linked").select(_CELL_PAIR))
-        components = materialize(
-            connected_components(reduce(DataFrame.union, links).distinct(), SNAPSHOT)
-        )
-        undecided = judged.where("NOT linked")
-        for end in "ab":
-            labels = components.selectExpr(*SNAPSHOT, f"node AS {end}", f"component AS pack_{end}")
-            undecided = undecided.join(labels, [*SNAPSHOT, end], "left")
-        pairs = materialize(
-            undecided.where("coalesce(pack_a, a) != coalesce(pack_b, b)").select(
-                *SNAPSHOT, "box_a", "box_b"
-            )
-        )
-        if pairs.isEmpty():
-            return components
-
-        open_boxes = pairs.selectExpr(*SNAPSHOT, "explode(array(box_a, box_b)) AS box")
-        boats = boats.withColumn("box", _box(side)).join(open_boxes, [*SNAPSHOT, "box"], "left_semi")
-        boats, side = boats.drop("box"), side / _CUTS
-        boxes = _boxes(boats, side)
-        for end in "ab":
-            parts = boxes.selectExpr(*SNAPSHOT, f"parent AS box_{end}", f"info AS {end}")
-            pairs = pairs.join(parts, [*SNAPSHOT, f"box_{end}"])

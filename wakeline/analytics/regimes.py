@@ -4,7 +4,7 @@ from functools import reduce
 from operator import add, and_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import MAX_SPEED_KTS
@@ -32,18 +32,15 @@ def sailing_regimes(silver: DataFrame, regimes: int = 4) -> DataFrame:
 
     previous, label = F.lit(-1), _nearest(_rough_centres(points, regimes))
     while True:
-        groups = sorted(
-            points.groupBy(label.alias("label"))
-            .agg(
-                F.array(*map(F.avg, _SPEEDS)).alias("centre"),
-                F.count("*").alias("size"),
-                F.count_if(label != previous).alias("moved"),
-            )
-            .collect()
-        )
-        if sum(row.moved for row in groups) <= _SETTLED_SHARE * sum(row.size for row in groups):
+        groups = _describe(points, label, previous)
+        centres = [row.centre for row in groups]
+        divisible = [row for row in groups if row.low != row.high]
+        if len(groups) < regimes and divisible:
+            # Many equal points can leave a regime empty. It starts anew in the loosest group.
+            centres.append(max(divisible, key=lambda row: row.error).high)
+        elif sum(row.moved for row in groups) <= _SETTLED_SHARE * sum(row.size for row in groups):
             break
-        previous, label = label, _nearest([row.centre for row in groups])
+        previous, label = label, _nearest(centres)
 
     by_day_speed = [row.label for row in sorted(groups, key=lambda row: row.centre[::-1])]
     regime = F.array_position(F.lit(by_day_speed).cast("array<bigint>"), label) - 1
@@ -76,15 +73,26 @@ def _rough_centres(points: DataFrame, regimes: int) -> list[list[float]]:
     return centres.tolist()
 
 
+def _describe(points: DataFrame, label: Column, previous: Column) -> list[Row]:
+    """Per label: centre, extent, squared error, size, and how many came from another label."""
+    point = F.array(*_SPEEDS)
+    groups = points.groupBy(label.alias("label")).agg(
+        F.array(*map(F.avg, _SPEEDS)).alias("centre"),
+        F.min(point).alias("low"),
+        F.max(point).alias("high"),
+        (reduce(add, map(F.var_pop, _SPEEDS)) * F.count("*")).alias("error"),
+        F.count("*").alias("size"),
+        F.count_if(label != previous).alias("moved"),
+    )
+    return sorted(groups.collect())
+
+
 def _nearest(centres: list[list[float]]) -> Column:
-    """The number of the centre nearest to a report.
+    """The number of the centre nearest to a report."""
 
-    The report's own squared length is the same for every centre, so a linear score decides.
-    """
-    scores = F.array(
-        *(
-            F.expr(" + ".join(f"{c}D * ({c}D - 2 * {name})" for name, c in zip(_SPEEDS, centre)))
-            for centre in centres
-        )
-    )
-    return F.array_position(scores, F.array_min(scores)) - 1
+    def squared_distance(centre: list[float]) -> Column:
+        gaps = (f"({name} - {value}D)" for name, value in zip(_SPEEDS, centre))
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    distances = F.array(*map(squared_distance, centres))
+    return F.array_position(distances, F.array_min(distances)) - 1

@@ -33,7 +33,7 @@ _PAIRS_PER_STEP = 1 << 16
 
 
 def nearest_rivals(silver: DataFrame) -> DataFrame:
-    """For each located report, the nearest boat of its race and snapshot; the least sail on a tie."""
+    """Per located report, the nearest boat of its race and snapshot; the least sail on a tie."""
     return by_group_size(
         silver,
         SNAPSHOT,
@@ -44,7 +44,11 @@ def nearest_rivals(silver: DataFrame) -> DataFrame:
 
 
 def _sweep(
-    points: np.ndarray, group: np.ndarray, boat: np.ndarray, seekers: np.ndarray, targets: np.ndarray
+    points: np.ndarray,
+    group: np.ndarray,
+    boat: np.ndarray,
+    seekers: np.ndarray,
+    targets: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seeker, target and miles for each seeker's nearest targets in its group, itself excepted.
 

@@ -35,7 +35,8 @@ def _plane_points(silver: DataFrame, along: GroupOrder) -> DataFrame:
     """The fixes, numbered from 1, with longitudes unrolled across the 180th meridian as ``x``."""
     turn = dateline_shift(F.col("before.longitude"), F.col("longitude"))
     turning = linked_fixes(silver, along).withColumn("turn", turn).drop("before", "here", "after")
-    return along.with_running(turning, "report_time", turns=total("turn"), fix_no=tally()).selectExpr(
+    counted = along.with_running(turning, "report_time", turns=total("turn"), fix_no=tally())
+    return counted.selectExpr(
         *BOAT,
         "report_time",
         "latitude",
@@ -101,7 +102,8 @@ def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
     ends = points.groupBy(_PIECE).agg(F.min(point).alias("first"), F.max(point).alias("last"))
     dx, dy = F.expr("last.x - first.x"), F.expr("last.y - first.y")
     px, py = F.expr("x - first.x"), F.expr("y - first.y")
-    along = F.least(F.greatest(F.try_divide(px * dx + py * dy, dx * dx + dy * dy), F.lit(0)), F.lit(1))
+    foot = F.try_divide(px * dx + py * dy, dx * dx + dy * dy)
+    along = F.least(F.greatest(foot, F.lit(0)), F.lit(1))
     across_x, across_y = px - along * dx, py - along * dy
     offset = F.sqrt(across_x * across_x + across_y * across_y)
     cuts = materialize(

@@ -27,7 +27,7 @@ def _contenders(silver: DataFrame, *columns: str) -> DataFrame:
 
 
 def standings(silver: DataFrame) -> DataFrame:
-    """Every boat's place at every snapshot, its gaps, and the places gained since its last report."""
+    """Each boat's place at each snapshot, its gaps, and the places gained since its last report."""
 
     def places(rows: DataFrame, field: GroupOrder) -> DataFrame:
         ranked = field.with_smaller(
@@ -132,7 +132,8 @@ def time_behind_leader(silver: DataFrame) -> DataFrame:
     records = (
         timed.groupBy("race_id", F.col("report_time").alias("reached_at"))
         .agg(F.min(F.struct("dtf", "sail")).alias("front"), F.max("dtf").alias("back"))
-        .withColumns({"beaten": F.min("front.dtf").over(earlier), "farthest": F.max("back").over(ever)})
+        .withColumn("beaten", F.min("front.dtf").over(earlier))
+        .withColumn("farthest", F.max("back").over(ever))
         .where("beaten IS NULL OR front.dtf < beaten")
         .select("race_id", F.explode(span).alias("stretch"), "reached_at", "front", "beaten")
     )

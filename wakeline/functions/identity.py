@@ -18,7 +18,7 @@ def _after(text: Column | str, head: Column | str) -> Column:
 
 
 def sailor_name(skipper_boat: Column | str, long_name: Column | str) -> Column:
-    """The listed ``long_name`` that the cell starts with or, if that is null, its first two words."""
+    """The listed ``long_name`` that the cell starts with or, without one, its first two words."""
     return F.coalesce(long_name, F.substring_index(skipper_boat, " ", 2), F.lit(""))
 
 

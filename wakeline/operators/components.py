@@ -1,6 +1,6 @@
 """Connected components of many separate graphs, each of any size and depth."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.groups import by_group_size, map_groups
+from wakeline.operators.groups import by_group_size, group_limit, map_groups
+from wakeline.operators.ordered import InBands
 from wakeline.runtime import materialize
 from wakeline.schemas import ddl
 
@@ -18,13 +19,13 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Every value of ``keys`` is a graph of its own.
     """
-    keys = list(keys)
-    return by_group_size(
-        edges.select(*keys, "a", "b"),
-        keys,
-        whole=lambda small: _label_in_tasks(small, keys),
-        split=lambda large: _contract_to_stars(materialize(large), keys),
-    )
+    return _label(edges.select(*keys, "a", "b"), list(keys), _label_in_parts)
+
+
+def relabel(rows: DataFrame, keys: Sequence[str], column: str, components: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its component. A node without edges is its own."""
+    labelled = rows.join(components.withColumnRenamed("node", column), [*keys, column], "left")
+    return labelled.withColumn(column, F.coalesce("component", column)).select(rows.columns)
 
 
 def unite(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -38,6 +39,17 @@ def unite(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return label
 
 
+def _label(
+    edges: DataFrame, keys: list[str], if_crowded: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
+    return by_group_size(
+        edges,
+        keys,
+        whole=lambda small: _label_in_tasks(small, keys),
+        split=lambda large: if_crowded(materialize(large), keys),
+    )
+
+
 def _label_in_tasks(edges: DataFrame, keys: list[str]) -> DataFrame:
     def kernel(table: pa.Table, graph: np.ndarray) -> pa.Table:
         ends = pa.chunked_array([*table["a"].chunks, *table["b"].chunks])
@@ -57,6 +69,22 @@ def _label_in_tasks(edges: DataFrame, keys: list[str]) -> DataFrame:
     return map_groups(edges, keys, [], kernel, schema)
 
 
+def _label_in_parts(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Label each run of sorted edges by itself, then join the labels that meet in a node.
+
+    Most edges lie within a part, so the graph of labels that is left is usually small.
+    """
+    numbered = InBands(keys).with_position(edges, "a", "b", name="part")
+    parts = numbered.withColumn("part", F.expr(f"part DIV {group_limit(edges)}"))
+    local = materialize(_label_in_tasks(parts, [*keys, "part"]))
+    node = [*keys, "node"]
+    chosen = materialize(local.groupBy(node).agg(F.min("component").alias("b")))
+    meetings = local.join(chosen, node).selectExpr(*keys, "component AS a", "b").where("a != b")
+    joined = _label(materialize(meetings.distinct()), keys, _contract_to_stars)
+    members = chosen.withColumnRenamed("node", "member")
+    return relabel(members, keys, "b", joined).toDF(*node, "component")
+
+
 def _both_ways(edges: DataFrame, keys: list[str]) -> DataFrame:
     return edges.selectExpr(*keys, "stack(2, a, b, b, a) AS (a, b)")
 

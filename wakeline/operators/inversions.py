@@ -5,6 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.operators.groups import by_group_size, group_limit, map_groups
 from wakeline.operators.ordered import InBands
@@ -79,11 +80,12 @@ def _count_on_grid(points: DataFrame, keys: list[str], ids: list[str]) -> DataFr
     ranked = InBands(keys).with_position(ranked, "y", "x_rank", name="y_rank")
     grid = materialize(
         ranked.selectExpr(
-            *keep, "x_rank AS x", "y_rank AS y", f"x_rank DIV {size} AS i", f"y_rank DIV {size} AS j"
+            *keep, "x_rank x", "y_rank y", f"x_rank DIV {size} AS i", f"y_rank DIV {size} AS j"
         )
     )
     cell = [*keys, "i", "j"]
-    cells = grid.groupBy(cell).sum("weight").toDF(*cell, "weight").selectExpr("*", "i AS x", "j AS y")
+    cells = grid.groupBy(cell).agg(F.sum("weight").alias("weight"))
+    cells = cells.selectExpr("*", "i AS x", "j AS y")
     across_cells = grid.select(*keep, "i", "j").join(_count_in_tasks(cells, keys, cell), cell)
     return (
         _count_in_tasks(grid, [*keys, "i"], keep)

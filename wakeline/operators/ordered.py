@@ -178,7 +178,7 @@ def number_rows(
 def with_run_number(
     rows: DataFrame, along: GroupOrder, order: str, value: Column, name: str
 ) -> DataFrame:
-    """Add ``name``, which counts runs of equal ``value`` from 1, and the ``next`` row's ``order``."""
+    """Add ``name``, counting runs of equal ``value`` from 1, and the ``next`` row's ``order``."""
     linked = along.with_neighbours(rows, order, F.struct(order, value.alias("value")))
     starts_run = (~F.col("before.value").eqNullSafe(value)).cast("int")
     following = F.col("after")[order].alias("next")

@@ -38,7 +38,7 @@ def reports(silver: DataFrame, *columns: str) -> DataFrame:
 
 
 def fixes(silver: DataFrame, *columns: str) -> DataFrame:
-    """One position on the globe per boat and report time, with ``columns`` as in :func:`reports`."""
+    """One position on the globe per boat and report time, chosen as in :func:`reports`."""
     key = [*BOAT, "report_time"]
     usable = silver.where("sail != '' AND report_time IS NOT NULL").where(on_globe())
     return latest_per(usable, key, LINE).select(

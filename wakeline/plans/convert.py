@@ -44,7 +44,8 @@ def publish_workbooks(
 def decode_workbooks(files: DataFrame, state: str) -> DataFrame:
     """The sheet rows of every readable workbook in ``files``. The others are reported."""
     opened = materialize(open_workbooks(files))
-    _report_rejects(opened.where("error IS NOT NULL").withColumn("verdict", F.lit("corrupt")), state)
+    unreadable = opened.where("error IS NOT NULL")
+    _report_rejects(unreadable.withColumn("verdict", F.lit("corrupt")), state)
     return grid_rows(opened)
 
 
@@ -60,7 +61,7 @@ def extract_racing_table(
 def validate_workbooks(
     files: DataFrame, quarantine: str, form: SheetFormat = STANDARD_FORMAT
 ) -> DataFrame:
-    """A verdict for every object in ``files``. Rejects are copied, with theirs, to ``quarantine``."""
+    """A verdict for every object in ``files``. Rejects are copied to ``quarantine`` with theirs."""
     judged = materialize(convert_workbooks(open_workbooks(files), form).drop("csv"))
     rejects = judged.where(~accepted()).select("source_file", "verdict", "error")
     append_new(files.select("source_file", "content").join(rejects, "source_file"), quarantine)

@@ -37,7 +37,7 @@ class LatestPositions:
             self._table.upsert(_latest_positions(silver))
 
     def merge(self, increment: DataFrame) -> DataFrame:
-        """Merge typed reports in. Returns the table, with what happened to each boat as ``outcome``.
+        """Merge typed reports in, and return the table with each boat's ``outcome``.
 
         A position from an older snapshot never replaces one from a newer.
         """

@@ -26,7 +26,7 @@ class Increment:
 
 
 def from_table(rows: DataFrame, waterline: Waterline, wanted: Column) -> Increment:
-    """The bronze rows, split into fields already, that are on the ``wanted`` side of a waterline."""
+    """The rows of a bronze table that are on the ``wanted`` side of a waterline."""
     catalog = _catalog(rows.select("source_file", "race_id").distinct(), waterline)
     chosen = with_waterline(with_snapshot_key(spread(rows)), waterline).where(wanted)
     return Increment(catalog.where(wanted).drop("waterline"), chosen, _strays(catalog))

@@ -80,14 +80,22 @@ def incremental_load(
 
 
 def rebuild_silver(
-    spark: SparkSession, bronze: str, silver: str, state: str, options: LoadOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    state: str,
+    options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load all of bronze, whatever the waterlines say. Returns the files loaded."""
     return incremental_load(spark, bronze, silver, state, START_MARK, options)
 
 
 def backfill_silver(
-    spark: SparkSession, bronze: str, silver: str, state: str, options: LoadOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    state: str,
+    options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Merge in the late and corrected files that lie at or below the waterlines, which stay put.
 
@@ -100,7 +108,8 @@ def backfill_silver(
         increment = _take(spark, bronze, options, marks, ~is_new())
         append_new(increment.strays, State(state).strays)
         reports = to_silver(increment.rows, options.long_names)
-        compared = materialize(_compare(increment.files, reports, SilverTable(spark, silver).read()))
+        held = SilverTable(spark, silver).read()
+        compared = materialize(_compare(increment.files, reports, held))
         changed = compared.where("differs")
         if not changed.isEmpty():
             _replace(changed, reports.join(changed, "source_file", "left_semi"), silver, options)

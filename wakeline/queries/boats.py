@@ -37,7 +37,8 @@ def boat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 BOAT_SUMMARY_SQL = f"""
 WITH reports AS {REPORTS}
 SELECT race_id, sail,
-    (SELECT o.sailor FROM reports o WHERE o.race_id = r.race_id AND o.sail = r.sail AND o.sailor <> ''
+    (SELECT o.sailor FROM reports o
+     WHERE o.race_id = r.race_id AND o.sail = r.sail AND o.sailor <> ''
      GROUP BY o.sailor ORDER BY count(*) DESC, o.sailor LIMIT 1) AS sailor,
     count(*) AS reports, min(file_ts) AS first_ts, max(file_ts) AS last_ts,
     avg(speed_30min) AS mean_speed, max(speed_30min) AS top_speed,
@@ -70,7 +71,8 @@ def best_24h_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BEST_24H_RUNS_SQL = f"""
 SELECT race_id,
-    row_number() OVER (PARTITION BY race_id ORDER BY distance_24h DESC, file_ts, sail)::INTEGER AS place,
+    row_number() OVER (PARTITION BY race_id ORDER BY distance_24h DESC, file_ts, sail)::INTEGER
+        AS place,
     sail, file_ts, distance_24h
 FROM (
     SELECT * FROM {REPORTS} WHERE distance_24h > 0 AND distance_24h <= 1080

@@ -54,7 +54,8 @@ def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_FILES_SQL = f"""
-SELECT a.race_id, a.source_file, a.file_ts, a.arrived_at, max(b.file_ts) AS blocking_mark, a.row_count
+SELECT a.race_id, a.source_file, a.file_ts, a.arrived_at, max(b.file_ts) AS blocking_mark,
+    a.row_count
 FROM {_BRONZE_FILES} a JOIN {_BRONZE_FILES} b
     ON a.race_id = b.race_id AND b.arrived_at < date_trunc('hour', a.arrived_at)
 GROUP BY ALL HAVING a.file_ts <= max(b.file_ts)

@@ -12,6 +12,9 @@ from wakeline.sources.tables import read_table
 from wakeline.sources.url_lists import save_manifest
 from wakeline.sources.web import RecordedSite
 
+_WORKBOOK_STAGES = ("staged_files", "sheet_rows")
+_CONVERTED_STAGES = ("bronze_files", "bronze_rows", "silver_reports")
+
 
 def _schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.build_manifest(manifest.snapshot_timeline(read_table(spark, data_dir, "feeds")))
@@ -73,7 +76,7 @@ def missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of scheduled snapshots that reached no stage, to be queued again."""
     workbooks, converted = (
         [read_table(spark, data_dir, name) for name in names]
-        for names in (("staged_files", "sheet_rows"), ("bronze_files", "bronze_rows", "silver_reports"))
+        for names in (_WORKBOOK_STAGES, _CONVERTED_STAGES)
     )
     return manifest.schedule_gaps(_schedule(spark, data_dir), workbooks, converted)
 
@@ -81,7 +84,8 @@ def missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_SNAPSHOTS_SQL = f"""
 WITH scheduled AS (
     SELECT feed_id, file_ts,
-        object_key IN (SELECT source_file FROM staged_files UNION SELECT source_file FROM sheet_rows)
+        object_key IN (
+            SELECT source_file FROM staged_files UNION SELECT source_file FROM sheet_rows)
         OR replace(object_key, '.xlsx', '.csv') IN (
             SELECT source_file FROM bronze_files UNION SELECT source_file FROM bronze_rows
             UNION SELECT source_file FROM silver_reports) AS present
@@ -107,7 +111,8 @@ def download_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DOWNLOAD_SNAPSHOTS_SQL = f"""
 WITH planned AS (
-    SELECT object_key, min(url) AS url, object_key IN (SELECT source_file FROM staged_files) AS staged
+    SELECT object_key, min(url) AS url,
+        object_key IN (SELECT source_file FROM staged_files) AS staged
     FROM (
         SELECT object_key, url FROM {_QUEUE_LINES} WHERE feed_id IN (SELECT feed_id FROM feeds)
         UNION ALL

@@ -54,7 +54,8 @@ WITH gaps AS (
     FROM (SELECT DISTINCT race_id, sail, report_time FROM silver_reports)
     WHERE sail <> '' AND report_time IS NOT NULL
 ), sessions AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY race_id, sail ORDER BY report_time) AS n
+    SELECT *,
+        count(*) FILTER (after_gap) OVER (PARTITION BY race_id, sail ORDER BY report_time) AS n
     FROM gaps
 )
 SELECT race_id, sail, min(report_time) AS first_time, max(report_time) AS last_time,

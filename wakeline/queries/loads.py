@@ -92,7 +92,8 @@ def rebuild_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all bronze rows into an empty silver table that is laid out by report time."""
     lake = working_lake(spark, data_dir)
     options = _options(spark, data_dir, bronze_format="parquet")
-    load.rebuild_silver(spark, table_path(data_dir, "bronze_rows"), lake.silver, lake.state, options)
+    bronze = table_path(data_dir, "bronze_rows")
+    load.rebuild_silver(spark, bronze, lake.silver, lake.state, options)
     return SilverTable(spark, lake.silver).read()
 
 

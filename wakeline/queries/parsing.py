@@ -46,7 +46,8 @@ PARSE_MEASURES_SQL = _values_sql(FIGURE_COLUMNS)
 def parse_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze row's sailor, team, nation and sail number, honouring the list of long names."""
     rows = read_table(spark, data_dir, "bronze_rows")
-    return _values(with_long_name(rows, read_table(spark, data_dir, "long_names")), IDENTITY_COLUMNS)
+    long_names = read_table(spark, data_dir, "long_names")
+    return _values(with_long_name(rows, long_names), IDENTITY_COLUMNS)
 
 
 PARSE_IDENTITIES_SQL = _values_sql(IDENTITY_COLUMNS)
@@ -133,7 +134,7 @@ FROM (SELECT *, {hours(time_of("file_ts"), "report_time")} AS ahead FROM {LINES}
 
 
 def audit_published_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports whose rank, gap to the leader or half-hour run contradicts their other figures."""
+    """Reports whose rank, gap to the leader or half-hour run contradicts their other figures."""
     return quality.audit_figures(read_table(spark, data_dir, "silver_reports"))
 
 

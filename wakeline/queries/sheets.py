@@ -14,7 +14,7 @@ from wakeline.sources.tables import read_table
 
 
 def sheet_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sheet: whether it lists finishers, where its header stands, and whether its width fits."""
+    """Per sheet: whether it lists finishers, where its header is, and whether its width fits."""
     return sheets.find_layouts(read_table(spark, data_dir, "sheet_rows"))
 
 
@@ -55,7 +55,7 @@ _CLASSED_ROWS = f"""(
 
 
 def racing_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boats still racing, cut out of each sheet, with cleaned cells under their bronze names."""
+    """The boats still racing, cut out of each sheet, with cleaned cells under bronze names."""
     rows = extract_racing_table(read_table(spark, data_dir, "sheet_rows"), scratch_folder(spark))
     return rows.select("source_file", "row_no", "row_idx", *BRONZE_COLUMNS)
 
@@ -80,7 +80,8 @@ HEADER_VARIANTS_SQL = f"""
 SELECT col_pos, {_TITLE} AS title, count(DISTINCT source_file) AS files,
     min(source_file) AS example_file
 FROM (
-    SELECT source_file, unnest(cells) AS cell, (generate_subscripts(cells, 1) - 1)::INTEGER AS col_pos
+    SELECT source_file, unnest(cells) AS cell,
+        (generate_subscripts(cells, 1) - 1)::INTEGER AS col_pos
     FROM sheet_rows JOIN ({SHEET_LAYOUTS_SQL}) USING (source_file) WHERE row_idx = header_row)
 WHERE col_pos >= 1 AND title <> '' GROUP BY col_pos, title
 """

@@ -38,10 +38,12 @@ WITH leaders AS (
         list(dtf::DOUBLE ORDER BY dtf)[2] - min(dtf) AS margin
     FROM {_CONTENDERS} GROUP BY race_id, file_ts
 ), changes AS (
-    SELECT *, sail IS DISTINCT FROM lag(sail) OVER (PARTITION BY race_id ORDER BY file_ts) AS changed
+    SELECT *,
+        sail IS DISTINCT FROM lag(sail) OVER (PARTITION BY race_id ORDER BY file_ts) AS changed
     FROM leaders
 ), spells AS (
-    SELECT *, sum(changed::INTEGER) OVER (PARTITION BY race_id ORDER BY file_ts)::INTEGER AS spell_no
+    SELECT *,
+        sum(changed::INTEGER) OVER (PARTITION BY race_id ORDER BY file_ts)::INTEGER AS spell_no
     FROM changes
 )
 SELECT race_id, spell_no, sail, min(file_ts) AS first_ts, max(file_ts) AS last_ts,
@@ -78,7 +80,8 @@ TIME_BEHIND_LEADER_SQL = f"""
 SELECT race_id, sail, file_ts, front.report_time AS reached_at, front.sail AS first_sail,
     {hours("front.report_time", "report_time")} AS hours_behind
 FROM (
-    SELECT *, min(struct_pack(report_time, dtf, sail)) OVER (PARTITION BY race_id ORDER BY dtf) AS front
+    SELECT *,
+        min(struct_pack(report_time, dtf, sail)) OVER (PARTITION BY race_id ORDER BY dtf) AS front
     FROM {_CONTENDERS} WHERE report_time IS NOT NULL)
 """
 

@@ -77,7 +77,8 @@ def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESAMPLE_TRACKS_SQL = f"""
 WITH inner_hours AS (
-    SELECT *, {hours("a.report_time", "grid_time")} / {hours("a.report_time", "b.report_time")} AS part,
+    SELECT *,
+        {hours("a.report_time", "grid_time")} / {hours("a.report_time", "b.report_time")} AS part,
         b.longitude - a.longitude AS step
     FROM (
         SELECT *, unnest(range(

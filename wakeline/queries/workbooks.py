@@ -51,6 +51,7 @@ def site_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download from the recorded site, convert and load, and read silver back."""
     work = working_lake(spark, data_dir, "url_queues", "staged_files")
     site = RecordedSite(read_table(spark, data_dir, "site_responses"))
-    options = LoadOptions(long_names=read_table(spark, data_dir, "long_names"), layout="report_month")
+    long_names = read_table(spark, data_dir, "long_names")
+    options = LoadOptions(long_names=long_names, layout="report_month")
     lake.site_to_silver(read_table(spark, data_dir, "feeds"), work.root, site, options)
     return SilverTable(spark, work.silver).read().drop("race_id")

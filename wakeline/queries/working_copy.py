@@ -12,7 +12,7 @@ from wakeline.sources.url_lists import import_url_lists
 
 
 def working_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
-    """A lake in shared scratch space that holds the named tables unchanged, in their stored form."""
+    """A lake in shared scratch space that holds the named tables unchanged, as jobs store them."""
     lake = Lake(scratch_folder(spark))
     writers = {
         "url_queues": lambda rows: import_url_lists(rows, State(lake.state).url_lists),

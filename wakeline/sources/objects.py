@@ -23,22 +23,36 @@ from wakeline.runtime import empty_frame, exists, many_files, qualified
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _UNSAFE = re.compile(
-    r"[%:\\*?\[\]{}\x00-\x1f]"
-    r"|(?:\A|(?<=/))[._]"
-    r"|\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)\Z)"
-    r"|(?:\A|(?<=/))/|/\Z"
+    r"""
+    [%:\\*?\[\]{}\x00-\x1f]       # has a meaning in paths or patterns
+    | (?:\A|(?<=/)) [._/] | /\Z   # hides a file, leads out of the folder or leaves a part empty
+    | \. (?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)\Z)   # changes how Spark reads
+    """,
+    re.VERBOSE,
 )
 _EMPTY_NAME = "%"
 
+# A name that is too long for a file system is folded into sub-folders with this joint.
+_MAX_NAME_BYTES = 240
+_FOLD = "%/%"
+
+
+def _folded(part: str) -> str:
+    if len(part.encode()) <= _MAX_NAME_BYTES:
+        return part
+    tail = _MAX_NAME_BYTES // 4
+    return _folded(part[:-tail]) + _FOLD + part[-tail:]
+
 
 def encode_name(name: str) -> str:
     """The relative path on disk of the object ``name``."""
-    return _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name) or _EMPTY_NAME
+    escaped = _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name) or _EMPTY_NAME
+    return "/".join(map(_folded, escaped.split("/")))
 
 
 def decode_name(path: str) -> str:
     """The inverse of :func:`encode_name`."""
-    return "" if path == _EMPTY_NAME else unquote(path)
+    return "" if path == _EMPTY_NAME else unquote(path.replace(_FOLD, ""))
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -51,10 +65,11 @@ def with_object_name(scan: DataFrame, folder: str) -> DataFrame:
     depth = len(re.findall("[^/]+", qualified(scan.sparkSession, folder)))
     uri_tail = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
     name = F.col("source_file")
+    # The first decoding turns the URI into the path on disk, and the second undoes encode_name.
     decoded = _percent_decoded(name)
     return (
         scan.withColumn("source_file", uri_tail)
-        .withColumn("source_file", decoded)
+        .withColumn("source_file", F.replace(decoded, F.lit(_FOLD)))
         .withColumn("source_file", F.when(name == _EMPTY_NAME, "").otherwise(decoded))
     )
 
@@ -144,7 +159,7 @@ def _objects(scan: DataFrame, folder: str) -> DataFrame:
 
 
 def scan_objects(spark: SparkSession, folder: str, glob: str = "*", **options: str) -> DataFrame:
-    """``source_file``, ``size_bytes`` and ``content`` of the non-empty objects that match ``glob``."""
+    """``source_file``, ``size_bytes`` and ``content`` of the non-empty objects like ``glob``."""
     if not exists(spark, folder):
         return empty_frame(spark, "source_file string, size_bytes bigint, content binary")
     with many_files(spark):

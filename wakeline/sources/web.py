@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 OK = 200
 NOT_FOUND = 404
 
-RESPONSE_SCHEMA = "object_key string, url string, attempt int, status int, body binary, error string"
+RESPONSE_SCHEMA = (
+    "object_key string, url string, attempt int, status int, body binary, error string"
+)
 
 
 class Site(Protocol):
@@ -92,7 +94,8 @@ class RecordedSite:
     def request(self, wanted: DataFrame, max_attempts: int) -> DataFrame:
         attempt = F.explode(F.sequence(F.col("attempts") + 1, F.lit(max_attempts)))
         status = F.col("status")
-        first_success = F.min(F.when(status == OK, F.col("attempt"))).over(Window.partitionBy("url"))
+        success = F.when(status == OK, F.col("attempt"))
+        first_success = F.min(success).over(Window.partitionBy("url"))
         return (
             wanted.select("object_key", "url", attempt.alias("attempt"))
             .join(self.responses.withColumn("recorded", F.lit(True)), ["url", "attempt"], "left")

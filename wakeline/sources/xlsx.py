@@ -120,7 +120,7 @@ def _filled_rows(rows: Iterator[Element], shared: list[str]) -> dict[int, dict[i
                 text = _string(inline)
             elif text and kind == "s":
                 text = shared[int(text)]
-            elif text and kind == "n":
+            elif text and kind == "n" and cell.find(ns + "f") is None:
                 text = _number(text)
             if text:
                 filled.setdefault(row_idx, {})[column] = text

@@ -36,13 +36,14 @@ class LiveLeaderboard:
         return start_upserts(boats, self._table, every)
 
     def read(self) -> DataFrame:
-        """The boats with their ``place``, which is not stored since one report can shift them all."""
+        """The boats with their ``place``, which is not stored as one report can shift them all."""
         placed = per_group(
             self._table.read(),
             ["race_id"],
             lambda boats, field: field.with_smaller(boats, "dtf", {"ahead": tally()}, {}),
         )
-        return placed.selectExpr(*BOAT, "int(coalesce(ahead, 0) + 1) AS place", *_LEADERBOARD_VALUES)
+        place = "int(coalesce(ahead, 0) + 1) AS place"
+        return placed.selectExpr(*BOAT, place, *_LEADERBOARD_VALUES)
 
 
 class DailyRaceStats:
@@ -70,7 +71,7 @@ class DailyRaceStats:
             )
         )
         # Rows without a time are dropped as one group per race, which spares parsing twice.
-        return start_upserts(days, self._table, every, lambda batch: batch.dropna(subset="race_day"))
+        return start_upserts(days, self._table, every, lambda rows: rows.dropna(subset="race_day"))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.runtime import many_files
+from wakeline.runtime import many_files, scratch_scope
 from wakeline.sources.keyed import KeyedTable
 
 
@@ -16,8 +16,13 @@ def start(
     every: str | None,
 ) -> StreamingQuery:
     """Run ``handle`` on the new or changed rows of each micro-batch. It must bear a replay."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run).trigger(**trigger)
     with many_files(stream.sparkSession):
         query = writer.start(checkpointLocation=checkpoint)
         if not every:
