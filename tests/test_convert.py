@@ -27,6 +27,7 @@ from wakeline.plans import convert
 from wakeline.plans.state import State
 from wakeline.queries import downloads, sheets, workbooks
 from wakeline.queries.shared_sql import BRONZE_LIST, VALUE_LIST, typed
+from wakeline.runtime import settings
 from wakeline.schemas import BRONZE_COLUMNS
 from wakeline.sources.bronze import read_bronze
 from wakeline.sources.tables import table_path
@@ -132,15 +133,29 @@ def test_validation_quarantines_rejects_with_their_bytes(spark, lake):
 def test_the_greatest_name_keeps_a_shared_key_whichever_comes_last(spark, lake):
     write_files(lake.staging, {"a.xlsx.xlsx": workbook(sheet([boat(1)]))})
     convert.workbooks_to_bronze(spark, lake.staging, lake.bronze, lake.state)
-    os.utime(f"{lake.staging}/a.xlsx.xlsx", (0, 0))
     write_files(lake.staging, {"a.csv.xlsx": workbook(sheet([boat(2)]))})
-    receipts = convert.workbooks_to_bronze(
-        spark, lake.staging, lake.bronze, lake.state, modified_after="2000-01-01T00:00:00"
-    )
+    receipts = convert.workbooks_to_bronze(spark, lake.staging, lake.bronze, lake.state)
     assert_rows(receipts.select("source_file"), [("a.csv.xlsx",)])
     assert files_below(lake.bronze)["a.csv.csv"] == csv_text([boat(1)]).encode()
 
 
+def test_a_later_run_opens_only_what_has_changed(spark, lake):
+    def run(**options):
+        done = convert.workbooks_to_bronze(spark, lake.staging, lake.bronze, lake.state, **options)
+        return sorted(row.source_file for row in done.collect())
+
+    long, short = (workbook(sheet([boat(n) for n in range(boats)])) for boats in (200, 1))
+    write_files(lake.staging, {"old.xlsx": long, "corrected.xlsx": b""})
+    os.utime(f"{lake.staging}/old.xlsx", (1e9, 1e9))
+    assert run() == ["corrected.xlsx", "old.xlsx"]
+
+    write_files(lake.staging, {"corrected.xlsx": short})
+    # Under this setting, opening the longer workbook is an error.
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": len(short)}):
+        assert run() == ["corrected.xlsx"]
+    assert run(again=True) == ["corrected.xlsx", "old.xlsx"]
+
+
 def test_another_sheet_format(spark, lake):
     form = SheetFormat(0, subheader_rows=0, footer_rows=1, margin_columns=0, status_codes=("OUT",))
     write_files(lake.staging, {"a.xlsx": workbook([["Title"], *ranked("RET", "OUT"), ["End"]])})

@@ -21,7 +21,9 @@ SPLITTING = {
     "overtakes": 4,
     "nearest_rival": 4,
     "resolve_boat_identities": 12,
+    "time_behind_leader": 250,
     "stream_live_leaderboard": 4,
+    "stream_reporting_sessions": 10,
 }
 
 

@@ -46,7 +46,8 @@ def test_objects_keep_their_names_and_bytes(spark, lake):
     rows = spark.createDataFrame([*objects, ("nil", b"")], "source_file string, content binary")
     write_objects(rows, lake.staging)
 
-    assert_rows(scan_objects(spark, lake.staging), [(n, len(body), body) for n, body in objects])
+    scanned = scan_objects(spark, lake.staging).drop("modified_at")
+    assert_rows(scanned, [(name, len(content), content) for name, content in objects])
     sizes = [(name, len(content)) for name, content in objects]
     assert_rows(list_objects(spark, lake.staging), [*sizes, ("nil", 0)])
     assert all(name.startswith("staging/") for name in files_below(lake.root))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import MICROS_PER_DAY, add_hours, hours_between, wall_micros
 from wakeline.functions.geo import MAX_DAY_RUN_NM, MAX_SPEED_KTS
 from wakeline.functions.keys import key_to_time
+from wakeline.operators.groups import join_salted
 from wakeline.operators.ordered import GroupOrder, least, per_group, tally, total
 from wakeline.operators.series import latest_per, reports
 from wakeline.runtime import materialize
@@ -117,8 +118,8 @@ def estimate_finish_times(silver: DataFrame, finishers: DataFrame, out: DataFram
 
     race_clocks = latest.groupBy("race_id").agg(F.max("as_of").alias("race_clock"))
     return (
-        latest.join(finishers.select(BOAT).union(out.select(BOAT)), BOAT, "left_anti")
-        .join(race_clocks, "race_id")
+        join_salted(latest, race_clocks, ["race_id"], "sail")
+        .join(finishers.select(BOAT).union(out.select(BOAT)), BOAT, "left_anti")
         .where(hours_between(F.col("as_of"), F.col("race_clock")) <= 24)
         .where(~_on_final_approach() | F.expr("as_of = race_clock"))
         .select(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.components import connected_components, relabel
+from wakeline.operators.groups import join_salted
 from wakeline.operators.typed import with_long_name, with_typed
 from wakeline.runtime import materialize
 from wakeline.schemas import BOAT
@@ -33,4 +34,5 @@ def resolve_boats(bronze: DataFrame, long_names: DataFrame | None = None) -> Dat
         F.min_by("sail", F.struct(-F.col("row_count"), "sail")).alias("main_sail"),
         F.count("*").alias("spellings"),
     )
-    return sails.join(boats, [*race, "boat"]).select(*BOAT, "row_count", "main_sail", "spellings")
+    united = join_salted(sails, boats, [*race, "boat"], "sail")
+    return united.select(*BOAT, "row_count", "main_sail", "spellings")

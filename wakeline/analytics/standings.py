@@ -1,6 +1,6 @@
 """Boats against each other, by their distance to the finish and across all fleets of a race."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import hours_between
@@ -17,10 +17,6 @@ from wakeline.operators.ordered import (
 from wakeline.operators.series import reports
 from wakeline.schemas import BOAT, SNAPSHOT
 
-# Reports meet the front's history in stretches of the course. The last one is open-ended.
-_STRETCH_NM = 64
-_LAST_STRETCH = 511
-
 
 def _contenders(silver: DataFrame, *columns: str) -> DataFrame:
     return reports(silver, "dtf", *columns).where("dtf IS NOT NULL")
@@ -112,40 +108,22 @@ def overtakes(silver: DataFrame) -> DataFrame:
     )
 
 
-def _stretch(dtf: Column | str) -> Column:
-    on_course = F.least(F.greatest(dtf, F.lit(0)), F.lit(_LAST_STRETCH * _STRETCH_NM))
-    return F.floor(on_course / _STRETCH_NM)
-
-
 def time_behind_leader(silver: DataFrame) -> DataFrame:
     """For each report: when, and by whom, its distance to the finish was first reached.
 
-    Only a report that took the front nearer than ever can be the answer, and there is at most one
-    such record per race and moment. A record answers for the distances from its own up to the
-    previous record's, and meets the reports in the stretches of the course that this span covers.
+    Along a race's reports by rising distance, that is the running minimum of their times.
     """
-    timed = _contenders(silver, "report_time").where("report_time IS NOT NULL")
-    race = Window.partitionBy("race_id").orderBy("reached_at")
-    earlier = race.rowsBetween(Window.unboundedPreceding, -1)
-    ever = race.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    span = F.sequence(_stretch("front.dtf"), _stretch(F.coalesce("beaten", "farthest")))
-    records = (
-        timed.groupBy("race_id", F.col("report_time").alias("reached_at"))
-        .agg(F.min(F.struct("dtf", "sail")).alias("front"), F.max("dtf").alias("back"))
-        .withColumn("beaten", F.min("front.dtf").over(earlier))
-        .withColumn("farthest", F.max("back").over(ever))
-        .where("beaten IS NULL OR front.dtf < beaten")
-        .select("race_id", F.explode(span).alias("stretch"), "reached_at", "front", "beaten")
-    )
-    return (
-        timed.withColumn("stretch", _stretch("dtf"))
-        .join(records, ["race_id", "stretch"])
-        .where("dtf >= front.dtf AND (beaten IS NULL OR dtf < beaten)")
-        .select(
-            *BOAT,
-            "file_ts",
-            "reached_at",
-            F.col("front.sail").alias("first_sail"),
-            hours_between(F.col("reached_at"), F.col("report_time")).alias("hours_behind"),
-        )
+
+    def with_front(rows: DataFrame, race: GroupOrder) -> DataFrame:
+        timed = _contenders(rows, "report_time").where("report_time IS NOT NULL")
+        earliest = least(F.struct("report_time", "dtf", "sail"))
+        return race.with_running(timed, "dtf", "report_time", "sail", "file_ts", front=earliest)
+
+    reached_at = F.col("front.report_time")
+    return per_group(silver, ["race_id"], with_front).select(
+        *BOAT,
+        "file_ts",
+        reached_at.alias("reached_at"),
+        F.col("front.sail").alias("first_sail"),
+        hours_between(reached_at, F.col("report_time")).alias("hours_behind"),
     )

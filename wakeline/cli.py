@@ -52,7 +52,8 @@ def _convert(spark: SparkSession, args: Arguments) -> None:
     if args.stream or args.every:
         stream_to_bronze(spark, *places, every=args.every).awaitTermination()
     else:
-        convert.workbooks_to_bronze(spark, *places).groupBy("verdict").count().show()
+        receipts = convert.workbooks_to_bronze(spark, *places, again=args.again)
+        receipts.groupBy("verdict").count().show()
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -128,6 +129,8 @@ def _parser() -> argparse.ArgumentParser:
         mode.add_argument("--every", metavar="INTERVAL", help="keep streaming, e.g. '5 minutes'")
         if job is loading:
             mode.add_argument("--waterline", help="load above this key instead of the stored marks")
+        else:
+            mode.add_argument("--again", action="store_true", help="redo converted workbooks too")
     for job in (loading, backfill):
         job.add_argument("--feeds", help="Parquet table of feeds, to tell the races apart")
     for job in (loading, backfill, run):

@@ -90,7 +90,8 @@ def _both_ways(edges: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _least_neighbour(edges: DataFrame, keys: list[str]) -> DataFrame:
-    return edges.groupBy(*keys, "a").agg(F.least(F.min("b"), "a").alias("least"))
+    # Read from a stored table, this is a join side against which Spark can split a hub's edges.
+    return materialize(edges.groupBy(*keys, "a").agg(F.least(F.min("b"), "a").alias("least")))
 
 
 def _contract_to_stars(edges: DataFrame, keys: list[str]) -> DataFrame:

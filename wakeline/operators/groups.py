@@ -13,6 +13,9 @@ from wakeline.runtime import materialize
 GROUP_LIMIT_SETTING = "spark.wakeline.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
 
+# Into how many join keys a group is salted. Adaptive execution splits those that stay too large.
+_SALTS = 8
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -48,6 +51,19 @@ def by_group_size(
     return ordinary.unionByName(split(rows.join(crowded, keys, "left_semi")))
 
 
+def join_salted(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join one row of ``facts`` per group to the group's rows, spread by their ``salt_by``.
+
+    Spark's own handling of skew does not apply to a side that was just aggregated by the join
+    keys, which is how such facts come about. With the salt among the keys, it does.
+    """
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -95,14 +95,14 @@ class SheetFormat:
         """Whether a row's rank is exactly a status code. A missing rank is not."""
         return F.coalesce(self.cell(cells, "rank_text").isin(*self.status_codes), F.lit(False))
 
-    def row_class(self, cells: Column, row_idx: Column) -> Column:
+    def row_class(self, row_idx: Column, is_out: Column) -> Column:
         """The first of ``ROW_CLASSES`` that applies to a row of a sheet with known layout."""
         return (
             F.when(~accepted(), "rejected")
             .when(self.in_preamble(row_idx), "preamble")
             .when(self.above_boats(row_idx), "header")
             .when(self.in_footer(row_idx), "footer")
-            .when(self.is_out(cells), "status")
+            .when(is_out, "status")
             .otherwise("kept")
         )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.keys import feed_label
+from wakeline.operators.groups import join_salted
 
 # The race of the files that a lookup does not know.
 DEFAULT_RACE = 0
@@ -29,8 +30,10 @@ def races_by_feed(feeds: DataFrame) -> RaceLookup:
     """Give a file the race of the feed whose downloads it is named after."""
     labels = feeds.groupBy(feed_label("url_template").alias("label"))
     known = labels.agg(F.min("race_id").alias("race_id"))
-    return lambda files: (
-        files.join(known, feed_label("source_file") == F.col("label"), "left")
-        .drop("label")
-        .fillna({"race_id": DEFAULT_RACE})
-    )
+
+    def look_up(files: DataFrame) -> DataFrame:
+        labelled = files.withColumn("label", feed_label("source_file"))
+        found = join_salted(labelled, known, ["label"], "source_file", "left")
+        return found.drop("label").fillna({"race_id": DEFAULT_RACE})
+
+    return look_up

@@ -4,7 +4,7 @@ A sheet table has ``source_file``, ``row_idx`` and ``cells``. Layouts are found
 and joined back, so no sheet has to be held in one place.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.cells import cell_value, cell_values, clean_header
@@ -21,6 +21,9 @@ from wakeline.operators.layout import (
 from wakeline.operators.ordered import number_rows
 from wakeline.schemas import BOAT, BRONZE_COLUMNS
 
+# A sheet meets its layout in blocks of this many rows, which spreads a very long one over tasks.
+_BLOCK_ROWS = 65_536
+
 
 def find_layouts(sheet: DataFrame, form: SheetFormat = STANDARD_FORMAT) -> DataFrame:
     """Per sheet: whether it lists finishers, where its header stands, its extent and a verdict."""
@@ -37,6 +40,17 @@ def find_layouts(sheet: DataFrame, form: SheetFormat = STANDARD_FORMAT) -> DataF
     )
 
 
+def with_layout(sheet: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The rows of the sheets in ``layouts``, each with its sheet's layout."""
+
+    def block(row: str) -> Column:
+        return F.expr(f"greatest({row}, 0) DIV {_BLOCK_ROWS}")
+
+    per_block = layouts.withColumn("_block", F.explode(F.sequence(F.lit(0), block("last_row"))))
+    rows = sheet.withColumn("_block", block("row_idx"))
+    return rows.join(per_block, ["source_file", "_block"]).drop("_block")
+
+
 def skip_preamble(rows: DataFrame, form: SheetFormat = STANDARD_FORMAT) -> DataFrame:
     """Drop the rows above the header, and with them any finishers' table."""
     return rows.where(~form.in_preamble(F.col("row_idx")))
@@ -78,7 +92,7 @@ def boat_rows(
 ) -> DataFrame:
     """The raw rows between the titles and the footer of every accepted sheet."""
     return (
-        sheet.join(layouts.where(accepted()), "source_file")
+        with_layout(sheet, layouts.where(accepted()))
         .transform(skip_preamble, form)
         .transform(drop_subheader, form)
         .transform(drop_footer, form)
@@ -102,8 +116,11 @@ def cut_racing_table(
 def header_titles(sheet: DataFrame, form: SheetFormat = STANDARD_FORMAT) -> DataFrame:
     """The titles seen at each header position, which show drift that naming by position hides."""
     headers = find_layouts(sheet, form).select("source_file", F.col("header_row").alias("row_idx"))
+    # Only these rows can be a header, so the others are not shuffled.
+    candidate = (F.col("row_idx") == form.usual_header_row) | form.is_racing_header(F.col("cells"))
     return (
-        sheet.join(headers, ["source_file", "row_idx"], "left_semi")
+        sheet.where(candidate)
+        .join(headers, ["source_file", "row_idx"], "left_semi")
         .select("source_file", F.posexplode("cells").alias("col_pos", "title"))
         .withColumn("title", clean_header("title"))
         .where((F.col("col_pos") >= form.margin_columns) & (F.col("title") != ""))
@@ -115,15 +132,20 @@ def header_titles(sheet: DataFrame, form: SheetFormat = STANDARD_FORMAT) -> Data
 def account_for_rows(sheet: DataFrame, form: SheetFormat = STANDARD_FORMAT) -> DataFrame:
     """Per sheet, the number of rows in each class, and of boats lost to the fixed footer cut."""
     row_class = F.col("row_class")
-    holds_boat = form.cell("cells", "latitude").contains("°")
+    traits = sheet.select(
+        "source_file",
+        "row_idx",
+        form.is_out("cells").alias("is_out"),
+        form.cell("cells", "latitude").contains("°").alias("holds_boat"),
+    )
     return (
-        sheet.join(find_layouts(sheet, form), "source_file")
-        .withColumn("row_class", form.row_class(F.col("cells"), F.col("row_idx")))
+        with_layout(traits, find_layouts(sheet, form))
+        .withColumn("row_class", form.row_class(F.col("row_idx"), F.col("is_out")))
         .groupBy("source_file")
         .agg(
             F.count("*").alias("total_rows"),
             *(F.count_if(row_class == name).alias(f"{name}_rows") for name in ROW_CLASSES),
-            F.count_if((row_class == "footer") & holds_boat).alias("boats_in_footer"),
+            F.count_if((row_class == "footer") & F.col("holds_boat")).alias("boats_in_footer"),
         )
     )
 
@@ -148,7 +170,7 @@ def finishers(sheet: DataFrame, form: SheetFormat = STANDARD_FORMAT) -> DataFram
         sheet.withColumn("place", place)
         .withColumn("sail", sail_number(form.cell("cells", "nationality_sail")))
         .where((row_idx > form.usual_header_row) & F.expr("place != '' AND sail != ''"))
-        .join(tables, "source_file")
+        .transform(with_layout, tables)
         .where(in_table.otherwise(~form.in_footer(row_idx)))
         .groupBy(BOAT)
         .agg(

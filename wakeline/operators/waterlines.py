@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from wakeline.functions.cells import strip
 from wakeline.functions.clock import clock_hour
 from wakeline.functions.keys import KEY_PATTERN, START_MARK
+from wakeline.operators.groups import join_salted
 from wakeline.operators.typed import with_snapshot_key
+from wakeline.schemas import SNAPSHOT
 
 # One key for all races, or rows of race_id and waterline.
 Waterline = str | DataFrame
@@ -23,10 +25,11 @@ def current_waterlines(log: DataFrame) -> DataFrame:
 
 
 def with_waterline(rows: DataFrame, waterline: Waterline) -> DataFrame:
-    """Add the ``waterline`` of each row's race."""
+    """Add the ``waterline`` of their race to rows with a ``file_ts``."""
     if isinstance(waterline, str):
         return rows.withColumn("waterline", F.lit(waterline))
-    return rows.join(waterline, "race_id", "left").fillna({"waterline": START_MARK})
+    marked = join_salted(rows, waterline, ["race_id"], "file_ts", "left")
+    return marked.fillna({"waterline": START_MARK})
 
 
 def is_new() -> Column:
@@ -63,16 +66,21 @@ def classify_files(rows: DataFrame, waterline: Waterline) -> DataFrame:
 
 
 def next_waterline(rows: DataFrame, waterlines: DataFrame) -> DataFrame:
-    """Per race in either input: its mark before and after a load of the new bronze ``rows``."""
+    """Per race in either input: its mark before and after a load of the new bronze ``rows``.
+
+    Rows are folded to one per snapshot before they meet their race's mark.
+    """
     to_load = F.expr("file_ts > old_mark")
     return (
         _files(rows)
+        .groupBy(SNAPSHOT)
+        .agg(F.count("*").alias("files"), F.sum("row_count").alias("row_count"))
         .join(waterlines, "race_id", "full")
         .withColumn("old_mark", F.coalesce("waterline", F.lit(START_MARK)))
         .groupBy("race_id", "old_mark")
         .agg(
             F.greatest(F.max("file_ts"), "old_mark").alias("new_mark"),
-            F.count_if(to_load).alias("new_files"),
+            F.sum(F.when(to_load, F.col("files")).otherwise(0)).alias("new_files"),
             F.sum(F.when(to_load, F.col("row_count")).otherwise(0)).alias("new_rows"),
         )
     )

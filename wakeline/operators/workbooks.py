@@ -88,7 +88,7 @@ def convert_workbooks(opened: DataFrame, form: SheetFormat = STANDARD_FORMAT) ->
         }
     )
     verdict = F.when(F.col("error").isNull(), F.col("verdict")).otherwise("corrupt")
-    kept = F.filter("grid", lambda cells, row_idx: form.row_class(cells, row_idx) == "kept")
+    kept = F.filter("grid", lambda row, at: form.row_class(at, form.is_out(row)) == "kept")
     values = F.transform(
         "kept", lambda row: cell_values(F.slice(row, form.margin_columns + 1, len(BRONZE_COLUMNS)))
     )

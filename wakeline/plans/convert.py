@@ -7,11 +7,14 @@ from wakeline.operators.layout import STANDARD_FORMAT, SheetFormat, accepted
 from wakeline.operators.sheets import cut_racing_table, find_layouts
 from wakeline.operators.workbooks import convert_workbooks, grid_rows, is_workbook, open_workbooks
 from wakeline.plans.state import State
-from wakeline.runtime import many_files, materialize
+from wakeline.runtime import exists, many_files, materialize
 from wakeline.sources.bronze import write_bronze
 from wakeline.sources.journal import append_new
 from wakeline.sources.staging import scan_staged
 
+# What tells one issue of a workbook from another.
+_ISSUE = ["source_file", "size_bytes", "modified_at"]
+
 
 def workbooks_to_bronze(
     spark: SparkSession,
@@ -20,16 +23,22 @@ def workbooks_to_bronze(
     state: str,
     *,
     form: SheetFormat = STANDARD_FORMAT,
-    modified_after: str | None = None,
+    again: bool = False,
 ) -> DataFrame:
-    """Convert the staged workbooks, or those changed after a ``yyyy-MM-ddTHH:mm:ss`` time.
+    """Convert the workbooks that are new or changed in staging or, with ``again``, all of them.
 
-    Returns a receipt per workbook. Staging is left as it is: a receipt with a ``bronze_key``
+    Logs and returns a receipt for each. Staging is left as it is: a receipt with a ``bronze_key``
     means that the CSV is stored, so the owner of staging may let that workbook expire.
     """
-    options = {"modifiedAfter": modified_after} if modified_after else {}
+    log = State(state).receipts
     with many_files(spark):
-        return publish_workbooks(scan_staged(spark, staging, **options), bronze, state, form)
+        staged = scan_staged(spark, staging)
+        if not again and exists(spark, log):
+            staged = _without_receipt(staged, spark.read.parquet(log))
+        converted = publish_workbooks(staged, bronze, state, form)
+        receipts = converted.join(staged.select("source_file", "modified_at"), "source_file")
+        append_new(receipts, log)
+    return converted
 
 
 def publish_workbooks(
@@ -71,6 +80,14 @@ def validate_workbooks(
     return judged.drop("error").unionByName(ignored, allowMissingColumns=True)
 
 
+def _without_receipt(staged: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The workbooks that are still to do. Those older than all of these are not opened."""
+    due = materialize(staged.select(_ISSUE).subtract(receipts.select(_ISSUE)))
+    micros = F.unix_micros("modified_at")
+    (oldest,) = due.agg(F.min(micros)).first()
+    return staged.where(micros.isNull() | (micros >= oldest)).join(due, "source_file", "left_semi")
+
+
 def _report_rejects(judged: DataFrame, state: str) -> None:
     rejects = judged.where(~accepted()).select("source_file", "verdict", "error")
     append_new(rejects, State(state).rejects)

@@ -73,8 +73,8 @@ def incremental_load(
         increment = _take(spark, bronze, options, waterline or marks, is_new())
         loaded = store_increment(increment, silver, state, options)
     if loaded:
-        reached = increment.files.groupBy("race_id").agg(F.max("file_ts").alias("new_mark"))
-        moves = with_waterline(reached, marks).withColumnRenamed("waterline", "old_mark")
+        reached = increment.files.groupBy("race_id").agg(F.max("file_ts").alias("file_ts"))
+        moves = with_waterline(reached, marks).toDF("race_id", "new_mark", "old_mark")
         store_waterlines(moves, State(state).waterlines)
     return increment.files
 

@@ -19,6 +19,11 @@ class State:
         """Every request made, failed or not."""
         return f"{self.root}/requests"
 
+    @property
+    def receipts(self) -> str:
+        """Each issue of a workbook that batch conversion has dealt with, and its verdict."""
+        return f"{self.root}/receipts"
+
     @property
     def rejects(self) -> str:
         """The workbooks that could not be converted, and why."""

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from wakeline.runtime import empty_frame, exists, many_files, qualified
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+OBJECT_SCHEMA = "source_file string, size_bytes bigint, modified_at timestamp, content binary"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _UNSAFE = re.compile(
     r"""
@@ -155,23 +156,29 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 def _objects(scan: DataFrame, folder: str) -> DataFrame:
     named = with_object_name(scan, folder)
-    return named.selectExpr("source_file", "_metadata.file_size AS size_bytes", "content")
+    return named.selectExpr(
+        "source_file",
+        "_metadata.file_size AS size_bytes",
+        "_metadata.file_modification_time AS modified_at",
+        "content",
+    )
+
 
+def scan_objects(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """The non-empty objects whose base name matches ``glob``, in the ``OBJECT_SCHEMA``.
 
-def scan_objects(spark: SparkSession, folder: str, glob: str = "*", **options: str) -> DataFrame:
-    """``source_file``, ``size_bytes`` and ``content`` of the non-empty objects like ``glob``."""
+    A file is opened only if its ``content`` is used and it passes the filters on its other columns.
+    """
     if not exists(spark, folder):
-        return empty_frame(spark, "source_file string, size_bytes bigint, content binary")
+        return empty_frame(spark, OBJECT_SCHEMA)
     with many_files(spark):
-        scan = spark.read.load(
-            folder, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True, **options
-        )
+        scan = spark.read.load(folder, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
     return _objects(scan, folder)
 
 
 def stream_objects(spark: SparkSession, folder: str, glob: str = "*", **options: str) -> DataFrame:
     """:func:`scan_objects` as a stream of the objects that arrive in the folder."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     scan = reader.load(folder, pathGlobFilter=glob, recursiveFileLookup=True, **options)
     return _objects(scan, folder)
 

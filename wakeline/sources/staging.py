@@ -18,13 +18,10 @@ def empty_workbooks(spark: SparkSession, staging: str) -> DataFrame:
     )
 
 
-def scan_staged(spark: SparkSession, staging: str, **options: str) -> DataFrame:
-    """``source_file`` and ``content`` of every workbook in staging and its sub-folders.
-
-    ``options`` go to Spark's file source, for instance ``modifiedAfter``.
-    """
-    workbooks = scan_objects(spark, staging, f"*{WORKBOOK_SUFFIX}", **options)
-    return workbooks.unionByName(empty_workbooks(spark, staging))
+def scan_staged(spark: SparkSession, staging: str) -> DataFrame:
+    """Every workbook in staging and its sub-folders. An empty one has no ``modified_at``."""
+    workbooks = scan_objects(spark, staging, f"*{WORKBOOK_SUFFIX}")
+    return workbooks.unionByName(empty_workbooks(spark, staging), allowMissingColumns=True)
 
 
 def stream_staged(spark: SparkSession, staging: str, **options: str) -> DataFrame:

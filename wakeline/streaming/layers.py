@@ -35,7 +35,7 @@ def stream_to_bronze(
 
     def convert(workbooks: DataFrame, _batch_id: int) -> None:
         unseen = empty_workbooks(workbooks.sparkSession, staging)
-        publish_workbooks(workbooks.unionByName(unseen), bronze, state, form)
+        publish_workbooks(workbooks.drop("modified_at").unionByName(unseen), bronze, state, form)
 
     make_folder(spark, staging)
     arrivals = stream_staged(spark, staging, **{**_NO_AGE_LIMIT, **source_options})

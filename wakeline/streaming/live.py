@@ -1,12 +1,12 @@
 """Live tables that follow a stream of reports. Each lies in a folder of its own."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.clock import hours_between
 from wakeline.functions.parsing import finite
-from wakeline.operators.ordered import per_group, tally
+from wakeline.operators.ordered import GroupOrder, greatest, per_group, tally, total
 from wakeline.operators.typed import with_snapshot_key, with_typed
 from wakeline.runtime import materialize
 from wakeline.schemas import BOAT, LINE, silver_schema
@@ -107,12 +107,15 @@ class ReportingSessions:
                 *BOAT, "report_time AS first_time", "report_time AS last_time", "1L AS reports"
             )
         )
-        in_order = Window.partitionBy(BOAT).orderBy("first_time")
-        reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        spans = points.unionByName(self.read().join(points, BOAT, "left_semi"))
+        return per_group(spans, BOAT, self._sessions)
+
+    def _sessions(self, spans: DataFrame, along: GroupOrder) -> DataFrame:
+        gap = hours_between(F.col("reached"), F.col("first_time"))
+        breaks = total(F.when(gap > self._gap_hours, 1).otherwise(0))
+        spans = along.with_smaller(spans, "first_time", {"reached": greatest("last_time")}, {})
         return (
-            points.unionByName(self.read().join(points, BOAT, "left_semi"))
-            .withColumn("after_gap", hours_between(reached, F.col("first_time")) > self._gap_hours)
-            .withColumn("session", F.count_if("after_gap").over(in_order))
+            along.with_running(spans, "first_time", session=breaks)
             .groupBy(*BOAT, "session")
             .agg(
                 F.min("first_time").alias("first_time"),
