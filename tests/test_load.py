@@ -129,6 +129,24 @@ def test_a_restart_leaves_each_row_once(spark, lake, monkeypatch, module, step):
     assert marks(spark, lake) == {0: KEY_B}
 
 
+@pytest.mark.parametrize("stopped_at", ["data", "retraction"])
+def test_a_backfill_that_stops_loses_no_report(spark, lake, monkeypatch, stopped_at):
+    deliver(lake, A, 1)
+    run(spark, lake)
+    deliver(lake, A, 2)
+    with monkeypatch.context() as broken, pytest.raises(Stop):
+        if stopped_at == "data":
+            broken.setattr(silver_storage, "write_silver", stop)
+        else:
+            steps = iter([silver_storage.append, stop])
+            broken.setattr(silver_storage, "append", lambda *args: next(steps)(*args))
+        load.backfill_silver(spark, lake.bronze, lake.silver, lake.state)
+    assert 1 in stored(spark, lake.silver)[A]
+
+    load.backfill_silver(spark, lake.bronze, lake.silver, lake.state)
+    assert stored(spark, lake.silver) == {A: [2]}
+
+
 @pytest.mark.parametrize("damage", ["bytes", "columns"])
 def test_unreadable_state_is_an_error_and_not_a_first_load(spark, lake, damage):
     log = State(lake.state).waterlines

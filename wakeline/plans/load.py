@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.keys import KEY_PATTERN, START_MARK
 from wakeline.operators.races import RaceLookup, single_race
+from wakeline.operators.reissues import fingerprint
 from wakeline.operators.typed import to_silver
 from wakeline.operators.waterlines import (
     Waterline,
@@ -172,8 +173,4 @@ def _compare(files: DataFrame, offered: DataFrame, held: DataFrame) -> DataFrame
 
 
 def _fingerprints(reports: DataFrame, name: str) -> DataFrame:
-    """Per file, its number of rows and the sum of their 64-bit hashes."""
-    # The hash skips nulls, so which columns are null is hashed as well.
-    row_hash = F.xxhash64(*SILVER_COLUMNS, *map(F.isnull, SILVER_COLUMNS))
-    fingerprint = F.struct(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)")))
-    return reports.groupBy("source_file").agg(fingerprint.alias(name))
+    return reports.groupBy("source_file").agg(fingerprint(*SILVER_COLUMNS).alias(name))

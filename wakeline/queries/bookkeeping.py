@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import waterlines
+from wakeline.operators import reissues, waterlines
 from wakeline.operators.quality import reconcile
+from wakeline.operators.typed import to_silver, with_snapshot_key
 from wakeline.plans import load
-from wakeline.queries.shared_sql import WATERLINE, key_of
+from wakeline.queries.shared_sql import BRONZE_LIST, REPORTS, TYPED_ROWS, WATERLINE, key_of
 from wakeline.queries.working_copy import working_lake
+from wakeline.runtime import materialize
+from wakeline.schemas import VALUE_COLUMNS
 from wakeline.sources.tables import read_table
 
 _BRONZE_FILES = f"""(
@@ -80,3 +83,61 @@ FULL JOIN (SELECT source_file, row_no, count(*) AS n FROM silver_reports GROUP B
     USING (source_file, row_no)
 GROUP BY source_file
 """
+
+
+def corrected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file and column, how many loaded values a reload from bronze would change."""
+    silver = read_table(spark, data_dir, "silver_reports")
+    loaded_files = silver.select("source_file").distinct()
+    rows = read_table(spark, data_dir, "bronze_rows").join(loaded_files, "source_file", "left_semi")
+    typed = to_silver(with_snapshot_key(rows), read_table(spark, data_dir, "long_names"))
+    return reissues.corrections(materialize(typed), silver)
+
+
+_CHANGED = ", ".join(f"if(s.{n} IS DISTINCT FROM b.{n}, '{n}', NULL)" for n in VALUE_COLUMNS)
+
+CORRECTED_VALUES_SQL = f"""
+SELECT source_file, column_name, count(DISTINCT row_no) AS changed_lines, min(row_no) AS first_row
+FROM (
+    SELECT source_file, row_no, unnest([{_CHANGED}]) AS column_name
+    FROM {TYPED_ROWS} b JOIN silver_reports s USING (source_file, row_no))
+WHERE column_name IS NOT NULL GROUP BY source_file, column_name
+"""
+
+
+def resent_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots that came under more than one name, and whether their files agree."""
+    return reissues.resent_snapshots(read_table(spark, data_dir, "bronze_rows"))
+
+
+RESENT_SNAPSHOTS_SQL = f"""
+SELECT race_id, file_ts, first(source_file ORDER BY arrived_at, source_file) AS first_file,
+    last(source_file ORDER BY arrived_at, source_file) AS last_file, count(*) AS files,
+    count(DISTINCT content) = 1 AS identical
+FROM {_BRONZE_FILES} JOIN (
+    SELECT race_id, source_file, list((row_no, {BRONZE_LIST}) ORDER BY row_no) AS content
+    FROM bronze_rows GROUP BY race_id, source_file) USING (race_id, source_file)
+WHERE file_ts IS NOT NULL
+GROUP BY race_id, file_ts, string_split(string_split(source_file, '/')[-1], 'leaderboard_')[1]
+HAVING count(*) > 1
+"""
+
+
+def frozen_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which the leaderboard kept showing a boat's previous report."""
+    return reissues.frozen_reports(read_table(spark, data_dir, "silver_reports"))
+
+
+FROZEN_REPORTS_SQL = f"""
+WITH shown AS (
+    SELECT race_id, sail, file_ts, (latitude, longitude, strftime(report_time, '%H:%M')) AS fix
+    FROM {REPORTS} WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND report_time IS NOT NULL
+)
+SELECT race_id, sail, min(file_ts) AS first_ts, max(file_ts) AS last_ts, count(*) AS snapshots,
+    resumed_ts
+FROM (
+    SELECT *, (SELECT min(o.file_ts) FROM shown o WHERE o.race_id = r.race_id AND o.sail = r.sail
+               AND o.file_ts > r.file_ts AND o.fix <> r.fix) AS resumed_ts
+    FROM shown r)
+GROUP BY race_id, sail, resumed_ts HAVING count(*) > 1
+"""

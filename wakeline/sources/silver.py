@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wakeline.runtime import empty_frame, exists, many_files, matches, settings
 from wakeline.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from wakeline.sources.journal import append, read_journal
 
 # The partition columns that a table can be laid out by, finest first.
 LAYOUTS = {
@@ -51,10 +52,10 @@ def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
 class SilverTable:
     """Silver, loaded file by file without ever rewriting a partition.
 
-    Every load appends its rows under a fresh ``load_id`` and first notes its files in a ledger,
-    ``_loads``. If the ledger already knows a file, from a load that stopped midway or from an
-    earlier issue, the same note retracts that load of the file, and :meth:`read` leaves its rows
-    out. A load thus costs as much as its increment, however large the table is. Compaction drops
+    A load notes its files in a ledger, ``_loads``, and appends their rows under a fresh
+    ``load_id``. If the ledger knows a file already, from an earlier issue or from a load that
+    stopped midway, that load of the file is then retracted, and :meth:`read` leaves its rows out.
+    So a load neither reads nor rewrites the table, however large it is. Compaction drops
     retracted rows for good. A table takes one writer at a time.
     """
 
@@ -64,26 +65,28 @@ class SilverTable:
 
     def read(self) -> DataFrame:
         """The current reports. Without retractions this is a plain Parquet scan."""
-        rows = self._stored_rows().join(self._ledger("retracted"), _LOADED_FILE, "left_anti")
-        return rows.select(*SILVER_COLUMNS)
-
-    def files(self) -> DataFrame:
-        """``source_file`` and ``load_id`` of the loads that are not retracted."""
-        return self._known_loads().join(self._ledger("retracted"), _LOADED_FILE, "left_anti")
+        return self._unretracted(self._stored_rows()).select(*SILVER_COLUMNS)
 
     def replace_files(self, files: DataFrame, reports: DataFrame) -> None:
-        """Make ``reports`` the only rows of each ``source_file`` in ``files``."""
-        load_id = F.lit(uuid.uuid4().hex).alias("load_id")
-        names = files.select("source_file")
-        loaded = names.select("source_file", load_id)
-        if not self._has_ledger():
-            loaded = loaded.union(self._known_loads())
-        retracted = self.files().join(names, "source_file", "left_semi")
-        entries = loaded.withColumn("entry", F.lit("loaded")).unionByName(
-            retracted.withColumn("entry", F.lit("retracted"))
-        )
-        entries.hint("rebalance").write.mode("append").partitionBy("entry").parquet(self._loads)
-        write_silver(reports.select(*SILVER_COLUMNS, load_id), self.path, self._layout_in_use())
+        """Make ``reports`` the only rows of each ``source_file`` in ``files``.
+
+        A file's old rows stay readable until its new ones are stored.
+        """
+        load_id = F.lit(uuid.uuid4().hex)
+        self._note(files.select("source_file", load_id.alias("load_id")))
+        rows = reports.select(*SILVER_COLUMNS, load_id.alias("load_id"))
+        write_silver(rows, self.path, self._layout_in_use())
+
+        others = self._unretracted(self._ledger("noted")).where(F.col("load_id") != load_id)
+        superseded = others.join(files, "source_file", "left_semi")
+        if not superseded.isEmpty():
+            append(superseded, self._ledger_path("retracted"))
+
+    def _note(self, loads: DataFrame) -> None:
+        if not exists(self.spark, f"{self._ledger_path('noted')}/_SUCCESS"):
+            # A table that was written without a ledger gets one from its rows, this once.
+            loads = loads.union(self._stored_rows().select(_LOADED_FILE).distinct())
+        append(loads, self._ledger_path("noted"))
 
     def _layout_in_use(self) -> str:
         """A table keeps the layout it has; ``layout`` only decides for a new one."""
@@ -91,21 +94,14 @@ class SilverTable:
         found = (name for name in others if matches(self.spark, f"{self.path}/{name}=*"))
         return next(found, self.layout)
 
-    @property
-    def _loads(self) -> str:
-        return f"{self.path}/_loads"
-
-    def _has_ledger(self) -> bool:
-        return exists(self.spark, f"{self._loads}/_SUCCESS")
+    def _ledger_path(self, part: str) -> str:
+        return f"{self.path}/_loads/{part}"
 
-    def _ledger(self, entry: str) -> DataFrame:
-        return read_partitioned(self.spark, f"{self._loads}/entry={entry}", _LEDGER_SCHEMA)
+    def _ledger(self, part: str) -> DataFrame:
+        return read_journal(self.spark, self._ledger_path(part), _LEDGER_SCHEMA)
 
-    def _known_loads(self) -> DataFrame:
-        """From the ledger or, in a table that was written without one, from the rows."""
-        if self._has_ledger():
-            return self._ledger("loaded")
-        return self._stored_rows().select(_LOADED_FILE).distinct()
+    def _unretracted(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._ledger("retracted"), _LOADED_FILE, "left_anti")
 
     def _stored_rows(self) -> DataFrame:
         rows = read_partitioned(self.spark, self.path, f"{SILVER_SCHEMA}, load_id string")
