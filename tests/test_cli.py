@@ -4,6 +4,7 @@ from tests.builders import KEY_A, KEY_B, boat, file_name, sheet, workbook, write
 from tests.compare import assert_rows
 from wakeline import cli
 from wakeline.sources.web import LiveSite
+from wakeline.streaming.live import LiveLeaderboard
 
 
 def test_stage_by_stage(spark, lake, tmp_path, monkeypatch, capsys):
@@ -20,6 +21,10 @@ def test_stage_by_stage(spark, lake, tmp_path, monkeypatch, capsys):
     exported = spark.read.parquet(f"{tmp_path}/export")
     assert_rows(exported.select("Sailor", "Team"), [("Ida van Dorn", "Kite")] * 2)
 
+    cli.main(["follow", lake.root, "leaderboard"])
+    board = LiveLeaderboard(spark, f"{lake.gold}/leaderboard").read()
+    assert_rows(board.select("sail", "place", "file_ts"), [("POR 12", 1, KEY_B)])
+
 
 def test_a_query_by_name(spark, sample_dir, tmp_path):
     cli.main(["query", "sheet_layouts", sample_dir, "--output", f"{tmp_path}/layouts"])

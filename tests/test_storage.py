@@ -24,9 +24,10 @@ from wakeline.sources.keyed import KeyedTable
 from wakeline.sources.objects import (
     ObjectFolder,
     decode_name,
+    empty_objects,
     encode_name,
-    list_objects,
     scan_objects,
+    with_presence,
     write_objects,
 )
 
@@ -43,13 +44,16 @@ def test_objects_keep_their_names_and_bytes(spark, lake):
     names = ("a (1).csv", "x/y/z", "../out", "/abs", "_SUCCESS", "", "5%2B+ é", "a:b*", "c.gz")
     names += ("d/", "._%海" * 150)
     objects = [(name, f"<{name}>".encode()) for name in names]
-    rows = spark.createDataFrame([*objects, ("nil", b"")], "source_file string, content binary")
+    empty = [("_nil", b""), ("x/nil", b"")]
+    rows = spark.createDataFrame(objects + empty, "source_file string, content binary")
     write_objects(rows, lake.staging)
 
     scanned = scan_objects(spark, lake.staging).drop("modified_at")
     assert_rows(scanned, [(name, len(content), content) for name, content in objects])
-    sizes = [(name, len(content)) for name, content in objects]
-    assert_rows(list_objects(spark, lake.staging), [*sizes, ("nil", 0)])
+    assert_rows(empty_objects(spark, lake.staging), [(name,) for name, _ in empty])
+    asked = rows.selectExpr("explode(array(source_file, source_file || '?', 'x')) AS name")
+    present = with_presence(asked, lake.staging, "name").where("present")
+    assert_rows(present, [(name, True) for name, _ in objects + empty])
     assert all(name.startswith("staging/") for name in files_below(lake.root))
 
 

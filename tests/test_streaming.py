@@ -17,6 +17,7 @@ from tests.builders import (
     csv_text,
     file_name,
     files_below,
+    frame,
     sheet,
     silver_rows,
     workbook,
@@ -94,6 +95,20 @@ def test_a_late_report_joins_two_sessions(spark, lake, tmp_path):
     assert_rows(after(middle, last), [(first, last, 3)])
 
 
+@pytest.mark.parametrize("layout", ["report_time", "report_month"])
+def test_a_running_stream_follows_silver_from_before_its_first_load(spark, lake, layout):
+    silver, board = SilverTable(spark, lake.silver, layout), LiveLeaderboard(spark, lake.gold)
+    at = datetime(2025, 3, 30, 2, 30)
+    reports = frame(spark, "silver_reports", silver_rows([{"sail": "A", "at": at, "dtf": 5}]))
+    query = board.follow(silver.stream(), every="1 second")
+    try:
+        silver.replace_files(reports, reports)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(board.read().select("sail", "report_time"), [("A", at)])
+
+
 def test_a_restart_converts_only_new_workbooks_however_old(spark, lake, monkeypatch):
     def start():
         return layers.stream_to_bronze(spark, lake.staging, lake.bronze, lake.state)

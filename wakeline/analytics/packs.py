@@ -110,17 +110,17 @@ def _merges(boats: DataFrame, side: float, reach: float) -> Iterator[DataFrame]:
     """Step by step, the packs that prove to hold two boats within reach of each other.
 
     Most pairs of nearby boxes are settled by their extents or by one sample boat from each. A
-    pair that stays open, and is not joined some other way, is cut into smaller boxes and judged
+    pair that stays open, and is not joined some other way, is cut into smaller boxes and tested
     again. At the latest, that ends when a box holds a single position.
     """
     pairs = _nearby(_boxes(boats, side))
     while True:
-        judged = _judge(pairs, reach)
-        links = judged.where("linked").select(*SNAPSHOT, "a", "b").distinct()
+        tested = _within_reach(pairs, reach)
+        links = tested.where("linked").select(*SNAPSHOT, "a", "b").distinct()
         merged = materialize(connected_components(links, SNAPSHOT))
         yield merged
 
-        pairs = judged.where("NOT linked")
+        pairs = tested.where("NOT linked")
         for end in "ab":
             pairs = relabel(pairs, SNAPSHOT, end, merged)
         pairs = materialize(pairs.where("a != b").select(*SNAPSHOT, "box_a", "box_b"))
@@ -168,7 +168,7 @@ def _length(components: list[str]) -> Column:
     return F.sqrt(F.expr(" + ".join(f"({part}) * ({part})" for part in components)))
 
 
-def _judge(pairs: DataFrame, reach: float) -> DataFrame:
+def _within_reach(pairs: DataFrame, reach: float) -> DataFrame:
     """Drop the box pairs whose extents are out of reach, and mark those whose samples are not."""
     gap = _length([f"greatest(0, a.min_{i} - b.max_{i}, b.min_{i} - a.max_{i})" for i in AXES])
     linked = _length([f"a.sample.{i} - b.sample.{i}" for i in AXES]) <= reach

@@ -14,9 +14,13 @@ from wakeline.sources.silver import DEFAULT_LAYOUT, LAYOUTS, SilverTable
 from wakeline.sources.tables import TABLE_SCHEMAS
 from wakeline.sources.web import LiveSite
 from wakeline.streaming.layers import stream_to_bronze, stream_to_silver
+from wakeline.streaming.live import LiveLeaderboard, ReportingSessions
 
 Arguments = argparse.Namespace
 
+_LIVE_TABLES = {"leaderboard": LiveLeaderboard, "sessions": ReportingSessions}
+_EVERY_HELP = "keep streaming, with a trigger such as '5 minutes'"
+
 
 def _feeds(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.feeds:
@@ -81,6 +85,12 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     print(f"Loaded {files.count()} files.")
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live table in the gold folder current from silver."""
+    table = _LIVE_TABLES[args.table](spark, f"{args.lake.gold}/{args.table}")
+    table.follow(SilverTable(spark, args.lake.silver).stream(), args.every).awaitTermination()
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Write silver without copies and in larger files to a new location."""
     upkeep.compact_silver(SilverTable(spark, args.lake.silver).read(), args.target, args.layout)
@@ -100,6 +110,28 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
+def _add_download_options(job: argparse.ArgumentParser) -> None:
+    source = job.add_mutually_exclusive_group(required=True)
+    source.add_argument("--feeds", help="Parquet table of feeds")
+    source.add_argument("--feed", nargs=3, metavar=("URL_TEMPLATE", "START_KEY", "END_KEY"))
+    job.add_argument("--step-hours", type=int, default=DEFAULT_STEP_HOURS, help="for --feed")
+    job.add_argument("--timeout", type=float, default=LiveSite.timeout_seconds, help="seconds")
+    job.add_argument("--max-concurrent", type=int, default=LiveSite.max_concurrent)
+
+
+def _add_load_options(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--long-names", help="text file of names with more than two words")
+    job.add_argument("--layout", choices=LAYOUTS, default=DEFAULT_LAYOUT)
+    job.add_argument("--gold", action="store_true", help="keep the gold tables current too")
+
+
+def _add_modes(job: argparse.ArgumentParser, batch_option: str, **details: str) -> None:
+    mode = job.add_mutually_exclusive_group()
+    mode.add_argument(batch_option, **details)
+    mode.add_argument("--stream", action="store_true", help="take each unseen file, then stop")
+    mode.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakeline")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -111,36 +143,30 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("lake", type=Lake, help="the lake's root folder or URI")
         return added
 
-    fetch, conversion, loading, backfill, run, compact, export = map(
-        command, (_download, _convert, _load, _backfill, _run, _compact, _export)
-    )
-    for job in (fetch, run):
-        source = job.add_mutually_exclusive_group(required=True)
-        source.add_argument("--feeds", help="Parquet table of feeds")
-        source.add_argument("--feed", nargs=3, metavar=("URL_TEMPLATE", "START_KEY", "END_KEY"))
-        job.add_argument("--step-hours", type=int, default=DEFAULT_STEP_HOURS, help="for --feed")
-        job.add_argument("--timeout", type=float, default=LiveSite.timeout_seconds, help="seconds")
-        job.add_argument("--max-concurrent", type=int, default=LiveSite.max_concurrent)
+    run = command(_run)
+    _add_download_options(run)
+    _add_load_options(run)
+
+    fetch = command(_download)
+    _add_download_options(fetch)
     fetch.add_argument("--batch", type=int, help="request only so many URLs of each feed")
 
-    for job in (conversion, loading):
-        mode = job.add_mutually_exclusive_group()
-        mode.add_argument("--stream", action="store_true", help="take each unseen file, then stop")
-        mode.add_argument("--every", metavar="INTERVAL", help="keep streaming, e.g. '5 minutes'")
-        if job is loading:
-            mode.add_argument("--waterline", help="load above this key instead of the stored marks")
-        else:
-            mode.add_argument("--again", action="store_true", help="redo converted workbooks too")
+    _add_modes(command(_convert), "--again", action="store_true", help="redo converted workbooks")
+
+    loading, backfill = command(_load), command(_backfill)
+    _add_modes(loading, "--waterline", help="load above this key instead of the stored marks")
     for job in (loading, backfill):
         job.add_argument("--feeds", help="Parquet table of feeds, to tell the races apart")
-    for job in (loading, backfill, run):
-        job.add_argument("--long-names", help="text file of names with more than two words")
-        job.add_argument("--layout", choices=LAYOUTS, default=DEFAULT_LAYOUT)
-        job.add_argument("--gold", action="store_true", help="keep the gold tables current too")
+        _add_load_options(job)
 
+    follow = command(_follow)
+    follow.add_argument("table", choices=_LIVE_TABLES)
+    follow.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
+
+    compact, export = command(_compact), command(_export)
+    compact.add_argument("--layout", choices=LAYOUTS, default=upkeep.COMPACT_LAYOUT)
     for job in (compact, export):
         job.add_argument("target", help="a location that does not exist yet")
-    compact.add_argument("--layout", choices=LAYOUTS, default=upkeep.COMPACT_LAYOUT)
 
     query = command(_query, on_lake=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

@@ -73,7 +73,8 @@ def _count_on_grid(points: DataFrame, keys: list[str], ids: list[str]) -> DataFr
     """Cut a crowded group into equally full columns by ``x`` and rows by ``y``.
 
     Two points share a column, or else a row, or else their order follows from their grid cells.
-    Each case is the same count on far fewer points.
+    Each case is the same count on far fewer points: at the default limit, a group of a hundred
+    million has 250,000 cells.
     """
     size, keep = group_limit(points), [*keys, *ids, "weight"]
     ranked = InBands(keys).with_position(materialize(points), "x", "y", *ids, name="x_rank")

@@ -71,13 +71,13 @@ def validate_workbooks(
     files: DataFrame, quarantine: str, form: SheetFormat = STANDARD_FORMAT
 ) -> DataFrame:
     """A verdict for every object in ``files``. Rejects are copied to ``quarantine`` with theirs."""
-    judged = materialize(convert_workbooks(open_workbooks(files), form).drop("csv"))
-    rejects = judged.where(~accepted()).select("source_file", "verdict", "error")
+    verdicts = materialize(convert_workbooks(open_workbooks(files), form).drop("csv"))
+    rejects = verdicts.where(~accepted()).select("source_file", "verdict", "error")
     append_new(files.select("source_file", "content").join(rejects, "source_file"), quarantine)
     ignored = files.where(~is_workbook()).selectExpr(
         "source_file", "bigint(length(content)) AS size_bytes", "'ignored' AS verdict"
     )
-    return judged.drop("error").unionByName(ignored, allowMissingColumns=True)
+    return verdicts.drop("error").unionByName(ignored, allowMissingColumns=True)
 
 
 def _without_receipt(staged: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -88,6 +88,6 @@ def _without_receipt(staged: DataFrame, receipts: DataFrame) -> DataFrame:
     return staged.where(micros.isNull() | (micros >= oldest)).join(due, "source_file", "left_semi")
 
 
-def _report_rejects(judged: DataFrame, state: str) -> None:
-    rejects = judged.where(~accepted()).select("source_file", "verdict", "error")
+def _report_rejects(verdicts: DataFrame, state: str) -> None:
+    rejects = verdicts.where(~accepted()).select("source_file", "verdict", "error")
     append_new(rejects, State(state).rejects)

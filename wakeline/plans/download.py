@@ -17,7 +17,7 @@ from wakeline.operators.series import latest_per
 from wakeline.plans.state import State
 from wakeline.runtime import many_files, materialize
 from wakeline.sources.journal import append, read_journal
-from wakeline.sources.objects import list_objects, storing
+from wakeline.sources.objects import storing, with_presence
 from wakeline.sources.url_lists import read_url_lists, save_manifest
 from wakeline.sources.web import OK, Site
 
@@ -45,11 +45,10 @@ def download_snapshots(
     is ``skipped`` (staged before this run), ``stored``, ``failed`` or still ``pending``.
     """
     spark, log = feeds.sparkSession, State(state).requests
-    staged = list_objects(spark, staging).selectExpr("source_file AS object_key", "true AS staged")
     with many_files(spark):
         queue = _queued_urls(feeds, State(state).url_lists)
         planned = queue.groupBy("object_key").agg(F.min("url").alias("url"))
-        objects = materialize(planned.join(staged, "object_key", "left"))
+        objects = materialize(with_presence(planned, staging, "object_key"))
 
     wanted = _standing(objects, log, max_attempts).where("outcome = 'pending'")
     if batch_size is not None:
@@ -85,13 +84,13 @@ def _standing(objects: DataFrame, log: str, max_attempts: int) -> DataFrame:
     requests = read_journal(objects.sparkSession, log, REQUEST_LOG_SCHEMA).drop("object_key")
     last_request = latest_per(requests, ["url"], ["attempt"]).withColumnRenamed("url", "requested")
     outcome = (
-        F.when(F.col("staged"), "skipped")
+        F.when(F.col("present"), "skipped")
         .when(F.col("status") == OK, "stored")
         .when(F.col("attempts") >= max_attempts, "failed")
         .otherwise("pending")
     )
     return (
-        objects.join(last_request, F.expr("url = requested AND staged IS NULL"), "left")
+        objects.join(last_request, F.expr("url = requested AND NOT present"), "left")
         .withColumn("attempts", F.coalesce("attempt", F.lit(0)))
         .withColumn("outcome", outcome)
         .select("object_key", "url", "outcome", "attempts", "status", "size_bytes", "sha256")

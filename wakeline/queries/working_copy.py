@@ -1,16 +1,20 @@
 """A working copy of a dataset, on which jobs can run without touching the dataset itself."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans.lake import Lake
 from wakeline.plans.state import State
 from wakeline.runtime import scratch_folder
 from wakeline.sources.objects import write_objects
-from wakeline.sources.silver import write_silver
+from wakeline.sources.silver import with_partition
 from wakeline.sources.tables import read_table
 from wakeline.sources.url_lists import import_url_lists
 
 
+def _copy_silver(rows: DataFrame, path: str, layout: str = "report_month") -> None:
+    with_partition(rows, layout).write.partitionBy(layout).parquet(path)
+
+
 def working_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
     """A lake in shared scratch space that holds the named tables unchanged, as jobs store them."""
     lake = Lake(scratch_folder(spark))
@@ -18,7 +22,7 @@ def working_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
         "url_queues": lambda rows: import_url_lists(rows, State(lake.state).url_lists),
         "staged_files": lambda rows: write_objects(rows, lake.staging),
         "bronze_files": lambda rows: write_objects(rows, lake.bronze),
-        "silver_reports": lambda rows: write_silver(rows, lake.silver, "report_month"),
+        "silver_reports": lambda rows: _copy_silver(rows, lake.silver),
         "waterlines": lambda rows: rows.write.parquet(State(lake.state).waterlines),
     }
     for name in tables:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.runtime import empty_frame, exists, many_files, qualified
+from wakeline.schemas import ddl
 
 OBJECT_SCHEMA = "source_file string, size_bytes bigint, modified_at timestamp, content binary"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -82,11 +83,12 @@ class ObjectFolder:
         arrow_uri = re.sub(r"\As3[an]:", "s3:", quote(uri, safe=":/@"))
         self._store, self._root = fs.FileSystem.from_uri(arrow_uri)
 
-    def _path(self, name: str) -> str:
-        return f"{self._root}/{encode_name(name)}"
-
     def has(self, name: str) -> bool:
-        return self._store.get_file_info(self._path(name)).is_file
+        return self.is_file(encode_name(name))
+
+    def is_file(self, path: str) -> bool:
+        """Whether a relative path on disk is a file."""
+        return self._store.get_file_info(f"{self._root}/{path}").is_file
 
     def entries(self, below: str = "", recursive: bool = False) -> Iterator[tuple[str, int | None]]:
         """Relative paths on disk with their sizes; a folder has no size."""
@@ -98,12 +100,16 @@ class ObjectFolder:
                 yield path, entry.size if entry.is_file else None
 
     def put(self, name: str, chunks: Iterable[bytes], replace: bool) -> None:
-        """Store an object so that readers see either all of it or nothing."""
-        if not replace and self.has(name):
+        """Store an object so that readers see either all of it or nothing.
+
+        HDFS cannot rename onto a file, so there a replacement is written in place.
+        """
+        taken, path = self.has(name), f"{self._root}/{encode_name(name)}"
+        if taken and not replace:
             return
-        path = self._path(name)
-        if self._store.type_name not in ("local", "hdfs"):
-            # An upload shows only once it is closed, so it must not be cut short by its source.
+        kind = self._store.type_name
+        if kind != "local" and (kind != "hdfs" or taken):
+            # An upload shows once it is closed, so it must not be cut short by its source.
             self._write(path, [b"".join(chunks)])
             return
         parent = os.path.dirname(path)
@@ -123,35 +129,49 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def _listing(entries: Iterable[tuple[str, int | None]]) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(entries, 10_000):
-        names, sizes = zip(*chunk)
-        columns = [pa.array(names, pa.string()), pa.array(sizes, pa.int64())]
-        yield pa.record_batch(columns, names=["source_file", "size_bytes"])
+def with_presence(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Add ``present``: whether the folder holds the object in column ``name``, empty or not.
+
+    Each task asks the store about its own rows, so the folder is never listed.
+    """
+    uri = qualified(rows.sparkSession, folder)
+
+    def probe(batches):
+        objects = ObjectFolder(uri)
+        for batch in batches:
+            present = [objects.has(key) for key in batch[name].to_pylist()]
+            yield batch.append_column("present", pa.array(present, pa.bool_()))
+
+    return rows.mapInArrow(probe, f"{ddl(rows)}, present boolean")
+
+
+def _name_batches(names: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    for chunk in batched(names, 10_000):
+        yield pa.record_batch({"source_file": pa.array(chunk, pa.string())})
 
 
-def list_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """``source_file`` and ``size_bytes`` of every object, also the empty ones that scans skip.
+def empty_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``source_file`` of each object of zero bytes, which Spark's file sources pass over.
 
-    No content is read, and sub-folders are listed side by side.
+    Only names and sizes are read, and sub-folders are listed side by side.
     """
-    schema = "source_file string, size_bytes bigint"
+    schema = "source_file string"
     if not exists(spark, folder):
         return empty_frame(spark, schema)
     uri = qualified(spark, folder)
 
-    def files(top_level):
+    def folders_and_empty_files(_):
+        entries = ObjectFolder(uri).entries()
+        return _name_batches(path for path, size in entries if not size)
+
+    def descend(batches):
         objects = ObjectFolder(uri)
-        for path, size in _records(top_level):
-            found = objects.entries(path, recursive=True) if size is None else [(path, size)]
-            yield from ((decode_name(name), size) for name, size in found if size is not None)
+        for (top,) in _records(batches):
+            below = [(top, 0)] if objects.is_file(top) else objects.entries(top, recursive=True)
+            yield from _name_batches(decode_name(path) for path, size in below if size == 0)
 
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(lambda _: _listing(ObjectFolder(uri).entries()), schema)
-        .repartition(spark.sparkContext.defaultParallelism)
-        .mapInArrow(lambda top_level: _listing(files(top_level)), schema)
-    )
+    top_level = spark.range(1, numPartitions=1).mapInArrow(folders_and_empty_files, schema)
+    return top_level.repartition(spark.sparkContext.defaultParallelism).mapInArrow(descend, schema)
 
 
 def _objects(scan: DataFrame, folder: str) -> DataFrame:

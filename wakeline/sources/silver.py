@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.runtime import empty_frame, exists, many_files, matches, settings
+from wakeline.runtime import empty_frame, exists, make_folder, many_files, matches, settings
 from wakeline.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from wakeline.sources.journal import append, read_journal
 
@@ -32,11 +32,16 @@ def write_partitioned(rows: DataFrame, path: str, column: str, mode: str) -> Non
         rows.hint("rebalance", F.col(column)).write.mode(mode).partitionBy(column).parquet(path)
 
 
+def with_partition(reports: DataFrame, layout: str) -> DataFrame:
+    """Add the partition column of one of the ``LAYOUTS``."""
+    return reports.withColumn(layout, F.expr(LAYOUTS[layout]))
+
+
 def write_silver(
     reports: DataFrame, path: str, layout: str = DEFAULT_LAYOUT, mode: str = "append"
 ) -> None:
     """Write typed reports in one of the ``LAYOUTS``. Null times go to the default partition."""
-    write_partitioned(reports.withColumn(layout, F.expr(LAYOUTS[layout])), path, layout, mode)
+    write_partitioned(with_partition(reports, layout), path, layout, mode)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -67,6 +72,13 @@ class SilverTable:
         """The current reports. Without retractions this is a plain Parquet scan."""
         return self._unretracted(self._stored_rows()).select(*SILVER_COLUMNS)
 
+    def stream(self) -> DataFrame:
+        """The reports as loads store them. A stream cannot take back rows that are retracted."""
+        make_folder(self.spark, self.path)
+        declared = with_partition(empty_frame(self.spark, SILVER_SCHEMA), self._layout_in_use())
+        rows = self.spark.readStream.schema(declared.schema).parquet(self.path)
+        return rows.select(*SILVER_COLUMNS)
+
     def replace_files(self, files: DataFrame, reports: DataFrame) -> None:
         """Make ``reports`` the only rows of each ``source_file`` in ``files``.
 
