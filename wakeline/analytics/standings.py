@@ -88,6 +88,7 @@ def overtakes(silver: DataFrame) -> DataFrame:
         return along.with_neighbours(_contenders(rows), "file_ts", F.struct("file_ts", "dtf"))
 
     contenders = per_group(silver, BOAT, with_before)
+    # This window along a race sees one row per snapshot.
     race_before = F.lag("file_ts").over(Window.partitionBy("race_id").orderBy("file_ts"))
     steps = contenders.select(SNAPSHOT).distinct().withColumn("race_before", race_before)
     moves = contenders.join(steps, SNAPSHOT).selectExpr(

@@ -26,17 +26,22 @@ _BLOCK_ROWS = 65_536
 
 
 def find_layouts(sheet: DataFrame, form: SheetFormat = STANDARD_FORMAT) -> DataFrame:
-    """Per sheet: whether it lists finishers, where its header stands, its extent and a verdict."""
+    """Per sheet: whether it lists finishers, where its header stands, its extent and a verdict.
+
+    ``arrival_at`` is the position of the finishers' arrival time, if there are finishers.
+    """
     row_idx, cells = F.col("row_idx"), F.col("cells")
     heads_finishers = (row_idx == form.usual_header_row) & form.detect_layout(cells)
+    arrival_at = F.array_position(F.transform(cells, form.is_arrival_title), True).cast("int") - 1
     evidence = sheet.groupBy("source_file").agg(
         F.bool_or(heads_finishers).alias("has_arrivals"),
+        F.min(F.when(heads_finishers, arrival_at)).alias("arrival_at"),
         F.min(F.when(form.is_racing_header(cells), row_idx)).alias("marked_row"),
         F.max(row_idx).alias("last_row"),
         F.coalesce(F.max(last_filled(cells)), F.lit(0)).alias("width"),
     )
     return form.locate_header(evidence).select(
-        "source_file", "has_arrivals", "header_row", "last_row", "width", "verdict"
+        "source_file", "has_arrivals", "header_row", "last_row", "width", "verdict", "arrival_at"
     )
 
 
@@ -153,11 +158,7 @@ def account_for_rows(sheet: DataFrame, form: SheetFormat = STANDARD_FORMAT) -> D
 def finishers(sheet: DataFrame, form: SheetFormat = STANDARD_FORMAT) -> DataFrame:
     """Each finisher's place and arrival time, from its last listing in a finishers' table."""
     row_idx = F.col("row_idx")
-    arrival_at = F.array_position(F.transform("cells", form.is_arrival_title), True) - 1
-    titles = sheet.where(row_idx == form.usual_header_row).select(
-        "source_file", arrival_at.cast("int").alias("arrival_at")
-    )
-    tables = find_layouts(sheet, form).where("has_arrivals").join(titles, "source_file")
+    tables = find_layouts(sheet, form).where("has_arrivals")
     # The finishers end at the racing header or, once no boat is left racing, at the footer.
     in_table = F.when(F.col("header_row") > form.usual_header_row, form.in_preamble(row_idx))
     place = F.regexp_extract(form.cell("cells", "rank_text"), r"\A(\d{1,9}) ARV\z", 1)

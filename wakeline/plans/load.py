@@ -25,7 +25,7 @@ from wakeline.operators.waterlines import (
 from wakeline.plans.gold import update_gold
 from wakeline.plans.increment import Increment, from_files, from_table
 from wakeline.plans.state import State
-from wakeline.runtime import many_files, materialize
+from wakeline.runtime import fine_splits, many_files, materialize
 from wakeline.schemas import BRONZE_ROWS_SCHEMA, SILVER_COLUMNS
 from wakeline.sources.bronze import scan_bronze
 from wakeline.sources.journal import append_new
@@ -142,7 +142,8 @@ def _replace(files: DataFrame, reports: DataFrame, silver: str, options: LoadOpt
         # Gold goes first: once silver holds the files, a restarted backfill would pass them over.
         reports = materialize(reports)
         update_gold(options.gold, table.read(), files, reports)
-    table.replace_files(files, reports)
+    with fine_splits(table.spark):
+        table.replace_files(files, reports)
 
 
 def _stored_waterlines(spark: SparkSession, state: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.quality import with_failed_checks
 from wakeline.operators.typed import as_published
-from wakeline.runtime import settings
+from wakeline.runtime import fine_splits, settings
 from wakeline.schemas import LINE, PUBLISHED_TITLES, SILVER_COLUMNS, SILVER_SCHEMA, ddl
 from wakeline.sources.silver import read_partitioned, write_partitioned, write_silver
 
@@ -47,9 +47,9 @@ def quarantine_bad_reports(bronze: DataFrame, target: str) -> DataFrame:
     One write makes both folders, so each row lands in exactly one. Returns the quarantined rows,
     with their ``reasons``, as read back.
     """
-    checked = with_failed_checks(bronze)
+    spark, checked = bronze.sparkSession, with_failed_checks(bronze)
     verdict = F.when(F.col("reasons") == "", "passed").otherwise("quarantined")
     # With a writer open for each folder, Spark does not sort every task's rows by verdict.
-    with settings(bronze.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+    with fine_splits(spark), settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
         checked.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(target)
-    return read_partitioned(bronze.sparkSession, f"{target}/verdict=quarantined", ddl(checked))
+    return read_partitioned(spark, f"{target}/verdict=quarantined", ddl(checked))

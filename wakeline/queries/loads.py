@@ -9,7 +9,7 @@ from wakeline.plans import load, upkeep
 from wakeline.plans.gold import DailySummary, LatestPositions
 from wakeline.queries.shared_sql import ON_GLOBE, TYPED_ROWS, VALUE_LIST, WATERLINE, typed
 from wakeline.queries.working_copy import working_lake
-from wakeline.runtime import materialize, scratch_folder
+from wakeline.runtime import materialize, scratch_folder, spread
 from wakeline.schemas import (
     BRONZE_COLUMNS,
     LINEAGE_COLUMNS,
@@ -31,7 +31,7 @@ def _options(spark: SparkSession, data_dir: str, **options) -> load.LoadOptions:
 
 def _typed_increment(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
     marks = current_waterlines(read_table(spark, data_dir, "waterlines"))
-    rows = with_snapshot_key(read_table(spark, data_dir, "bronze_rows"))
+    rows = with_snapshot_key(spread(read_table(spark, data_dir, "bronze_rows")))
     new = with_typed(after_waterline(rows, marks), *values)
     return materialize(new.select(*LINEAGE_COLUMNS, *values))
 

@@ -15,7 +15,7 @@ from wakeline.sources.tables import read_table
 
 def sheet_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sheet: whether it lists finishers, where its header is, and whether its width fits."""
-    return sheets.find_layouts(read_table(spark, data_dir, "sheet_rows"))
+    return sheets.find_layouts(read_table(spark, data_dir, "sheet_rows")).drop("arrival_at")
 
 
 _ARRIVAL_AT = """list_position(

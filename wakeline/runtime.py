@@ -133,7 +133,23 @@ def many_files(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def fine_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give each core several splits, for scans whose cost is in the rows and not in the bytes.
+
+    Repetitive rows compress so well that one split per core can hold most of the work.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return settings(spark, {"spark.sql.files.minPartitionNum": 8 * cores})
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Share costly row work among all cores. A scan with enough splits is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    """Share costly row work on a small table among all cores. A large table is not shuffled.
+
+    A table of under 16 MB per core often has fewer row groups than there are cores.
+    """
+    spark = scan.sparkSession
+    by_size = {"spark.sql.files.minPartitionNum": 1, "spark.sql.files.maxPartitionBytes": "16m"}
+    with settings(spark, by_size):
+        splits = scan.select("*").rdd.getNumPartitions()
+    cores = spark.sparkContext.defaultParallelism
+    return scan if splits >= cores else scan.repartition(cores)
