@@ -57,6 +57,16 @@ def test_objects_keep_their_names_and_bytes(spark, lake):
     assert all(name.startswith("staging/") for name in files_below(lake.root))
 
 
+def test_an_object_may_have_the_name_of_a_sub_folder(spark, tmp_path):
+    folder = ObjectFolder(f"file:{tmp_path}")
+    for name in ("resent/a", "resent"):
+        assert not folder.has(name)
+        folder.put(name, [b"x"], replace=False)
+        assert folder.has(name)
+    names = scan_objects(spark, str(tmp_path)).select("source_file")
+    assert_rows(names, [("resent",), ("resent/a",)])
+
+
 def test_a_write_that_breaks_off_leaves_the_earlier_object(tmp_path):
     def failing():
         yield b"half"

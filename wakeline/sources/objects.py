@@ -84,7 +84,13 @@ class ObjectFolder:
         self._store, self._root = fs.FileSystem.from_uri(arrow_uri)
 
     def has(self, name: str) -> bool:
-        return self.is_file(encode_name(name))
+        return self._locate(name).is_file
+
+    def _locate(self, name: str) -> fs.FileInfo:
+        """An object's file. If a sub-folder has its name, a fold at the end sets it apart."""
+        found = self._store.get_file_info(f"{self._root}/{encode_name(name)}")
+        is_folder = found.type == fs.FileType.Directory
+        return self._store.get_file_info(found.path + _FOLD) if is_folder else found
 
     def is_file(self, path: str) -> bool:
         """Whether a relative path on disk is a file."""
@@ -104,7 +110,8 @@ class ObjectFolder:
 
         HDFS cannot rename onto a file, so there a replacement is written in place.
         """
-        taken, path = self.has(name), f"{self._root}/{encode_name(name)}"
+        found = self._locate(name)
+        taken, path = found.is_file, found.path
         if taken and not replace:
             return
         kind = self._store.type_name
