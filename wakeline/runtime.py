@@ -2,15 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_ROWS_SETTING = "spark.wakeline.maxBroadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -71,18 +75,32 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _free(spark: SparkSession, folder: str) -> None:
+    store, location = _hadoop(spark, folder)
+    store.delete(location, True)
+    store.cancelDeleteOnExit(location)
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch folders that a block made as it ends, so streams do not pile them up."""
-    made = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch folders that a block made as it ends, so that they do not pile up.
+
+    The block gets a form of :func:`materialize` for the tables that must outlive it.
+    """
+    made, enclosing = [], _made_in_scope.get([])
+
+    def keep(rows: DataFrame) -> DataFrame:
+        table = materialize(rows)
+        enclosing.append(made.pop())
+        return table
+
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
-        for store, location in (_hadoop(spark, folder) for folder in made):
-            store.delete(location, True)
-            store.cancelDeleteOnExit(location)
+        for folder in made:
+            _free(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -92,9 +110,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts the table only when that size is under the session's broadcast threshold.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned, as a loop does with those of its last step."""
+    for table in tables:
+        _free(table.sparkSession, _folder_of.pop(table))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table of a few fixed-width columns for broadcast, if its row count allows.
+
+    This spares the wide side of a join its shuffle. A larger table is joined as usual.
+    """
+    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return table.hint("broadcast") if table.count() <= limit else table
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
