@@ -1,8 +1,8 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained with FTRL.
 
-N-grams are taken over the words themselves and over their *shapes*: case, edge punctuation, rough
-length and whether a word repeats the one before. Shapes carry what is learnt about shouting,
-symbol noise and stuttering over to words and languages that the labels never showed.
+N-grams are taken over three views of the words: their spelling, their *shape* (case, edge
+punctuation and rough length), and whether each repeats the one before. The last two carry what is
+learnt about shouting, symbol noise and stuttering over to words that the labels never showed.
 """
 
 import string
@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from wakeline.llm.learning import Ftrl, Training, over_texts, sample_examples, sigmoid, train, visits
-from wakeline.llm.words import Words, chain, hash_strings, owners, raw_bytes, run_sums, split_words
+from wakeline.llm.words import chain, hash_strings, owners, raw_bytes, run_sums, split_words
 from wakeline.runtime import scratch_scope
 
 FEATURE_BITS = 18
+NGRAM_ORDERS = 2
 
-_WORD_ORDERS, _SHAPE_ORDERS = 2, 2
 _INTERCEPT = 0
 
 # What a byte counts as in a shape. Punctuation and symbols count as themselves.
@@ -83,9 +83,10 @@ def _feature_rows(texts: pa.Array) -> _SparseRows:
     first_cell = np.arange(len(texts) + 1) << FEATURE_BITS
     cells = [first_cell[:-1] + _INTERCEPT]
     spellings = hash_strings(words.forms)[words.codes]
-    for tokens, orders in ((spellings, _WORD_ORDERS), (_shapes(words, text), _SHAPE_ORDERS)):
+    repeats = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(text, prepend=-1) == 0)
+    for tokens in (spellings, _shapes(words.forms)[words.codes], repeats):
         ngrams = np.ones(len(tokens) + 1, np.uint64)
-        for reach in range(orders):
+        for reach in range(NGRAM_ORDERS):
             ngrams = chain(ngrams[:-1], tokens[reach:])
             feature = np.maximum(ngrams >> 64 - FEATURE_BITS, _INTERCEPT + 1).view(np.int64)
             start, end = text[: len(ngrams)], text[reach:]
@@ -97,12 +98,10 @@ def _feature_rows(texts: pa.Array) -> _SparseRows:
     return _SparseRows(cells & (1 << FEATURE_BITS) - 1, values.astype(np.float32), bounds)
 
 
-def _shapes(words: Words, text: np.ndarray) -> np.ndarray:
-    content, bounds = raw_bytes(words.forms)
+def _shapes(forms: pa.Array) -> np.ndarray:
+    content, bounds = raw_bytes(forms)
     first, last = bounds[:-1], bounds[1:] - 1
     shape = np.minimum(np.log2(np.diff(bounds)), 5).astype(np.uint64)
     for place in (first, np.minimum(first + 1, last), last):
         shape = shape << 8 | _BYTE_CLASS[content[place]]
-    shapes = (shape << 1)[words.codes]
-    shapes[1:] |= (words.codes[1:] == words.codes[:-1]) & (text[1:] == text[:-1])
-    return shapes
+    return shape

@@ -1,9 +1,9 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
 
 A sentence's logit is linear in the words and word stems that it contains, and a text is as toxic
-as its worst sentence. In training, each labelled sentence that names a group is paired with the
-same sentence about other groups, and the difference of their logits is penalised. Naming a group
-then stops being evidence, however often the toxic examples happen to name it.
+as its few worst sentences together. In training, each labelled sentence that names a group is
+paired with the same sentence about other groups, and the difference of their logits is penalised.
+Naming a group then stops being evidence, however often the toxic examples happen to name it.
 """
 
 import string
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.learning import Ftrl, Training, over_texts, sample_examples, sigmoid, train, visits
-from wakeline.llm.words import hash_affixes, hash_strings, owners, sliced, split_words
+from wakeline.llm.words import hash_affixes, hash_strings, owners, run_sums, sliced, split_words
 from wakeline.runtime import scratch_scope
 
 # Single lower-case words for groups of people. Those of one row can stand in for each other.
@@ -35,15 +35,18 @@ IDENTITY_TERMS = (
     ("disabled", "deaf", "blind", "autistic", "elderly", "young"),
 )
 
-_STEM_LENGTHS = (2, 3, 4, 6)
+_STEM_LENGTHS = (3, 4, 5, 7)
 _EDGE_MARKS = string.punctuation + "¡¿«»„“”‘’…"
 _SENTENCE_END = r"[.!?…]['\")»”’]*$"
 
 # Longer runs of words without a full stop are scored in several parts.
 _SENTENCE_WORDS = 48
 
-# The likelihood-ratio statistic that chance exceeds once in 10,000 times.
-_MIN_EVIDENCE = 15.1
+# How much a text's worst sentences count, and then all others, so that length does not matter.
+_SENTENCE_WEIGHTS = np.array([1.0, 0.5, 0.25, 0.0])
+
+# The likelihood-ratio statistic that chance exceeds once in 1,000 times.
+_MIN_EVIDENCE = 10.8
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,10 @@ class ToxicityModel:
         read = _Sentences.of(texts)
         sentence, feature = read.evidence(_known(_hashes(read.forms), self.features))
         logits = np.bincount(sentence, self.weights[feature], read.bounds[-1])
-        return pa.array(sigmoid(np.maximum.reduceat(logits, read.bounds[:-1]) + self.weights[-1]))
+        text = owners(read.bounds)
+        worst_first = logits[np.lexsort((-logits, text))]
+        counted = _SENTENCE_WEIGHTS.take(np.arange(len(text)) - read.bounds[text], mode="clip")
+        return pa.array(sigmoid(run_sums(worst_first * counted, read.bounds) + self.weights[-1]))
 
 
 def fit_toxicity(
@@ -199,14 +205,16 @@ class _Lesson:
                 self._fit_pair(optimiser, written, swapped)
 
     def _fit_label(self, optimiser, sentence, feature, sentences: int, label: int) -> None:
-        """The worst sentence gives the score. The blame is shared by a softmax of the logits."""
+        """The worst sentences give the score. Tied ones share the blame of their places."""
         at, cell = np.unique(np.append(feature, len(self.features)), return_inverse=True)
         weights = optimiser.weights(at)
         logits = np.bincount(sentence, weights[cell[:-1]], sentences)
-        blame = np.exp(logits - logits.max())
-        error = sigmoid(logits.max() + weights[-1]) - label
-        shares = np.bincount(cell, np.append(blame[sentence] / blame.sum(), 1))
-        optimiser.update(at, weights, error * shares)
+        worst_first = np.argsort(-logits)
+        counted = _SENTENCE_WEIGHTS.take(np.arange(sentences), mode="clip")
+        _, level, tied = np.unique(logits, return_inverse=True, return_counts=True)
+        blame = (np.bincount(level[worst_first], counted) / tied)[level]
+        error = sigmoid(logits @ blame + weights[-1]) - label
+        optimiser.update(at, weights, error * np.bincount(cell, np.append(blame[sentence], 1)))
 
     def _fit_pair(self, optimiser, written: np.ndarray, swapped: np.ndarray) -> None:
         """Descend on the Huber loss of the logit gap between a sentence and its counterfactual."""
