@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import boat, bronze_rows, frame, silver_rows
 from tests.compare import assert_rows, run_sql, tuples
-from wakeline.analytics import forecasts, names, regimes
+from wakeline.analytics import finishes, forecasts, names, regimes
 from wakeline.operators.sheets import finishers
 from wakeline.queries import estimates
 from wakeline.queries.shared_sql import LINES, REPORTS, time_of
@@ -130,7 +130,7 @@ def test_finish_times_of_races_whose_arrivals_were_held_out(spark, archive_dir):
     halves = [arrivals.where(f"race_id % 2 = {half}") for half in (0, 1)]
     silver, rows = read_table(spark, archive_dir, "silver_reports"), []
     for known, held_out in (halves, halves[::-1]):
-        estimated = forecasts.estimate_finish_times(silver, known, known)
+        estimated = finishes.estimate_finish_times(silver, known, known)
         rows += estimated.join(held_out, BOAT).where("arrived_at > as_of").collect()
 
     assert len(rows) > 100
@@ -140,6 +140,62 @@ def test_finish_times_of_races_whose_arrivals_were_held_out(spark, archive_dir):
     assert 0.65 < np.mean(in_range) < 0.95
 
 
+def test_finish_times_learnt_up_to_a_day_hold_for_the_arrivals_after_it(spark, archive_dir):
+    listed = read_table(spark, archive_dir, "official_arrivals").groupBy(BOAT)
+    arrivals = materialize(listed.agg(F.min("arrived_at").alias("arrived_at")))
+    silver, rows = read_table(spark, archive_dir, "silver_reports"), []
+    for day in ("2025-01-10", "2025-02-10", "2025-03-10"):
+        known = arrivals.where(f"arrived_at < TIMESTAMP_NTZ '{day}'")
+        so_far = silver.where(F.col("file_ts") < day.replace("-", ""))
+        estimated = finishes.estimate_finish_times(so_far, known, known)
+        rows += estimated.join(arrivals, BOAT).where("arrived_at > as_of").collect()
+
+    assert len(rows) > 100 and {row.method for row in rows} == {"learnt"}
+    errors = [abs(r.expected_finish - r.arrived_at) / (r.arrived_at - r.as_of) for r in rows]
+    assert np.median(errors) < 0.15
+    assert 0.65 < np.mean(
+        [r.earliest_finish <= r.arrived_at <= r.latest_finish for r in rows]
+    ) < 0.95
+
+
+def nobody(spark):
+    return empty_frame(spark, "race_id bigint, sail string, arrived_at timestamp_ntz")
+
+
+def test_one_wrong_distance_neither_removes_a_boat_nor_makes_a_finisher(spark):
+    slips = {
+        "low": (20, 50),
+        "less low": (20, 500),
+        "first": (0, 50),
+        "late": (44, 50),
+        "last": (52, 50),
+    }
+    reports = [
+        steady(sail, hour, wrong if hour == slip_hour else 5000 - 10 * hour)
+        for sail, (slip_hour, wrong) in slips.items()
+        for hour in range(0, max(48, slip_hour) + 1, 4)
+    ]
+    silver = frame(spark, "silver_reports", silver_rows(reports))
+    estimated = finishes.estimate_finish_times(silver, nobody(spark), nobody(spark))
+    assert_rows(
+        estimated.select("sail", "hours_to_go", "method"), [(s, 452.0, "pace") for s in slips]
+    )
+
+
+def test_three_finishers_are_learnt_from_but_only_for_later_days(spark):
+    # These boats report ten knots but close the finish at five.
+    reports = [steady(sail, hour, 510 - 5 * hour) for sail in "ABC" for hour in range(0, 101, 4)]
+    reports += [steady("later", 200, 300), {**steady("earlier", 50, 300), "race_id": 2}]
+    silver = frame(spark, "silver_reports", silver_rows(reports))
+    arrival = {"race_id": 1, "arrived_at": START + timedelta(hours=102)}
+    arrived = frame(spark, "official_arrivals", [{**arrival, "sail": sail} for sail in "ABC"])
+    estimated = finishes.estimate_finish_times(silver, arrived, nobody(spark))
+    assert_rows(
+        estimated.select("sail", "hours_to_go", "finished_boats", "method"),
+        [("earlier", 30.0, 0, "pace"), ("later", 30 * math.sqrt(2), 3, "learnt")],
+    )
+
+
 def test_only_boats_still_racing_get_a_finish_time(spark):
     reports = [steady(sail, 48, 100) for sail in ("racing", "finished", "retired")]
     reports += [steady("silent", 0, 600), steady("typo", 44, 200), steady("typo", 48, 1600)]
@@ -147,7 +203,7 @@ def test_only_boats_still_racing_get_a_finish_time(spark):
     out = spark.sql("SELECT 1L race_id, 'retired' sail")
     silver = frame(spark, "silver_reports", silver_rows(reports))
     assert_rows(
-        forecasts.estimate_finish_times(silver, finished, out).select("sail", "hours_to_go"),
+        finishes.estimate_finish_times(silver, finished, out).select("sail", "hours_to_go"),
         [("racing", 10.0), ("typo", 20.0)],
     )
 
@@ -181,3 +237,14 @@ def test_a_name_without_particles_is_told_by_its_changing_teams(spark):
     no_list = empty_frame(spark, "sailor string")
     found = names.discover_long_names(frame(spark, "bronze_rows", rows), no_list)
     assert_rows(found, [("Eva Maria Holm", 3, 2, 4, "teams")])
+
+
+def test_a_name_may_be_the_whole_cell_or_have_any_number_of_words(spark):
+    long_name = "Ana van de van de van de van Berg"
+    texts = ("Eva van Holm", f"{long_name} {'Team ' * 1000}", "Bo Lind van Kite")
+    rows = bronze_rows("a.csv", [boat(skipper_boat=text) for text in texts] * 3)
+    listed = frame(
+        spark, "long_names", [{"sailor": f"{name} van de Roy"} for name in ("Al", "Cy", "Di")]
+    )
+    found = names.discover_long_names(frame(spark, "bronze_rows", rows), listed)
+    assert_rows(found.select("sailor", "words"), [("Eva van Holm", 3), (long_name, 9)])

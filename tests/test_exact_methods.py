@@ -129,8 +129,7 @@ def test_ratings_of_a_season(spark, season_dir):
     assert_rows(estimates.sailor_ratings(spark, season_dir), expected)
 
 
-@pytest.mark.parametrize("limit", [DEFAULT_GROUP_LIMIT, 2])
-def test_both_rating_solvers(spark, group_limit, limit):
+def test_ratings_leave_out_unusable_and_repeated_reports(spark):
     entries = [(1, "Al", 12), (1, "Bo", 9), (2, "Bo", 20), (2, "Cy", 15), (2, "Al", 21)]
     entries += [(3, "Di", 5)]
     unusable = [(1, "", 9), (1, "Ed", 0), (2, "Flo", 46), (3, "Gus", math.nan), (3, "Hal", None)]
@@ -138,6 +137,5 @@ def test_both_rating_solvers(spark, group_limit, limit):
         {"race_id": race, "sail": f"S{name}", "sailor": name, "avg_speed_24h": speed, "at": START}
         for race, name, speed in entries + unusable
     )
-    with group_limit(limit):
-        rated = sailor_ratings(frame(spark, "silver_reports", reports * 2))
+    rated = sailor_ratings(frame(spark, "silver_reports", reports * 2))
     assert_rows(rated, ratings_by_least_squares(entries))

@@ -1,6 +1,5 @@
-"""Forecasts learnt from the reports: tomorrow's progress and the time of the finish."""
+"""A forecast of tomorrow's progress, learnt from the reports."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -10,32 +9,19 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import MICROS_PER_DAY, add_hours, hours_between, wall_micros
+from wakeline.functions.clock import MICROS_PER_DAY, wall_micros
 from wakeline.functions.geo import MAX_DAY_RUN_NM, MAX_SPEED_KTS
 from wakeline.functions.keys import key_to_time
-from wakeline.operators.groups import join_salted
-from wakeline.operators.ordered import GroupOrder, least, per_group, tally, total
-from wakeline.operators.series import latest_per, reports
+from wakeline.operators.ordered import per_group
+from wakeline.operators.series import reports
 from wakeline.runtime import materialize
 from wakeline.schemas import BOAT
 
-_SPEEDS = ("avg_speed_30min", "avg_speed_last_report", "avg_speed_24h")
+MEAN_SPEEDS = ("avg_speed_30min", "avg_speed_last_report", "avg_speed_24h")
 
-# The shares of finishes expected before the earliest and before the latest time of a range.
-RANGE_SHARES = (0.1, 0.9)
 
-# A boat whose last report is at most this many hours' sail from the line is taken to have finished.
-_FINAL_APPROACH_HOURS = 6
-
-# With fewer finished boats nothing is learnt, and the range is this factor to either side.
-_MIN_FINISHED_BOATS = 10
-_UNLEARNT_RANGE = 1.5
-
-_LONGEST_COURSE_NM = 50_000
-
-
-def _plausible_speeds() -> Column:
-    return reduce(and_, (F.col(name).between(0, MAX_SPEED_KTS) for name in _SPEEDS))
+def plausible_speeds() -> Column:
+    return reduce(and_, (F.col(name).between(0, MAX_SPEED_KTS) for name in MEAN_SPEEDS))
 
 
 def _fit_linear(examples: DataFrame, features: Sequence[str], label: Column) -> Column:
@@ -58,7 +44,7 @@ def forecast_daily_progress(silver: DataFrame) -> DataFrame:
     training = samples.where(F.col("past_cutoff") <= -MICROS_PER_DAY)
     forecast = F.col("avg_speed_24h").cast("double") * 24
     if not training.isEmpty():
-        learnt = _fit_linear(training, (*_SPEEDS, "race_speed"), F.col("actual_nm"))
+        learnt = _fit_linear(training, (*MEAN_SPEEDS, "race_speed"), F.col("actual_nm"))
         forecast = F.greatest(F.least(learnt, F.col("dtf"), F.lit(MAX_DAY_RUN_NM)), F.lit(0))
     return samples.where("past_cutoff > 0").select(
         *BOAT, "file_ts", "actual_nm", forecast.alias("predicted_nm")
@@ -72,10 +58,10 @@ def _progress_samples(silver: DataFrame) -> DataFrame:
     cutoff = (F.min(micros).over(race) + F.max(micros).over(race)) / 2
     snapshots = materialize(
         dated.groupBy("race_id", "micros")
-        .agg(F.avg(F.when(_plausible_speeds(), F.col("avg_speed_30min"))).alias("race_speed"))
+        .agg(F.avg(F.when(plausible_speeds(), F.col("avg_speed_30min"))).alias("race_speed"))
         .withColumn("past_cutoff", micros - cutoff)
     )
-    samples = dated.where(F.col("actual_nm").between(0, MAX_DAY_RUN_NM) & _plausible_speeds())
+    samples = dated.where(F.col("actual_nm").between(0, MAX_DAY_RUN_NM) & plausible_speeds())
     return samples.join(snapshots, ["race_id", "micros"])
 
 
@@ -84,95 +70,8 @@ def _with_day_gain(silver: DataFrame) -> DataFrame:
     daily = Window.partitionBy(*BOAT, F.substring("file_ts", -6, 6)).orderBy("micros")
     a_day_later = F.max("dtf").over(daily.rangeBetween(MICROS_PER_DAY, MICROS_PER_DAY))
     return (
-        reports(silver, "dtf", *_SPEEDS)
+        reports(silver, "dtf", *MEAN_SPEEDS)
         .withColumn("micros", wall_micros(key_to_time(F.col("file_ts"))))
         .where("micros IS NOT NULL")
         .withColumn("actual_nm", F.col("dtf").cast("double") - a_day_later)
     )
-
-
-def estimate_finish_times(silver: DataFrame, finishers: DataFrame, out: DataFrame) -> DataFrame:
-    """When each boat still racing will finish, with a range that should hold four finishes in five.
-
-    The model learns from the boats that have finished: those with an ``arrived_at`` in
-    ``finishers``, and those last seen on their final approach. It predicts the logarithm of the
-    hours to go from the distance left and the speeds so far, and the spread of its own errors
-    gives the range. A boat is still racing if it is neither in ``finishers`` nor in ``out`` and
-    has reported within a day of its race's latest report.
-    """
-    passage = materialize(per_group(silver, BOAT, _passage))
-    latest = materialize(latest_per(passage, BOAT, ["file_ts"]))
-    features = ("log_dtf", "log_pace", "log_day_speed", "log_speed_now")
-    examples = materialize(_finished_passages(passage, latest, finishers))
-
-    log_hours = F.expr("log_dtf - log_pace")
-    early, late = -math.log(_UNLEARNT_RANGE), math.log(_UNLEARNT_RANGE)
-    finished = examples.select(BOAT).distinct().count()
-    if finished >= _MIN_FINISHED_BOATS:
-        log_hours = _fit_linear(examples, features, F.col("log_hours"))
-        errors = F.percentile_approx(F.col("log_hours") - log_hours, list(RANGE_SHARES))
-        ((early, late),) = examples.agg(errors).first()
-
-    def finish(error: float) -> Column:
-        return add_hours(F.col("as_of"), F.exp(log_hours + error))
-
-    race_clocks = latest.groupBy("race_id").agg(F.max("as_of").alias("race_clock"))
-    return (
-        join_salted(latest, race_clocks, ["race_id"], "sail")
-        .join(finishers.select(BOAT).union(out.select(BOAT)), BOAT, "left_anti")
-        .where(hours_between(F.col("as_of"), F.col("race_clock")) <= 24)
-        .where(~_on_final_approach() | F.expr("as_of = race_clock"))
-        .select(
-            *BOAT,
-            "as_of",
-            "dtf",
-            F.exp(log_hours).alias("hours_to_go"),
-            finish(0).alias("expected_finish"),
-            finish(min(early, 0)).alias("earliest_finish"),
-            finish(max(late, 0)).alias("latest_finish"),
-            F.lit(finished).cast("long").alias("finished_boats"),
-        )
-    )
-
-
-def _on_final_approach() -> Column:
-    return F.col("dtf") <= F.col("avg_speed_last_report") * _FINAL_APPROACH_HOURS
-
-
-def _passage(silver: DataFrame, along: GroupOrder) -> DataFrame:
-    """Reports with believable figures, and the model's inputs as they stood at each."""
-    believable = (
-        reports(silver, "dtf", *_SPEEDS)
-        .withColumn("as_of", key_to_time(F.col("file_ts")))
-        .where(F.expr("as_of IS NOT NULL AND dtf > 0") & (F.col("dtf") < _LONGEST_COURSE_NM))
-        .where(_plausible_speeds())
-    )
-    so_far = {"seen": tally(), "made_good": total("avg_speed_last_report"), "least": least("dtf")}
-    speeds = {
-        "log_pace": F.expr("made_good / seen"),
-        "log_day_speed": "avg_speed_24h",
-        "log_speed_now": "avg_speed_30min",
-    }
-    return (
-        along.with_running(believable, "file_ts", **so_far)
-        # A distance that is more than a day's run above the least so far is a typing error.
-        .where(F.col("dtf") <= F.col("least") + MAX_DAY_RUN_NM)
-        .withColumn("log_dtf", F.log("dtf"))
-        .withColumns({name: F.log(F.greatest(speed, F.lit(1))) for name, speed in speeds.items()})
-        .drop(*so_far)
-    )
-
-
-def _finished_passages(passage: DataFrame, latest: DataFrame, finishers: DataFrame) -> DataFrame:
-    """The reports of finished boats, with the logarithm of the hours that were still to go."""
-    last_hours = F.try_divide("dtf", "avg_speed_last_report")
-    inferred = latest.where(_on_final_approach()).select(
-        *BOAT, add_hours(F.col("as_of"), last_hours).alias("inferred_at")
-    )
-    arrivals = finishers.select(*BOAT, "arrived_at").join(inferred, BOAT, "full")
-    hours = hours_between(F.col("as_of"), F.coalesce("arrived_at", "inferred_at"))
-    return (
-        passage.join(arrivals, BOAT)
-        .where(F.try_divide("dtf", hours).between(1, MAX_SPEED_KTS))
-        .withColumn("log_hours", F.log(hours))
-    )

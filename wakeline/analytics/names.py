@@ -1,14 +1,14 @@
 """Learning where a sailor's name ends and the team's begins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators.series import latest_per
 from wakeline.operators.typed import with_long_name
 from wakeline.runtime import materialize
 
-# The words at the start of a cell that could be a name: up to eight, of letters and joiners.
-_NAME_WORDS = r"\A(?:[\p{L}\p{M}'’.-]++ ){2,8}"
+# A word that can be part of a name consists of letters and joiners.
+_NAME_WORD = r"\A[\p{L}\p{M}'’.-]+\z"
 
 
 def discover_long_names(
@@ -26,7 +26,9 @@ def discover_long_names(
     spellings that differ only in case the most used one is given.
     """
     cells = materialize(
-        bronze.groupBy("race_id", "skipper_boat").agg(F.count("*").alias("row_count"))
+        bronze.groupBy("race_id", "skipper_boat")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("cell", F.monotonically_increasing_id())
     )
     heads = materialize(_heads(cells, _particles(long_names, min_sailors)))
 
@@ -34,7 +36,7 @@ def discover_long_names(
     by_teams = F.max(F.when(F.col("before_teams"), F.col("words")))
     verdicts = (
         heads.join(_heads_before_teams(heads, min_sailors), "head", "left")
-        .groupBy("skipper_boat")
+        .groupBy("cell")
         .agg(
             F.greatest(by_particle, by_teams).alias("words"),
             F.when(by_teams.isNull(), "particle").otherwise("teams").alias("evidence"),
@@ -42,7 +44,7 @@ def discover_long_names(
         .where("words > 2")
     )
     names = (
-        cells.join(with_long_name(verdicts, long_names), "skipper_boat")
+        with_long_name(cells.join(verdicts, "cell"), long_names)
         .withColumn("sailor", F.expr("substring_index(skipper_boat, ' ', words)"))
         .where("length(sailor) >= length(coalesce(long_name, ''))")
         .groupBy("sailor", "words")
@@ -74,18 +76,28 @@ def _particles(long_names: DataFrame, min_sailors: int) -> DataFrame:
 
 
 def _heads(cells: DataFrame, particles: DataFrame) -> DataFrame:
-    """One row for each ``head``: each run of words that a cell's name could consist of."""
-    tokens = F.split(F.rtrim(F.regexp_extract("skipper_boat", _NAME_WORDS, 0)), " ")
+    """One row for each ``head``: each run of words, of any length, that a cell's name could be.
+
+    A head is known by a hash of its words and their places, so a long cell's text is not copied
+    for each of its words.
+    """
+    along = Window.partitionBy("cell").orderBy("at")
+    words = cells.select(
+        "cell",
+        "race_id",
+        F.xxhash64(F.upper(F.substring_index("skipper_boat", " ", 2))).alias("first_two"),
+        F.posexplode(F.split("skipper_boat", " ")).alias("at", "last_word"),
+    )
+    runs = {
+        "words": F.col("at") + 1,
+        "head": F.bit_xor(F.xxhash64("at", "last_word")).over(along),
+        "is_name": F.bool_and(F.col("last_word").rlike(_NAME_WORD)).over(along),
+        "next_word": F.lead("last_word").over(along),
+    }
     return (
-        cells.select("race_id", "skipper_boat", F.posexplode(tokens).alias("at", "last_word"))
-        .where("at > 0")
-        .selectExpr(
-            "race_id",
-            "skipper_boat",
-            "last_word",
-            "at + 1 AS words",
-            "substring_index(skipper_boat, ' ', at + 1) AS head",
-        )
+        words.withColumns(runs)
+        .where("is_name AND words > 1")
+        .drop("at", "is_name")
         .join(particles, "last_word", "left")
         .fillna({"is_particle": False})
     )
@@ -94,13 +106,12 @@ def _heads(cells: DataFrame, particles: DataFrame) -> DataFrame:
 def _heads_before_teams(heads: DataFrame, min_sailors: int) -> DataFrame:
     team_words = (
         heads.groupBy("last_word")
-        .agg(F.count_distinct(F.upper(F.substring_index("head", " ", 2))).alias("sailors"))
+        .agg(F.count_distinct("first_two").alias("sailors"))
         .where(F.col("sailors") >= min_sailors)
     )
-    varies = F.expr("min(longer) < max(longer) AND min(race_id) < max(race_id)")
+    varies = F.expr("min(next_word) < max(next_word) AND min(race_id) < max(race_id)")
     return (
         heads.where("words > 2 AND NOT is_particle")
-        .withColumn("longer", F.expr("substring_index(skipper_boat, ' ', words + 1)"))
         .groupBy("head", "last_word")
         .agg(varies.alias("before_teams"))
         .where("before_teams")

@@ -6,25 +6,22 @@ residual over one more than their number of races. That leaves a positive defini
 levels, which preconditioned conjugate gradients solve.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import MAX_SPEED_KTS
-from wakeline.operators.groups import group_limit
 from wakeline.operators.series import reports
-from wakeline.runtime import materialize
+from wakeline.runtime import materialize, release
 
-# The solvers stop once the mean square of the levels' outstanding corrections is below this.
+# The solver stops once the mean square of the levels' outstanding corrections is below this.
 _SETTLED = 1e-24
 
 
 def sailor_ratings(silver: DataFrame) -> DataFrame:
     """Per sailor: the number of ``races`` and a ``speed_factor``, where 1 is as fast as the field.
 
-    Reports are folded to one pace per race and sailor first. If those entries are few enough for
-    one task, it solves for the ratings; otherwise every solver step is a Spark job.
+    Reports are folded to one pace per race and sailor first, and every step of the solver is a
+    join of those entries.
     """
     speed = F.col("avg_speed_24h")
     entries = materialize(
@@ -33,36 +30,7 @@ def sailor_ratings(silver: DataFrame) -> DataFrame:
         .groupBy("race_id", "sailor")
         .agg(F.log(F.avg(speed)).alias("pace"))
     )
-    solve = _solve_in_task if entries.count() <= group_limit(entries) else _solve_by_joins
-    return solve(entries).select("sailor", "races", F.exp("rating").alias("speed_factor"))
-
-
-def _solve_in_task(entries: DataFrame) -> DataFrame:
-    def solve(table: pa.Table) -> pa.Table:
-        names = table["sailor"].combine_chunks().dictionary_encode()
-        sailor, pace = np.asarray(names.indices), np.asarray(table["pace"])
-        race = np.unique(np.asarray(table["race_id"]), return_inverse=True)[1]
-        races, field = np.bincount(sailor), np.bincount(race)
-
-        def ratings(values):
-            return np.bincount(sailor, values) / (races + 1)
-
-        def unexplained(values):
-            return np.bincount(race, values - ratings(values)[sailor])
-
-        level, residual = np.zeros(len(field)), unexplained(pace)
-        direction = residual / field
-        energy = residual @ direction
-        while energy > _SETTLED * len(pace):
-            response = unexplained(direction[race])
-            step = energy / (direction @ response)
-            level, residual = level + step * direction, residual - step * response
-            before, energy = energy, residual @ (residual / field)
-            direction = residual / field + energy / before * direction
-        rating = ratings(pace - level[race])
-        return pa.table({"sailor": names.dictionary, "races": races, "rating": rating})
-
-    return entries.groupBy().applyInArrow(solve, "sailor string, races bigint, rating double")
+    return _solve(entries).select("sailor", "races", F.exp("rating").alias("speed_factor"))
 
 
 def _ratings(values: DataFrame) -> DataFrame:
@@ -81,16 +49,19 @@ def _unexplained(values: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _solve_by_joins(entries: DataFrame) -> DataFrame:
-    """The same solver with its vectors as a table of races. Only a few sums are collected."""
+def _solve(entries: DataFrame) -> DataFrame:
+    """Conjugate gradients with their vectors as a table of races. Only a few sums are collected."""
     level, residual, direction = F.col("level"), F.col("residual"), F.col("direction")
     response, field = F.col("response"), F.col("field")
     state = _unexplained(entries.withColumnRenamed("pace", "value"), "residual").select(
         "race_id", F.lit(0.0).alias("level"), residual, (residual / field).alias("direction")
     )
+    spent = []
     while True:
         probe = entries.join(state.select("race_id", direction.alias("value")), "race_id")
         state = materialize(state.join(_unexplained(probe, "response"), "race_id"))
+        release(*spent)
+        spent = [state]
         size, energy, curvature, overlap, gain = state.agg(
             F.sum(field),
             F.sum(residual * residual / field),
@@ -98,7 +69,7 @@ def _solve_by_joins(entries: DataFrame) -> DataFrame:
             F.sum(residual * response / field),
             F.sum(response * response / field),
         ).first()
-        if energy <= _SETTLED * size:
+        if not size or energy <= _SETTLED * size:
             break
         step = energy / curvature
         next_energy = energy - 2 * step * overlap + step * step * gain

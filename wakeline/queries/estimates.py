@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.analytics import fleet, forecasts, names, ratings, regimes
+from wakeline.analytics import finishes, fleet, forecasts, names, ratings, regimes
 from wakeline.operators.sheets import finishers, status_log
 from wakeline.plans.gold import BoatCounts
 from wakeline.runtime import materialize, scratch_folder
@@ -37,9 +37,9 @@ def forecast_daily_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_finish_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each boat still racing will finish, with a range, learnt from the boats that have."""
+    """When each boat still racing will finish, with a range, learnt from earlier finishes."""
     sheet, silver = (read_table(spark, data_dir, name) for name in ("sheet_rows", "silver_reports"))
-    return forecasts.estimate_finish_times(silver, materialize(finishers(sheet)), status_log(sheet))
+    return finishes.estimate_finish_times(silver, materialize(finishers(sheet)), status_log(sheet))
 
 
 def discover_long_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ TABLE_SCHEMAS = {
     "silver_reports": SILVER_SCHEMA,
     "waterlines": WATERLINE_SCHEMA,
     "long_names": "sailor string",
+    "official_arrivals": "race_id bigint, sail string, place int, arrived_at timestamp_ntz",
 }
 
 
