@@ -19,7 +19,7 @@ from wakeline.analytics.sphere import (
     vectors,
 )
 from wakeline.operators.components import connected_components, relabel, unite
-from wakeline.operators.groups import by_group_size, group_starts, map_groups
+from wakeline.operators.groups import by_group_size, group_starts, join_salted, map_groups
 from wakeline.runtime import materialize
 from wakeline.schemas import SNAPSHOT, silver_schema
 
@@ -99,11 +99,11 @@ def _packs_by_cells(boats: DataFrame, reach: float) -> DataFrame:
     packs = cells.groupBy(pack).agg(
         F.min("least_sail").alias("pack_sail"), F.sum("boats").alias("pack_size")
     )
-    return (
-        boats.withColumnRenamed("pack", "cell")
-        .join(cells.join(packs, pack), [*SNAPSHOT, "cell"])
-        .select(*_REPORT, "pack_sail", "pack_size")
+    by_cell = join_salted(cells, packs, pack, "cell")
+    packed = join_salted(
+        boats.withColumnRenamed("pack", "cell"), by_cell, [*SNAPSHOT, "cell"], "sail"
     )
+    return packed.select(*_REPORT, "pack_sail", "pack_size")
 
 
 def _merges(boats: DataFrame, side: float, reach: float) -> Iterator[DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.tracks import linked_fixes
 from wakeline.functions.geo import dateline_shift
-from wakeline.operators.groups import by_group_size, group_starts, map_groups
+from wakeline.operators.groups import by_group_size, group_starts, join_salted, map_groups
 from wakeline.operators.ordered import GroupOrder, InBands, InWindows, tally, total
 from wakeline.runtime import materialize
 from wakeline.schemas import BOAT, ddl
@@ -107,7 +107,7 @@ def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
     across_x, across_y = px - along * dx, py - along * dy
     offset = F.sqrt(across_x * across_x + across_y * across_y)
     cuts = materialize(
-        points.join(ends, _PIECE)
+        join_salted(points, ends, _PIECE, "fix_no")
         .groupBy(_PIECE)
         .agg(
             F.min_by("fix_no", F.struct(-offset, "fix_no")).alias("cut"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import hours_between
+from wakeline.operators.groups import join_salted
 from wakeline.operators.inversions import count_inversions
 from wakeline.operators.ordered import (
     GroupOrder,
@@ -15,6 +16,7 @@ from wakeline.operators.ordered import (
     with_run_number,
 )
 from wakeline.operators.series import reports
+from wakeline.runtime import materialize
 from wakeline.schemas import BOAT, SNAPSHOT
 
 
@@ -87,11 +89,11 @@ def overtakes(silver: DataFrame) -> DataFrame:
     def with_before(rows: DataFrame, along: GroupOrder) -> DataFrame:
         return along.with_neighbours(_contenders(rows), "file_ts", F.struct("file_ts", "dtf"))
 
-    contenders = per_group(silver, BOAT, with_before)
+    contenders = materialize(per_group(silver, BOAT, with_before))
     # This window along a race sees one row per snapshot.
     race_before = F.lag("file_ts").over(Window.partitionBy("race_id").orderBy("file_ts"))
     steps = contenders.select(SNAPSHOT).distinct().withColumn("race_before", race_before)
-    moves = contenders.join(steps, SNAPSHOT).selectExpr(
+    moves = join_salted(contenders, steps, SNAPSHOT, "sail").selectExpr(
         *SNAPSHOT,
         "sail",
         "coalesce(before.dtf, dtf) AS x",
@@ -100,7 +102,7 @@ def overtakes(silver: DataFrame) -> DataFrame:
         "IF(before.file_ts = race_before, 1L, 0L) AS weight",
     )
     return (
-        count_inversions(moves, SNAPSHOT, ["sail"], census=silver)
+        count_inversions(moves, SNAPSHOT, ["sail"], census=contenders)
         .groupBy(BOAT)
         .agg(
             F.sum(F.expr("weight * greater_before")).alias("passes_made"),

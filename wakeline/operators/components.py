@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.groups import by_group_size, group_limit, map_groups
 from wakeline.operators.ordered import InBands
-from wakeline.runtime import materialize
+from wakeline.runtime import materialize, release
 from wakeline.schemas import ddl
 
 
@@ -101,7 +101,7 @@ def _contract_to_stars(edges: DataFrame, keys: list[str]) -> DataFrame:
     only ever aggregated and joined, never gathered.
     """
     at_node = [*keys, "a"]
-    links = edges
+    links, spent = edges, []
     while True:
         around = _both_ways(links, keys)
         raised = materialize(
@@ -115,6 +115,8 @@ def _contract_to_stars(edges: DataFrame, keys: list[str]) -> DataFrame:
             .selectExpr(*keys, "IF(b = least, a, b) AS a", "least AS b")
             .distinct()
         )
+        release(raised, *spent)
+        spent = [links]
         # In a star, a node that points down to a smaller one has no other edge.
         degrees = _both_ways(links, keys).groupBy(at_node)
         if degrees.agg(F.expr("min(b) < a AND count(*) > 1 AS inside")).where("inside").isEmpty():

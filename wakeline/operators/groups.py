@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.runtime import materialize
@@ -16,6 +16,9 @@ DEFAULT_GROUP_LIMIT = 200_000
 # Into how many join keys a group is salted. Adaptive execution splits those that stay too large.
 _SALTS = 8
 
+# The keys of up to so many crowded groups are kept from the count, so that it runs only once.
+_CROWDS_HELD = 10_000
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -44,15 +47,23 @@ def by_group_size(
     keys = list(keys)
     sizes = (rows if census is None else census).groupBy(keys).count()
     crowded = sizes.where(F.col("count") > (limit or group_limit(rows))).select(keys)
-    if crowded.isEmpty():
+    found = crowded.limit(_CROWDS_HELD + 1).toArrow()
+    if not len(found):
         return whole(rows.repartition(*keys))
-    crowded = materialize(crowded)
+    if len(found) <= _CROWDS_HELD:
+        crowded = rows.sparkSession.createDataFrame(found, crowded.schema)
+    else:
+        crowded = materialize(crowded)
     ordinary = whole(rows.join(crowded, keys, "left_anti").repartition(*keys))
     return ordinary.unionByName(split(rows.join(crowded, keys, "left_semi")))
 
 
 def join_salted(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    salt_by: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
     """Join one row of ``facts`` per group to the group's rows, spread by their ``salt_by``.
 

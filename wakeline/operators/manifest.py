@@ -70,9 +70,13 @@ def next_batch(pending: DataFrame, size: int = 1) -> DataFrame:
 
     Spark cuts each task's share of a queue down to ``size`` rows before it shuffles them.
     """
+    remaining = F.greatest(F.count("*") - size, F.lit(0)).alias("remaining")
+    if size == 1:
+        head = F.min_by(F.struct(*pending.drop("feed_id").columns), "queue_pos").alias("head")
+        feeds = pending.groupBy("feed_id").agg(head, remaining)
+        return feeds.select("feed_id", "head.*", "remaining")
     turn = F.row_number().over(Window.partitionBy("feed_id").orderBy("queue_pos"))
     heads = pending.withColumn("_turn", turn).where(F.col("_turn") <= size).drop("_turn")
-    remaining = F.greatest(F.count("*") - size, F.lit(0)).alias("remaining")
     return heads.join(pending.groupBy("feed_id").agg(remaining), "feed_id")
 
 

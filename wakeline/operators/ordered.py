@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.operators.groups import by_group_size
+from wakeline.operators.groups import by_group_size, join_salted
 from wakeline.runtime import materialize
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -123,7 +123,7 @@ class InBands(GroupOrder):
         parts = [fold.aggregate(fold.value).alias(n) for n, fold in {**smaller, **overall}.items()]
         levels = rows.groupBy(*self.keys, order).agg(F.struct(*parts).alias("_parts"))
         folded = self._folded(levels, [order], in_parts(smaller), in_parts(overall), up_to=-1)
-        return rows.join(folded.drop("_parts"), [*self.keys, order])
+        return join_salted(rows, folded.drop("_parts"), [*self.keys, order], F.struct("*"))
 
     def _windows(self, *order: str) -> tuple[WindowSpec, WindowSpec]:
         """Along the rows of a band, and along the bands of a group."""
