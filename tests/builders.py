@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schemas import BRONZE_COLUMNS, BRONZE_HEADER
+from wakeline.sources.objects import ObjectFolder
 from wakeline.sources.tables import TABLE_SCHEMAS, table_path
 
 KEY_A, KEY_B, KEY_C = "20241110_100000", "20241110_140000", "20241111_020000"
@@ -39,6 +40,26 @@ HEADER_ROW = [None, "Place", *[None] * 5, "Depuis 30 minutes", *[None] * 12, "Re
 FOOTER_ROWS = [[], [None, "Speeds in knots"], [None, "Subject to the jury"], [None, "Race desk"]]
 
 
+class Stop(Exception):
+    """Stands in for a job that is killed."""
+
+
+def stop(*_args, **_options):
+    raise Stop
+
+
+def forbid_opening(monkeypatch, forbidden: str) -> None:
+    """Make it an error for a task to open the object at this path."""
+    original = ObjectFolder.open
+
+    def guarded(folder, path):
+        if path == forbidden:
+            raise PermissionError(f"{path} was opened")
+        return original(folder, path)
+
+    monkeypatch.setattr(ObjectFolder, "open", guarded)
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     fields = (field.split() for field in TABLE_SCHEMAS[name].split(", "))
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in fields})

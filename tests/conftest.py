@@ -24,6 +24,12 @@ _SESSION = {
 }
 
 
+def _dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = SparkSession.builder.master("local[*]").config(map=_SESSION).getOrCreate()
@@ -34,19 +40,19 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the shared datasets."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def season_dir():
     """A shared dataset with enough races to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def archive_dir():
     """The largest of the shared datasets."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")

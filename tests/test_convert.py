@@ -14,20 +14,22 @@ from tests.builders import (
     boat,
     csv_text,
     files_below,
+    forbid_opening,
     frame,
     sheet,
     sheet_rows,
     workbook,
+    workbook_from_xml,
     write_dataset,
     write_files,
 )
 from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
+from wakeline.operators import workbooks as workbook_parts
 from wakeline.operators.layout import SheetFormat
 from wakeline.plans import convert
 from wakeline.plans.state import State
 from wakeline.queries import downloads, sheets, workbooks
 from wakeline.queries.shared_sql import BRONZE_LIST, VALUE_LIST, typed
-from wakeline.runtime import settings
 from wakeline.schemas import BRONZE_COLUMNS
 from wakeline.sources.bronze import read_bronze
 from wakeline.sources.tables import table_path
@@ -85,6 +87,42 @@ def test_each_accepted_workbook_gives_one_csv_and_the_rest_are_reported(spark, l
     assert files_below(lake.staging) == STAGED
 
 
+def test_sheets_in_many_parts_give_the_same_files(spark, lake, monkeypatch):
+    monkeypatch.setattr(workbook_parts, "PART_SIZE", 50)
+    write_files(lake.staging, STAGED)
+    receipts = convert.workbooks_to_bronze(spark, lake.staging, lake.bronze, lake.state)
+    expected = {f"{name}.csv": boats for name, (_, boats) in ACCEPTED.items()}
+    assert files_below(lake.bronze) == {
+        key: csv_text(boats).encode() for key, boats in expected.items()
+    }
+    counted = receipts.select("bronze_key", "kept_rows").dropna()
+    assert_rows(counted, [(key, len(boats)) for key, boats in expected.items()])
+
+
+def test_a_sparse_sheet_of_any_extent_is_wide_and_decodes_whole(spark, lake):
+    far = workbook_from_xml(
+        '<row><c r="XFD1"><v>1</v></c></row><row r="2049"><c><v>2</v></c></row>'
+    )
+    files = frame(spark, "staged_files", [{"source_file": "far.xlsx", "content": far}])
+    assert_rows(convert.validate_workbooks(files, lake.staging).select("verdict"), [("wide",)])
+    rows = convert.decode_workbooks(files, lake.state)
+    extent = rows.selectExpr("count(*)", "min(size(cells))", "max(IF(cells[0] = 2, row_idx, 0))")
+    assert_rows(extent, [(2049, 16_384, 2048)])
+
+
+def test_a_tiny_workbook_with_a_huge_sheet_is_streamed_to_its_csv(spark, lake):
+    row = "<row>" + '<c t="s"><v>0</v></c>' * 21 + "</row>"
+    huge = workbook_from_xml(row * 109, f"<si><t>{'x' * 32_000}</t></si>")
+    write_files(lake.staging, {"huge.xlsx": huge, "good.xlsx": workbook(sheet([boat()]))})
+    receipts = convert.workbooks_to_bronze(spark, lake.staging, lake.bronze, lake.state)
+    assert_rows(receipts.select("bronze_key", "kept_rows"), [("huge.csv", 100), ("good.csv", 1)])
+    assert Path(lake.bronze, "huge.csv").stat().st_size == len(csv_text([])) + 100 * 20 * 32_001
+
+    files = frame(spark, "staged_files", [{"source_file": "huge.xlsx", "content": huge}])
+    (longest,) = workbook_parts.convert_workbooks(files).selectExpr("max(length(csv))").first()
+    assert longest < 2 * workbook_parts.PART_SIZE
+
+
 def test_every_short_mix_of_special_characters_survives_the_csv(spark, lake):
     mixes = ("".join(mix) for size in range(1, 5) for mix in product('",\\#\' a', repeat=size))
     boats = [[text] * len(BRONZE_COLUMNS) for text in mixes if text == text.strip()]
@@ -137,9 +175,10 @@ def test_the_greatest_name_keeps_a_shared_key_whichever_comes_last(spark, lake):
     receipts = convert.workbooks_to_bronze(spark, lake.staging, lake.bronze, lake.state)
     assert_rows(receipts.select("source_file"), [("a.csv.xlsx",)])
     assert files_below(lake.bronze)["a.csv.csv"] == csv_text([boat(1)]).encode()
+    assert_rows(read_bronze(spark, lake.bronze).select("nationality_sail"), [("POR POR 1",)])
 
 
-def test_a_later_run_opens_only_what_has_changed(spark, lake):
+def test_a_later_run_opens_only_what_has_changed(spark, lake, monkeypatch):
     def run(**options):
         done = convert.workbooks_to_bronze(spark, lake.staging, lake.bronze, lake.state, **options)
         return sorted(row.source_file for row in done.collect())
@@ -150,8 +189,8 @@ def test_a_later_run_opens_only_what_has_changed(spark, lake):
     assert run() == ["corrected.xlsx", "old.xlsx"]
 
     write_files(lake.staging, {"corrected.xlsx": short})
-    # Under this setting, opening the longer workbook is an error.
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": len(short)}):
+    with monkeypatch.context() as guarded:
+        forbid_opening(guarded, "old.xlsx")
         assert run() == ["corrected.xlsx"]
     assert run(again=True) == ["corrected.xlsx", "old.xlsx"]
 
@@ -172,7 +211,7 @@ def decoded_one_by_one(objects):
     rows = []
     for name, content in objects.items():
         try:
-            rows += sheet_rows(name, first_sheet(content)) if name.endswith(".xlsx") else []
+            rows += sheet_rows(name, first_sheet(content).rows()) if name.endswith(".xlsx") else []
         except Exception:
             continue
     return rows

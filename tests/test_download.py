@@ -14,6 +14,7 @@ from tests.compare import assert_rows, tuples
 from wakeline.operators.manifest import snapshot_timeline
 from wakeline.plans.download import download_snapshots
 from wakeline.plans.state import State
+from wakeline.sources.request_log import RequestLog
 from wakeline.sources.web import LiveSite, RecordedSite, http_get
 
 SITE = "https://gale.example/boards"
@@ -84,6 +85,41 @@ def test_failures_are_logged_and_a_restart_requests_only_what_is_pending(spark,
     assert [line.split()[0] for line in calls.read_text().splitlines()[len(made) :]] == [C]
 
 
+def test_a_stop_loses_no_finished_request_and_none_is_made_again(spark, lake, tmp_path):
+    calls = tmp_path / "calls"
+    calls.touch()
+
+    def refusing(stop_after):
+        def get(url, _timeout):
+            if len(calls.read_text().split()) == stop_after:
+                raise RuntimeError("stopped")
+            with calls.open("a") as log:
+                log.write(f"{url}\n")
+            return 503, None
+
+        return LiveSite(max_concurrent=1, backoff_seconds=0, get=get)
+
+    with pytest.raises(Exception, match="stopped"):
+        download_snapshots(feeds(spark), lake.staging, lake.state, refusing(stop_after=4))
+    log = RequestLog(spark, State(lake.state).requests)
+    assert log.read().count() == 4
+    download_snapshots(feeds(spark), lake.staging, lake.state, refusing(stop_after=None))
+    assert sorted(calls.read_text().split()) == sorted(
+        [f"{SITE}/{name}" for name in (A, B, C, D)] * 3
+    )
+    assert log.read().count() == 12
+
+
+def test_a_repeated_task_requests_nothing_twice(spark, lake, tmp_path):
+    calls = tmp_path / "calls"
+    urls = spark.createDataFrame([(B,), (C,)], "object_key string")
+    wanted = urls.selectExpr("object_key", "'w/' || object_key AS url", "0 AS attempts")
+    recorder = RequestLog(spark, lake.state).begin_run(lake.staging)
+    for _ in range(2):
+        flaky_site(calls).request(wanted, 3, recorder)
+    assert sorted(line.split()[0] for line in calls.read_text().splitlines()) == [B, B, C, C, C]
+
+
 def test_lists_are_saved_in_time_order_and_never_replaced(spark, lake):
     lists = State(lake.state).url_lists
     kept = {"feed-2.txt": b"", "feed-3.txt": b"edited\r\n"}

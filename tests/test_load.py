@@ -9,14 +9,17 @@ from tests.builders import (
     KEY_A,
     KEY_B,
     KEY_C,
+    Stop,
     boat,
     bronze_rows,
     csv_text,
     file_name,
     files_below,
+    forbid_opening,
     frame,
     sheet,
     silver_rows,
+    stop,
     workbook,
     write_files,
 )
@@ -35,18 +38,11 @@ from wakeline.sources.bronze import read_bronze
 from wakeline.sources.silver import SilverTable
 from wakeline.sources.waterline_log import read_waterline_log
 from wakeline.sources.web import RecordedSite
+from wakeline.streaming.live import LiveLeaderboard
 
 A, B, C = map(file_name, (KEY_A, KEY_B, KEY_C))
 
 
-class Stop(Exception):
-    """Stands in for a job that is killed."""
-
-
-def stop(*_args, **_options):
-    raise Stop
-
-
 def deliver(lake, name, *sails, **cells):
     write_files(lake.bronze, {name: csv_text([boat(number, **cells) for number in sails])})
 
@@ -57,9 +53,11 @@ def run(spark, lake, waterline=None, **options):
     return sorted(row.source_file for row in files.collect())
 
 
-def stored(spark, silver):
-    """The sail numbers in each file, in line order."""
+def stored(spark, silver, settled=True):
+    """The sail numbers in each file, in line order. Between loads, a plain reader sees the same."""
     lines = SilverTable(spark, silver).read().select("source_file", "row_no", "sail")
+    if settled:
+        assert_rows(spark.read.parquet(silver).select(lines.columns), tuples(lines))
     files = {}
     for name, _, sail in sorted(tuples(lines)):
         files.setdefault(name, []).append(int(sail.split()[1]))
@@ -91,12 +89,24 @@ def test_hourly_loads(spark, lake):
     assert spark.read.parquet(State(lake.state).waterlines).count() == 2
 
 
-def test_files_below_the_waterline_are_not_opened(spark, lake):
+def test_files_below_the_waterline_are_not_opened(spark, lake, monkeypatch):
     deliver(lake, A, *range(50))
     deliver(lake, C, 1)
-    # Under this setting, opening the longer file is an error.
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 2000}):
-        assert run(spark, lake, waterline=KEY_B) == [C]
+    monkeypatch.setattr(bronze_storage, "PART_BYTES", 200)
+    forbid_opening(monkeypatch, A)
+    assert run(spark, lake, waterline=KEY_B) == [C]
+    with pytest.raises(Exception, match="was opened"):
+        run(spark, lake, waterline="00000000_000000")
+
+
+def test_files_of_another_producer_keep_their_true_names(spark, lake):
+    names = [f"_x/{A}", f"a%20b_{A}", f"a b_{A}", f".{A}"]
+    for number, name in enumerate(names):
+        deliver(lake, name, number)
+    write_files(lake.bronze, {"notes.csv": "", f".{B}.crc": b"crc"})
+    assert run(spark, lake) == sorted(names)
+    assert stored(spark, lake.silver) == {name: [number] for number, name in enumerate(names)}
+    assert_rows(spark.read.parquet(State(lake.state).strays), [("notes.csv",)])
 
 
 def test_each_race_has_its_own_waterline(spark, lake):
@@ -129,19 +139,29 @@ def test_a_restart_leaves_each_row_once(spark, lake, monkeypatch, module, step):
     assert marks(spark, lake) == {0: KEY_B}
 
 
-@pytest.mark.parametrize("stopped_at", ["data", "retraction"])
-def test_a_backfill_that_stops_loses_no_report(spark, lake, monkeypatch, stopped_at):
+@pytest.mark.parametrize(
+    ("owner", "step", "visible"),
+    [
+        (silver_storage, "write_silver", 1),
+        (silver_storage, "make_folder", 1),
+        (silver_storage, "rewrite_without", 2),
+        (SilverTable, "_enter", 2),
+    ],
+    ids=["data", "commit", "rewrite", "ledger"],
+)
+def test_a_backfill_that_stops_shows_exactly_one_issue(
+    spark, lake, monkeypatch, owner, step, visible
+):
     deliver(lake, A, 1)
     run(spark, lake)
     deliver(lake, A, 2)
     with monkeypatch.context() as broken, pytest.raises(Stop):
-        if stopped_at == "data":
-            broken.setattr(silver_storage, "write_silver", stop)
-        else:
-            steps = iter([silver_storage.append, stop])
-            broken.setattr(silver_storage, "append", lambda *args: next(steps)(*args))
+        broken.setattr(owner, step, stop)
         load.backfill_silver(spark, lake.bronze, lake.silver, lake.state)
-    assert 1 in stored(spark, lake.silver)[A]
+    assert stored(spark, lake.silver, settled=False) == {A: [visible]}
+    board = LiveLeaderboard(spark, lake.gold)
+    board.follow(SilverTable(spark, lake.silver).stream())
+    assert_rows(board.read().select("sail"), [(f"POR {visible}",)])
 
     load.backfill_silver(spark, lake.bronze, lake.silver, lake.state)
     assert stored(spark, lake.silver) == {A: [2]}
@@ -166,7 +186,7 @@ def test_a_malformed_waterline_argument_is_refused(spark, lake):
         run(spark, lake, waterline="")
 
 
-def test_backfill_merges_late_and_corrected_files_once(spark, lake):
+def test_backfill_merges_late_and_corrected_files_once(spark, lake, monkeypatch):
     def backfill():
         files = load.backfill_silver(spark, lake.bronze, lake.silver, lake.state)
         return files.select("source_file", "origin", "differs")
@@ -182,21 +202,39 @@ def test_backfill_merges_late_and_corrected_files_once(spark, lake):
     assert_rows(backfill(), [(A, "replaced", True), (B, "replaced", False), (late, "added", True)])
     assert stored(spark, lake.silver) == {A: [7], B: [1], late: [8]}
     assert marks(spark, lake) == {0: KEY_B}
+
+    # A repeated backfill neither types a row nor scans silver.
     before = files_below(lake.root)
+    monkeypatch.setattr(load, "to_silver", stop)
+    monkeypatch.setattr(silver_storage, "read_partitioned", stop)
     assert backfill().where("differs").isEmpty()
     assert files_below(lake.root) == before
 
 
-def test_a_large_file_is_read_in_parts_to_the_same_records(spark, lake, monkeypatch):
-    monkeypatch.setattr(bronze_storage, "SMALL_FILE_BYTES", 9000)
+def test_a_backfill_types_files_again_when_the_list_of_names_has_changed(spark, lake):
+    deliver(lake, A, 1, skipper_boat="Ida van Dorn Kite")
+    run(spark, lake)
+    options = LoadOptions(long_names=frame(spark, "long_names", [{"sailor": "Ida van Dorn"}]))
+    load.backfill_silver(spark, lake.bronze, lake.silver, lake.state, options)
+    assert_rows(spark.read.parquet(lake.silver).select("sailor"), [("Ida van Dorn",)])
+
+
+@pytest.mark.parametrize("part_bytes", [7, 9000, bronze_storage.PART_BYTES])
+def test_files_give_the_same_records_in_parts_of_any_size(spark, lake, monkeypatch, part_bytes):
+    monkeypatch.setattr(bronze_storage, "PART_BYTES", part_bytes)
     boats = {A: [boat(number) for number in range(400)], B: [boat(1), boat(2)]}
     for name, rows in boats.items():
         write_files(lake.bronze, {name: "\n" + csv_text(rows, "\r\n\r\n")})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 9000}):
-        assert_rows(
-            read_bronze(spark, lake.bronze),
-            [(name, n, *cells) for name, rows in boats.items() for n, cells in enumerate(rows)],
-        )
+    write_files(lake.bronze, {"mark": "\ufeff\nrank,x\n1,a\n", "return": "rank,x\n1,a\n\r"})
+    boats |= {"mark": [["rank", "x"], ["1", "a"]], "return": [["1", "a"], ["\r"]]}
+    assert_rows(
+        read_bronze(spark, lake.bronze),
+        [
+            (name, row_no, *cells, *[None] * (20 - len(cells)))
+            for name, rows in boats.items()
+            for row_no, cells in enumerate(rows)
+        ],
+    )
 
 
 def test_broken_quoting_spoils_only_its_own_line(spark, lake):

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from wakeline.operators.typed import to_silver, with_snapshot_key
-from wakeline.operators.workbooks import convert_workbooks, open_workbooks
+from wakeline.operators.waterlines import is_new
+from wakeline.operators.workbooks import convert_workbooks
+from wakeline.plans.increment import from_table
 from wakeline.queries import boats, parsing, standings, tracks
 from wakeline.runtime import settings
 from wakeline.sources.silver import SilverTable, write_silver
@@ -32,10 +34,20 @@ def test_typing_needs_neither_python_nor_a_shuffle(spark, sample_dir, plan_of):
 
 
 def test_conversion_decodes_once_and_does_not_shuffle(spark, sample_dir, plan_of):
-    plan = plan_of(convert_workbooks(open_workbooks(read_table(spark, sample_dir, "staged_files"))))
+    plan = plan_of(convert_workbooks(read_table(spark, sample_dir, "staged_files")))
     assert shuffles(plan) == 0 and plan.count("MapInArrow") == 1
 
 
+def test_a_load_pushes_its_increment_into_the_scan_of_bronze(spark, sample_dir, lake, plan_of):
+    keyed = with_snapshot_key(read_table(spark, sample_dir, "bronze_rows")).limit(50)
+    keyed.write.partitionBy("file_ts").parquet(lake.bronze)
+    increment = from_table(spark.read.parquet(lake.bronze), "20240101_000000", is_new())
+    plan = plan_of(increment.read(increment.files))
+    assert re.search(r"PartitionFilters: \[[^]]*file_ts#\d+ >=", plan)
+    for column in ("race_id", "source_file", "modified_at"):
+        assert f"GreaterThanOrEqual({column}," in plan and f"LessThanOrEqual({column}," in plan
+
+
 def test_scans_read_only_what_is_needed(spark, sample_dir, plan_of):
     columns = "struct<source_file:string,row_no:int,latitude:string,longitude:string>"
     assert f"ReadSchema: {columns}" in plan_of(parsing.parse_positions(spark, sample_dir))
@@ -70,7 +82,7 @@ def test_top_places_are_cut_before_the_shuffle(spark, sample_dir, plan_of, query
     assert re.search(r"WindowGroupLimit .*, [23], Partial", plan_of(query(spark, sample_dir)))
 
 
-def test_silver_without_retractions_is_a_pruned_scan(spark, sample_dir, lake, plan_of):
+def test_silver_between_loads_is_a_pruned_scan(spark, sample_dir, lake, plan_of):
     write_silver(read_table(spark, sample_dir, "silver_reports").limit(3), lake.silver)
     plan = plan_of(SilverTable(spark, lake.silver).read().where("report_time > '2025-01-01'"))
     assert "Join" not in plan and re.search(r"PartitionFilters: \[[^]]*report_time", plan)

@@ -15,6 +15,7 @@ from wakeline.runtime import (
     CHECKPOINT_SETTING,
     exists,
     materialize,
+    release,
     scratch_folder,
     scratch_scope,
     settings,
@@ -24,10 +25,9 @@ from wakeline.sources.keyed import KeyedTable
 from wakeline.sources.objects import (
     ObjectFolder,
     decode_name,
-    empty_objects,
     encode_name,
-    scan_objects,
-    with_presence,
+    list_objects,
+    read_objects,
     write_objects,
 )
 
@@ -48,12 +48,12 @@ def test_objects_keep_their_names_and_bytes(spark, lake):
     rows = spark.createDataFrame(objects + empty, "source_file string, content binary")
     write_objects(rows, lake.staging)
 
-    scanned = scan_objects(spark, lake.staging).drop("modified_at")
-    assert_rows(scanned, [(name, len(content), content) for name, content in objects])
-    assert_rows(empty_objects(spark, lake.staging), [(name,) for name, _ in empty])
-    asked = rows.selectExpr("explode(array(source_file, source_file || '?', 'x')) AS name")
-    present = with_presence(asked, lake.staging, "name").where("present")
-    assert_rows(present, [(name, True) for name, _ in objects + empty])
+    scanned = read_objects(materialize(list_objects(spark, lake.staging)), lake.staging)
+    expected = [(name, len(content), content) for name, content in objects + empty]
+    assert_rows(scanned.drop("path", "modified_at"), expected)
+    folder = ObjectFolder(f"file:{lake.staging}")
+    assert all(folder.has(name) and not folder.has(f"{name}?") for name, *_ in expected)
+    assert not folder.has("x")
     assert all(name.startswith("staging/") for name in files_below(lake.root))
 
 
@@ -63,7 +63,7 @@ def test_an_object_may_have_the_name_of_a_sub_folder(spark, tmp_path):
         assert not folder.has(name)
         folder.put(name, [b"x"], replace=False)
         assert folder.has(name)
-    names = scan_objects(spark, str(tmp_path)).select("source_file")
+    names = list_objects(spark, str(tmp_path)).select("source_file")
     assert_rows(names, [("resent",), ("resent/a",)])
 
 
@@ -77,7 +77,7 @@ def test_a_write_that_breaks_off_leaves_the_earlier_object(tmp_path):
     with pytest.raises(OSError):
         folder.put("a", failing(), replace=True)
     folder.put("a", [b"not asked to replace"], replace=False)
-    assert list(folder.entries()) == [("a", 5)]
+    assert [(entry["path"], entry["size_bytes"]) for entry in folder.entries()] == [("a", 5)]
 
 
 @pytest.fixture
@@ -116,9 +116,13 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
 
 def test_a_scope_frees_only_the_scratch_that_was_made_in_it(spark):
     outer = scratch_folder(spark)
-    with scratch_scope(spark):
+    with scratch_scope(spark) as keep:
         inner = scratch_folder(spark)
-    assert exists(spark, outer) and not exists(spark, inner)
+        result = keep(spark.range(3))
+    assert exists(spark, outer) and not exists(spark, inner) and result.count() == 3
+    files = result.inputFiles()
+    release(result)
+    assert not any(exists(spark, file) for file in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error():

@@ -93,6 +93,7 @@ def test_a_late_report_joins_two_sessions(spark, lake, tmp_path):
 
     assert_rows(after(first, last), [(first, first, 1), (last, last, 1)])
     assert_rows(after(middle, last), [(first, last, 3)])
+    assert not Path(lake.gold, "_checkpoint", "state").exists()
 
 
 @pytest.mark.parametrize("layout", ["report_time", "report_month"])
@@ -102,7 +103,7 @@ def test_a_running_stream_follows_silver_from_before_its_first_load(spark, lake,
     reports = frame(spark, "silver_reports", silver_rows([{"sail": "A", "at": at, "dtf": 5}]))
     query = board.follow(silver.stream(), every="1 second")
     try:
-        silver.replace_files(reports, reports)
+        silver.replace_files(silver.compare(reports.selectExpr("*", "0L AS issue")), reports)
         query.processAllAvailable()
     finally:
         query.stop()
@@ -133,8 +134,8 @@ def test_each_bronze_file_is_loaded_once_however_late(spark, lake, monkeypatch):
     def start():
         return layers.stream_to_silver(spark, lake.bronze, lake.silver, lake.state)
 
-    # The first files count as large, and the late one as small.
-    monkeypatch.setattr(bronze, "SMALL_FILE_BYTES", len(csv_text([boat()]).encode()))
+    # The first files are read in two parts, and the late one in one.
+    monkeypatch.setattr(bronze, "PART_BYTES", len(csv_text([boat()]).encode()))
     write_files(lake.bronze, dict.fromkeys((file_name(KEY_C), "notes.csv"), csv_text([boat()] * 2)))
     stop_before_commit(monkeypatch, layers, "store_increment", start)
     start()
@@ -145,6 +146,19 @@ def test_each_bronze_file_is_loaded_once_however_late(spark, lake, monkeypatch):
     write_files(lake.bronze, {file_name(KEY_A): csv_text([boat()])})
     os.utime(f"{lake.bronze}/{file_name(KEY_A)}", (1e9, 1e9))
     start()
-    lines = SilverTable(spark, lake.silver).read().select("file_ts", "row_no")
+    lines = spark.read.parquet(lake.silver).select("file_ts", "row_no")
     assert_rows(lines, [(KEY_A, 0), (KEY_C, 0), (KEY_C, 1)])
     assert_rows(spark.read.parquet(State(lake.state).strays), [("notes.csv",)])
+
+
+def test_a_backlog_is_drained_in_bounded_batches_with_its_hidden_and_empty_files(spark, lake):
+    text, names = csv_text([boat()]), [
+        f"{folder}/{file_name(KEY_A)}" for folder in ("a", "b%20", "c", "_x")
+    ]
+    write_files(lake.bronze, {**dict.fromkeys(names, text), "empty.csv": ""})
+    places = (lake.bronze, lake.silver, lake.state)
+    query = layers.stream_to_silver(spark, *places, batch_bytes=2 * len(text.encode()))
+    assert [batch.batchId for batch in query.recentProgress] == [0, 1]
+    layers.stream_to_silver(spark, *places)
+    assert_rows(spark.read.parquet(lake.silver).select("source_file"), [(name,) for name in names])
+    assert_rows(spark.read.parquet(State(lake.state).strays), [("empty.csv",)])

@@ -10,11 +10,15 @@ from wakeline.sources.xlsx import first_sheet
 _CELLS = st.none() | st.text(" \t\r\n<>&\"'aé海⛵", min_size=1)
 
 
+def grid_of(content):
+    return list(first_sheet(content).rows())
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.lists(_CELLS, min_size=4, max_size=4), max_size=6))
 def test_a_grid_survives_being_written_and_read(rows):
     grid = [*rows, [None, None, None, "end"]]
-    assert first_sheet(workbook(grid)) == grid
+    assert grid_of(workbook(grid)) == grid
 
 
 @pytest.mark.parametrize(
@@ -34,24 +38,30 @@ def test_a_grid_survives_being_written_and_read(rows):
     ],
 )
 def test_cell_kinds(cell, text):
-    assert first_sheet(workbook_from_xml(f"<row>{cell}</row>")) == [[text]]
+    assert grid_of(workbook_from_xml(f"<row>{cell}</row>")) == [[text]]
 
 
 def test_rows_and_cells_without_an_address_follow_the_one_before():
     rows = '<row r="2"><c r="B2"><v>1</v></c><c><v>2</v></c></row><row><c><v>3</v></c></row>'
-    assert first_sheet(workbook_from_xml(rows)) == [[None] * 3, [None, "1", "2"], ["3", None, None]]
+    assert grid_of(workbook_from_xml(rows)) == [[None] * 3, [None, "1", "2"], ["3", None, None]]
 
 
 def test_styled_and_empty_cells_do_not_extend_the_grid():
     rows = '<row r="9"><c r="AA9" s="1"/><c r="AB9" t="s"><v>0</v></c></row>'
-    assert first_sheet(workbook_from_xml(rows, "<si><t/></si>")) == []
+    assert grid_of(workbook_from_xml(rows, "<si><t/></si>")) == []
 
 
 def test_a_large_sheet_is_streamed_to_the_same_grid():
     grid = [[f"{number} " + "x" * 2000, None, "y"] for number in range(4000)]
-    assert first_sheet(workbook(grid)) == grid
+    assert grid_of(workbook(grid)) == grid
+
+
+def test_a_far_corner_gives_its_extent_without_filling_memory():
+    corner = first_sheet(workbook_from_xml('<row r="1048576"><c r="XFD1048576"><v>1</v></c></row>'))
+    assert (corner.height, corner.width) == (1_048_576, 16_384)
+    assert next(corner.rows()) == [None] * 16_384
 
 
-def test_a_far_corner_is_refused_instead_of_filling_memory():
-    with pytest.raises(ValueError, match="spans"):
-        first_sheet(workbook_from_xml('<row r="1048576"><c r="XFD1048576"><v>1</v></c></row>'))
+def test_an_address_beyond_the_format_is_unreadable():
+    with pytest.raises(ValueError, match="no cell"):
+        first_sheet(workbook_from_xml('<row r="1"><c r="XFE1"><v>1</v></c></row>'))

@@ -1,7 +1,7 @@
 """Where the racing table stands in a sheet.
 
 These rules are column expressions, so the same ones serve a table with one row per sheet row and
-a workbook whose whole grid is one value. Rows and cells count from 0.
+a workbook whose rows come many to a value. Rows and cells count from 0.
 """
 
 from dataclasses import dataclass

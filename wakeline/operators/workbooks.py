@@ -1,70 +1,112 @@
 """From workbook bytes to sheet rows and to bronze CSV text.
 
 A workbook is one zip archive that a task has to open whole anyway, so its table is found and cut
-where it was decoded. Conversion therefore needs no shuffle at all.
+where it was decoded, without a shuffle. A sheet is handed on in consecutive *parts* of bounded
+size, each with what is known of the whole sheet. Most sheets are one part.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.functions.cells import cell_values
 from wakeline.functions.keys import bronze_key
 from wakeline.operators.layout import STANDARD_FORMAT, SheetFormat, accepted
 from wakeline.schemas import BRONZE_COLUMNS, BRONZE_CSV_OPTIONS, BRONZE_HEADER
 from wakeline.sources.staging import WORKBOOK_SUFFIX
-from wakeline.sources.xlsx import first_sheet
-
-_GRID_SCHEMA = "source_file string, size_bytes bigint, grid array<array<string>>, error string"
-
-# Decoded workbooks are handed on once they hold this many sheet rows together.
-_ROWS_PER_BATCH = 20_000
+from wakeline.sources.xlsx import Sheet, first_sheet
+
+# A part, and a batch of parts, ends once its cells and characters come to this many.
+PART_SIZE = 1 << 20
+
+_PART_SCHEMA = pa.schema(
+    {
+        "source_file": pa.string(),
+        "size_bytes": pa.int64(),
+        "error": pa.string(),
+        "last_row": pa.int32(),
+        "width": pa.int32(),
+        "has_arrivals": pa.bool_(),
+        "marked_row": pa.int32(),
+        "first_row": pa.int32(),
+        "grid": pa.list_(pa.list_(pa.string())),
+    }
+)
 
 
 def is_workbook() -> Column:
     return F.col("source_file").endswith(WORKBOOK_SUFFIX)
 
 
-def _open_workbook(source_file: str, content: bytes) -> dict:
-    opened = {"source_file": source_file, "size_bytes": len(content), "grid": [], "error": None}
+def open_workbooks(files: DataFrame, form: SheetFormat | None = None) -> DataFrame:
+    """The parts of each ``*.xlsx`` object's first sheet: a ``grid`` of rows from ``first_row`` on.
+
+    Every workbook gives a part, if only to tell its ``error``. With a ``form``, parts have the
+    evidence of the layout, and a sheet that is too wide for it comes without its rows.
+    """
+
+    def decode(batches):
+        held, size = [], 0
+        for batch in batches:
+            for name, content in zip(batch["source_file"], batch["content"]):
+                for part, part_size in _parts(name.as_py(), content.as_py(), form):
+                    held.append(part)
+                    size += part_size + 1
+                    if size >= PART_SIZE:
+                        yield pa.RecordBatch.from_pylist(held, _PART_SCHEMA)
+                        held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, _PART_SCHEMA)
+
+    workbooks = files.where(is_workbook()).select("source_file", "content")
+    return workbooks.mapInArrow(decode, from_arrow_schema(_PART_SCHEMA))
+
+
+def _parts(name: str, content: bytes, form: SheetFormat | None) -> Iterator[tuple[dict, int]]:
+    facts = {"source_file": name, "size_bytes": len(content)}
     try:
-        opened["grid"] = first_sheet(content)
+        sheet = first_sheet(content)
     except Exception as failure:
         # Damaged archives fail in many ways, and none of them may fail the other workbooks.
-        opened["error"] = f"{type(failure).__name__}: {failure}"
-    return opened
-
-
-def _open_workbooks(batches):
-    schema = pa.schema(
-        {
-            "source_file": pa.string(),
-            "size_bytes": pa.int64(),
-            "grid": pa.list_(pa.list_(pa.string())),
-            "error": pa.string(),
-        }
-    )
-    opened, rows = [], 0
-    for batch in batches:
-        for name, content in zip(batch["source_file"], batch["content"]):
-            opened.append(_open_workbook(name.as_py(), content.as_py()))
-            rows += 1 + len(opened[-1]["grid"])
-            if rows >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(opened, schema)
-                opened, rows = [], 0
-    if opened:
-        yield pa.RecordBatch.from_pylist(opened, schema)
-
-
-def open_workbooks(files: DataFrame) -> DataFrame:
-    """One row per ``*.xlsx`` object: its first sheet as a ``grid``, or the ``error`` it gave."""
-    workbooks = files.where(is_workbook()).select("source_file", "content")
-    return workbooks.mapInArrow(_open_workbooks, _GRID_SCHEMA)
+        sheet, facts["error"] = Sheet({}, 0, 0), f"{type(failure).__name__}: {failure}"
+    facts |= {"last_row": sheet.height - 1, "width": sheet.width - 1}
+    rows = sheet.rows()
+    if form:
+        facts |= _layout_evidence(sheet, form)
+        rows = () if sheet.width > form.margin_columns + len(BRONZE_COLUMNS) else rows
+
+    first_row, grid, size = 0, [], 0
+    for cells in rows:
+        if size >= PART_SIZE:
+            yield {**facts, "first_row": first_row, "grid": grid}, size
+            first_row, grid, size = first_row + len(grid), [], 0
+        grid.append(cells)
+        size += len(cells) + sum(map(len, filter(None, cells)))
+    yield {**facts, "first_row": first_row, "grid": grid}, size
+
+
+def _layout_evidence(sheet: Sheet, form: SheetFormat) -> dict:
+    """What :meth:`SheetFormat.locate_header` asks of a whole sheet, which no one part shows."""
+
+    def is_racing_header(cells: dict[int, str]) -> bool:
+        # A title may run on into the next cell, but not across an empty one.
+        text = "".join((" " if at - 1 in cells else "\0") + cells[at] for at in sorted(cells))
+        return any(marker in text for marker in form.header_markers)
+
+    titles = sheet.filled.get(form.usual_header_row, {}).values()
+    if not any(marker in title.lower() for title in titles for marker in form.arrival_markers):
+        return {"has_arrivals": False}
+    marked = (at for at in sorted(sheet.filled) if is_racing_header(sheet.filled[at]))
+    return {"has_arrivals": True, "marked_row": next(marked, None)}
 
 
 def grid_rows(opened: DataFrame) -> DataFrame:
     """The sheet table of opened workbooks: ``source_file``, ``row_idx`` and ``cells``."""
-    return opened.select("source_file", F.posexplode("grid").alias("row_idx", "cells"))
+    rows = opened.select("source_file", "first_row", F.posexplode("grid").alias("at", "cells"))
+    return rows.selectExpr("source_file", "first_row + at AS row_idx", "cells")
 
 
 def _csv_line(values: Column) -> Column:
@@ -72,36 +114,36 @@ def _csv_line(values: Column) -> Column:
     return F.to_csv(fields, BRONZE_CSV_OPTIONS)
 
 
-def convert_workbooks(opened: DataFrame, form: SheetFormat = STANDARD_FORMAT) -> DataFrame:
-    """Add each workbook's ``verdict`` and, if accepted, ``bronze_key``, ``kept_rows`` and ``csv``.
+def convert_workbooks(files: DataFrame, form: SheetFormat = STANDARD_FORMAT) -> DataFrame:
+    """The parts of each workbook, with its ``verdict``: that of its sheet, or ``corrupt``.
 
-    The verdict is that of its sheet, or ``corrupt``. The CSV text has a header and the boats
-    still racing, in sheet order.
+    Parts of an accepted one have its ``bronze_key`` and their own ``kept_rows`` and ``csv``. Their
+    texts, end to end, are a header and the boats still racing, in sheet order.
     """
-    marked = F.array_position(F.transform("grid", form.is_racing_header), True).cast("int") - 1
-    evidence = opened.withColumns(
-        {
-            "has_arrivals": form.detect_layout(F.get("grid", form.usual_header_row)),
-            "marked_row": F.nullif(marked, F.lit(-1)),
-            "last_row": F.size("grid") - 1,
-            "width": F.array_size(F.get("grid", 0)) - 1,
-        }
-    )
     verdict = F.when(F.col("error").isNull(), F.col("verdict")).otherwise("corrupt")
-    kept = F.filter("grid", lambda row, at: form.row_class(at, form.is_out(row)) == "kept")
+    first_row = F.col("first_row")
+    kept = F.filter(
+        "grid", lambda row, at: form.row_class(first_row + at, form.is_out(row)) == "kept"
+    )
     values = F.transform(
         "kept", lambda row: cell_values(F.slice(row, form.margin_columns + 1, len(BRONZE_COLUMNS)))
     )
-    header = F.lit(",".join(BRONZE_HEADER))
+    header = F.when(first_row == 0, ",".join(BRONZE_HEADER))
     outputs = {
         "bronze_key": bronze_key("source_file"),
         "kept_rows": F.size("kept").cast("long"),
         "csv": F.concat_ws("\n", header, F.transform(values, _csv_line), F.lit("")),
     }
     return (
-        form.locate_header(evidence)
+        form.locate_header(open_workbooks(files, form))
         .withColumn("verdict", verdict)
         .withColumn("kept", kept)
         .withColumns({name: F.when(accepted(), value) for name, value in outputs.items()})
         .select("source_file", "size_bytes", "verdict", "error", *outputs)
     )
+
+
+def receipts_of(parts: DataFrame) -> DataFrame:
+    """One row per converted workbook, with the ``kept_rows`` of all its parts."""
+    workbooks = parts.groupBy("source_file", "size_bytes", "verdict", "error", "bronze_key")
+    return workbooks.agg(F.sum("kept_rows").alias("kept_rows"))

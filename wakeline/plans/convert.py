@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.layout import STANDARD_FORMAT, SheetFormat, accepted
 from wakeline.operators.sheets import cut_racing_table, find_layouts
-from wakeline.operators.workbooks import convert_workbooks, grid_rows, is_workbook, open_workbooks
+from wakeline.operators.workbooks import (
+    convert_workbooks,
+    grid_rows,
+    is_workbook,
+    open_workbooks,
+    receipts_of,
+)
 from wakeline.plans.state import State
-from wakeline.runtime import exists, many_files, materialize
+from wakeline.runtime import exists, materialize
 from wakeline.sources.bronze import write_bronze
 from wakeline.sources.journal import append_new
+from wakeline.sources.objects import read_objects
 from wakeline.sources.staging import scan_staged
 
 # What tells one issue of a workbook from another.
@@ -30,29 +37,35 @@ def workbooks_to_bronze(
     Logs and returns a receipt for each. Staging is left as it is: a receipt with a ``bronze_key``
     means that the CSV is stored, so the owner of staging may let that workbook expire.
     """
-    log = State(state).receipts
-    with many_files(spark):
-        staged = scan_staged(spark, staging)
-        if not again and exists(spark, log):
-            staged = _without_receipt(staged, spark.read.parquet(log))
-        converted = publish_workbooks(staged, bronze, state, form)
-        receipts = converted.join(staged.select("source_file", "modified_at"), "source_file")
-        append_new(receipts, log)
+    return convert_listed(scan_staged(spark, staging), staging, bronze, state, form, again)
+
+
+def convert_listed(
+    listed: DataFrame, staging: str, bronze: str, state: str, form: SheetFormat, again: bool = False
+) -> DataFrame:
+    """:func:`workbooks_to_bronze` for a listing. Workbooks with a receipt are not opened."""
+    spark, log = listed.sparkSession, State(state).receipts
+    if not again and exists(spark, log):
+        listed = listed.join(spark.read.parquet(log), _ISSUE, "left_anti")
+    due = materialize(listed)
+    converted = publish_workbooks(due, staging, bronze, state, form)
+    append_new(converted.join(due.select("source_file", "modified_at"), "source_file"), log)
     return converted
 
 
 def publish_workbooks(
-    workbooks: DataFrame, bronze: str, state: str, form: SheetFormat = STANDARD_FORMAT
+    listed: DataFrame, staging: str, bronze: str, state: str, form: SheetFormat = STANDARD_FORMAT
 ) -> DataFrame:
     """Store the CSV of each accepted workbook and report the others. Doing so twice is harmless."""
-    receipts = write_bronze(convert_workbooks(open_workbooks(workbooks), form), bronze)
+    parts = convert_workbooks(read_objects(listed, staging), form)
+    receipts = receipts_of(write_bronze(parts, bronze))
     _report_rejects(receipts, state)
     return receipts
 
 
 def decode_workbooks(files: DataFrame, state: str) -> DataFrame:
     """The sheet rows of every readable workbook in ``files``. The others are reported."""
-    opened = materialize(open_workbooks(files))
+    opened = materialize(open_workbooks(files), "json")
     unreadable = opened.where("error IS NOT NULL")
     _report_rejects(unreadable.withColumn("verdict", F.lit("corrupt")), state)
     return grid_rows(opened)
@@ -71,7 +84,7 @@ def validate_workbooks(
     files: DataFrame, quarantine: str, form: SheetFormat = STANDARD_FORMAT
 ) -> DataFrame:
     """A verdict for every object in ``files``. Rejects are copied to ``quarantine`` with theirs."""
-    verdicts = materialize(convert_workbooks(open_workbooks(files), form).drop("csv"))
+    verdicts = materialize(receipts_of(convert_workbooks(files, form)))
     rejects = verdicts.where(~accepted()).select("source_file", "verdict", "error")
     append_new(files.select("source_file", "content").join(rejects, "source_file"), quarantine)
     ignored = files.where(~is_workbook()).selectExpr(
@@ -80,14 +93,6 @@ def validate_workbooks(
     return verdicts.drop("error").unionByName(ignored, allowMissingColumns=True)
 
 
-def _without_receipt(staged: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The workbooks that are still to do. Those older than all of these are not opened."""
-    due = materialize(staged.select(_ISSUE).subtract(receipts.select(_ISSUE)))
-    micros = F.unix_micros("modified_at")
-    (oldest,) = due.agg(F.min(micros)).first()
-    return staged.where(micros.isNull() | (micros >= oldest)).join(due, "source_file", "left_semi")
-
-
 def _report_rejects(verdicts: DataFrame, state: str) -> None:
     rejects = verdicts.where(~accepted()).select("source_file", "verdict", "error")
     append_new(rejects, State(state).rejects)

@@ -16,18 +16,13 @@ from wakeline.operators.manifest import (
 from wakeline.operators.series import latest_per
 from wakeline.plans.state import State
 from wakeline.runtime import many_files, materialize
-from wakeline.sources.journal import append, read_journal
-from wakeline.sources.objects import storing, with_presence
+from wakeline.sources.objects import list_objects
+from wakeline.sources.request_log import OK, RequestLog
 from wakeline.sources.url_lists import read_url_lists, save_manifest
-from wakeline.sources.web import OK, Site
+from wakeline.sources.web import Site
 
 MAX_ATTEMPTS = 3
 
-REQUEST_LOG_SCHEMA = (
-    "object_key string, url string, attempt int, status int, error string, "
-    "size_bytes bigint, sha256 string"
-)
-
 
 def download_snapshots(
     feeds: DataFrame,
@@ -44,33 +39,27 @@ def download_snapshots(
     so many pending URLs of each feed. The result has one row per object key, whose ``outcome``
     is ``skipped`` (staged before this run), ``stored``, ``failed`` or still ``pending``.
     """
-    spark, log = feeds.sparkSession, State(state).requests
+    spark = feeds.sparkSession
+    log = RequestLog(spark, State(state).requests)
+    staged = list_objects(spark, staging).selectExpr("source_file AS object_key", "true AS present")
     with many_files(spark):
         queue = _queued_urls(feeds, State(state).url_lists)
         planned = queue.groupBy("object_key").agg(F.min("url").alias("url"))
-        objects = materialize(with_presence(planned, staging, "object_key"))
+        objects = materialize(planned.join(staged, "object_key", "left"))
 
     wanted = _standing(objects, log, max_attempts).where("outcome = 'pending'")
     if batch_size is not None:
         due = next_batch(queue.join(wanted, "object_key", "left_semi"), batch_size)
         wanted = wanted.join(due, "object_key", "left_semi")
-    if not wanted.isEmpty():
-        append(fetch_snapshots(wanted, site, staging, max_attempts), log)
+    fetch_snapshots(wanted, site, staging, log, max_attempts)
     return _standing(objects, log, max_attempts)
 
 
-def fetch_snapshots(wanted: DataFrame, site: Site, staging: str, max_attempts: int) -> DataFrame:
-    """Request ``wanted`` and stage each body that comes with status 200, never overwriting.
-
-    The result is one request-log entry per request. Computing it makes the requests.
-    """
-    content = F.when(F.col("status") == OK, F.coalesce("body", F.lit(b"")))
-    responses = (
-        site.request(wanted, max_attempts)
-        .withColumn("body", content)
-        .withColumns({"size_bytes": F.length("body").cast("long"), "sha256": F.sha2("body", 256)})
-    )
-    return storing(responses, {"object_key": staging}, "body", replace=False)
+def fetch_snapshots(
+    wanted: DataFrame, site: Site, staging: str, log: RequestLog, max_attempts: int
+) -> None:
+    """Request ``wanted``, log every request and stage each body that comes with status 200."""
+    site.request(wanted, max_attempts, log.begin_run(staging))
 
 
 def _queued_urls(feeds: DataFrame, folder: str) -> DataFrame:
@@ -80,8 +69,8 @@ def _queued_urls(feeds: DataFrame, folder: str) -> DataFrame:
     return read_manifest(read_url_lists(spark, folder).join(feeds, "feed_id", "left_semi"))
 
 
-def _standing(objects: DataFrame, log: str, max_attempts: int) -> DataFrame:
-    requests = read_journal(objects.sparkSession, log, REQUEST_LOG_SCHEMA).drop("object_key")
+def _standing(objects: DataFrame, log: RequestLog, max_attempts: int) -> DataFrame:
+    requests = log.read().drop("object_key")
     last_request = latest_per(requests, ["url"], ["attempt"]).withColumnRenamed("url", "requested")
     outcome = (
         F.when(F.col("present"), "skipped")
@@ -90,7 +79,7 @@ def _standing(objects: DataFrame, log: str, max_attempts: int) -> DataFrame:
         .otherwise("pending")
     )
     return (
-        objects.join(last_request, F.expr("url = requested AND NOT present"), "left")
+        objects.join(last_request, F.expr("url = requested AND present IS NULL"), "left")
         .withColumn("attempts", F.coalesce("attempt", F.lit(0)))
         .withColumn("outcome", outcome)
         .select("object_key", "url", "outcome", "attempts", "status", "size_bytes", "sha256")

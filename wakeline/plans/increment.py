@@ -1,5 +1,6 @@
 """Picking the bronze files that a load takes, from a CSV folder or from a table of rows."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.keys import snapshot_key
 from wakeline.operators.races import RaceLookup
-from wakeline.operators.typed import with_snapshot_key
+from wakeline.operators.spans import within_span
 from wakeline.operators.waterlines import Waterline, with_waterline
 from wakeline.runtime import materialize, spread
 from wakeline.sources.bronze import read_records
@@ -15,42 +16,49 @@ from wakeline.sources.bronze import read_records
 
 @dataclass(frozen=True)
 class Increment:
-    """The chosen ``files``, their bronze ``rows``, and the ``strays`` that no load can take.
+    """The chosen ``files``, the ``strays`` that no load can take, and a way to ``read`` files.
 
-    ``files`` has ``source_file``, ``race_id`` and ``file_ts``; ``rows`` has ``row_no`` as well.
+    ``files`` has ``source_file``, ``race_id``, ``file_ts`` and a ``stamp`` that changes when a
+    file is issued anew. ``read`` gives the bronze rows of some of these files, and only of them.
     """
 
     files: DataFrame
-    rows: DataFrame
     strays: DataFrame
+    read: Callable[[DataFrame], DataFrame]
 
 
 def from_table(rows: DataFrame, waterline: Waterline, wanted: Column) -> Increment:
-    """The rows of a bronze table that are on the ``wanted`` side of a waterline."""
-    catalog = _catalog(rows.select("source_file", "race_id").distinct(), waterline)
-    chosen = with_waterline(with_snapshot_key(spread(rows)), waterline).where(wanted)
-    return Increment(catalog.where(wanted).drop("waterline"), chosen, _strays(catalog))
+    """The files of a bronze table that are on the ``wanted`` side of a waterline.
 
+    They are chosen from three narrow columns. The scan of their rows is then given their ranges
+    of race, name and arrival, and of ``file_ts`` if the table is partitioned by it.
+    """
+    key = ["source_file", "race_id"]
+    listed = rows.groupBy(key).agg(
+        F.array(F.min("modified_at"), F.max("modified_at")).alias("arrivals"),
+        F.xxhash64(F.count("*"), F.max("modified_at")).alias("stamp"),
+    )
+    bounded = [name for name in (*key, "modified_at", "file_ts") if name in rows.columns]
 
-def from_files(
-    listed: DataFrame, folder: str, races: RaceLookup, waterline: Waterline, wanted: Column
-) -> Increment:
-    """The same for the ``listed`` CSV files of a folder.
+    def read(files: DataFrame) -> DataFrame:
+        scan = within_span(rows, files.withColumn("modified_at", F.explode("arrivals")), *bounded)
+        return spread(scan.drop("file_ts")).join(files.select(*key, "file_ts"), key)
 
-    Files are chosen by name, and those outside the span of the chosen snapshots are not opened.
-    """
-    catalog = _catalog(races(listed.select("source_file")), waterline)
-    files = catalog.where(wanted).drop("waterline")
-    first, last = files.agg(F.min("file_ts"), F.max("file_ts")).first()
-    in_span = listed.where(snapshot_key("source_file").between(first, last))
-    rows = read_records(in_span.join(files, "source_file"), folder)
-    return Increment(files, rows, _strays(catalog))
+    return _choose(listed, waterline, wanted, read)
 
 
-def _catalog(files: DataFrame, waterline: Waterline) -> DataFrame:
-    keyed = files.withColumn("file_ts", snapshot_key("source_file"))
-    return materialize(with_waterline(keyed, waterline))
+def from_files(
+    listed: DataFrame, folder: str, races: RaceLookup, waterline: Waterline, wanted: Column
+) -> Increment:
+    """The same for the ``listed`` CSV files of a folder, which are chosen by name."""
+    stamped = races(listed).withColumn("stamp", F.xxhash64("size_bytes", "modified_at"))
+    return _choose(stamped, waterline, wanted, lambda files: read_records(files, folder))
 
 
-def _strays(catalog: DataFrame) -> DataFrame:
-    return catalog.where("file_ts IS NULL").select("source_file")
+def _choose(
+    listed: DataFrame, waterline: Waterline, wanted: Column, read: Callable[[DataFrame], DataFrame]
+) -> Increment:
+    keyed = listed.withColumn("file_ts", snapshot_key("source_file"))
+    catalog = materialize(with_waterline(keyed, waterline))
+    strays = catalog.where("file_ts IS NULL").select("source_file")
+    return Increment(catalog.where(wanted).drop("waterline"), strays, read)

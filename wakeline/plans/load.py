@@ -1,7 +1,8 @@
 """The load jobs: from bronze to typed silver.
 
 Every load replaces whole files and stores its waterlines last. A load that stops anywhere is
-therefore simply run again: it takes the same files and leaves each of their rows once.
+therefore simply run again: it takes the same files, passes over those that silver already holds
+as they are, and leaves each of their rows once.
 """
 
 import re
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.keys import KEY_PATTERN, START_MARK
 from wakeline.operators.races import RaceLookup, single_race
-from wakeline.operators.reissues import fingerprint
 from wakeline.operators.typed import to_silver
 from wakeline.operators.waterlines import (
     Waterline,
@@ -26,7 +26,7 @@ from wakeline.plans.gold import update_gold
 from wakeline.plans.increment import Increment, from_files, from_table
 from wakeline.plans.state import State
 from wakeline.runtime import fine_splits, many_files, materialize
-from wakeline.schemas import BRONZE_ROWS_SCHEMA, SILVER_COLUMNS
+from wakeline.schemas import BRONZE_ROWS_SCHEMA
 from wakeline.sources.bronze import scan_bronze
 from wakeline.sources.journal import append_new
 from wakeline.sources.silver import DEFAULT_LAYOUT, SilverTable
@@ -65,15 +65,16 @@ def incremental_load(
 ) -> DataFrame:
     """Load the bronze files above their race's waterline, or above ``waterline`` if it is given.
 
-    Returns the files loaded. With nothing new, neither silver nor the waterlines change.
+    Returns the files taken. With nothing new, neither silver nor the waterlines change. A given
+    ``waterline`` asks for a reload, so then files are typed again even if they have not changed.
     """
     if waterline is not None and not re.fullmatch(KEY_PATTERN, waterline, re.ASCII):
         raise ValueError(f"A waterline is written yyyyMMdd_HHmmss, not {waterline!r}.")
     marks = _stored_waterlines(spark, state)
     with many_files(spark):
         increment = _take(spark, bronze, options, waterline or marks, is_new())
-        loaded = store_increment(increment, silver, state, options)
-    if loaded:
+        store_increment(increment, silver, state, options, again=waterline is not None)
+    if not increment.files.isEmpty():
         reached = increment.files.groupBy("race_id").agg(F.max("file_ts").alias("file_ts"))
         moves = with_waterline(reached, marks).toDF("race_id", "new_mark", "old_mark")
         store_waterlines(moves, State(state).waterlines)
@@ -100,21 +101,16 @@ def backfill_silver(
 ) -> DataFrame:
     """Merge in the late and corrected files that lie at or below the waterlines, which stay put.
 
-    Only files that differ from what silver holds are written, so a repeated backfill writes
-    nothing. Returns each ``source_file`` with its ``origin``, ``added`` or ``replaced``, and
-    whether it ``differs``.
+    Files are compared with silver's ledger by size and time, and only those that differ are read.
+    So a repeated backfill types no row and does not scan silver. Returns each ``source_file`` with
+    its ``origin``, ``added`` or ``replaced``, and whether it ``differs``.
     """
     marks = _stored_waterlines(spark, state)
     with many_files(spark):
         increment = _take(spark, bronze, options, marks, ~is_new())
-        append_new(increment.strays, State(state).strays)
-        reports = to_silver(increment.rows, options.long_names)
-        held = SilverTable(spark, silver).read()
-        compared = materialize(_compare(increment.files, reports, held))
-        changed = compared.where("differs")
-        if not changed.isEmpty():
-            _replace(changed, reports.join(changed, "source_file", "left_semi"), silver, options)
-    return compared
+        compared = store_increment(increment, silver, state, options)
+    origin = "IF(held, 'replaced', 'added') AS origin"
+    return compared.selectExpr("source_file", "file_ts", origin, "differs")
 
 
 def advance_waterlines(rows: DataFrame, state: str) -> DataFrame:
@@ -127,23 +123,38 @@ def advance_waterlines(rows: DataFrame, state: str) -> DataFrame:
     return moves
 
 
-def store_increment(increment: Increment, silver: str, state: str, options: LoadOptions) -> bool:
-    """Report the strays, then type the rows and put them in silver. False if there are no files."""
-    append_new(increment.strays, State(state).strays)
-    if increment.files.isEmpty():
-        return False
-    _replace(increment.files, to_silver(increment.rows, options.long_names), silver, options)
-    return True
-
+def store_increment(
+    increment: Increment, silver: str, state: str, options: LoadOptions, again: bool = False
+) -> DataFrame:
+    """Report the strays, then type and store the files that differ or, with ``again``, all.
 
-def _replace(files: DataFrame, reports: DataFrame, silver: str, options: LoadOptions) -> None:
-    table = SilverTable(files.sparkSession, silver, options.layout)
+    Returns the files as :meth:`SilverTable.compare` found them.
+    """
+    append_new(increment.strays, State(state).strays)
+    table = SilverTable(increment.files.sparkSession, silver, options.layout)
+    compared = materialize(table.compare(_issues(increment.files, options)))
+    due = compared if again else compared.where("differs")
+    if due.isEmpty():
+        return compared
+    rows = increment.read(increment.files.join(due, "source_file", "left_semi"))
+    reports = to_silver(rows, options.long_names)
     if options.gold:
-        # Gold goes first: once silver holds the files, a restarted backfill would pass them over.
+        # Gold goes first: once silver holds the files, a restarted load would pass them over.
         reports = materialize(reports)
-        update_gold(options.gold, table.read(), files, reports)
+        update_gold(options.gold, table.read(), due.select("source_file", "file_ts"), reports)
     with fine_splits(table.spark):
-        table.replace_files(files, reports)
+        table.replace_files(due, reports)
+    return compared
+
+
+def _issues(files: DataFrame, options: LoadOptions) -> DataFrame:
+    """Each file's ``issue``: a hash of all that its typed rows depend on."""
+    names = 0
+    if options.long_names is not None:
+        listed = options.long_names.select(F.xxhash64("sailor").alias("name"))
+        (names,) = listed.agg(F.sum(F.col("name").cast("decimal(20, 0)"))).first()
+    issue = F.bit_xor(F.xxhash64("race_id", "stamp", F.lit(str(names))))
+    return files.groupBy("source_file", "file_ts").agg(issue.alias("issue"))
 
 
 def _stored_waterlines(spark: SparkSession, state: str) -> DataFrame:
@@ -156,22 +167,3 @@ def _take(
     if options.bronze_format == "csv":
         return from_files(scan_bronze(spark, bronze), bronze, options.races, waterline, wanted)
     return from_table(spark.read.schema(BRONZE_ROWS_SCHEMA).parquet(bronze), waterline, wanted)
-
-
-def _compare(files: DataFrame, offered: DataFrame, held: DataFrame) -> DataFrame:
-    return (
-        files.select("source_file", "file_ts")
-        .distinct()
-        .join(_fingerprints(offered, "offered"), "source_file", "left")
-        .join(_fingerprints(held, "held"), "source_file", "left")
-        .selectExpr(
-            "source_file",
-            "file_ts",
-            "IF(held IS NULL, 'added', 'replaced') AS origin",
-            "offered IS DISTINCT FROM held AS differs",
-        )
-    )
-
-
-def _fingerprints(reports: DataFrame, name: str) -> DataFrame:
-    return reports.groupBy("source_file").agg(fingerprint(*SILVER_COLUMNS).alias(name))

@@ -103,16 +103,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _free(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, file_format: str = "parquet") -> DataFrame:
     """Compute ``rows`` once into a table on shared storage, and read that table.
 
     The result outlives any executor and has no lineage. Spark also learns its true size, so it
     broadcasts the table only when that size is under the session's broadcast threshold.
+    Parquet is read thousands of rows at a time, so rows that may be huge are better kept as JSON.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(f"{folder}/rows")
-    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    rows.write.save(f"{folder}/rows", file_format)
+    table = spark.read.schema(rows.schema).load(f"{folder}/rows", file_format)
     _folder_of[table] = folder
     return table
 

@@ -1,4 +1,4 @@
 """Readers and writers: the web, folders of named files, and the stored tables.
 
-No writer here deletes or overwrites a table. A stop at any point leaves what was stored before.
+No writer here removes a file, and a file is replaced only whole. A stop at any point loses no row.
 """

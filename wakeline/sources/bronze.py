@@ -1,95 +1,87 @@
 """The bronze folder: one CSV file with a header per workbook, every field text.
 
-A leaderboard has a few dozen lines, and opening a file as lines costs Spark several times as much
-as parsing those. So small files are taken whole and split in place, which also numbers their
-lines without a shuffle. A large file is read in parts by many tasks.
+Files are read in parts of whole lines, so many tasks share a large one. A leaderboard is a single
+part, whose lines are split and numbered in place, without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.keys import bronze_key
-from wakeline.operators.ordered import InBands
-from wakeline.runtime import exists, many_files, materialize
+from wakeline.runtime import exists, materialize
 from wakeline.schemas import BRONZE_CSV_OPTIONS, BRONZE_SCHEMA
 from wakeline.sources.objects import (
-    scan_objects,
+    copy_objects,
+    list_objects,
+    read_objects,
+    reading_tasks,
     storing,
-    stream_objects,
-    with_object_name,
-    write_objects,
 )
 
-SMALL_FILE_BYTES = 16 << 20
+PART_BYTES = 16 << 20
 
-# Holds the CSV of each workbook whose bronze key another workbook could have too. Readers of the
-# bronze folder do not see it, because of the underscore.
+# Holds the CSV of each workbook whose bronze key another workbook could have too. It is no part
+# of what loads read.
 _CONTESTED = "_contested/by_workbook"
 
-
-def scan_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file below ``folder``, to be passed to :func:`read_records`.
-
-    A filter on ``source_file`` keeps Spark from opening the other files.
-    """
-    return _by_size(scan_objects(spark, folder))
+# The checksum that Hadoop writes beside a file on a local disk.
+_CHECKSUM = r"(\A|/)\.[^/]+\.crc\z"
 
 
-def stream_bronze(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """:func:`scan_bronze` as a stream of the files that arrive in the folder."""
-    return _by_size(stream_objects(spark, folder, **options))
+def scan_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing of the files below ``folder``, whoever wrote them and whatever their name."""
+    path = F.col("path")
+    aside = path.startswith(f"{_CONTESTED}/") | path.rlike(_CHECKSUM)
+    return list_objects(spark, folder).where(~aside)
 
 
 def read_records(files: DataFrame, folder: str) -> DataFrame:
-    """The records of ``files``, with ``row_no`` from 0 and the twenty fields by position.
+    """The records of a stored listing, with ``row_no`` from 0 and the twenty fields by position.
 
-    Empty lines are skipped and a file's first other line is ignored, whatever it says. Narrow
-    records are padded with nulls and surplus fields dropped. Columns added to ``files`` are kept.
+    Lines end with LF or CRLF. Empty ones are skipped and a file's first other line is ignored,
+    whatever it says. Narrow records are padded with nulls and surplus fields dropped. Columns
+    added to the listing are kept.
     """
-    labels = [name for name in files.columns if name not in ("content", "is_large")]
-    text = F.array_remove(F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    lines = files.where("NOT is_large").select(*labels, F.posexplode(text).alias("line_no", "line"))
-    large = files.where("is_large").select(labels)
-    if not large.isEmpty():
-        lines = lines.unionByName(_lines_in_parts(materialize(large), folder))
+    labels = [name for name in files.columns if name not in ("path", "size_bytes", "modified_at")]
+    size, start = F.col("size_bytes"), F.col("start")
+    count, total, largest = files.agg(F.count("*"), F.sum(size), F.max(size)).first()
+    tasks = reading_tasks(files.sparkSession, count + (total or 0) // PART_BYTES, total)
+    parts = (
+        files.where(size > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(PART_BYTES))))
+        .withColumn("end", F.when(start + PART_BYTES < size, start + PART_BYTES))
+        .select(*labels, "path", "start", "end", F.lit(0).alias("lines_before"))
+    )
+    if (largest or 0) > PART_BYTES:
+        parts = _with_lines_before(parts.drop("lines_before"), folder, tasks)
     fields = F.from_csv("line", BRONZE_SCHEMA, BRONZE_CSV_OPTIONS)
     return (
-        lines.where("line_no > 0")
-        .select(*labels, F.expr("line_no - 1 AS row_no"), fields.alias("fields"))
+        read_objects(parts, folder, tasks)
+        .select(*labels, "lines_before", F.posexplode(_lines()).alias("line_no", "line"))
+        .withColumn("row_no", F.expr("int(lines_before + line_no - 1)"))
+        .where("row_no >= 0")
+        .select(*labels, "row_no", fields.alias("fields"))
         .select(*labels, "row_no", "fields.*")
     )
 
 
 def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every file below ``folder``."""
-    return read_records(scan_bronze(spark, folder), folder)
-
-
-def _by_size(objects: DataFrame) -> DataFrame:
-    is_small = F.col("size_bytes") <= SMALL_FILE_BYTES
-    small = objects.where(is_small).selectExpr("source_file", "string(content)", "false")
-    large = objects.where(~is_small).selectExpr("source_file", "string(NULL)", "true")
-    return small.union(large).toDF("source_file", "content", "is_large")
-
-
-def _lines_in_parts(files: DataFrame, folder: str) -> DataFrame:
-    with many_files(files.sparkSession):
-        scan = files.sparkSession.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = (
-        with_object_name(scan, folder)
-        .where(F.col("_metadata.file_size") > SMALL_FILE_BYTES)
-        .select(
-            "source_file",
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-            F.col("_metadata.file_block_start").alias("part"),
-            # A task reads its part of a file from top to bottom, so the ids rise with the lines.
-            F.monotonically_increasing_id().alias("read_no"),
-        )
-        .where("line != ''")
-        .join(files, "source_file")
-    )
-    numbered = InBands(["source_file"]).with_position(lines, "part", "read_no", name="line_no")
-    return numbered.drop("part", "read_no")
+    return read_records(materialize(scan_bronze(spark, folder)), folder)
+
+
+def _lines() -> Column:
+    text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
+    return F.array_remove(F.split(text, "\n"), "")
+
+
+def _with_lines_before(parts: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """Count the lines of the parts that others follow. Only those counts are shuffled."""
+    followed = parts.where("end IS NOT NULL").select("path", "start", "end")
+    counted = read_objects(followed, folder, tasks).withColumn("n", F.size(_lines()))
+    so_far = F.sum("n").over(Window.partitionBy("path").orderBy("end"))
+    before = counted.select("path", F.col("end").alias("start"), so_far.alias("lines_before"))
+    return parts.join(before, ["path", "start"], "left").fillna({"lines_before": 0})
 
 
 def _contested(key: Column) -> Column:
@@ -97,26 +89,32 @@ def _contested(key: Column) -> Column:
     return key.rlike(r"(?s)\.csv.")
 
 
-def write_bronze(converted: DataFrame, folder: str) -> DataFrame:
+def write_bronze(parts: DataFrame, folder: str) -> DataFrame:
     """Store each workbook's ``csv`` under its ``bronze_key``, in place of any earlier copy.
 
-    Returns the rows without their text, once all files are stored. Where workbooks share a key,
+    Returns the parts without their text, once all files are stored. Where workbooks share a key,
     the greatest name gets it, whichever came first.
     """
-    spark = converted.sparkSession
+    spark = parts.sparkSession
     key, aside = F.col("bronze_key"), f"{folder}/{_CONTESTED}"
-    routed = converted.withColumns(
+    routed = parts.withColumns(
         {
             "own_key": F.when(~_contested(key), key),
             "own_name": F.when(_contested(key), F.col("source_file")),
         }
     )
-    stored = storing(routed, {"own_key": folder, "own_name": aside}, "csv", replace=True)
+    stored = storing(routed, {"own_key": folder, "own_name": aside}, "csv")
     receipts = materialize(stored.drop("own_key", "own_name"))
-    if exists(spark, aside):
-        claims = scan_objects(spark, aside).groupBy(bronze_key("source_file").alias("key"))
-        winners = claims.agg(F.max_by("content", "source_file"))
-        write_objects(winners.toDF("source_file", "content"), folder, replace=True)
+    claimed = receipts.where(_contested(key))
+    if exists(spark, aside) and not claimed.isEmpty():
+        winners = (
+            list_objects(spark, aside)
+            .withColumn("bronze_key", bronze_key("source_file"))
+            .join(claimed, "bronze_key", "left_semi")
+            .groupBy("bronze_key")
+            .agg(F.max_by("path", "source_file"))
+        )
+        copy_objects(winners.toDF("source_file", "path"), aside, folder)
     return receipts
 
 
@@ -127,4 +125,5 @@ def read_bronze_by_workbook(spark: SparkSession, folder: str) -> DataFrame:
         .where(~_contested(F.col("source_file")))
         .withColumn("source_file", F.replace("source_file", F.lit(".csv"), F.lit(".xlsx")))
     )
-    return own_keys.unionByName(read_bronze(spark, f"{folder}/{_CONTESTED}"))
+    aside = f"{folder}/{_CONTESTED}"
+    return own_keys.unionByName(read_bronze(spark, aside)) if exists(spark, aside) else own_keys

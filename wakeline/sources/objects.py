@@ -1,28 +1,45 @@
 """Folders of named files, such as staging and bronze.
 
-Spark reads such folders but has no writer that names its files, so tasks write them through
-``pyarrow.fs``. An object's name is its path below the folder. The few characters that would hide
-a file from Spark or lead out of the folder are percent-encoded on disk and decoded on reading.
+Spark has no writer that names its files, and its readers pass over empty files and names that
+begin with a dot or an underscore. So tasks list, read and write such folders through
+``pyarrow.fs``. A job lists a folder once, chooses from that listing, and opens only its choice.
+
+An object's name is its path below the folder. When wakeline writes one, the few characters that
+would hide the file or lead out of the folder are percent-encoded. Only a path that is exactly
+such an encoding is decoded again.
 """
 
+import io
+import math
 import os
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import batched, groupby
+from functools import partial
+from itertools import batched, chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from wakeline.runtime import empty_frame, exists, many_files, qualified
+from wakeline.runtime import empty_frame, exists, qualified
 from wakeline.schemas import ddl
 
-OBJECT_SCHEMA = "source_file string, size_bytes bigint, modified_at timestamp, content binary"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# ``path`` is where the object ``source_file`` lies below its folder.
+LISTING_SCHEMA = "source_file string, path string, size_bytes bigint, modified_at timestamp"
+
+_CHUNK_BYTES = 8 << 20
+
+# A task reads about so many bytes, and opening a file counts as so many.
+_TASK_BYTES = 128 << 20
+_OPEN_BYTES = 256 << 10
+
+_DRAFT = re.compile(r"(\A|/)\.[0-9a-f]{32}\.part\Z")
 
 _UNSAFE = re.compile(
     r"""
@@ -53,77 +70,115 @@ def encode_name(name: str) -> str:
 
 
 def decode_name(path: str) -> str:
-    """The inverse of :func:`encode_name`."""
-    return "" if path == _EMPTY_NAME else unquote(path.replace(_FOLD, ""))
+    """The name whose :func:`encode_name` is ``path``. Any other path is its own name."""
+    name = "" if path == _EMPTY_NAME else unquote(path.replace(_FOLD, ""))
+    return name if name == path or encode_name(name) == path.removesuffix(_FOLD) else path
 
 
-def _percent_decoded(text: Column) -> Column:
-    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.when(text.contains("%"), decoded), text)
-
-
-def with_object_name(scan: DataFrame, folder: str) -> DataFrame:
-    """Add ``source_file``, the object that each row of a file scan of ``folder`` comes from."""
-    depth = len(re.findall("[^/]+", qualified(scan.sparkSession, folder)))
-    uri_tail = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
-    name = F.col("source_file")
-    # The first decoding turns the URI into the path on disk, and the second undoes encode_name.
-    decoded = _percent_decoded(name)
-    return (
-        scan.withColumn("source_file", uri_tail)
-        .withColumn("source_file", F.replace(decoded, F.lit(_FOLD)))
-        .withColumn("source_file", F.when(name == _EMPTY_NAME, "").otherwise(decoded))
-    )
+def _can_hold(name: str) -> bool:
+    """Whether a folder can have a file under exactly this relative path."""
+    parts = name.split("/")
+    return "\0" not in name and all(0 < len(p.encode()) < 256 and p.strip(".") for p in parts)
 
 
 class ObjectFolder:
-    """A task's handle on a folder of objects, opened from the folder's qualified URI."""
+    """A task's handle on a folder of objects, opened from the folder's qualified URI.
+
+    With ``literal``, a name is encoded only if no folder could hold it as it is.
+    """
 
-    def __init__(self, uri: str):
+    def __init__(self, uri: str, literal: bool = False):
         arrow_uri = re.sub(r"\As3[an]:", "s3:", quote(uri, safe=":/@"))
         self._store, self._root = fs.FileSystem.from_uri(arrow_uri)
+        self._literal = literal
 
     def has(self, name: str) -> bool:
         return self._locate(name).is_file
 
     def _locate(self, name: str) -> fs.FileInfo:
         """An object's file. If a sub-folder has its name, a fold at the end sets it apart."""
-        found = self._store.get_file_info(f"{self._root}/{encode_name(name)}")
-        is_folder = found.type == fs.FileType.Directory
-        return self._store.get_file_info(found.path + _FOLD) if is_folder else found
-
-    def is_file(self, path: str) -> bool:
-        """Whether a relative path on disk is a file."""
-        return self._store.get_file_info(f"{self._root}/{path}").is_file
-
-    def entries(self, below: str = "", recursive: bool = False) -> Iterator[tuple[str, int | None]]:
-        """Relative paths on disk with their sizes; a folder has no size."""
+        path = encode_name(name)
+        if path != name and _can_hold(name):
+            by_others = decode_name(name) == name and self._info(name).is_file
+            path = name if self._literal or by_others else path
+        found = self._info(path)
+        return self._info(path + _FOLD) if found.type == fs.FileType.Directory else found
+
+    def _info(self, path: str) -> fs.FileInfo:
+        return self._store.get_file_info(f"{self._root}/{path}")
+
+    def entries(self, below: str = "", recursive: bool = False) -> Iterator[dict]:
+        """Rows of the ``LISTING_SCHEMA``, without unfinished writes. A folder has no size."""
         start = f"{self._root}/{below}".rstrip("/")
         selector = fs.FileSelector(start, allow_not_found=True, recursive=recursive)
         for entry in self._store.get_file_info(selector):
             path = entry.path[len(self._root) + 1 :]
-            if not re.search(r"(\A|/)[._]", path):
-                yield path, entry.size if entry.is_file else None
+            if not _DRAFT.search(path):
+                yield {
+                    "source_file": decode_name(path),
+                    "path": path,
+                    "size_bytes": entry.size if entry.is_file else None,
+                    # Whole milliseconds, as Spark's file streams report them.
+                    "modified_at": (entry.mtime_ns or 0) // 1_000_000 * 1000,
+                }
+
+    def open(self, path: str) -> pa.NativeFile:
+        return self._store.open_input_file(f"{self._root}/{path}")
+
+    def chunks(self, path: str) -> Iterator[bytes]:
+        with self.open(path) as source:
+            yield from iter(partial(source.read, _CHUNK_BYTES), b"")
+
+    def read(self, path: str, start: int = 0, end: int | None = None) -> bytes:
+        """A file's content, or its whole lines that begin from ``start`` to before ``end``."""
+        with self.open(path) as file:
+            if not start and end is None:
+                return file.read()
+            source = io.BufferedReader(file, 1 << 16)
+            if start:
+                source.seek(start - 1)
+                source.readline()
+            wanted = (file.size() if end is None else end) - source.tell()
+            return source.read(wanted - 1) + source.readline() if wanted > 0 else b""
 
     def put(self, name: str, chunks: Iterable[bytes], replace: bool) -> None:
-        """Store an object so that readers see either all of it or nothing.
+        """Store an object so that readers see either all of it or what was there before.
 
-        HDFS cannot rename onto a file, so there a replacement is written in place.
+        HDFS cannot rename onto a file, so there a finished replacement is copied into place.
         """
         found = self._locate(name)
-        taken, path = found.is_file, found.path
-        if taken and not replace:
+        if found.is_file and not replace:
             return
-        kind = self._store.type_name
-        if kind != "local" and (kind != "hdfs" or taken):
-            # An upload shows once it is closed, so it must not be cut short by its source.
-            self._write(path, [b"".join(chunks)])
+        kind, chunks = self._store.type_name, iter(chunks)
+        first = list(islice(chunks, 2))
+        if kind not in ("local", "hdfs") and len(first) < 2:
+            # An upload shows once it is closed, and nothing can cut this one short.
+            self._write(found.path, first)
             return
-        parent = os.path.dirname(path)
+        parent = os.path.dirname(found.path)
         draft = f"{parent}/.{uuid.uuid4().hex}.part"
         self._store.create_dir(parent)
-        self._write(draft, chunks)
+        self._write(draft, chain(first, chunks))
+        if found.is_file and kind == "hdfs":
+            self._write(found.path, self.chunks(draft[len(self._root) + 1 :]))
+            self._store.delete_file(draft)
+        elif found.is_file and kind == "local":
+            self._replace_with_checksum(draft, found.path)
+        else:
+            self._store.move(draft, found.path)
+
+    def _replace_with_checksum(self, draft: str, path: str) -> None:
+        """Hadoop keeps a checksum beside each local file that it wrote. An empty one is ignored."""
+        checksum = f"{os.path.dirname(path)}/.{os.path.basename(path)}.crc"
+        if not self._store.get_file_info(checksum).is_file:
+            self._store.move(draft, path)
+            return
+        with self._store.open_input_stream(draft, compression=None, buffer_size=1 << 16) as source:
+            sums = [512, *map(zlib.crc32, iter(partial(source.read, 512), b""))]
+        self._write(checksum, [])
         self._store.move(draft, path)
+        self._write(draft, [b"crc\0", b"".join(value.to_bytes(4) for value in sums)])
+        self._store.move(draft, checksum)
 
     def _write(self, path: str, chunks: Iterable[bytes]) -> None:
         with self._store.open_output_stream(path, compression=None, buffer_size=1 << 16) as out:
@@ -131,113 +186,161 @@ class ObjectFolder:
                 out.write(chunk)
 
 
-def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
-def with_presence(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Add ``present``: whether the folder holds the object in column ``name``, empty or not.
+def run_for_effect(rows: DataFrame) -> None:
+    """Compute rows whose tasks store something, and discard them."""
+    rows.write.format("noop").mode("append").save()
+
 
-    Each task asks the store about its own rows, so the folder is never listed.
+def list_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder, whatever its name or size, in the ``LISTING_SCHEMA``.
+
+    Sub-folders are listed side by side. Computing the result lists the folder, so store it.
     """
-    uri = qualified(rows.sparkSession, folder)
+    listing = empty_frame(spark, LISTING_SCHEMA)
+    if not exists(spark, folder):
+        return listing
+    uri, schema = qualified(spark, folder), to_arrow_schema(listing.schema)
 
-    def probe(batches):
-        objects = ObjectFolder(uri)
-        for batch in batches:
-            present = [objects.has(key) for key in batch[name].to_pylist()]
-            yield batch.append_column("present", pa.array(present, pa.bool_()))
+    def as_batches(entries):
+        return (pa.RecordBatch.from_pylist(some, schema) for some in batched(entries, 10_000))
 
-    return rows.mapInArrow(probe, f"{ddl(rows)}, present boolean")
+    def top_level(_):
+        return as_batches(ObjectFolder(uri).entries())
 
+    def descend(batches):
+        objects = ObjectFolder(uri)
+        for batch in batches:
+            yield batch.cast(schema)
+            for below in batch["path"].filter(batch["size_bytes"].is_null()).to_pylist():
+                yield from as_batches(objects.entries(below, recursive=True))
 
-def _name_batches(names: Iterable[str]) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(names, 10_000):
-        yield pa.record_batch({"source_file": pa.array(chunk, pa.string())})
+    top = spark.range(1, numPartitions=1).mapInArrow(top_level, LISTING_SCHEMA)
+    dealt = top.repartition(spark.sparkContext.defaultParallelism, "path")
+    return dealt.mapInArrow(descend, LISTING_SCHEMA).where("size_bytes IS NOT NULL")
 
 
-def empty_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``source_file`` of each object of zero bytes, which Spark's file sources pass over.
+def read_objects(listed: DataFrame, folder: str, tasks: int | None = None) -> DataFrame:
+    """Add the ``content`` of each ``path`` in a stored listing. No other file is opened.
 
-    Only names and sizes are read, and sub-folders are listed side by side.
+    Rows that have a ``start`` and an ``end`` get just the lines that begin in that byte range.
     """
-    schema = "source_file string"
-    if not exists(spark, folder):
-        return empty_frame(spark, schema)
+    spark = listed.sparkSession
     uri = qualified(spark, folder)
+    place = [name for name in ("path", "start", "end") if name in listed.columns]
 
-    def folders_and_empty_files(_):
-        entries = ObjectFolder(uri).entries()
-        return _name_batches(path for path, size in entries if not size)
-
-    def descend(batches):
+    def read(batches):
         objects = ObjectFolder(uri)
-        for (top,) in _records(batches):
-            below = [(top, 0)] if objects.is_file(top) else objects.entries(top, recursive=True)
-            yield from _name_batches(decode_name(path) for path, size in below if size == 0)
-
-    top_level = spark.range(1, numPartitions=1).mapInArrow(folders_and_empty_files, schema)
-    return top_level.repartition(spark.sparkContext.defaultParallelism).mapInArrow(descend, schema)
+        for batch in batches:
+            contents, held = [], 0
+            for number, row in enumerate(batch.select(place).to_pylist(), 1):
+                contents.append(objects.read(**row))
+                held += len(contents[-1])
+                if held >= _CHUNK_BYTES or number == len(batch):
+                    rows = batch[number - len(contents) : number]
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
 
+    tasks = tasks or reading_tasks(spark, *listed.agg(F.count("*"), F.sum("size_bytes")).first())
+    return listed.repartition(tasks, *place).mapInArrow(read, f"{ddl(listed)}, content binary")
 
-def _objects(scan: DataFrame, folder: str) -> DataFrame:
-    named = with_object_name(scan, folder)
-    return named.selectExpr(
-        "source_file",
-        "_metadata.file_size AS size_bytes",
-        "_metadata.file_modification_time AS modified_at",
-        "content",
-    )
 
+def reading_tasks(spark: SparkSession, files: int, size_bytes: int | None) -> int:
+    """How many tasks should share the reading of so many files of so many bytes in all."""
+    by_size = math.ceil((files * _OPEN_BYTES + (size_bytes or 0)) / _TASK_BYTES)
+    return max(by_size, min(files, spark.sparkContext.defaultParallelism), 1)
 
-def scan_objects(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """The non-empty objects whose base name matches ``glob``, in the ``OBJECT_SCHEMA``.
 
-    A file is opened only if its ``content`` is used and it passes the filters on its other columns.
-    """
-    if not exists(spark, folder):
-        return empty_frame(spark, OBJECT_SCHEMA)
-    with many_files(spark):
-        scan = spark.read.load(folder, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
-    return _objects(scan, folder)
+def with_path(scan: DataFrame, folder: str) -> DataFrame:
+    """Add ``path``: the file below ``folder`` that each row of a Spark file scan comes from."""
+    depth = len(re.findall("[^/]+", qualified(scan.sparkSession, folder)))
+    uri_tail = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
+    return scan.withColumn("path", F.url_decode(F.replace(uri_tail, F.lit("+"), F.lit("%2B"))))
 
 
 def stream_objects(spark: SparkSession, folder: str, glob: str = "*", **options: str) -> DataFrame:
-    """:func:`scan_objects` as a stream of the objects that arrive in the folder."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    """A stream of the listing of the objects that arrive, but for :func:`unseen_by_streams`."""
+
+    def names(paths: pa.Array) -> pa.Array:
+        return pa.array(map(decode_name, paths.to_pylist()), pa.string())
+
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema)
     scan = reader.load(folder, pathGlobFilter=glob, recursiveFileLookup=True, **options)
-    return _objects(scan, folder)
+    return with_path(scan, folder).select(
+        F.arrow_udf(names, "string")("path").alias("source_file"),
+        "path",
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
 
+def unseen_by_streams(listed: DataFrame) -> DataFrame:
+    """The listed objects that Spark's file sources pass over: empty ones and hidden ones."""
+    return listed.where((F.col("size_bytes") == 0) | F.col("path").rlike(r"(\A|/)[._]"))
 
-def storing(
-    rows: DataFrame, folders: Mapping[str, str], content: str, *, replace: bool
-) -> DataFrame:
-    """Store each row's non-null ``content``, and pass the row on without it.
 
-    ``folders`` maps a column of object names to the folder that they are stored in; a null name
-    stores nothing. Objects are written when the result is computed, so a log written from it
-    never tells of an object that is not there. A retried task stores the same objects again.
+def storing(parts: DataFrame, folders: Mapping[str, str], content: str) -> DataFrame:
+    """Store the text ``content`` of consecutive rows with the same name as one object.
+
+    ``folders`` maps columns of object names to where they are stored. A row has one such name at
+    most, and is passed on without its content once the object has replaced any earlier one.
+    Objects are written when the result is computed, and a retried task stores the same again.
     """
-    uris = {column: qualified(rows.sparkSession, folder) for column, folder in folders.items()}
+    uris = {column: qualified(parts.sparkSession, folder) for column, folder in folders.items()}
+    result = parts.drop(content).schema
+    schema = to_arrow_schema(result)
+
+    def stored(rows: Iterator[dict]) -> Iterator[dict]:
+        targets = [ObjectFolder(uri) for uri in uris.values()]
+        for names, own in groupby(rows, key=lambda row: [row[column] for column in uris]):
+            passed = []
+            for objects, name in zip(targets, names):
+                if name is not None:
+                    objects.put(name, _contents(own, content, passed), replace=True)
+            yield from chain(passed, own)
 
     def store(batches):
-        targets = {column: ObjectFolder(uri) for column, uri in uris.items()}
-        for batch in batches:
-            bodies = batch[content].cast(pa.large_binary()).to_pylist()
-            for column, objects in targets.items():
-                for name, body in zip(batch[column].to_pylist(), bodies):
-                    if name is not None and body is not None:
-                        objects.put(name, [body], replace)
-            yield batch.drop_columns(content)
+        for rows in batched(stored(records(batches)), 1000):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return parts.mapInArrow(store, result)
 
-    return rows.mapInArrow(store, rows.drop(content).schema)
 
+def _contents(rows: Iterator[dict], column: str, passed: list[dict]) -> Iterator[bytes]:
+    for row in rows:
+        yield row.pop(column).encode()
+        passed.append(row)
 
-def write_objects(objects: DataFrame, folder: str, *, replace: bool = False) -> None:
-    """Store rows of ``source_file`` and text or binary ``content`` as the files of a folder."""
-    rows = objects.select("source_file", "content")
-    _run(storing(rows, {"source_file": folder}, "content", replace=replace))
+
+def write_objects(objects: DataFrame, folder: str, *, literal: bool = False) -> None:
+    """Store rows of ``source_file`` and text or binary ``content`` as files, unless they exist."""
+    uri = qualified(objects.sparkSession, folder)
+
+    def store(batches):
+        target = ObjectFolder(uri, literal)
+        for row in records(batches):
+            target.put(row["source_file"], [row["content"]], replace=False)
+        return iter(())
+
+    rows = objects.selectExpr("source_file", "binary(content) AS content").dropna()
+    run_for_effect(rows.mapInArrow(store, "source_file string"))
+
+
+def copy_objects(copies: DataFrame, source: str, folder: str) -> None:
+    """Store the file at each ``path`` below ``source`` as ``source_file`` in ``folder``."""
+    uris = [qualified(copies.sparkSession, place) for place in (source, folder)]
+
+    def copy(batches):
+        origin, target = map(ObjectFolder, uris)
+        for row in records(batches):
+            target.put(row["source_file"], origin.chunks(row["path"]), replace=True)
+        return iter(())
+
+    run_for_effect(copies.select("source_file", "path").mapInArrow(copy, "source_file string"))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -249,13 +352,9 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
     def store(batches):
         objects = ObjectFolder(uri)
-        for name, own in groupby(_records(batches), key=itemgetter(0)):
-            objects.put(name, (f"{line}\n".encode() for _, line in own), replace=False)
+        for name, own in groupby(records(batches), key=itemgetter("source_file")):
+            objects.put(name, (f"{row['line']}\n".encode() for row in own), replace=False)
         return iter(())
 
     ordered = lines.repartition("source_file").sortWithinPartitions("source_file", "position")
-    _run(ordered.select("source_file", "line").mapInArrow(store, "source_file string"))
-
-
-def _run(rows: DataFrame) -> None:
-    rows.write.format("noop").mode("append").save()
+    run_for_effect(ordered.select("source_file", "line").mapInArrow(store, "source_file string"))

@@ -1,14 +1,25 @@
 """The silver table: typed reports as partitioned Parquet."""
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.runtime import empty_frame, exists, make_folder, many_files, matches, settings
+from wakeline.functions.keys import snapshot_key
+from wakeline.operators.spans import within_span
+from wakeline.runtime import (
+    children,
+    empty_frame,
+    exists,
+    make_folder,
+    many_files,
+    matches,
+    settings,
+)
 from wakeline.schemas import SILVER_COLUMNS, SILVER_SCHEMA
-from wakeline.sources.journal import append, read_journal
+from wakeline.sources.journal import read_journal
+from wakeline.sources.objects import with_path
+from wakeline.sources.rewrite import rewrite_without
 
 # The partition columns that a table can be laid out by, finest first.
 LAYOUTS = {
@@ -18,8 +29,10 @@ LAYOUTS = {
 }
 DEFAULT_LAYOUT = "report_time"
 
-_LOADED_FILE = ["source_file", "load_id"]
-_LEDGER_SCHEMA = "source_file string, load_id string"
+# A file stream needs its partition column to come last.
+_STORED_SCHEMA = f"load_no bigint, {SILVER_SCHEMA}"
+_FILES_SCHEMA = "source_file string, file_ts string, issue bigint, held boolean"
+_LEDGER_SCHEMA = "source_file string, file_ts string, issue bigint, load_no bigint, month string"
 
 
 def write_partitioned(rows: DataFrame, path: str, column: str, mode: str) -> None:
@@ -44,24 +57,31 @@ def write_silver(
     write_partitioned(with_partition(reports, layout), path, layout, mode)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read partitioned Parquet with a declared schema, which keeps a partition time zoneless."""
-    declared = empty_frame(spark, schema)
+def read_partitioned(
+    spark: SparkSession, path: str, schema: str, with_files: bool = False
+) -> DataFrame:
+    """Read partitioned Parquet with a declared schema, which keeps a partition time zoneless.
+
+    ``with_files`` adds the ``path`` of each row's data file.
+    """
+    declared = empty_frame(spark, f"{schema}, path string" if with_files else schema)
     if not exists(spark, path):
         return declared
     with many_files(spark):
-        return spark.read.schema(schema).parquet(path).select(declared.columns)
+        rows = spark.read.schema(schema).parquet(path)
+    return (with_path(rows, path) if with_files else rows).select(declared.columns)
 
 
 @dataclass(frozen=True)
 class SilverTable:
-    """Silver, loaded file by file without ever rewriting a partition.
+    """Silver, loaded file by file. Between loads it is plain Parquet that any reader can use.
 
-    A load notes its files in a ledger, ``_loads``, and appends their rows under a fresh
-    ``load_id``. If the ledger knows a file already, from an earlier issue or from a load that
-    stopped midway, that load of the file is then retracted, and :meth:`read` leaves its rows out.
-    So a load neither reads nor rewrites the table, however large it is. Compaction drops
-    retracted rows for good. A table takes one writer at a time.
+    A load notes its files, appends their rows under its ``load_no``, and commits. It then takes
+    the earlier rows of those files out of the data files that hold them, and enters the files in
+    a ledger. The ledger tells which files the table has, so a load of new ones never scans it.
+
+    If a load stops, :meth:`read` shows the table as it was before or, once the load has committed,
+    as it will be after. The next load makes that so on disk. A table takes one writer at a time.
     """
 
     spark: SparkSession
@@ -69,36 +89,75 @@ class SilverTable:
     layout: str = DEFAULT_LAYOUT
 
     def read(self) -> DataFrame:
-        """The current reports. Without retractions this is a plain Parquet scan."""
-        return self._unretracted(self._stored_rows()).select(*SILVER_COLUMNS)
+        """The current reports. Unless a load is under way, this is a plain Parquet scan."""
+        return self._current(self._stored_rows())
 
     def stream(self) -> DataFrame:
-        """The reports as loads store them. A stream cannot take back rows that are retracted."""
+        """The current reports and then those of later loads. A stream cannot take a row back."""
         make_folder(self.spark, self.path)
-        declared = with_partition(empty_frame(self.spark, SILVER_SCHEMA), self._layout_in_use())
-        rows = self.spark.readStream.schema(declared.schema).parquet(self.path)
-        return rows.select(*SILVER_COLUMNS)
+        declared = with_partition(empty_frame(self.spark, _STORED_SCHEMA), self._layout_in_use())
+        return self._current(self.spark.readStream.schema(declared.schema).parquet(self.path))
 
-    def replace_files(self, files: DataFrame, reports: DataFrame) -> None:
-        """Make ``reports`` the only rows of each ``source_file`` in ``files``.
+    def compare(self, files: DataFrame) -> DataFrame:
+        """Add to each ``source_file`` whether it is ``held``, and if its ``issue`` ``differs``.
 
-        A file's old rows stay readable until its new ones are stored.
+        Only the ledger of the months that the files' ``file_ts`` span is read.
         """
-        load_id = F.lit(uuid.uuid4().hex)
-        self._note(files.select("source_file", load_id.alias("load_id")))
-        rows = reports.select(*SILVER_COLUMNS, load_id.alias("load_id"))
+        self._settle()
+        has_ledger = exists(self.spark, f"{self._ledger_path}/_SUCCESS")
+        if not has_ledger and exists(self.spark, self.path):
+            # A table that was written without a ledger gets one from its rows, this once.
+            stored = self._stored_rows().select("source_file", "file_ts").distinct()
+            self._enter(stored.withColumn("issue", F.lit(None).cast("long")), 0)
+        latest = F.max_by(F.struct("issue"), "load_no").alias("loaded")
+        known = self._ledger_around(files).groupBy("source_file").agg(latest)
+        return files.join(known, "source_file", "left").selectExpr(
+            *files.columns, "loaded IS NOT NULL AS held", "NOT issue <=> loaded.issue AS differs"
+        )
+
+    def replace_files(self, compared: DataFrame, reports: DataFrame) -> None:
+        """Make ``reports`` the only rows of the files that :meth:`compare` has just returned."""
+        load_no = self._last_load() + 1
+        noted = compared.select(empty_frame(self.spark, _FILES_SCHEMA).columns)
+        noted.write.parquet(self._step(load_no, "files"))
+        rows = reports.select(*SILVER_COLUMNS, F.lit(load_no).cast("long").alias("load_no"))
         write_silver(rows, self.path, self._layout_in_use())
+        make_folder(self.spark, self._step(load_no, "committed"))
+        self._settle()
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if load_no := self._unsettled_load():
+            of_load = rows["load_no"].eqNullSafe(load_no)
+            if exists(self.spark, self._step(load_no, "committed")):
+                files = self._files(load_no)
+                replaced = (rows["source_file"] == files["source_file"]) & ~of_load
+                rows = rows.join(files, replaced, "left_anti")
+            else:
+                rows = rows.where(~of_load)
+        return rows.select(*SILVER_COLUMNS)
 
-        others = self._unretracted(self._ledger("noted")).where(F.col("load_id") != load_id)
-        superseded = others.join(files, "source_file", "left_semi")
-        if not superseded.isEmpty():
-            append(superseded, self._ledger_path("retracted"))
+    def _settle(self) -> None:
+        """Finish the last load if it has committed, and undo it if not. Either can be repeated."""
+        if not (load_no := self._unsettled_load()):
+            return
+        of_load = F.col("load_no").eqNullSafe(load_no)
+        if exists(self.spark, self._step(load_no, "committed")):
+            files = self._files(load_no)
+            if not (reissued := files.where("held")).isEmpty():
+                rewrite_without(self._rows_of(reissued).where(~of_load), self.path)
+            self._enter(files, load_no)
+        else:
+            rewrite_without(self._stored_rows().where(of_load), self.path)
+        make_folder(self.spark, self._step(load_no, "settled"))
+
+    def _rows_of(self, files: DataFrame) -> DataFrame:
+        """The stored rows of some files. Parquet statistics skip the other snapshots."""
+        entries = self._ledger_around(files).join(files, "source_file", "left_semi")
+        in_span = within_span(self._stored_rows(), entries, "file_ts")
+        return in_span.join(files, "source_file", "left_semi")
 
-    def _note(self, loads: DataFrame) -> None:
-        if not exists(self.spark, f"{self._ledger_path('noted')}/_SUCCESS"):
-            # A table that was written without a ledger gets one from its rows, this once.
-            loads = loads.union(self._stored_rows().select(_LOADED_FILE).distinct())
-        append(loads, self._ledger_path("noted"))
+    def _stored_rows(self) -> DataFrame:
+        return read_partitioned(self.spark, self.path, _STORED_SCHEMA, with_files=True)
 
     def _layout_in_use(self) -> str:
         """A table keeps the layout it has; ``layout`` only decides for a new one."""
@@ -106,15 +165,38 @@ class SilverTable:
         found = (name for name in others if matches(self.spark, f"{self.path}/{name}=*"))
         return next(found, self.layout)
 
-    def _ledger_path(self, part: str) -> str:
-        return f"{self.path}/_loads/{part}"
+    def _last_load(self) -> int:
+        return max(map(int, children(self.spark, f"{self.path}/_loads/steps")), default=0)
 
-    def _ledger(self, part: str) -> DataFrame:
-        return read_journal(self.spark, self._ledger_path(part), _LEDGER_SCHEMA)
+    def _unsettled_load(self) -> int:
+        """The number of a load that is under way or has stopped, or else 0."""
+        load_no = self._last_load()
+        return 0 if exists(self.spark, self._step(load_no, "settled")) else load_no
 
-    def _unretracted(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._ledger("retracted"), _LOADED_FILE, "left_anti")
+    def _step(self, load_no: int, step: str) -> str:
+        return f"{self.path}/_loads/steps/{load_no}/{step}"
 
-    def _stored_rows(self) -> DataFrame:
-        rows = read_partitioned(self.spark, self.path, f"{SILVER_SCHEMA}, load_id string")
-        return rows.fillna({"load_id": ""})
+    def _files(self, load_no: int) -> DataFrame:
+        return read_journal(self.spark, self._step(load_no, "files"), _FILES_SCHEMA)
+
+    @property
+    def _ledger_path(self) -> str:
+        return f"{self.path}/_loads/ledger"
+
+    def _ledger_around(self, files: DataFrame) -> DataFrame:
+        ledger = read_journal(self.spark, self._ledger_path, _LEDGER_SCHEMA)
+        if not exists(self.spark, self._ledger_path):
+            return ledger
+        return within_span(ledger, files.withColumn("month", _month()), "month")
+
+    def _enter(self, files: DataFrame, load_no: int) -> None:
+        entries = files.select("source_file", "file_ts", "issue").withColumns(
+            {"load_no": F.lit(load_no).cast("long"), "month": _month()}
+        )
+        by_month = entries.hint("rebalance", F.col("month")).write.partitionBy("month")
+        marked = by_month.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        marked.mode("append").parquet(self._ledger_path)
+
+
+def _month() -> Column:
+    return F.substring(snapshot_key("source_file"), 1, 6)

@@ -3,27 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.sources.objects import empty_objects, scan_objects, stream_objects
+from wakeline.sources.objects import list_objects, stream_objects
 
 WORKBOOK_SUFFIX = ".xlsx"
 
 
-def empty_workbooks(spark: SparkSession, staging: str) -> DataFrame:
-    """The workbooks of zero bytes. Spark's file sources skip them, yet they must be reported."""
-    return (
-        empty_objects(spark, staging)
-        .where(F.col("source_file").endswith(WORKBOOK_SUFFIX))
-        .selectExpr("source_file", "0L AS size_bytes", "NULL AS modified_at", "X'' AS content")
-        .hint("rebalance")
-    )
-
-
 def scan_staged(spark: SparkSession, staging: str) -> DataFrame:
-    """Every workbook in staging and its sub-folders. An empty one has no ``modified_at``."""
-    workbooks = scan_objects(spark, staging, f"*{WORKBOOK_SUFFIX}")
-    return workbooks.unionByName(empty_workbooks(spark, staging))
+    """The listing of every workbook in staging and its sub-folders, empty ones too."""
+    return list_objects(spark, staging).where(F.col("source_file").endswith(WORKBOOK_SUFFIX))
 
 
 def stream_staged(spark: SparkSession, staging: str, **options: str) -> DataFrame:
-    """The workbooks that arrive in staging, but for empty ones, as a stream."""
+    """The listing of the workbooks that arrive in staging, as a stream."""
     return stream_objects(spark, staging, f"*{WORKBOOK_SUFFIX}", **options)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.sources.objects import scan_objects, write_lines, write_objects
+from wakeline.runtime import empty_frame, exists
+from wakeline.sources.objects import write_lines, write_objects
 
 
 def _list_name() -> Column:
@@ -12,9 +13,12 @@ def _list_name() -> Column:
 
 def read_url_lists(spark: SparkSession, folder: str) -> DataFrame:
     """``feed_id`` and ``urls``, the whole text, of every list that is not empty."""
-    feed_id = F.regexp_extract("source_file", r"\Afeed-(-?\d+)\.txt\z", 1).try_cast("bigint")
-    urls = F.col("content").cast("string")
-    return scan_objects(spark, folder).select(feed_id.alias("feed_id"), urls.alias("urls"))
+    if not exists(spark, folder):
+        return empty_frame(spark, "feed_id bigint, urls string")
+    feed_id = F.regexp_extract("_metadata.file_name", r"\Afeed-(-?\d+)\.txt\z", 1)
+    return spark.read.load(folder, "binaryFile").select(
+        feed_id.try_cast("bigint").alias("feed_id"), F.col("content").cast("string").alias("urls")
+    )
 
 
 def save_manifest(manifest: DataFrame, folder: str) -> None:

@@ -2,7 +2,7 @@
 
 import time
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from http.client import HTTPException
 from typing import Protocol
@@ -13,22 +13,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-OK = 200
+from wakeline.sources.objects import records, run_for_effect
+from wakeline.sources.request_log import OK, Recorder
+
 NOT_FOUND = 404
 
-RESPONSE_SCHEMA = (
-    "object_key string, url string, attempt int, status int, body binary, error string"
+_RESPONSE = pa.schema(
+    {
+        "object_key": pa.string(),
+        "url": pa.string(),
+        "attempt": pa.int32(),
+        "status": pa.int32(),
+        "body": pa.binary(),
+        "error": pa.string(),
+    }
 )
 
 
 class Site(Protocol):
     """A source of responses."""
 
-    def request(self, wanted: DataFrame, max_attempts: int) -> DataFrame:
+    def request(self, wanted: DataFrame, max_attempts: int, recorder: Recorder) -> None:
         """Request each ``url`` until it answers 200 or has had ``max_attempts`` requests in all.
 
-        ``wanted`` has ``object_key``, ``url`` and ``attempts``, the requests of earlier runs. The
-        result has one ``RESPONSE_SCHEMA`` row per request; no answer gives a null ``status``.
+        ``wanted`` has ``object_key``, ``url`` and ``attempts``, the requests of earlier runs. Tasks
+        hand ``recorder`` the key, URL, ``attempt``, ``status``, ``body`` and ``error`` of each
+        request; no answer gives a null ``status``.
         """
 
 
@@ -52,34 +62,29 @@ class LiveSite:
     backoff_seconds: float = 1
     get: Callable[[str, float], tuple[int, bytes | None]] = http_get
 
-    def request(self, wanted: DataFrame, max_attempts: int) -> DataFrame:
+    def request(self, wanted: DataFrame, max_attempts: int, recorder: Recorder) -> None:
         def fetch(batches):
-            for batch in batches:
-                for row in batch.to_pylist():
-                    yield from self._try_url(max_attempts=max_attempts, **row)
+            for row in records(batches):
+                self._try_url(recorder, max_attempts, **row)
+            return iter(())
 
         queue = wanted.select("object_key", "url", "attempts")
-        return queue.repartition(self.max_concurrent, "url").mapInArrow(fetch, RESPONSE_SCHEMA)
+        dealt = queue.repartition(self.max_concurrent, "url")
+        run_for_effect(dealt.mapInArrow(fetch, "url string"))
 
     def _try_url(
-        self, object_key: str, url: str, attempts: int, max_attempts: int
-    ) -> Iterator[pa.RecordBatch]:
+        self, recorder: Recorder, max_attempts: int, object_key: str, url: str, attempts: int
+    ) -> None:
         for attempt in range(attempts + 1, max_attempts + 1):
+            if recorder.is_done(object_key, url, attempt):
+                continue
             status = body = error = None
             try:
                 status, body = self.get(url, self.timeout_seconds)
             except (OSError, HTTPException, ValueError) as failure:
                 error = f"{type(failure).__name__}: {failure}"
-            yield pa.record_batch(
-                {
-                    "object_key": pa.array([object_key], pa.string()),
-                    "url": pa.array([url], pa.string()),
-                    "attempt": pa.array([attempt], pa.int32()),
-                    "status": pa.array([status], pa.int32()),
-                    "body": pa.array([body], pa.binary()),
-                    "error": pa.array([error], pa.string()),
-                }
-            )
+            response = (object_key, url, attempt, status, body, error)
+            recorder.record(pa.record_batch([[value] for value in response], schema=_RESPONSE))
             if status == OK or attempt == max_attempts:
                 return
             time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
@@ -91,7 +96,15 @@ class RecordedSite:
 
     responses: DataFrame
 
-    def request(self, wanted: DataFrame, max_attempts: int) -> DataFrame:
+    def request(self, wanted: DataFrame, max_attempts: int, recorder: Recorder) -> None:
+        def replay(batches):
+            for batch in batches:
+                recorder.record(batch)
+            return iter(())
+
+        run_for_effect(self._answers(wanted, max_attempts).mapInArrow(replay, "url string"))
+
+    def _answers(self, wanted: DataFrame, max_attempts: int) -> DataFrame:
         attempt = F.explode(F.sequence(F.col("attempts") + 1, F.lit(max_attempts)))
         status = F.col("status")
         success = F.when(status == OK, F.col("attempt"))
@@ -103,5 +116,5 @@ class RecordedSite:
             .withColumn("last_attempt", F.coalesce(first_success, F.lit(max_attempts)))
             .where("attempt <= last_attempt")
             .withColumn("error", F.when(status.isNull(), "timed out"))
-            .select("object_key", "url", "attempt", "status", "body", "error")
+            .select(_RESPONSE.names)
         )

@@ -6,6 +6,7 @@ import posixpath
 import re
 from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import ZipFile
@@ -14,18 +15,26 @@ from zipfile import ZipFile
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
-# A few bytes can describe more than an executor holds. Such a file is refused as unreadable; a
-# full sheet of leaderboard rows stays within both bounds.
-MAX_CELLS = 32 * MAX_ROWS
-MAX_PART_BYTES = 2 << 30
-
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
-Grid = list[list[str | None]]
+
+class Sheet(NamedTuple):
+    """The non-empty values by row and column, and the extent from A1 that holds them.
+
+    A few bytes can describe a huge rectangle, so it is only ever spelt out one row at a time.
+    """
+
+    filled: dict[int, dict[int, str]]
+    height: int
+    width: int
+
+    def rows(self) -> Iterator[list[str | None]]:
+        columns = range(self.width)
+        return (list(map(self.filled.get(at, {}).get, columns)) for at in range(self.height))
 
 
-def first_sheet(content: bytes) -> Grid:
-    """The rectangle from A1 to the last row and column with a value. Raises if unreadable."""
+def first_sheet(content: bytes) -> Sheet:
+    """The first sheet in tab order, of any size. Raises if the workbook is unreadable."""
     with ZipFile(io.BytesIO(content)) as archive:
         book = _target(_relations(archive, ""), "officeDocument") or "xl/workbook.xml"
         parts = _relations(archive, book)
@@ -34,15 +43,12 @@ def first_sheet(content: bytes) -> Grid:
         table = _target(parts, "sharedStrings") or "xl/sharedStrings.xml"
         listed = _elements(archive, table, "si") if table in archive.namelist() else ()
         shared = [_string(item) for item in listed]
-        return _rectangle(_filled_rows(_elements(archive, parts[link][1], "row"), shared))
+        return _with_extent(_filled_rows(_elements(archive, parts[link][1], "row"), shared))
 
 
 def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
     """The ``tag`` elements of an XML part. A large part is streamed instead of built as a tree."""
-    size = archive.getinfo(part).file_size
-    if size > MAX_PART_BYTES:
-        raise ValueError(f"{part} unpacks to {size} bytes")
-    if size < 1 << 22:
+    if archive.getinfo(part).file_size < 1 << 22:
         root = ElementTree.fromstring(archive.read(part))
         yield from root.iter(_namespace(root) + tag)
         return
@@ -127,10 +133,8 @@ def _filled_rows(rows: Iterator[Element], shared: list[str]) -> dict[int, dict[i
     return filled
 
 
-def _rectangle(filled: dict[int, dict[int, str]]) -> Grid:
-    if not filled:
-        return []
-    height, width = max(filled) + 1, max(map(max, filled.values())) + 1
-    if height > MAX_ROWS or width > MAX_COLUMNS or height * width > MAX_CELLS:
-        raise ValueError(f"the sheet spans {height} rows by {width} columns")
-    return [list(map(filled.get(row_idx, {}).get, range(width))) for row_idx in range(height)]
+def _with_extent(filled: dict[int, dict[int, str]]) -> Sheet:
+    height, width = max(filled, default=-1) + 1, max(map(max, filled.values()), default=-1) + 1
+    if height > MAX_ROWS or width > MAX_COLUMNS:
+        raise ValueError(f"a sheet has no cell in row {height} and column {width}")
+    return Sheet(filled, height, width)

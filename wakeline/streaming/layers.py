@@ -1,4 +1,8 @@
-"""The two hand-offs between layers as streams, which remember files instead of a waterline."""
+"""The two hand-offs between layers as streams, which remember files instead of a waterline.
+
+A stream carries only the listing of the files that arrive; each batch then reads its own. Spark's
+file source never sees empty or hidden files, so those are dealt with once, as a stream starts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,16 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.keys import START_MARK
 from wakeline.operators.layout import STANDARD_FORMAT, SheetFormat
-from wakeline.plans.convert import publish_workbooks
+from wakeline.plans.convert import convert_listed, publish_workbooks
 from wakeline.plans.increment import from_files
 from wakeline.plans.load import DEFAULT_OPTIONS, LoadOptions, store_increment
-from wakeline.runtime import make_folder
-from wakeline.sources.bronze import stream_bronze
-from wakeline.sources.staging import empty_workbooks, stream_staged
+from wakeline.runtime import make_folder, materialize, scratch_scope
+from wakeline.sources.bronze import scan_bronze
+from wakeline.sources.objects import stream_objects, unseen_by_streams
+from wakeline.sources.staging import scan_staged, stream_staged
 from wakeline.streaming.sinks import start
 
-# By default the file source ignores a file that is dated a week before the newest one it has seen.
-_NO_AGE_LIMIT = {"maxFileAge": "36500d"}
+DEFAULT_BATCH_BYTES = 8 << 30
+
+
+def _source_options(batch_bytes: int) -> dict[str, str]:
+    # By default the file source ignores a file that is dated a week before the newest one.
+    return {"maxFileAge": "36500d", "maxBytesPerTrigger": str(batch_bytes)}
 
 
 def stream_to_bronze(
@@ -26,19 +35,22 @@ def stream_to_bronze(
     *,
     form: SheetFormat = STANDARD_FORMAT,
     every: str | None = None,
-    **source_options: str,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> StreamingQuery:
     """Convert each workbook once, as it lands in staging. A replayed batch rewrites its CSV files.
 
-    ``source_options`` go to Spark's file source, for instance ``maxBytesPerTrigger``.
+    A backlog is drained in batches of about ``batch_bytes``.
     """
 
-    def convert(workbooks: DataFrame, _batch_id: int) -> None:
-        unseen = empty_workbooks(workbooks.sparkSession, staging)
-        publish_workbooks(workbooks.unionByName(unseen), bronze, state, form)
+    def convert(listed: DataFrame, _batch_id: int) -> None:
+        publish_workbooks(materialize(listed), staging, bronze, state, form)
 
     make_folder(spark, staging)
-    arrivals = stream_staged(spark, staging, **{**_NO_AGE_LIMIT, **source_options})
+    with scratch_scope(spark):
+        unseen = materialize(unseen_by_streams(scan_staged(spark, staging)))
+        if not unseen.isEmpty():
+            convert_listed(unseen, staging, bronze, state, form)
+    arrivals = stream_staged(spark, staging, **_source_options(batch_bytes))
     return start(arrivals, convert, f"{state}/checkpoints/to_bronze", every)
 
 
@@ -50,21 +62,21 @@ def stream_to_silver(
     options: LoadOptions = DEFAULT_OPTIONS,
     *,
     every: str | None = None,
-    **source_options: str,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> StreamingQuery:
-    """Load each bronze CSV file once, however late it comes. A replayed batch replaces its files.
+    """Load each bronze CSV file once, however late it comes. A replayed batch adds nothing.
 
-    ``source_options`` go to Spark's file source, for instance ``maxBytesPerTrigger``.
+    A backlog is drained in batches of about ``batch_bytes``.
     """
 
-    def load(files: DataFrame, _batch_id: int) -> None:
-        files.persist()
-        try:
-            increment = from_files(files, bronze, options.races, START_MARK, F.isnotnull("file_ts"))
-            store_increment(increment, silver, state, options)
-        finally:
-            files.unpersist()
+    def load(listed: DataFrame, _batch_id: int | None = None) -> None:
+        increment = from_files(listed, bronze, options.races, START_MARK, F.isnotnull("file_ts"))
+        store_increment(increment, silver, state, options)
 
     make_folder(spark, bronze)
-    arrivals = stream_bronze(spark, bronze, **{**_NO_AGE_LIMIT, **source_options})
+    with scratch_scope(spark):
+        unseen = materialize(unseen_by_streams(scan_bronze(spark, bronze)))
+        if not unseen.isEmpty():
+            load(unseen)
+    arrivals = stream_objects(spark, bronze, **_source_options(batch_bytes))
     return start(arrivals, load, f"{state}/checkpoints/to_silver", every)

@@ -7,11 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.functions.clock import hours_between
 from wakeline.functions.parsing import finite
 from wakeline.operators.ordered import GroupOrder, greatest, per_group, tally, total
+from wakeline.operators.spans import within_span
 from wakeline.operators.typed import with_snapshot_key, with_typed
-from wakeline.runtime import materialize
-from wakeline.schemas import BOAT, LINE, silver_schema
+from wakeline.runtime import exists, materialize
+from wakeline.schemas import BOAT, LINE, ddl, silver_schema
+from wakeline.sources.journal import read_journal
 from wakeline.sources.keyed import KeyedTable
-from wakeline.streaming.sinks import start_upserts
+from wakeline.sources.silver import with_partition
+from wakeline.streaming.sinks import start, start_upserts
 
 SESSION_GAP_HOURS = 8
 
@@ -91,21 +94,40 @@ class ReportingSessions:
     def follow(self, silver: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the table current from a stream of silver rows.
 
-        Spark's session windows emit only behind a watermark or as a whole table. So the stream
-        just drops the times it has seen, and each batch merges the new ones into the sessions of
-        the boats that they belong to.
+        Spark's session windows emit only behind a watermark or as a whole table, and late rows
+        must count. So the stream keeps no state: each batch looks its times up in a stored table
+        of those seen, and merges the new ones into the sessions of their boats.
         """
+
+        def merge(times: DataFrame, batch_id: int) -> None:
+            if batch_id > self._table.revision():
+                self._table.upsert(self._merged(self._unseen(times, batch_id)), batch_id)
+
         times = silver.where("sail != '' AND report_time IS NOT NULL").select(*BOAT, "report_time")
-        return start_upserts(times.dropDuplicates(), self._table, every, self._merged)
+        return start(times, merge, f"{self._table.path}/_checkpoint", every)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _unseen(self, times: DataFrame, batch_id: int) -> DataFrame:
+        """The times that no earlier batch had, which are noted as seen by this one.
+
+        Only the stored times within the batch's span of races and days are read.
+        """
+        path, month = f"{self._table.path}/_seen/times", "report_month"
+        new = materialize(with_partition(times.distinct(), month))
+        if exists(new.sparkSession, path):
+            seen = read_journal(new.sparkSession, path, f"batch_id bigint, {ddl(new)}")
+            earlier = within_span(seen, new, "race_id", "report_time", month)
+            earlier = earlier.where(F.col("batch_id") < batch_id)
+            new = materialize(new.join(earlier, new.columns, "left_anti"))
+        noted = new.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        noted.write.mode("append").partitionBy(month).parquet(path)
+        return new
+
     def _merged(self, new_times: DataFrame) -> DataFrame:
-        points = materialize(
-            new_times.selectExpr(
-                *BOAT, "report_time AS first_time", "report_time AS last_time", "1L AS reports"
-            )
+        points = new_times.selectExpr(
+            *BOAT, "report_time AS first_time", "report_time AS last_time", "1L AS reports"
         )
         spans = points.unionByName(self.read().join(points, BOAT, "left_semi"))
         return per_group(spans, BOAT, self._sessions)
