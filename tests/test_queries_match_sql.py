@@ -14,7 +14,13 @@ SPLITTING = {
     "racing_table": 12,
     "audit_published_figures": 20,
     "boat_name_history": 25,
+    "boat_summary": 25,
+    "rolling_speed": 25,
     "stall_episodes": 25,
+    "frozen_reports": 25,
+    "position_spikes": 25,
+    "line_crossings": 25,
+    "silver_to_gold": 25,
     "track_legs": 25,
     "resample_tracks": 25,
     "race_standings": 25,

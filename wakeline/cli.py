@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators.manifest import DEFAULT_STEP_HOURS
 from wakeline.operators.races import DEFAULT_RACE, races_by_feed, single_race
-from wakeline.plans import convert, download, load, upkeep
+from wakeline.plans import convert, download, inventory, load, publish, upkeep
+from wakeline.plans.curate import CuratedReports
 from wakeline.plans.lake import Lake, site_to_silver
 from wakeline.queries.catalog import all_queries
 from wakeline.sources.silver import DEFAULT_LAYOUT, LAYOUTS, SilverTable
 from wakeline.sources.tables import TABLE_SCHEMAS
 from wakeline.sources.web import LiveSite
-from wakeline.streaming.layers import stream_to_bronze, stream_to_silver
+from wakeline.streaming.layers import DEFAULT_BATCH_BYTES, stream_to_bronze, stream_to_silver
 from wakeline.streaming.live import LiveLeaderboard, ReportingSessions
 
 Arguments = argparse.Namespace
 
 _LIVE_TABLES = {"leaderboard": LiveLeaderboard, "sessions": ReportingSessions}
+_NAMES_HELP = "text file of names with more than two words"
 _EVERY_HELP = "keep streaming, with a trigger such as '5 minutes'"
 
 
@@ -33,15 +35,23 @@ def _site(args: Arguments) -> LiveSite:
     return LiveSite(timeout_seconds=args.timeout, max_concurrent=args.max_concurrent)
 
 
+def _long_names(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    return spark.read.text(args.long_names).toDF("sailor") if args.long_names else None
+
+
 def _load_options(spark: SparkSession, args: Arguments) -> load.LoadOptions:
     return load.LoadOptions(
         races=races_by_feed(_feeds(spark, args)) if args.feeds else single_race,
-        long_names=spark.read.text(args.long_names).toDF("sailor") if args.long_names else None,
+        long_names=_long_names(spark, args),
         layout=args.layout,
         gold=args.lake.gold if args.gold else None,
     )
 
 
+def _pacing(args: Arguments) -> dict:
+    return {"every": args.every, "batch_bytes": args.batch_bytes}
+
+
 def _download(spark: SparkSession, args: Arguments) -> None:
     """Fetch the pending leaderboards into staging."""
     standing = download.download_snapshots(
@@ -54,7 +64,7 @@ def _convert(spark: SparkSession, args: Arguments) -> None:
     """Turn staged workbooks into bronze CSV files."""
     places = (args.lake.staging, args.lake.bronze, args.lake.state)
     if args.stream or args.every:
-        stream_to_bronze(spark, *places, every=args.every).awaitTermination()
+        stream_to_bronze(spark, *places, **_pacing(args)).awaitTermination()
     else:
         receipts = convert.workbooks_to_bronze(spark, *places, again=args.again)
         receipts.groupBy("verdict").count().show()
@@ -65,7 +75,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     places = (args.lake.bronze, args.lake.silver, args.lake.state)
     options = _load_options(spark, args)
     if args.stream or args.every:
-        stream_to_silver(spark, *places, options, every=args.every).awaitTermination()
+        stream_to_silver(spark, *places, options, **_pacing(args)).awaitTermination()
     else:
         files = load.incremental_load(spark, *places, args.waterline, options)
         print(f"Loaded {files.count()} files.")
@@ -101,6 +111,27 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     upkeep.export_leaderboard(SilverTable(spark, args.lake.silver).read(), args.target)
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Deliver a table of bronze rows into a plain Parquet table for outside readers."""
+    delivery = spark.read.schema(TABLE_SCHEMAS["bronze_rows"]).parquet(args.delivery)
+    times = publish.refresh_published(
+        delivery, args.table, args.lake.state, _long_names(spark, args)
+    )
+    print(f"Touched {times.count()} report times.")
+
+
+def _curate(spark: SparkSession, args: Arguments) -> None:
+    """Build cleaned, ranked reports and a dimension of boats in the gold folder."""
+    CuratedReports(spark, args.lake.gold).build(SilverTable(spark, args.lake.silver).read())
+
+
+def _catalogue(spark: SparkSession, args: Arguments) -> None:
+    """Bring the catalogue of all objects in staging and bronze up to date."""
+    lake = args.lake
+    objects = inventory.catalogue_lake(spark, lake.staging, lake.bronze, lake.catalogue)
+    objects.groupBy("layer").count().show()
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a dataset folder."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -120,7 +151,7 @@ def _add_download_options(job: argparse.ArgumentParser) -> None:
 
 
 def _add_load_options(job: argparse.ArgumentParser) -> None:
-    job.add_argument("--long-names", help="text file of names with more than two words")
+    job.add_argument("--long-names", help=_NAMES_HELP)
     job.add_argument("--layout", choices=LAYOUTS, default=DEFAULT_LAYOUT)
     job.add_argument("--gold", action="store_true", help="keep the gold tables current too")
 
@@ -130,6 +161,7 @@ def _add_modes(job: argparse.ArgumentParser, batch_option: str, **details: str)
     mode.add_argument(batch_option, **details)
     mode.add_argument("--stream", action="store_true", help="take each unseen file, then stop")
     mode.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
+    job.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="for streams")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -168,6 +200,14 @@ def _parser() -> argparse.ArgumentParser:
     for job in (compact, export):
         job.add_argument("target", help="a location that does not exist yet")
 
+    publishing = command(_publish)
+    publishing.add_argument("delivery", help="Parquet table of bronze rows")
+    publishing.add_argument("table", help="the published table's location")
+    publishing.add_argument("--long-names", help=_NAMES_HELP)
+
+    command(_curate)
+    command(_catalogue)
+
     query = command(_query, on_lake=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="folder with a Parquet table for each stage")

@@ -128,7 +128,13 @@ def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def repair_report_times(silver: DataFrame, zone: str = RACE_TIME_ZONE) -> DataFrame:
-    """Per line: the report time moved to the day nearest its snapshot, and that time in UTC.
+    """Per line: the report time moved to the day nearest its snapshot, and that time in UTC."""
+    repaired = with_repaired_time(distinct_lines(silver, "file_ts", "report_time"), zone)
+    return repaired.select(*LINE, "day_shift", "local_time", "utc_time")
+
+
+def with_repaired_time(reports: DataFrame, zone: str = RACE_TIME_ZONE) -> DataFrame:
+    """Add the ``day_shift`` that brings a report nearest its snapshot, and the times it gives.
 
     Silver joins the file's date to the report's time of day, which is a day off when the two lie
     on different sides of midnight. A time that occurs twice in autumn takes the earlier instant.
@@ -137,12 +143,11 @@ def repair_report_times(silver: DataFrame, zone: str = RACE_TIME_ZONE) -> DataFr
     day_shift = F.when(lead > 12, -1).when(lead < -12, 1).when(lead.isNotNull(), 0)
     report_time = F.col("report_time")
     return (
-        distinct_lines(silver, "file_ts", "report_time")
-        .withColumn("lead_hours", hours_between(key_to_time(F.col("file_ts")), report_time))
+        reports.withColumn("lead_hours", hours_between(key_to_time(F.col("file_ts")), report_time))
         .withColumn("day_shift", day_shift)
         .withColumn("local_time", add_hours(report_time, F.col("day_shift") * 24))
         .withColumn("utc_time", F.convert_timezone(F.lit(zone), F.lit("UTC"), "local_time"))
-        .select(*LINE, "day_shift", "local_time", "utc_time")
+        .drop("lead_hours")
     )
 
 

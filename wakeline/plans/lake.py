@@ -33,6 +33,10 @@ class Lake:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
+    @property
+    def catalogue(self) -> str:
+        return f"{self.root}/catalogue"
+
     @property
     def state(self) -> str:
         return f"{self.root}/state"

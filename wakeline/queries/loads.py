@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators.races import races_by_name
-from wakeline.operators.typed import with_snapshot_key, with_typed
-from wakeline.operators.waterlines import after_waterline, current_waterlines
-from wakeline.plans import load, upkeep
+from wakeline.operators.typed import with_typed
+from wakeline.operators.waterlines import current_waterlines, is_new
+from wakeline.plans import load, publish, upkeep
 from wakeline.plans.gold import DailySummary, LatestPositions
+from wakeline.plans.increment import from_table
 from wakeline.queries.shared_sql import ON_GLOBE, TYPED_ROWS, VALUE_LIST, WATERLINE, typed
 from wakeline.queries.working_copy import working_lake
-from wakeline.runtime import materialize, scratch_folder, spread
+from wakeline.runtime import materialize, scratch_folder
 from wakeline.schemas import (
     BRONZE_COLUMNS,
     LINEAGE_COLUMNS,
@@ -18,7 +19,7 @@ from wakeline.schemas import (
     VALUE_COLUMNS,
 )
 from wakeline.sources.bronze import read_bronze
-from wakeline.sources.silver import SilverTable
+from wakeline.sources.silver import SilverTable, write_silver
 from wakeline.sources.tables import read_table, table_path
 from wakeline.streaming.layers import stream_to_silver
 
@@ -31,8 +32,8 @@ def _options(spark: SparkSession, data_dir: str, **options) -> load.LoadOptions:
 
 def _typed_increment(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
     marks = current_waterlines(read_table(spark, data_dir, "waterlines"))
-    rows = with_snapshot_key(spread(read_table(spark, data_dir, "bronze_rows")))
-    new = with_typed(after_waterline(rows, marks), *values)
+    increment = from_table(read_table(spark, data_dir, "bronze_rows"), marks, is_new())
+    new = with_typed(increment.read(increment.files), *values)
     return materialize(new.select(*LINEAGE_COLUMNS, *values))
 
 
@@ -162,6 +163,27 @@ _PUBLISHED_LIST = ", ".join(f'{n} AS "{PUBLISHED_TITLES.get(n, n)}"' for n in VA
 EXPORT_LEADERBOARD_SQL = f"SELECT {_PUBLISHED_LIST} FROM (SELECT DISTINCT * FROM silver_reports)"
 
 
+def refresh_published_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver as plain Parquet, then deliver all of bronze into it, file by file."""
+    lake = working_lake(spark, data_dir)
+    lines = upkeep.without_copies(read_table(spark, data_dir, "silver_reports"))
+    write_silver(lines.drop("copies"), lake.silver)
+    bronze, long_names = (read_table(spark, data_dir, n) for n in ("bronze_rows", "long_names"))
+    touched = publish.refresh_published(bronze, lake.silver, lake.state, long_names)
+    return publish.read_published(touched, lake.silver)
+
+
+REFRESH_PUBLISHED_SILVER_SQL = f"""
+WITH delivery AS ({REBUILD_SILVER_SQL}),
+earlier AS (
+    SELECT DISTINCT {_SILVER_LIST}, source_file IN (SELECT source_file FROM delivery) AS replaced
+    FROM silver_reports),
+times AS (SELECT report_time FROM delivery UNION SELECT report_time FROM earlier WHERE replaced)
+SELECT *, EXISTS (FROM times t WHERE t.report_time IS NOT DISTINCT FROM p.report_time) AS touched
+FROM (FROM delivery UNION ALL SELECT {_SILVER_LIST} FROM earlier WHERE NOT replaced) p
+"""
+
+
 def upsert_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each boat's latest position from silver, then merge the new bronze rows into it."""
     positions = LatestPositions(spark, scratch_folder(spark))
