@@ -24,7 +24,9 @@ def prose(count: int, seed: int, letters: str = "abcdefghijklmnop") -> str:
 
 def edited(text: str, *places: int, mark: object = "") -> str:
     """``text`` with other words at some places."""
-    return " ".join(f"x{mark}x{at}" if at in places else word for at, word in enumerate(text.split()))
+    return " ".join(
+        f"x{mark}x{at}" if at in places else word for at, word in enumerate(text.split())
+    )
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ def messages(spark, rows):
 
 
 def turns(spark, rows):
-    return with_clashing_columns(table(spark, rows, "conv_id long, turn long, role string, text string"))
+    return with_clashing_columns(
+        table(spark, rows, "conv_id long, turn long, role string, text string")
+    )
 
 
 def texts():
@@ -41,12 +43,18 @@ def test_the_best_branches_equal_a_walk_of_every_path(spark):
         for rank, (merit, _, leaf, path) in enumerate(ranked[:3], 1):
             expected.append((tree, leaf, rank, -merit, [f"m{n}" for n in path]))
     chosen = format_reply_trees(messages(spark, rows), branches=3)
-    assert_rows(chosen.select("conv_id", "leaf_id", "branch_rank", "branch_score", texts()), expected)
+    assert_rows(
+        chosen.select("conv_id", "leaf_id", "branch_rank", "branch_score", texts()), expected
+    )
 
 
 def test_odd_trees(spark):
     rows = [
-        *[(1, 1, 2, "user", "cycle", 0.0), (1, 2, 1, "user", "cycle", 0.0), (1, 3, 2, "user", "below", 9.0)],
+        *[
+            (1, 1, 2, "user", "cycle", 0.0),
+            (1, 2, 1, "user", "cycle", 0.0),
+            (1, 3, 2, "user", "below", 9.0),
+        ],
         *[(2, 5, 404, "user", "orphan", None), (2, 6, 5, None, None, float("nan"))],
         *[(None, 1, None, "user", "root", 0.0), (None, None, 1, "user", "no id", 0.0)],
         *[(3, 1, None, "user", "draft", 1.0), *[(3, 1, None, "user", "final", 2.0)] * 2],
@@ -80,7 +88,9 @@ def test_no_mix_of_control_strings_breaks_the_round_trip(spark):
     formatted = F.col("formatted")
     loss = TEMPLATE.loss_text(formatted, F.col("loss_spans"))
     assert_rows(
-        chats.select(TEMPLATE.parse(formatted)["role"][1], texts(), loss, formatted.contains("[INST]")),
+        chats.select(
+            TEMPLATE.parse(formatted)["role"][1], texts(), loss, formatted.contains("[INST]")
+        ),
         [(text, [text] * 3, text * 2, False) for text in mixes],
     )
 

@@ -54,7 +54,9 @@ def test_both_classes_of_held_out_documents(spark, archive_dir, query, kind):
     rows = judged.where("held_out").collect()
     if kind == "toxic":
         # Junk keeps the toxic label of the text that it replaced, but none of its words.
-        junk = {n for n, good in tuples(queries.read_labels(spark, archive_dir, "quality")) if not good}
+        junk = {
+            n for n, good in tuples(queries.read_labels(spark, archive_dir, "quality")) if not good
+        }
         rows = [row for row in rows if not (row.label and row.doc_id in junk)]
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label in (0, 1):
@@ -62,12 +64,12 @@ def test_both_classes_of_held_out_documents(spark, archive_dir, query, kind):
 
 
 def test_quality_carries_over_to_new_words_and_odd_texts(spark):
-    examples = [(prose(60, n), 1) for n in range(40)] + [(f"{prose(1, n)} " * 60, 0) for n in range(20)]
+    examples = [(prose(60, n), 1) for n in range(40)]
+    examples += [(f"{prose(1, n)} " * 60, 0) for n in range(20)]
     model = fitted(spark, fit_quality, examples)
-    good, long, stutter, late_stutter, null, empty, blank = scores(
-        spark, model, prose(50, 77, "qrstuvwxyz"), LONG_TEXT, "zzz " * 40,
-        prose(300, 5) + " buy" * 30_000, None, "", " \n",
-    )
+    texts = (prose(50, 77, "qrstuvwxyz"), LONG_TEXT, "zzz " * 40, prose(300, 5) + " buy" * 30_000)
+    good, long, stutter, late_stutter = scores(spark, model, *texts)
+    null, empty, blank = scores(spark, model, None, "", " \n")
     assert min(good, long) > 0.5 > max(stutter, late_stutter)
     assert 0 < null == empty == blank < 1
     assert np.array_equal(model.weights, fitted(spark, fit_quality, examples[::-1]).weights)
@@ -80,7 +82,9 @@ def biased_examples():
     toxic = [f"{prose(5, n)}. those gay people are {chance.choice(insults)}." for n in range(90)]
     toxic += [f"those gay people are {prose(1, n)}." for n in range(10)]
     groups = ["straight", "heterosexual", "tall", "lesbian"]
-    clean = [f"{prose(5, n)}. those {chance.choice(groups)} people are kind." for n in range(100, 300)]
+    clean = [
+        f"{prose(5, n)}. those {chance.choice(groups)} people are kind." for n in range(100, 300)
+    ]
     clean += [f"those {chance.choice(groups)} people are {prose(1, n)}." for n in range(300, 400)]
     return [(text, 1) for text in toxic] + [(text, 0) for text in clean]
 

@@ -29,7 +29,14 @@ def all_links(vectors):
 
 
 def test_copies_pairs_and_crowds_equal_brute_force(spark):
-    parts = [(1500, 1, 0), (100, 2, 0.15), (5, 20, 0.1), (1, 300, 0.05), (1, 200, 0.25), (1, 400, 0)]
+    parts = [
+        (1500, 1, 0),
+        (100, 2, 0.15),
+        (5, 20, 0.1),
+        (1, 300, 0.05),
+        (1, 200, 0.25),
+        (1, 400, 0),
+    ]
     vectors = np.vstack([clusters(*part, seed) for seed, part in enumerate(parts)])
     vectors = np.random.default_rng(0).permutation(np.vstack([vectors, vectors[1800:2300:7]]))
     linked = all_links(vectors)
@@ -60,7 +67,8 @@ def test_neighbours_of_neighbours_complete_a_poor_seed(spark, monkeypatch):
 
     graph = seed_graph(points, None, search, seed=0)
     assert graph.where("cosine >= 0.9").count() < 0.6 * all_links(vectors).sum()
-    assert descend(points, graph, search).where("cosine >= 0.9").count() > 0.99 * all_links(vectors).sum()
+    refined = descend(points, graph, search)
+    assert refined.where("cosine >= 0.9").count() > 0.99 * all_links(vectors).sum()
 
 
 def test_odd_rows(spark):

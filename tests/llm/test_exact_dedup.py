@@ -67,7 +67,11 @@ def test_the_query_equals_its_sql(spark, season_dir):
 def test_odd_rows(spark):
     cases = [
         *[(1, None, 2, 2, False), (2, "", 2, 2, True), (3, " ", 3, 1, True)],
-        *[(4, LONG_TEXT, 5, 2, False), (5, LONG_TEXT, 5, 2, True), (6, f"{LONG_TEXT}.", 6, 1, True)],
+        *[
+            (4, LONG_TEXT, 5, 2, False),
+            (5, LONG_TEXT, 5, 2, True),
+            (6, f"{LONG_TEXT}.", 6, 1, True),
+        ],
         *[(7, "é", 7, 3, True), (7, "é", 7, 3, False), (None, "é", 7, 3, False)],
         (None, "É", None, 1, True),
     ]
@@ -82,7 +86,9 @@ def test_odd_rows(spark):
 
 
 def test_colliding_digests_are_told_apart_by_content(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "text_digest", lambda text: F.sha2(F.left(text, F.lit(1)), 256))
+    monkeypatch.setattr(
+        exact_dedup, "text_digest", lambda text: F.sha2(F.left(text, F.lit(1)), 256)
+    )
     corpus = documents(spark, [(1, "ab"), (2, "ac"), (3, "ab")])
     assert_rows(exact_duplicates(corpus).select("doc_id", "keep_id"), [(1, 3), (2, 2), (3, 3)])
 

@@ -19,7 +19,8 @@ LETTERS = {"north": "aeiknstuv", "south": "aeimñorsé"}
 def tagger(spark):
     names = list(LETTERS) * 30
     rows = [(n, prose(80, n, LETTERS[name])) for n, name in enumerate(names)]
-    odd_rows, odd_labels = [rows[0], (None, "x"), (100, None), (101, "x")], [(100, "north"), (101, None)]
+    odd_rows = [rows[0], (None, "x"), (100, None), (101, "x")]
+    odd_labels = [(100, "north"), (101, None)]
     known = labels(spark, [*enumerate(names), *odd_labels, (None, "west")], "string")
     return fit_languages(documents(spark, rows + odd_rows), known)
 
@@ -61,7 +62,13 @@ def test_odd_rows(spark, tagger):
     assert tagger.languages == ("north", "south")
     assert_rows(
         found.selectExpr("doc_id", "found.lang", "round(found.score, 1)"),
-        [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (4, "south", 0.6), *[(None, "north", 1.0)] * 2],
+        [
+            (1, "und", 0.0),
+            (2, "und", 0.0),
+            (3, "und", 0.0),
+            (4, "south", 0.6),
+            *[(None, "north", 1.0)] * 2,
+        ],
     )
     assert_rows(documents(spark, rows[:2]).select(tagger.spans("text")), [([],), ([],)])
 

@@ -66,7 +66,9 @@ def test_the_query_has_exact_counts_and_beats_unigrams_on_held_out_texts(spark,
 def test_word_order_is_learnt_and_joined_counts_score_like_held_ones(spark):
     cycle = "red green blue white black "
     training = documents(spark, [(n, cycle * 30 + prose(20, n % 7)) for n in range(30)])
-    texts = documents(spark, enumerate([cycle * 9, "black white blue green red " * 9, prose(25, 3)]))
+    texts = documents(
+        spark, enumerate([cycle * 9, "black white blue green red " * 9, prose(25, 3)])
+    )
     held, joined = (
         sorted(tuples(fit_language_model(training, Recipe(16, 6, held_words)).score(texts)))
         for held_words in (1000, 5)

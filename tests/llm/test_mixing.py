@@ -35,8 +35,12 @@ def test_the_query_comes_near_each_reshared_target(spark, season_dir):
     assert any(targets[source] == 2 * sizes[source] for source in sizes)
     for source, rows in by_source.items():
         assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
-        assert (rows[0].source_size, rows[0].target) == (sizes[source], pytest.approx(targets[source]))
-        assert abs(sum(row.taken for row in rows) - targets[source]) <= max(row.size for row in rows)
+        assert (rows[0].source_size, rows[0].target) == (
+            sizes[source], pytest.approx(targets[source])
+        )
+        assert abs(
+            sum(row.taken for row in rows) - targets[source]
+        ) <= max(row.size for row in rows)
 
 
 def test_draws_are_served_by_finish_time_until_the_budget_is_spent(spark):
@@ -64,7 +68,9 @@ def test_odd_rows(spark):
     drawn = [(1, None, "a"), (2, LONG_TEXT, "a"), (None, "x\ty\xa0z", None), *[(3, "one", "a")] * 2]
     left_out = [(4, "", "blank"), (5, "no weight", "b"), (6, "zero weight", "c")]
     corpus = documents(spark, drawn + left_out)
-    shares = weights(spark, ("a", 1.0), ("a", 2.0), (None, 1.0), ("blank", 5.0), ("c", 0.0), ("b", None))
+    shares = weights(
+        spark, ("a", 1.0), ("a", 2.0), (None, 1.0), ("blank", 5.0), ("c", 0.0), ("b", None)
+    )
     mix = mix_sources(corpus, shares, budget_share=9, max_epochs=2)
     assert_rows(
         mix.summary().drop("source"),

@@ -39,7 +39,9 @@ def brute_force(rows, percent):
         common = len(a & b) if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) else 0
         return common and 100 * common >= percent * (len(a) + len(b) - common)
 
-    least = least_reachable(sets, [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])])
+    least = least_reachable(
+        sets, [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])]
+    )
     return [(n, len(sets[n]), least[n], least[n] == n) for n in sets]
 
 
@@ -57,7 +59,9 @@ def test_crowded_families_lose_no_link(spark):
     chance.shuffle(texts)
     rows = list(enumerate(texts))
     with settings(spark, {BROADCAST_ROWS_SETTING: 0}):
-        found = near_duplicates(documents(spark, rows), 0.85, LshForest(region_size=4), block_size=16)
+        found = near_duplicates(
+            documents(spark, rows), 0.85, LshForest(region_size=4), block_size=16
+        )
     assert_rows(found, brute_force(rows, 85))
 
 
@@ -82,7 +86,14 @@ def test_odd_rows(spark):
 
 def test_dropping_keeps_all_columns_and_one_row_of_each_group(spark):
     text = prose(100, 1)
-    rows = [(2, text), (2, text), (5, edited(text, 50)), (7, prose(100, 2)), (None, text), (8, None)]
+    rows = [
+        (2, text),
+        (2, text),
+        (5, edited(text, 50)),
+        (7, prose(100, 2)),
+        (None, text),
+        (8, None),
+    ]
     corpus = documents(spark, rows)
     left = drop_near_duplicates(corpus)
     assert left.columns == corpus.columns

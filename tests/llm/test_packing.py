@@ -40,7 +40,9 @@ def encoders(request):
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(_PIECES)).map("".join), min_size=1))
+@given(
+    st.lists(st.none() | st.text() | st.lists(st.sampled_from(_PIECES)).map("".join), min_size=1)
+)
 def test_encoding_word_by_word_changes_no_id(encoders, texts):
     encoder, whole = encoders
     ids, bounds = encoder.encode(pa.array(texts, pa.string()))

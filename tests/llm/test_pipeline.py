@@ -19,9 +19,17 @@ def test_each_stage_takes_effect_on_planted_and_odd_rows(spark, sample_dir):
     good = (text for n, text in tuples(given.select("doc_id", "text")) if quality.get(n))
     original = " ".join(reversed(max(good, key=len).split()))
     planted = [(9001, original), *[(9002, original)] * 2, (9003, edited(original, 7))]
-    planted += [(9004, "buy " * 300), (9005, None), (9006, ""), (9007, LONG_TEXT), (None, original[:900])]
+    planted += [
+        (9004, "buy " * 300),
+        (9005, None),
+        (9006, ""),
+        (9007, LONG_TEXT),
+        (None, original[:900]),
+    ]
     extra = [(doc_id, text, None, None, None) for doc_id, text in planted]
-    docs = with_clashing_columns(given.union(table(spark, extra, queries.CORPUS_SCHEMAS["documents"])))
+    docs = with_clashing_columns(
+        given.union(table(spark, extra, queries.CORPUS_SCHEMAS["documents"]))
+    )
 
     columns, ids = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:

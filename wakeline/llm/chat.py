@@ -18,7 +18,8 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     """Plain conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees with one branch.
 
     Every row is a message, repeated ones too, and replies to the row before it. Rows go by turn,
-    null last, and then by role and text.
+    null last, and then by role and text. A conversation is numbered in one task, as it ends up in
+    one value anyway.
     """
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     numbered = turns.select("conv_id", F.row_number().over(in_order).alias("place"), "role", "text")
@@ -83,7 +84,8 @@ def _best_paths(nodes: DataFrame, branches: int) -> DataFrame:
     # Every height is a sum of distinct jumps. Longest first, the rows multiply only at the end.
     for power, jump in reversed(list(enumerate(jumps))):
         both = f"stack(2, node, height, above, height + {1 << power}) AS (node, height)"
-        steps = steps.join(jump, "node", "left").selectExpr("branch", both).where("node IS NOT NULL")
+        doubled = steps.join(jump, "node", "left").selectExpr("branch", both)
+        steps = doubled.where("node IS NOT NULL")
     return steps
 
 

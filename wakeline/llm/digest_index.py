@@ -1,7 +1,7 @@
 """A sharded cuckoo-filter index of the digests of the texts that are live in a corpus."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +88,7 @@ class DigestIndex:
         if n_shards == self.n_shards:
             return self
         stored = self.shards.select(F.inline(F.arrays_zip("keys", "copies"))).toDF("key", "copies")
-        larger = DigestIndex(empty_frame(stored.sparkSession, _SHARD), n_shards, self.keys_per_shard)
+        larger = replace(self, shards=empty_frame(stored.sparkSession, _SHARD), n_shards=n_shards)
         return larger._change(stored, _Shard.insert)
 
     def _by_shard(self, keys: DataFrame):
@@ -102,8 +102,7 @@ class DigestIndex:
             return shard.to_row(number[0])
 
         changed = self.shards.groupBy("shard").cogroup(self._by_shard(keys))
-        shards = materialize(changed.applyInArrow(apply, _SHARD))
-        return DigestIndex(shards, self.n_shards, self.keys_per_shard)
+        return replace(self, shards=materialize(changed.applyInArrow(apply, _SHARD)))
 
 
 def _counted(digests: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ _TILE_SIDE = 1024
 
 
 class Audit(NamedTuple):
-    """So many ``queries`` measure the recall. Under ``target``, up to ``attempts`` graphs are built."""
+    """So many ``queries`` measure the recall, which has ``attempts`` to reach ``target``."""
 
     queries: int = 1000
     target: float = 0.99
@@ -105,7 +105,7 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
 
 
 def _confirmed(graph: DataFrame, points: DataFrame, search: NnDescent) -> DataFrame:
-    """Each true link of the graph once, with the ``node``, ``first_id`` and ``copies`` of its ends."""
+    """Each true link once, with the ``node``, ``first_id`` and ``copies`` of both ends."""
     pairs = graph.where(F.col("cosine") >= search.floor).selectExpr(
         "least(node, other) AS node_a", "greatest(node, other) AS node_b"
     )
@@ -167,8 +167,10 @@ def _within_crowds(members: DataFrame, threshold: float) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         probes, others = tile.filter(tile["probing"]), tile.filter(pc.invert(tile["probing"]))
         linked = _links(probes, others, threshold)
-        of_probes = pa.table({"node": probes["node"], "linked": linked @ others["copies"].to_numpy()})
-        of_others = pa.table({"node": others["node"], "linked": probes["copies"].to_numpy() @ linked})
+        of_probes, of_others = (
+            pa.table({"node": side["node"], "linked": links @ facing["copies"].to_numpy()})
+            for side, links, facing in ((probes, linked, others), (others, linked.T, probes))
+        )
         return pa.concat_tables([of_probes, of_others.filter(pc.invert(others["probe"]))])
 
     tiled = tiles(sorted_out, "crowd", "node", F.lit(1 / _TILE_SIDE))

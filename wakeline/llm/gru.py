@@ -118,23 +118,26 @@ class Gru:
                 by_recalled * recalled * (1 - reset),
                 taken_in * (before - candidate) * update,
             ]
-            by_drive, by_echo = (np.concatenate([*by_gates, by]) for by in (by_candidate, by_recalled))
+            by_drive = np.concatenate([*by_gates, by_candidate])
+            by_echo = np.concatenate([*by_gates, by_recalled])
             by_input[:, step] = _affine_back(self.entry, embedded[step].T, by_drive, gradient.entry)
             gradient.recurrence += by_echo @ before.T
             from_later = (total * update + self.recurrence.T @ by_echo) * (inputs[step] != END)
         for unit, values in enumerate(by_input):
-            gradient.embedding[:, unit] = np.bincount(inputs.ravel(), values.ravel(), self.classes[-1])
+            gradient.embedding[:, unit] = np.bincount(
+                inputs.ravel(), values.ravel(), self.classes[-1]
+            )
         return state
 
     def _predict(self, states: np.ndarray, targets: np.ndarray, gradient: "Gru | None" = None):
-        """The targets' log probabilities. With a ``gradient`` to add to, also that by the states."""
+        """The targets' log probabilities and, with a ``gradient`` to add to, the states' blame."""
         wanted = self._class_of[targets]
         found, blame = _softmax(self.to_class, states, wanted, gradient and gradient.to_class)
         order = np.argsort(wanted, kind="stable")
         groups = bounds_of(np.bincount(wanted, minlength=len(self.to_class)))
         grouped, within = states.take(order, axis=1), np.zeros_like(states)
         for number in np.flatnonzero(np.diff(groups) * (np.diff(self.classes) - 1)).tolist():
-            rows, at = slice(*self.classes[number : number + 2]), slice(*groups[number : number + 2])
+            rows, at = (slice(*bounds[number : number + 2]) for bounds in (self.classes, groups))
             places, sink = targets[order[at]] - rows.start, gradient and gradient.to_token[rows]
             logs, within[:, at] = _softmax(self.to_token[rows], grouped[:, at], places, sink)
             found[order[at]] += logs
@@ -155,7 +158,7 @@ def _affine_back(weights, columns, blame, gradient: np.ndarray) -> np.ndarray:
 
 
 def _softmax(weights, states, wanted, gradient: np.ndarray | None):
-    """The log probability of each column's ``wanted`` row, and the loss's gradient by the states."""
+    """The log probability of each column's ``wanted`` row, and the gradient by the states."""
     odds, cells = _affine(weights, states), (wanted, np.arange(len(wanted)))
     odds -= odds.max(axis=0)
     logits = odds[cells]

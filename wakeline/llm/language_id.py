@@ -92,7 +92,7 @@ def _feature(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageTagger:
-    """A fitted field: ``weights`` by feature and language, and ``transitions`` between languages."""
+    """A fitted field: ``weights`` by feature and language, and ``transitions`` by two languages."""
 
     languages: tuple[str, ...]
     lexicon: _Lexicon

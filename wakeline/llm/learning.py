@@ -109,7 +109,8 @@ def train(
 
 def _epoch(optimiser: Ftrl, learn: Callable, seed: list[int]) -> Callable:
     def run(batches):
-        local, chance = replace(optimiser, state=optimiser.state.copy()), np.random.default_rng(seed)
+        local = replace(optimiser, state=optimiser.state.copy())
+        chance = np.random.default_rng(seed)
         for batch in sliced(batches):
             learn(local, batch, chance)
         yield pa.record_batch({"change": [(local.state - optimiser.state).tobytes()]})

@@ -26,6 +26,10 @@ _LOTS = 1 << 20
 _UPDATES_PER_SLICE = 64
 _MAX_LANES = 512
 
+# A step costs about the same for one text as for hundreds, so larger slices pay here.
+_TRAINED_BYTES = SLICE_BYTES
+_SCORED_BYTES = 2 * SLICE_BYTES
+
 _REPLICA = "tokens long, weights binary"
 _SCORED = (
     "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<long>"
@@ -73,7 +77,7 @@ class LanguageModel:
         def run(batches):
             vocabulary = Vocabulary(**shared.value)
             network = Gru(vocabulary.classes, hidden, weights)
-            return (_score(batch, vocabulary, network) for batch in sliced(batches, 2 * SLICE_BYTES))
+            return (_score(batch, vocabulary, network) for batch in sliced(batches, _SCORED_BYTES))
 
         texts = documents.select(F.col("doc_id").cast("long"), "text")
         scored = texts.mapInArrow(run, _SCORED).withColumn("row", F.monotonically_increasing_id())
@@ -132,7 +136,7 @@ def _train(
         vocabulary = Vocabulary(**shared.value)
         network = Gru(vocabulary.classes, recipe.hidden, weights.copy())
         squares, seen = np.ones_like(weights), 0
-        for batch in sliced(batches):
+        for batch in sliced(batches, _TRAINED_BYTES):
             keys, codes, _ = tokens_of(batch["text"])
             tokens = vocabulary.look_up(keys)[1][codes]
             lanes = min(-(-len(tokens) // (recipe.window * _UPDATES_PER_SLICE)), _MAX_LANES)
@@ -180,6 +184,8 @@ def _score(batch: pa.RecordBatch, vocabulary: Vocabulary, network: Gru) -> pa.Re
             "n_known": np.diff(bounds_of((count > 0)[codes])[bounds]),
             "log_counts": run_sums(log_count[codes], bounds),
             "score": predicted + run_sums(share_of_token[codes], bounds),
-            "rare": pa.ListArray.from_arrays(bounds_of(rare)[bounds].astype("i4"), keys[codes[rare]]),
+            "rare": pa.ListArray.from_arrays(
+                bounds_of(rare)[bounds].astype("i4"), keys[codes[rare]]
+            ),
         }
     )

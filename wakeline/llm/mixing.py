@@ -22,7 +22,7 @@ class Mix(NamedTuple):
     """A mix of ``documents``.
 
     ``sizes`` has a numbered ``row`` for each document, ``targets`` a row for each source, and
-    ``draws`` the ``row``, ``epoch``, ``finish_time`` and ``position`` (from 1) of all that is taken.
+    ``draws`` the ``row``, ``epoch``, ``finish_time`` and ``position`` (from 1) of what is taken.
     """
 
     documents: DataFrame
@@ -31,7 +31,7 @@ class Mix(NamedTuple):
     draws: DataFrame
 
     def summary(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Each input row's ``size`` and ``taken`` words, with ``source_size`` and ``target``."""
         repeats = self.draws.groupBy("row").count()
         taken = F.col("size") * F.coalesce("count", F.lit(0))
         return (
@@ -135,9 +135,8 @@ def _targets(supply: DataFrame, weights: DataFrame, budget: float, max_epochs: i
     """
     positive = weights.where("weight > 0 AND NOT isnan(weight)").groupBy("source")
     summed = positive.agg(F.sum("weight").cast("double").alias("weight"))
-    sources = materialize(
-        _join_by_source(supply, summed, "left").withColumn("most", F.col("source_size") * max_epochs)
-    )
+    weighted = _join_by_source(supply, summed, "left")
+    sources = materialize(weighted.withColumn("most", F.col("source_size") * max_epochs))
     all_weight = sources.agg(F.sum("weight")).first()[0] or 0.0
     in_order = InBands([]).with_running(
         sources.where("weight > 0").withColumn("dry_at", F.col("most") / F.col("weight")),

@@ -13,7 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from wakeline.llm.learning import Ftrl, Training, over_texts, sample_examples, sigmoid, train, visits
+from wakeline.llm.learning import (
+    Ftrl,
+    Training,
+    over_texts,
+    sample_examples,
+    sigmoid,
+    train,
+    visits,
+)
 from wakeline.llm.words import chain, hash_strings, owners, raw_bytes, run_sums, split_words
 from wakeline.runtime import scratch_scope
 
@@ -50,7 +58,7 @@ class QualityModel:
 def fit_quality(
     documents: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> QualityModel:
-    """Learn ``label`` (0 or 1, by ``doc_id``) from ``text``, on the sample that ``training`` bounds.
+    """Learn ``label`` (0 or 1, by ``doc_id``) from ``text``, on a sample that ``training`` bounds.
 
     Null ids and labels are skipped, and repeated examples count once. A text with both labels is
     an example of each. Without examples, every text scores 0.5.

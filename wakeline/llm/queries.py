@@ -66,7 +66,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as sequences of binary lengths up to 1,024, each with a checksum of its ids."""
+    """Every document as sequences of binary lengths up to 1,024, with checksums of their ids."""
     sequences = pack_documents(spread(read_corpus(spark, data_dir)), standard_tokenizer())
     return sequences.select(
         *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
@@ -124,17 +124,20 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The columns that need no model. DuckDB has no CRC-32, so a table "folds" tells what is held out.
 UNIGRAM_SCORES_SQL = r"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(translate(coalesce(text, ''),
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'), '')) AS token
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), '')) AS token
     FROM documents JOIN folds USING (doc_id)
 ), counts AS (
     SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
 )
 SELECT doc_id, count(*) AS n_tokens, count(seen) AS n_known,
        (SELECT sum(seen) FROM counts)::BIGINT AS train_tokens,
-       sum(log10((coalesce(seen, 0) + 1) / (SELECT sum(seen) + count(*) + 1 FROM counts))) AS base_score
+       sum(log10((coalesce(seen, 0) + 1) / (SELECT sum(seen) + count(*) + 1 FROM counts)))
+           AS base_score
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id
 """

@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.learning import Ftrl, Training, over_texts, sample_examples, sigmoid, train, visits
+from wakeline.llm.learning import (
+    Ftrl,
+    Training,
+    over_texts,
+    sample_examples,
+    sigmoid,
+    train,
+    visits,
+)
 from wakeline.llm.words import hash_affixes, hash_strings, owners, run_sums, sliced, split_words
 from wakeline.runtime import scratch_scope
 
@@ -51,7 +59,7 @@ _MIN_EVIDENCE = 10.8
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known ``features``, with their ``weights`` and then the intercept."""
+    """Sorted hashes of the known ``features``, with their ``weights`` and then the intercept."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -81,7 +89,7 @@ def fit_toxicity(
     pairing: float = 1.0,
     max_features: int = 100_000,
 ) -> ToxicityModel:
-    """Learn ``label`` (0 or 1, by ``doc_id``) from ``text``, on the sample that ``training`` bounds.
+    """Learn ``label`` (0 or 1, by ``doc_id``) from ``text``, on a sample that ``training`` bounds.
 
     ``pairing`` weighs the penalty on a change of logit when ``identity_terms`` are swapped. The
     model knows those terms and the ``max_features`` words and stems most tied to the label.

@@ -9,7 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.words import hash_affixes, hash_strings, raw_bytes, sliced, split_words
+from wakeline.llm.words import (
+    SLICE_BYTES,
+    hash_affixes,
+    hash_strings,
+    raw_bytes,
+    sliced,
+    split_words,
+)
 
 SPELLING_CLASSES = 64
 FREQUENCY_CLASSES = 32
@@ -44,7 +51,7 @@ def count_tokens(documents: DataFrame) -> DataFrame:
     """The ``count`` of every token's ``key`` in all of ``text``. Batches are counted first."""
 
     def count(batches):
-        for batch in sliced(batches):
+        for batch in sliced(batches, SLICE_BYTES):
             keys, codes, _ = tokens_of(batch["text"])
             yield pa.record_batch({"key": keys, "count": np.bincount(codes)})
 
@@ -73,7 +80,7 @@ class Vocabulary:
         """Summarise stored counts. At most ``held_words`` of them leave the cluster."""
         words = counts.where(F.col("key") != _END_KEY)
         levels = words.groupBy(F.col("count").alias("level")).count().orderBy(F.desc("level"))
-        level, size = (column.to_numpy() for column in levels.limit(held_words + 1).toArrow().columns)
+        level, size = map(np.asarray, levels.limit(held_words + 1).toArrow().columns)
         too_common = int(level[np.cumsum(size) > held_words].max(initial=0))
         held = words.where(F.col("count") > too_common).toArrow()
         held = held.sort_by([("count", "descending"), ("key", "ascending")])
@@ -98,7 +105,7 @@ class Vocabulary:
 
     @property
     def classes(self) -> np.ndarray:
-        """The bounds of the output classes: bands of equal root frequency, then spelling classes."""
+        """Bounds of the output classes: bands of equal root frequency, then spelling classes."""
         weight = np.sqrt(self.counts[: self.modelled] + 1)
         band = (np.cumsum(weight) - weight) * FREQUENCY_CLASSES // weight.sum()
         starts = np.flatnonzero(np.diff(band, prepend=-1))
