@@ -167,6 +167,15 @@ def test_a_backfill_that_stops_shows_exactly_one_issue(
     assert stored(spark, lake.silver) == {A: [2]}
 
 
+def test_what_the_tasks_of_a_killed_load_left_never_reaches_the_table(spark, lake):
+    lines = frame(spark, "silver_reports", [{"source_file": A, "row_no": 0, "sail": "POR 9"}])
+    leftovers = f"{lake.silver}/_temporary/0/task_202411100000_0001_m_000000"
+    silver_storage.write_silver(lines, leftovers)
+    deliver(lake, A, 1)
+    run(spark, lake)
+    assert stored(spark, lake.silver) == {A: [1]}
+
+
 @pytest.mark.parametrize("damage", ["bytes", "columns"])
 def test_unreadable_state_is_an_error_and_not_a_first_load(spark, lake, damage):
     log = State(lake.state).waterlines

@@ -1,5 +1,6 @@
 """The silver table: typed reports as partitioned Parquet."""
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,8 +42,11 @@ def write_partitioned(rows: DataFrame, path: str, column: str, mode: str) -> Non
     Rebalancing gives a small partition one file and splits a hot one over many tasks. Small
     partitions are not merged into few tasks, since their cost is in the files and not the bytes.
     """
+    writer = rows.hint("rebalance", F.col(column)).write.mode(mode).partitionBy(column)
+    # Under the same attempt number, a job would also commit what the tasks of a killed one left.
+    writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        rows.hint("rebalance", F.col(column)).write.mode(mode).partitionBy(column).parquet(path)
+        writer.parquet(path)
 
 
 def with_partition(reports: DataFrame, layout: str) -> DataFrame:
