@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.groups import by_group_size, group_limit, map_groups
 from wakeline.operators.ordered import InBands
-from wakeline.runtime import materialize, release
+from wakeline.runtime import materialize, release, scratch_scope
 from wakeline.schemas import ddl
 
 
@@ -104,18 +104,19 @@ def _contract_to_stars(edges: DataFrame, keys: list[str]) -> DataFrame:
     links, spent = edges, []
     while True:
         around = _both_ways(links, keys)
-        raised = materialize(
-            around.where("b > a")
-            .join(_least_neighbour(around, keys), at_node)
-            .selectExpr(*keys, "b AS a", "least AS b")
-            .distinct()
-        )
-        links = materialize(
-            raised.join(_least_neighbour(raised, keys), at_node)
-            .selectExpr(*keys, "IF(b = least, a, b) AS a", "least AS b")
-            .distinct()
-        )
-        release(raised, *spent)
+        with scratch_scope(edges.sparkSession) as keep:
+            raised = materialize(
+                around.where("b > a")
+                .join(_least_neighbour(around, keys), at_node)
+                .selectExpr(*keys, "b AS a", "least AS b")
+                .distinct()
+            )
+            links = keep(
+                raised.join(_least_neighbour(raised, keys), at_node)
+                .selectExpr(*keys, "IF(b = least, a, b) AS a", "least AS b")
+                .distinct()
+            )
+        release(*spent)
         spent = [links]
         # In a star, a node that points down to a smaller one has no other edge.
         degrees = _both_ways(links, keys).groupBy(at_node)
