@@ -22,7 +22,7 @@ from wakeline.llm.tokenizing import Encoder
 _PIECES = (*" \n\t\r\x1c\x85\xa0 　", " ", " ", "a", "é", "海", "«", "7", "'s", "<|endoftext|>")
 
 
-def reference_encoder(file):
+def whole_text_encoder(file):
     tokenizer = Tokenizer.from_file(file)
     tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
@@ -30,13 +30,13 @@ def reference_encoder(file):
 
 @pytest.fixture(scope="module")
 def ids_of():
-    return reference_encoder(queries.standard_tokenizer())
+    return whole_text_encoder(queries.standard_tokenizer())
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     file = os.path.join(os.environ["TOKENIZER_DIR"], request.param)
-    return Encoder(Path(file).read_text(encoding="utf-8")), reference_encoder(file)
+    return Encoder(Path(file).read_text(encoding="utf-8")), whole_text_encoder(file)
 
 
 @settings(database=None, deadline=None, max_examples=300)
