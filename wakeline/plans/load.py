@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.keys import KEY_PATTERN, START_MARK
 from wakeline.operators.races import RaceLookup, single_race
+from wakeline.operators.reissues import fingerprint
 from wakeline.operators.typed import to_silver
 from wakeline.operators.waterlines import (
     Waterline,
@@ -109,7 +110,7 @@ def backfill_silver(
     with many_files(spark):
         increment = _take(spark, bronze, options, marks, ~is_new())
         compared = store_increment(increment, silver, state, options)
-    origin = "IF(held, 'replaced', 'added') AS origin"
+    origin = "IF(held IS NULL, 'added', 'replaced') AS origin"
     return compared.selectExpr("source_file", "file_ts", origin, "differs")
 
 
@@ -149,11 +150,10 @@ def store_increment(
 
 def _issues(files: DataFrame, options: LoadOptions) -> DataFrame:
     """Each file's ``issue``: a hash of all that its typed rows depend on."""
-    names = 0
+    names = F.lit(None)
     if options.long_names is not None:
-        listed = options.long_names.select(F.xxhash64("sailor").alias("name"))
-        (names,) = listed.agg(F.sum(F.col("name").cast("decimal(20, 0)"))).first()
-    issue = F.bit_xor(F.xxhash64("race_id", "stamp", F.lit(str(names))))
+        names = options.long_names.agg(fingerprint("sailor")).scalar()
+    issue = F.xxhash64(F.bit_xor(F.xxhash64("race_id", "stamp")), names)
     return files.groupBy("source_file", "file_ts").agg(issue.alias("issue"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans.lake import Lake
 from wakeline.plans.state import State
-from wakeline.runtime import scratch_folder
+from wakeline.runtime import scratch_folder, spread
 from wakeline.sources.objects import write_objects
 from wakeline.sources.silver import with_partition
 from wakeline.sources.tables import read_table
@@ -12,7 +12,7 @@ from wakeline.sources.url_lists import import_url_lists
 
 
 def _copy_silver(rows: DataFrame, path: str, layout: str = "report_month") -> None:
-    with_partition(rows, layout).write.partitionBy(layout).parquet(path)
+    with_partition(spread(rows), layout).write.partitionBy(layout).parquet(path)
 
 
 def working_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.runtime import children, exists, make_folder, many_files, qualified
-from wakeline.sources.journal import append_new, read_journal
+from wakeline.sources.journal import append, append_new, read_journal
 from wakeline.sources.objects import ObjectFolder
 
 OK = 200
@@ -77,11 +77,14 @@ class RequestLog:
 
     def _take_in_notes(self) -> None:
         notes = self._notes(self._last_run())
-        if exists(self.spark, notes) and not exists(self.spark, f"{notes}/_logged"):
-            with many_files(self.spark):
-                noted = read_journal(self.spark, notes, REQUEST_LOG_SCHEMA)
-                append_new(noted.distinct(), self.path)
-            make_folder(self.spark, f"{notes}/_logged")
+        if not exists(self.spark, notes) or exists(self.spark, f"{notes}/_logged"):
+            return
+        # Only after a stop in this very step can the log hold some of the notes already.
+        add = append_new if exists(self.spark, f"{notes}/_logging") else append
+        make_folder(self.spark, f"{notes}/_logging")
+        with many_files(self.spark):
+            add(read_journal(self.spark, notes, REQUEST_LOG_SCHEMA), self.path)
+        make_folder(self.spark, f"{notes}/_logged")
 
     def _last_run(self) -> int:
         return max(map(int, children(self.spark, f"{self.path}/_runs")), default=0)

@@ -32,7 +32,7 @@ DEFAULT_LAYOUT = "report_time"
 
 # A file stream needs its partition column to come last.
 _STORED_SCHEMA = f"load_no bigint, {SILVER_SCHEMA}"
-_FILES_SCHEMA = "source_file string, file_ts string, issue bigint, held boolean"
+_FILES_SCHEMA = "source_file string, file_ts string, issue bigint, held array<string>"
 _LEDGER_SCHEMA = "source_file string, file_ts string, issue bigint, load_no bigint, month string"
 
 
@@ -103,9 +103,10 @@ class SilverTable:
         return self._current(self.spark.readStream.schema(declared.schema).parquet(self.path))
 
     def compare(self, files: DataFrame) -> DataFrame:
-        """Add to each ``source_file`` whether it is ``held``, and if its ``issue`` ``differs``.
+        """Add to each ``source_file`` and ``file_ts`` whether its ``issue`` ``differs``.
 
-        Only the ledger of the months that the files' ``file_ts`` span is read.
+        ``held`` is the span of its stored rows' snapshot keys, and null for a new file. Only the
+        ledger of the months that the files span is read.
         """
         self._settle()
         has_ledger = exists(self.spark, f"{self._ledger_path}/_SUCCESS")
@@ -114,9 +115,10 @@ class SilverTable:
             stored = self._stored_rows().select("source_file", "file_ts").distinct()
             self._enter(stored.withColumn("issue", F.lit(None).cast("long")), 0)
         latest = F.max_by(F.struct("issue"), "load_no").alias("loaded")
-        known = self._ledger_around(files).groupBy("source_file").agg(latest)
+        held = F.array(F.min("file_ts"), F.max("file_ts")).alias("held")
+        known = self._ledger_around(files).groupBy("source_file").agg(latest, held)
         return files.join(known, "source_file", "left").selectExpr(
-            *files.columns, "loaded IS NOT NULL AS held", "NOT issue <=> loaded.issue AS differs"
+            *files.columns, "held", "NOT issue <=> loaded.issue AS differs"
         )
 
     def replace_files(self, compared: DataFrame, reports: DataFrame) -> None:
@@ -147,7 +149,7 @@ class SilverTable:
         of_load = F.col("load_no").eqNullSafe(load_no)
         if exists(self.spark, self._step(load_no, "committed")):
             files = self._files(load_no)
-            if not (reissued := files.where("held")).isEmpty():
+            if not (reissued := files.where("held IS NOT NULL")).isEmpty():
                 rewrite_without(self._rows_of(reissued).where(~of_load), self.path)
             self._enter(files, load_no)
         else:
@@ -156,8 +158,8 @@ class SilverTable:
 
     def _rows_of(self, files: DataFrame) -> DataFrame:
         """The stored rows of some files. Parquet statistics skip the other snapshots."""
-        entries = self._ledger_around(files).join(files, "source_file", "left_semi")
-        in_span = within_span(self._stored_rows(), entries, "file_ts")
+        keys = files.select(F.explode("held").alias("file_ts"))
+        in_span = within_span(self._stored_rows(), keys, "file_ts")
         return in_span.join(files, "source_file", "left_semi")
 
     def _stored_rows(self) -> DataFrame:
