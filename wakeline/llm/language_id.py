@@ -116,7 +116,7 @@ class LanguageTagger:
 
     @property
     def _slice(self) -> int:
-        return SLICE_BYTES * 4 // max(len(self.languages), 4)
+        return SLICE_BYTES * 8 // max(len(self.languages), 4)
 
     def _marginals(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         words = split_words(texts)

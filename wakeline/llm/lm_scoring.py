@@ -27,8 +27,8 @@ _UPDATES_PER_SLICE = 64
 _MAX_LANES = 512
 
 # A step costs about the same for one text as for hundreds, so larger slices pay here.
-_TRAINED_BYTES = SLICE_BYTES
-_SCORED_BYTES = 2 * SLICE_BYTES
+_TRAINED_BYTES = 2 * SLICE_BYTES
+_SCORED_BYTES = 4 * SLICE_BYTES
 
 _REPLICA = "tokens long, weights binary"
 _SCORED = (

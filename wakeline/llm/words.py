@@ -15,7 +15,7 @@ import xxhash
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,7 +44,9 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     starts = bounds_of(np.asarray(pc.binary_length(texts).fill_null(0)) + 1)
     part = starts[:-1] * -(-starts[-1] // size) // max(starts[-1], 1)
     cuts = [*np.flatnonzero(np.diff(part, prepend=-1)), len(texts)]
-    return (slice(start, end) for start, end in pairwise(cuts))
+    yield from (slice(start, end) for start, end in pairwise(cuts))
+    # Workers are reused, and Arrow would keep what these slices needed from the next task.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
