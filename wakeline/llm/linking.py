@@ -11,11 +11,7 @@ from wakeline.operators.components import unite
 from wakeline.operators.groups import map_groups
 from wakeline.runtime import broadcast_if_small, materialize, release
 
-
-def to_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every node of some edges, with the least node that these edges connect it to."""
-    nodes, index = np.unique(np.concatenate([left, right]), return_inverse=True)
-    return nodes, nodes[unite(np.arange(len(nodes)), *np.split(index, 2))]
+_STARS = "node long, component long"
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -23,12 +19,17 @@ def components(edges: DataFrame) -> DataFrame:
 
     A component's least node has no row. Each step contracts the edges within every batch to
     stars, and then moves every node from its parent to its grandparent. The edges never grow in
-    number, and they are dealt by their larger end, so a hub's edges stay spread.
+    number, and those of a star are dealt by their leaves, so a hub's edges stay spread.
     """
-    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS component")
-    spent = []
+
+    def contract_in_place(batches):
+        for batch in batches:
+            yield from _contract(pa.table(batch)).to_batches()
+
+    links = edges.where("a != b").selectExpr("a AS node", "b AS component")
+    links, spent = links.mapInArrow(contract_in_place, _STARS), []
     while True:
-        stars = materialize(map_groups(links, ["node"], [], _contract, "node long, component long"))
+        stars = materialize(map_groups(links, ["node"], [], _contract, _STARS))
         release(*spent)
         roles = stars.selectExpr("stack(2, node, component, component, NULL) AS (component, above)")
         # A node is settled if it is a root, or a leaf with one parent.
@@ -46,8 +47,10 @@ def components(edges: DataFrame) -> DataFrame:
         spent = [stars, unsettled]
 
 
-def _contract(links: pa.Table, _: np.ndarray) -> pa.Table:
-    node, least = to_stars(links["node"].to_numpy(), links["component"].to_numpy())
+def _contract(links: pa.Table, _groups: np.ndarray | None = None) -> pa.Table:
+    """Link every node of some edges to the least node that these edges connect it to."""
+    node, index = np.unique([links["node"], links["component"]], return_inverse=True)
+    least = node[unite(np.arange(len(node)), *index)]
     return pa.table({"node": node, "component": least}).filter(node != least)
 
 
