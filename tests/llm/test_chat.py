@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.corpus import LONG_TEXT, table, with_clashing_columns
-from wakeline.llm.chat import format_reply_trees, thread_turns
+from wakeline.llm.chat import format_conversations, format_reply_trees, thread_turns
 from wakeline.llm.chat_template import ChatTemplate
 
 TEMPLATE = ChatTemplate()
+MESSAGE_SCHEMA = (
+    "conv_id long, message_id long, parent_id long, role string, text string, score double"
+)
 
 
 def messages(spark, rows):
-    schema = "conv_id long, message_id long, parent_id long, role string, text string, score double"
-    return with_clashing_columns(table(spark, rows, schema))
+    return with_clashing_columns(table(spark, rows, MESSAGE_SCHEMA))
 
 
 def turns(spark, rows):
@@ -76,6 +78,26 @@ def test_the_format_and_its_mask(spark):
     assert [chat.formatted[start:][:length] for start, length in chat.loss_spans] == ["é😀<\\/s>"]
 
 
+def test_plain_conversations_equal_their_trees_and_shuffle_their_texts_once(spark):
+    chance = random.Random(7)
+    rows = [
+        (
+            chance.choice([None, *range(60)]),
+            chance.choice([None, *range(9)]),
+            chance.choice([None, "user", "assistant"]),
+            chance.choice([None, "", "</s>", f"m{n}"]),
+        )
+        for n in range(400)
+    ]
+    source = turns(spark, [*rows, *rows[:20], (99, 0, "assistant", LONG_TEXT)])
+    chats = format_conversations(source)
+    trees = format_reply_trees(table(spark, thread_turns(source).collect(), MESSAGE_SCHEMA))
+    assert sorted(chats.collect(), key=str) == sorted(trees.collect(), key=str)
+    plan = chats._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 2, "one for the turns and one for the steps"
+    assert format_conversations(turns(spark, [])).collect() == []
+
+
 def test_no_mix_of_control_strings_breaks_the_round_trip(spark):
     atoms = ("", "\\", "\n", "<", "|", ">", "/s>", "</s>", "<|user|>\n", "[INST]", "$1")
     mixes = sorted({"".join(parts) for parts in product(atoms, repeat=3)})

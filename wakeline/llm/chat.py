@@ -1,8 +1,8 @@
 """Training conversations from reply trees, in DataFrame operations alone.
 
 Paths are found by self-joins on ids that double their reach each time, so a thread of 1,000
-replies takes ten joins. Texts are joined only to the chosen paths, and a task holds one path at
-a time, never a tree.
+replies takes ten joins. Texts take no part in that and are never stored. They meet the chosen
+paths in the last step, where a task holds one path at a time, never a tree.
 """
 
 from functools import reduce
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.chat_template import ChatTemplate
-from wakeline.runtime import broadcast_if_small, materialize, scratch_scope
+from wakeline.runtime import materialize, scratch_scope
 
 
 def thread_turns(turns: DataFrame) -> DataFrame:
@@ -49,14 +49,24 @@ def format_reply_trees(
     left out. Of rows with the same ids, the greatest by score, parent, role and text counts.
     Texts are never cut. No rows give no rows.
     """
+    return _render(_along_paths(messages, _best_paths(messages, branches)), template)
+
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """:func:`format_reply_trees` of :func:`thread_turns`, with the texts shuffled only once.
+
+    The shape of a thread does not depend on what is said in it, so its path is found without that.
+    """
+    silent = turns.withColumns({"role": F.lit(""), "text": F.lit("")})
+    steps = _best_paths(thread_turns(silent), branches=1)
+    # Dealt like the numbered turns, the steps meet them where they already are.
+    return _render(_along_paths(thread_turns(turns), steps.repartition("conv_id")), template)
+
+
+def _version(*contents: str) -> Column:
+    """What decides between rows with the same ids, of which the greatest counts."""
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    version = F.struct(score.alias("score"), "parent_id", "role", "text")
-    latest = messages.groupBy("conv_id", "message_id").agg(F.max(version).alias("version"))
-    with scratch_scope(messages.sparkSession) as keep:
-        nodes = keep(latest.select(_node("conv_id", "message_id").alias("node"), "version.*"))
-        steps = keep(_best_paths(nodes, branches))
-    turns = nodes.select("node", "role", "text").join(broadcast_if_small(steps), "node")
-    return _render(turns, template).select("branch.*", "formatted", "loss_spans")
+    return F.struct(score.alias("score"), "parent_id", *contents)
 
 
 def _node(tree: str, message: str) -> Column:
@@ -64,10 +74,21 @@ def _node(tree: str, message: str) -> Column:
     return F.struct(F.col(tree).alias("conv_id"), F.col(message).alias("message_id"))
 
 
-def _best_paths(nodes: DataFrame, branches: int) -> DataFrame:
-    """Each ``node`` of each chosen ``branch``, with its ``height`` above the leaf."""
-    parent = F.when(F.col("parent_id").isNotNull(), _node("node.conv_id", "parent_id"))
-    links = nodes.select("node", parent.alias("above"), F.lit(1).alias("length"), "score")
+def _best_paths(messages: DataFrame, branches: int) -> DataFrame:
+    """A stored table of each chosen ``branch``'s messages, with their ``height`` above its leaf."""
+    latest = messages.groupBy("conv_id", "message_id").agg(F.max(_version()).alias("version"))
+    links = latest.select("conv_id", "message_id", "version.*").select(
+        _node("conv_id", "message_id").alias("node"),
+        F.when(F.col("parent_id").isNotNull(), _node("conv_id", "parent_id")).alias("above"),
+        F.lit(1).alias("length"),
+        "score",
+    )
+    with scratch_scope(messages.sparkSession) as keep:
+        return keep(_choose(materialize(links), branches).select("node.*", "branch", "height"))
+
+
+def _choose(links: DataFrame, branches: int) -> DataFrame:
+    """Rank the leaves by their paths, and list each ``node`` above the best ones."""
     paths, jumps = _climb(links)
     answered = links.where("above IS NOT NULL").selectExpr("above AS node").distinct()
 
@@ -77,7 +98,7 @@ def _best_paths(nodes: DataFrame, branches: int) -> DataFrame:
         "branch_rank", F.row_number().over(by_merit)
     )
     leaf = F.col("node.message_id").alias("leaf_id")
-    branch = F.struct("node.conv_id", leaf, "branch_rank", mean.alias("branch_score"))
+    branch = F.struct(leaf, "branch_rank", mean.alias("branch_score"))
     steps = ranked.where(F.col("branch_rank") <= branches).select(
         branch.alias("branch"), "node", F.lit(0).alias("height")
     )
@@ -114,24 +135,44 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     return reduce(DataFrame.union, rooted), jumps
 
 
+def _along_paths(messages: DataFrame, steps: DataFrame) -> DataFrame:
+    """Give each step its ``role`` and ``text``. A message has at most one step for each branch.
+
+    One grouping both picks a message's version and brings it to its steps. Unlike a join, it needs
+    no shuffle where both sides are dealt by ``conv_id``.
+    """
+    ids = ["conv_id", "message_id"]
+    versions = messages.select(*ids, _version("role", "text").alias("version"))
+    places = steps.select(*ids, F.struct("branch", "height").alias("step"))
+    return (
+        versions.unionByName(places, allowMissingColumns=True)
+        .groupBy(ids)
+        .agg(F.max("version").alias("version"), F.collect_list("step").alias("steps"))
+        .where("version IS NOT NULL")
+        .select("conv_id", "version.role", "version.text", F.inline("steps"))
+    )
+
+
 def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    path = ["conv_id", "branch"]
     parts = turns.select(
-        "branch",
+        *path,
         (-F.col("height")).alias("place"),
         F.col("role").isin(*template.trained_roles).alias("trained"),
         template.header(F.col("role")).alias("header"),
         template.escape(F.col("text")).alias("body"),
     )
     length, footer = F.length("body"), len(template.footer)
-    so_far = Window.partitionBy("branch").orderBy("place")
+    so_far = Window.partitionBy(path).orderBy("place")
     start = F.sum(F.length("header") + length + footer).over(so_far) - footer - length
     span = F.when(F.col("trained"), F.struct("start", length.alias("length")))
     turn = F.struct("place", F.concat("header", "body", F.lit(template.footer)).alias("rendered"))
     return (
         parts.withColumn("start", start.cast("int"))
-        .groupBy("branch")
+        .groupBy(path)
         .agg(
             F.array_join(F.sort_array(F.collect_list(turn))["rendered"], "").alias("formatted"),
             F.sort_array(F.collect_list(span)).alias("loss_spans"),
         )
+        .select("conv_id", "branch.*", "formatted", "loss_spans")
     )
