@@ -132,10 +132,11 @@ class Gru:
     def _predict(self, states: np.ndarray, targets: np.ndarray, gradient: "Gru | None" = None):
         """The targets' log probabilities and, with a ``gradient`` to add to, the states' blame."""
         wanted = self._class_of[targets]
+        within, states = np.zeros_like(states), np.vstack([states, np.ones_like(states[0])])
         found, blame = _softmax(self.to_class, states, wanted, gradient and gradient.to_class)
         order = np.argsort(wanted, kind="stable")
         groups = bounds_of(np.bincount(wanted, minlength=len(self.to_class)))
-        grouped, within = states.take(order, axis=1), np.zeros_like(states)
+        grouped = states.take(order, axis=1)
         for number in np.flatnonzero(np.diff(groups) * (np.diff(self.classes) - 1)).tolist():
             rows, at = (slice(*bounds[number : number + 2]) for bounds in (self.classes, groups))
             places, sink = targets[order[at]] - rows.start, gradient and gradient.to_token[rows]
@@ -158,13 +159,16 @@ def _affine_back(weights, columns, blame, gradient: np.ndarray) -> np.ndarray:
 
 
 def _softmax(weights, states, wanted, gradient: np.ndarray | None):
-    """The log probability of each column's ``wanted`` row, and the gradient by the states."""
-    odds, cells = _affine(weights, states), (wanted, np.arange(len(wanted)))
+    """The log probability of each column's ``wanted`` row, and the gradient by the states.
+
+    ``states`` ends with a row of ones, so that the products take in the bias.
+    """
+    odds, cells = weights @ states, (wanted, np.arange(len(wanted)))
     odds -= odds.max(axis=0)
     logits = odds[cells]
     total = np.exp(odds, out=odds).sum(axis=0)
     if gradient is None:
         return logits - np.log(total), 0
-    odds *= 1 / total
-    odds[cells] -= 1
-    return logits - np.log(total), _affine_back(weights, states, odds, gradient)
+    odds[cells] -= total
+    gradient += odds @ (states / total).T
+    return logits - np.log(total), weights[:, :-1].T @ odds / total

@@ -9,6 +9,7 @@ weights, which are averaged after each stage.
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.gru import Gru
 from wakeline.llm.vocabulary import Vocabulary, count_tokens, tokens_of
-from wakeline.llm.words import SLICE_BYTES, as_matrix, bounds_of, run_sums, sliced
+from wakeline.llm.words import SLICE_BYTES, bounds_of, run_sums, sliced
 from wakeline.runtime import materialize
 
 _LOTS = 1 << 20
@@ -30,7 +31,10 @@ _MAX_LANES = 512
 _TRAINED_BYTES = 2 * SLICE_BYTES
 _SCORED_BYTES = 4 * SLICE_BYTES
 
-_REPLICA = "tokens long, weights binary"
+# Weights are averaged in pieces of this many, which spreads the averaging over the cluster.
+_PIECE_WEIGHTS = 1024
+
+_PIECE = "start long, tokens long, weights binary"
 _SCORED = (
     "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<long>"
 )
@@ -129,7 +133,7 @@ def _share(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
 def _train(
     texts: DataFrame, shared: Broadcast, weights: np.ndarray, recipe: Recipe, stage: int
 ) -> DataFrame:
-    """Each task's ``weights`` after AdaGrad on its texts, and how many ``tokens`` they had."""
+    """Pieces of each task's ``weights`` after AdaGrad on its texts, with their ``tokens``."""
     rate = recipe.rate / (1 + stage)
 
     def run(batches):
@@ -145,27 +149,31 @@ def _train(
                 network.vector -= rate * gradient / np.sqrt(squares)
             seen += len(tokens)
         if seen:
-            yield pa.record_batch({"tokens": [seen], "weights": [network.vector.tobytes()]})
+            starts = range(0, len(weights), _PIECE_WEIGHTS)
+            pieces = [network.vector[start : start + _PIECE_WEIGHTS].tobytes() for start in starts]
+            yield pa.record_batch(
+                {"start": starts, "tokens": [seen] * len(starts), "weights": pieces}
+            )
 
-    return texts.mapInArrow(run, _REPLICA)
+    return texts.mapInArrow(run, _PIECE)
 
 
 def _average(replicas: DataFrame, otherwise: np.ndarray) -> np.ndarray:
-    """The mean of the replicas by their tokens, taken in two levels so that few are collected."""
+    """The mean of the replicas by their tokens. Just one model is collected, however many ran."""
 
     def merge(batches):
-        tokens, summed = 0, 0
-        for batch in filter(len, batches):
-            counts = np.asarray(batch["tokens"])
-            tokens += counts.sum()
-            summed += counts @ as_matrix(batch["weights"], np.float32)
+        tokens, summed = defaultdict(int), defaultdict(float)
+        for batch in batches:
+            for start, seen, piece in zip(*batch.to_pydict().values()):
+                tokens[start] += seen
+                summed[start] += np.frombuffer(piece, np.float32) * np.float64(seen)
         if tokens:
-            mean = (summed / tokens).astype(np.float32)
-            yield pa.record_batch({"tokens": [tokens], "weights": [mean.tobytes()]})
+            means = [(summed[start] / tokens[start]).astype(np.float32) for start in tokens]
+            yield pa.record_batch({"start": list(tokens), "weights": list(map(bytes, means))})
 
-    mergers = math.isqrt(replicas.sparkSession.sparkContext.defaultParallelism)
-    merged = replicas.repartition(mergers).mapInArrow(merge, _REPLICA).toArrow().to_batches()
-    return next((as_matrix(mean["weights"], np.float32)[0] for mean in merge(merged)), otherwise)
+    merged = replicas.repartition("start").mapInArrow(merge, "start long, weights binary")
+    pieces = [np.frombuffer(piece, np.float32) for _, piece in sorted(merged.collect())]
+    return np.concatenate(pieces) if pieces else otherwise
 
 
 def _score(batch: pa.RecordBatch, vocabulary: Vocabulary, network: Gru) -> pa.RecordBatch:

@@ -21,6 +21,9 @@ from wakeline.llm.words import (
 SPELLING_CLASSES = 64
 FREQUENCY_CLASSES = 32
 
+# Every token pays for every output class, so spelling classes share a few of them.
+_SPELLINGS_PER_OUTPUT_CLASS = 16
+
 _END_KEY = 0
 
 
@@ -105,11 +108,12 @@ class Vocabulary:
 
     @property
     def classes(self) -> np.ndarray:
-        """Bounds of the output classes: bands of equal root frequency, then spelling classes."""
+        """Bounds of the output classes: bands of equal root frequency, then of spellings."""
         weight = np.sqrt(self.counts[: self.modelled] + 1)
         band = (np.cumsum(weight) - weight) * FREQUENCY_CLASSES // weight.sum()
         starts = np.flatnonzero(np.diff(band, prepend=-1))
-        return np.append(starts, self.modelled + np.arange(SPELLING_CLASSES + 1))
+        spellings = np.arange(0, SPELLING_CLASSES + 1, _SPELLINGS_PER_OUTPUT_CLASS)
+        return np.append(starts, self.modelled + spellings)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For distinct keys, their place here, or -1 if they are not held, and their token."""
