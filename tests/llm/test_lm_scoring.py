@@ -40,6 +40,21 @@ def test_the_next_token_probabilities_sum_to_one(network):
     assert np.exp(found[2::4]).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("lowest", [-128, -1000])
+def test_single_precision_exponentials_keep_their_bound(lowest):
+    values = np.linspace(lowest, 0, 200_001, dtype=np.float32)
+    found = gru._exp(values.copy(), top=values[-1:])
+    assert np.abs(found - np.exp(values.astype(float))).max() < 5e-5
+
+
+def test_single_precision_scores_and_learns_like_double(network):
+    tokens = np.append(np.random.default_rng(2).integers(1, 7, 199), END)
+    both = network, Gru(CLASSES, 3, network.vector.astype(np.float32))
+    scores = [each.log_probabilities(tokens, np.array([0, 200])) for each in both]
+    assert np.allclose(*scores, atol=2e-4)
+    assert np.allclose(*(next(each.gradients(tokens, 4, 8)) for each in both), atol=2e-3)
+
+
 def test_the_state_crosses_windows_but_not_documents(network, monkeypatch):
     long = np.append(np.random.default_rng(1).integers(1, 7, 50), END)
     alone = network.log_probabilities(long, np.array([0, 51]))

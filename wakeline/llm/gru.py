@@ -10,12 +10,14 @@ from itertools import pairwise
 
 import numpy as np
 
-from wakeline.llm.learning import sigmoid
 from wakeline.llm.words import bounds_of, by_position, owners
 
 END = 0
 
-_SCORED_AT_ONCE = 8192
+_SCORED_AT_ONCE = 16_384
+
+# So many halvings balance the error of the series in ``_exp`` against that of rounding.
+_HALVINGS = 7
 
 
 class Gru:
@@ -62,9 +64,10 @@ class Gru:
         state = np.zeros((self.hidden, len(bounds) - 1), self.vector.dtype)
         found = np.empty(len(tokens), self.vector.dtype)
         windows = np.flatnonzero(np.diff(steps[:-1] // _SCORED_AT_ONCE, prepend=-1))
+        embedding = self._padded_embedding()
         for first, last in pairwise([*windows, len(steps) - 1]):
             window = slice(steps[first], steps[last])
-            drive = _affine(self.entry, self.embedding.take(inputs[window], axis=0).T)
+            drive = self.entry @ embedding.take(inputs[window], axis=0).T
             states = np.empty((self.hidden, drive.shape[1]), state.dtype)
             for start, end in pairwise((steps[first : last + 1] - window.start).tolist()):
                 state, *_ = self._step(drive[:, start:end], state[:, : end - start])
@@ -88,87 +91,114 @@ class Gru:
             state = self._backpropagate(inputs[steps], targets[steps], state, gradient)
             yield gradient.vector
 
+    def _padded_embedding(self) -> np.ndarray:
+        """The embedding and a column of ones, so that a product takes in the bias."""
+        return np.hstack([self.embedding, np.ones_like(self.embedding[:, :1])])
+
     def _step(self, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, then the reset and update gates, the recalled part and the candidate."""
         split = 2 * self.hidden
         echo = self.recurrence @ state
-        gates = sigmoid(drive[:split] + echo[:split])
-        reset, update, recalled = gates[: self.hidden], gates[self.hidden :], echo[split:]
+        gates, recalled = echo[:split], echo[split:]
+        gates += drive[:split]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        reset, update = gates[: self.hidden], gates[self.hidden :]
         candidate = np.tanh(drive[split:] + reset * recalled)
         return candidate + update * (state - candidate), reset, update, recalled, candidate
 
     def _backpropagate(self, inputs, targets, state, gradient: "Gru") -> np.ndarray:
-        embedded = self.embedding.take(inputs, axis=0)
-        trace = []
-        for vectors, continues in zip(embedded, inputs != END):
-            before = state * continues
-            state, *inner = self._step(_affine(self.entry, vectors.T), before)
+        embedded = self._padded_embedding().take(inputs, axis=0)
+        continues, trace = (inputs != END).astype(state.dtype), []
+        for vectors, carried in zip(embedded, continues):
+            before = state * carried
+            state, *inner = self._step(self.entry @ vectors.T, before)
             trace.append((state, before, *inner))
         _, blame = self._predict(np.hstack([step[0] for step in trace]), targets.ravel(), gradient)
 
         from_later, by_input = 0, np.empty((self.hidden, *inputs.shape), state.dtype)
         blame = blame.reshape(by_input.shape)
+        by_drive = np.empty((3 * self.hidden, inputs.shape[1]), state.dtype)
+        by_reset, by_update, by_candidate = np.split(by_drive, 3)
         for step in reversed(range(len(inputs))):
             _, before, reset, update, recalled, candidate = trace[step]
             total = blame[:, step] + from_later
-            taken_in = total * (1 - update)
-            by_candidate = taken_in * (1 - candidate * candidate)
+            held = total * update
+            taken_in = total - held
+            np.multiply(taken_in, 1 - candidate * candidate, out=by_candidate)
             by_recalled = by_candidate * reset
-            by_gates = [
-                by_recalled * recalled * (1 - reset),
-                taken_in * (before - candidate) * update,
-            ]
-            by_drive = np.concatenate([*by_gates, by_candidate])
-            by_echo = np.concatenate([*by_gates, by_recalled])
-            by_input[:, step] = _affine_back(self.entry, embedded[step].T, by_drive, gradient.entry)
-            gradient.recurrence += by_echo @ before.T
-            from_later = (total * update + self.recurrence.T @ by_echo) * (inputs[step] != END)
+            np.multiply(by_recalled * recalled, 1 - reset, out=by_reset)
+            np.multiply(taken_in * update, before - candidate, out=by_update)
+            gradient.entry += by_drive @ embedded[step]
+            by_input[:, step] = self.entry[:, :-1].T @ by_drive
+            # The recurrence reaches the gates as the input does, but the candidate through a reset.
+            by_candidate[:] = by_recalled
+            gradient.recurrence += by_drive @ before.T
+            from_later = (held + self.recurrence.T @ by_drive) * continues[step]
+        fed = inputs.ravel().astype(np.intp)
         for unit, values in enumerate(by_input):
-            gradient.embedding[:, unit] = np.bincount(
-                inputs.ravel(), values.ravel(), self.classes[-1]
-            )
+            gradient.embedding[:, unit] = np.bincount(fed, values.ravel(), self.classes[-1])
         return state
 
     def _predict(self, states: np.ndarray, targets: np.ndarray, gradient: "Gru | None" = None):
         """The targets' log probabilities and, with a ``gradient`` to add to, the states' blame."""
-        wanted = self._class_of[targets]
-        within, states = np.zeros_like(states), np.vstack([states, np.ones_like(states[0])])
-        found, blame = _softmax(self.to_class, states, wanted, gradient and gradient.to_class)
-        order = np.argsort(wanted, kind="stable")
+        order = np.argsort(self._class_of.take(targets), kind="stable")
+        targets, columns = targets.take(order), np.arange(len(order))
+        wanted = self._class_of.take(targets).astype(np.intp)
         groups = bounds_of(np.bincount(wanted, minlength=len(self.to_class)))
-        grouped = states.take(order, axis=1)
-        for number in np.flatnonzero(np.diff(groups) * (np.diff(self.classes) - 1)).tolist():
-            rows, at = (slice(*bounds[number : number + 2]) for bounds in (self.classes, groups))
-            places, sink = targets[order[at]] - rows.start, gradient and gradient.to_token[rows]
-            logs, within[:, at] = _softmax(self.to_token[rows], grouped[:, at], places, sink)
-            found[order[at]] += logs
-        return found, gradient and blame + within.take(np.argsort(order), axis=1)
-
-
-def _affine(weights: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    product = weights[:, :-1] @ columns
-    product += weights[:, -1:]
-    return product
-
+        places = targets - self.classes.take(wanted)
+        cells = places * np.diff(groups).take(wanted) + columns - groups.take(wanted)
+        grouped = np.ones((self.hidden + 1, len(order)), states.dtype)
+        states.take(order, axis=1, out=grouped[:-1], mode="clip")
+        sink = gradient and gradient.to_class
+        found, blame = _softmax(self.to_class, grouped, wanted * len(order) + columns, sink)
+        spans = zip(pairwise(self.classes.tolist()), pairwise(groups.tolist()))
+        for (low, high), (start, end) in spans:
+            if start < end:
+                rows, at = slice(low, high), slice(start, end)
+                sink = gradient and gradient.to_token[rows]
+                logs, within = _softmax(self.to_token[rows], grouped[:, at], cells[at], sink)
+                found[at] += logs
+                if gradient:
+                    blame[:, at] += within
+        back = np.empty_like(order)
+        back[order] = columns
+        return found.take(back), gradient and blame.take(back, axis=1, mode="clip")
+
+
+def _softmax(weights, states, cells, gradient: np.ndarray | None):
+    """The log probabilities at flat ``cells``, one in each column, and the gradient by the states.
 
-def _affine_back(weights, columns, blame, gradient: np.ndarray) -> np.ndarray:
-    """Add to the ``gradient`` of the weights, and return that by the columns."""
-    gradient[:, :-1] += blame @ columns.T
-    gradient[:, -1] += blame.sum(axis=1)
-    return weights[:, :-1].T @ blame
+    ``states`` ends with a row of ones, so that the products take in the bias.
+    """
+    odds = weights @ states
+    top = odds.max(axis=0)
+    logs = odds.take(cells) - top
+    total = _exp(odds, top).sum(axis=0)
+    logs -= np.log(total)
+    if gradient is None:
+        return logs, None
+    odds.put(cells, odds.take(cells) - total)
+    share = 1 / total
+    gradient += odds @ (states * share).T
+    return logs, weights[:, :-1].T @ odds * share
 
 
-def _softmax(weights, states, wanted, gradient: np.ndarray | None):
-    """The log probability of each column's ``wanted`` row, and the gradient by the states.
+def _exp(values: np.ndarray, top: np.ndarray) -> np.ndarray:
+    """``exp(values - top)`` of values up to ``top``, in place, in single precision to 0.00005.
 
-    ``states`` ends with a row of ones, so that the products take in the bias.
+    NumPy's own is not vectorised on every processor, and then costs more than all the products.
+    This takes ``1 + y + y * y / 2`` of a much halved value ``y`` and squares it back up.
     """
-    odds, cells = weights @ states, (wanted, np.arange(len(wanted)))
-    odds -= odds.max(axis=0)
-    logits = odds[cells]
-    total = np.exp(odds, out=odds).sum(axis=0)
-    if gradient is None:
-        return logits - np.log(total), 0
-    odds[cells] -= total
-    gradient += odds @ (states / total).T
-    return logits - np.log(total), weights[:, :-1].T @ odds / total
+    reach = float(1 << _HALVINGS)
+    if values.dtype != np.float32 or top.max() - values.min() > reach:
+        return np.exp(values - top, out=values)
+    values -= top - reach
+    np.square(values, out=values)
+    values *= 0.5 / reach**2
+    values += 0.5
+    for _ in range(_HALVINGS):
+        np.square(values, out=values)
+    return values
