@@ -20,7 +20,7 @@ from wakeline.analytics.sphere import (
 )
 from wakeline.operators.components import connected_components, relabel, unite
 from wakeline.operators.groups import by_group_size, group_starts, join_salted, map_groups
-from wakeline.runtime import materialize
+from wakeline.runtime import materialize, release, scratch_scope
 from wakeline.schemas import SNAPSHOT, silver_schema
 
 _REPORT = [*SNAPSHOT, "sail"]
@@ -111,27 +111,34 @@ def _merges(boats: DataFrame, side: float, reach: float) -> Iterator[DataFrame]:
 
     Most pairs of nearby boxes are settled by their extents or by one sample boat from each. A
     pair that stays open, and is not joined some other way, is cut into smaller boxes and tested
-    again. At the latest, that ends when a box holds a single position.
+    again. At the latest, that ends when a box holds a single position. Of a step's tables, only
+    its merges outlast the next step.
     """
-    pairs = _nearby(_boxes(boats, side))
+    boxes = _boxes(boats, side)
+    pairs, spent, narrowed = _nearby(boxes), [boxes], []
     while True:
         tested = _within_reach(pairs, reach)
         links = tested.where("linked").select(*SNAPSHOT, "a", "b").distinct()
-        merged = materialize(connected_components(links, SNAPSHOT))
+        with scratch_scope(boats.sparkSession) as keep:
+            merged = keep(connected_components(links, SNAPSHOT))
         yield merged
 
         pairs = tested.where("NOT linked")
         for end in "ab":
             pairs = relabel(pairs, SNAPSHOT, end, merged)
         pairs = materialize(pairs.where("a != b").select(*SNAPSHOT, "box_a", "box_b"))
+        release(tested, *spent)
         if pairs.isEmpty():
+            release(pairs, *narrowed)
             return
 
         open_boxes = pairs.selectExpr(*SNAPSHOT, "explode(array(box_a, box_b)) AS box")
         boxed = boats.withColumn("box", _box(side))
         inside = boxed.join(open_boxes, [*SNAPSHOT, "box"], "left_semi")
         boats, side = materialize(relabel(inside, SNAPSHOT, "pack", merged)), side / _CUTS
+        release(*narrowed)
         boxes = _boxes(boats, side)
+        spent, narrowed = [pairs, boxes], [boats]
         for end in "ab":
             parts = boxes.selectExpr(*SNAPSHOT, f"parent AS box_{end}", f"info AS {end}")
             pairs = pairs.join(parts, [*SNAPSHOT, f"box_{end}"])
