@@ -294,7 +294,7 @@ def test_loads_keep_gold_current_and_write_only_what_they_touch(spark, lake):
         assert_rows(positions, [("POR 1", 900.0), ("POR 2", 700.0), ("POR 3", 700.0)])
         days = DailySummary(spark, lake.gold).read().select("race_day", "reports", "least_dtf")
         assert_rows(days, [("20241110", 2, 900.0), ("20241111", 2, 700.0)])
-    last_change = max(Path(lake.gold, "daily_summary").iterdir())
+    last_change = max(Path(lake.gold, "daily_summary").glob("shelf-*/*"))
     assert_rows(spark.read.parquet(str(last_change)).select("race_day"), [("20241111",)])
 
 

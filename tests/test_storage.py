@@ -98,6 +98,22 @@ def test_an_upsert_replaces_all_rows_of_its_keys_across_full_copies(spark, table
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_an_upsert_leaves_old_shelves_unlisted(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed, "CHANGES_PER_COPY", 2)
+    for key, revision in enumerate((0, 1000, 2999, 3000)):
+        table.upsert(values(spark, f"({key}, 'a')"), revision)
+    listed, children = [], keyed.children
+
+    def watched(spark, folder):
+        listed.append(Path(folder).name)
+        return children(spark, folder)
+
+    monkeypatch.setattr(keyed, "children", watched)
+    assert_rows(table.read(), [(key, "a") for key in range(4)])
+    assert listed[1:] == ["shelf-000003", "shelf-000002"]
+    assert table.revision() == 3000
+
+
 def test_an_upsert_that_stops_changes_nothing(spark, table):
     table.upsert(values(spark, "(1, 'a')"))
     with pytest.raises(PySparkException):

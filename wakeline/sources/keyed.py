@@ -1,7 +1,7 @@
 """Gold tables, whose rows are replaced key by key."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,6 +13,9 @@ from wakeline.runtime import children, empty_frame, exists
 # A full copy is written after this many changes, which bounds the work of a read.
 CHANGES_PER_COPY = 12
 
+# Revisions are filed on shelves of this many, so that a read lists only the latest ones.
+REVISIONS_PER_SHELF = 1000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -32,7 +35,7 @@ class KeyedTable:
     def revision(self) -> int:
         """Number of the last upsert that completed, or -1 before the first."""
         live = self._live_folders()
-        return int(live[-1].split("-")[0]) if live else -1
+        return int(live[-1].split("/")[-1].split("-")[0]) if live else -1
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -60,7 +63,8 @@ class KeyedTable:
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
 
     def _write(self, rows: DataFrame, revision: int, kind: str) -> str:
-        folder = f"{revision:09d}-{kind}-{uuid.uuid4().hex[:8]}"
+        shelf = f"shelf-{revision // REVISIONS_PER_SHELF:06d}"
+        folder = f"{shelf}/{revision:09d}-{kind}-{uuid.uuid4().hex[:8]}"
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         marked.parquet(f"{self.path}/{folder}")
         return folder
@@ -71,9 +75,17 @@ class KeyedTable:
     def _live_folders(self) -> list[str]:
         """The latest full copy and the completed changes since, oldest first."""
         live = []
-        for folder in reversed(children(self.spark, self.path)):
-            if folder[0].isdigit() and exists(self.spark, f"{self.path}/{folder}/_SUCCESS"):
+        for folder in self._newest_first():
+            if exists(self.spark, f"{self.path}/{folder}/_SUCCESS"):
                 live.insert(0, folder)
                 if "-full-" in folder:
                     break
         return live
+
+    def _newest_first(self, shelf: str = "") -> Iterator[str]:
+        """The folders of all revisions, shelved or not. A shelf is listed once it is reached."""
+        for name in reversed(children(self.spark, f"{self.path}/{shelf}")):
+            if name.startswith("shelf-"):
+                yield from self._newest_first(f"{shelf}{name}/")
+            elif name[0].isdigit():
+                yield shelf + name
