@@ -11,9 +11,10 @@ from pyspark import TaskContext
 
 from tests.builders import KEY_A, KEY_B, file_name, files_below, frame, write_files
 from tests.compare import assert_rows, tuples
-from wakeline.operators.manifest import snapshot_timeline
+from wakeline.operators.manifest import read_manifest, snapshot_timeline
 from wakeline.plans.download import download_snapshots
 from wakeline.plans.state import State
+from wakeline.sources import url_lists
 from wakeline.sources.request_log import RequestLog
 from wakeline.sources.web import LiveSite, RecordedSite, http_get
 
@@ -57,6 +58,17 @@ def test_a_schedule_includes_its_end_only_on_the_grid(spark, end, step, count, l
     assert (len(keys), len(set(keys)), max(keys)) == (count, count, (last,))
 
 
+@pytest.mark.parametrize("part_bytes", [1, 4, 9, 1000])
+def test_a_list_keeps_its_order_however_it_is_cut(spark, lake, monkeypatch, part_bytes):
+    monkeypatch.setattr(url_lists, "PART_BYTES", part_bytes)
+    folder, text = State(lake.state).url_lists, "z\r\n\n é\ny\rx\rw\rv\n \nz\na".encode()
+    write_files(folder, {"feed-1.txt": text, "feed-2.txt": b"", "notes.txt": b"b"})
+    parts = url_lists.read_url_lists(url_lists.scan_url_lists(spark, folder), folder)
+    assert parts.count() == -(-len(text) // part_bytes)
+    queue = read_manifest(parts).orderBy("queue_pos").select("feed_id", "url")
+    assert tuples(queue) == [(1, url) for url in ("z", " é", "y", "x", "w", "v", "a")]
+
+
 def test_failures_are_logged_and_a_restart_requests_only_what_is_pending(spark, lake, tmp_path):
     calls = tmp_path / "calls"
     write_files(lake.staging, {A: b""})

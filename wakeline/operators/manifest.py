@@ -47,13 +47,15 @@ def build_manifest(timeline: DataFrame) -> DataFrame:
 def read_manifest(queues: DataFrame) -> DataFrame:
     """The distinct URLs of each stored list, with the first ``queue_pos`` at which each stands.
 
-    Blank lines are skipped and take no position. Other lines are not trimmed.
+    Blank lines are skipped and take no position. Other lines are not trimmed. A list may come in
+    several rows, whose positions then count on from each row's ``first_pos``.
     """
+    first_pos = F.col("first_pos") if "first_pos" in queues.columns else F.lit(0).alias("first_pos")
     lines = F.filter(F.split("urls", "|".join(LINE_ENDS)), lambda line: strip(line) != "")
     return (
-        queues.select("feed_id", F.posexplode(lines).alias("queue_pos", "url"))
+        queues.select("feed_id", first_pos, F.posexplode(lines).alias("line_no", "url"))
         .groupBy("feed_id", "url")
-        .agg(F.min("queue_pos").alias("queue_pos"))
+        .agg(F.min(F.col("first_pos") + F.col("line_no")).alias("queue_pos"))
         .withColumn("object_key", object_key("url"))
         .withColumn("file_ts", snapshot_key("object_key", "xlsx"))
     )

@@ -18,7 +18,7 @@ from wakeline.plans.state import State
 from wakeline.runtime import many_files, materialize
 from wakeline.sources.objects import list_objects
 from wakeline.sources.request_log import OK, RequestLog
-from wakeline.sources.url_lists import read_url_lists, save_manifest
+from wakeline.sources.url_lists import read_url_lists, save_manifest, scan_url_lists
 from wakeline.sources.web import Site
 
 MAX_ATTEMPTS = 3
@@ -64,9 +64,10 @@ def fetch_snapshots(
 
 def _queued_urls(feeds: DataFrame, folder: str) -> DataFrame:
     spark = feeds.sparkSession
-    unlisted = feeds.join(read_url_lists(spark, folder), "feed_id", "left_anti")
+    unlisted = feeds.join(scan_url_lists(spark, folder), "feed_id", "left_anti")
     save_manifest(build_manifest(snapshot_timeline(unlisted)), folder)
-    return read_manifest(read_url_lists(spark, folder).join(feeds, "feed_id", "left_semi"))
+    lists = scan_url_lists(spark, folder).join(feeds, "feed_id", "left_semi")
+    return read_manifest(read_url_lists(lists, folder))
 
 
 def _standing(objects: DataFrame, log: RequestLog, max_attempts: int) -> DataFrame:

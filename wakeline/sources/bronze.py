@@ -12,6 +12,7 @@ from wakeline.runtime import exists, materialize
 from wakeline.schemas import BRONZE_CSV_OPTIONS, BRONZE_SCHEMA
 from wakeline.sources.objects import (
     copy_objects,
+    in_parts,
     list_objects,
     read_objects,
     reading_tasks,
@@ -43,14 +44,11 @@ def read_records(files: DataFrame, folder: str) -> DataFrame:
     added to the listing are kept.
     """
     labels = [name for name in files.columns if name not in ("path", "size_bytes", "modified_at")]
-    size, start = F.col("size_bytes"), F.col("start")
+    size = F.col("size_bytes")
     count, total, largest = files.agg(F.count("*"), F.sum(size), F.max(size)).first()
     tasks = reading_tasks(files.sparkSession, count + (total or 0) // PART_BYTES, total)
-    parts = (
-        files.where(size > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(PART_BYTES))))
-        .withColumn("end", F.when(start + PART_BYTES < size, start + PART_BYTES))
-        .select(*labels, "path", "start", "end", F.lit(0).alias("lines_before"))
+    parts = in_parts(files, PART_BYTES).select(
+        *labels, "path", "start", "end", F.lit(0).alias("lines_before")
     )
     if (largest or 0) > PART_BYTES:
         parts = _with_lines_before(parts.drop("lines_before"), folder, tasks)

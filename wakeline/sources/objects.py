@@ -223,6 +223,19 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.mapInArrow(descend, LISTING_SCHEMA).where("size_bytes IS NOT NULL")
 
 
+def in_parts(listed: DataFrame, part_bytes: int) -> DataFrame:
+    """One row for each byte range of a listed file, from ``start`` to ``end``.
+
+    A file's last range has no ``end``, and an empty file has no range.
+    """
+    size, following = F.col("size_bytes"), F.col("start") + part_bytes
+    return (
+        listed.where(size > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(part_bytes))))
+        .withColumn("end", F.when(following < size, following))
+    )
+
+
 def read_objects(listed: DataFrame, folder: str, tasks: int | None = None) -> DataFrame:
     """Add the ``content`` of each ``path`` in a stored listing. No other file is opened.
 

@@ -4,20 +4,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.runtime import empty_frame, exists
-from wakeline.sources.objects import write_lines, write_objects
+from wakeline.sources.objects import in_parts, read_objects, write_lines, write_objects
+
+PART_BYTES = 16 << 20
 
 
 def _list_name() -> Column:
     return F.format_string("feed-%d.txt", "feed_id").alias("source_file")
 
 
-def read_url_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """``feed_id`` and ``urls``, the whole text, of every list that is not empty."""
+def scan_url_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """``feed_id``, ``path`` and ``size_bytes`` of every list that is not empty. None is opened."""
     if not exists(spark, folder):
-        return empty_frame(spark, "feed_id bigint, urls string")
-    feed_id = F.regexp_extract("_metadata.file_name", r"\Afeed-(-?\d+)\.txt\z", 1)
-    return spark.read.load(folder, "binaryFile").select(
-        feed_id.try_cast("bigint").alias("feed_id"), F.col("content").cast("string").alias("urls")
+        return empty_frame(spark, "feed_id bigint, path string, size_bytes bigint")
+    name = F.col("_metadata.file_name")
+    feed_id = F.regexp_extract(name, r"\Afeed-(-?\d+)\.txt\z", 1).try_cast("bigint")
+    return (
+        spark.read.load(folder, "binaryFile")
+        .select(feed_id.alias("feed_id"), name.alias("path"), F.col("length").alias("size_bytes"))
+        .where("feed_id IS NOT NULL")
+    )
+
+
+def read_url_lists(lists: DataFrame, folder: str) -> DataFrame:
+    """The scanned lists in parts of whole lines, so that many tasks share a long one.
+
+    Returns ``feed_id``, the text as ``urls``, and ``first_pos``, which is above the position of
+    any line in the parts before.
+    """
+    parts = in_parts(lists, PART_BYTES).withColumn(
+        "size_bytes", F.coalesce("end", "size_bytes") - F.col("start")
+    )
+    # A string has fewer than 2 ** 31 bytes, and so fewer lines.
+    first_pos = F.shiftleft(F.floor(F.col("start") / PART_BYTES), 31)
+    return read_objects(parts, folder).select(
+        "feed_id", F.col("content").cast("string").alias("urls"), first_pos.alias("first_pos")
     )
 
 
