@@ -28,6 +28,22 @@ def all_links(vectors):
     return (units @ units.T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
 
 
+def brute_force(vectors):
+    linked = all_links(vectors)
+    least = unite(np.arange(len(vectors)), *np.nonzero(linked)).tolist()
+    return [(n, int(links.sum()), least[n], least[n] == n, 1.0) for n, links in enumerate(linked)]
+
+
+def along_an_arc(*groups):
+    """Near copies around points of one circle, from their angle in degrees, number and noise."""
+    angles, sizes, noises = zip(*groups)
+    centres = np.zeros((len(groups), 32))
+    centres[:, 0], centres[:, 1] = np.cos(np.radians(angles)), np.sin(np.radians(angles))
+    noise = np.random.default_rng(0).standard_normal((sum(sizes), 32))
+    vectors = np.repeat(centres, sizes, axis=0) + np.repeat(noises, sizes)[:, None] * noise
+    return vectors.astype(np.float32)
+
+
 def test_copies_pairs_and_crowds_equal_brute_force(spark):
     parts = [
         (1500, 1, 0),
@@ -47,6 +63,22 @@ def test_copies_pairs_and_crowds_equal_brute_force(spark):
     )
 
 
+def test_adjacent_crowds_keep_the_links_between_them(spark):
+    vectors = along_an_arc((0, 100, 0.012), (19, 100, 0.012))
+    result = embedding_duplicates(embeddings(spark, enumerate(vectors.tolist())))
+    assert_rows(result, [(n, 199, 0, n == 0, 1.0) for n in range(200)])
+
+
+def test_bridges_and_partly_linked_crowds_of_several_tiles_equal_brute_force(spark):
+    bridged = [(0, 60, 0.002), (22, 1, 0), (46, 60, 0.002)]
+    touching = [(120, 1100, 0.01), (148, 1100, 0.01), (240, 80, 0.045), (268, 40, 0.01)]
+    vectors = along_an_arc(*bridged, *touching, (30, 60, 0.1), (140, 60, 0.1))
+    vectors = np.vstack([vectors, vectors[::9]])
+    # With no recall asked for, the first search stands as it is.
+    rows, audit = embeddings(spark, enumerate(vectors.tolist())), Audit(target=0)
+    assert_rows(embedding_duplicates(rows, audit=audit), brute_force(vectors))
+
+
 def test_links_at_the_threshold_are_found_and_the_audit_tells_how_many(spark):
     vectors = clusters(1000, 2, 0.33, seed=1)
     expected = all_links(vectors).sum(axis=1)

@@ -1,27 +1,25 @@
 """Near-duplicate embeddings: the threshold edges of a neighbour graph built by NN-descent.
 
 Equal vectors are folded into one point. Edges are confirmed in double precision, so there is no
-false link. Where lists are full, the *crowd* around them is counted exactly without listing its
-pairs. A sample of points is then searched by brute force, and if too few of their links were
+false link. Where lists are full, every link of the *crowd* around them is found exactly, to any
+other point. A sample of points is then searched by brute force, and if too few of their links were
 found, the graph is seeded and refined again.
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.linking import components, tiles
+from wakeline.llm.crowds import TILE_SIDE, dot, links_between, tally_crowds
+from wakeline.llm.linking import components
 from wakeline.llm.nn_descent import NnDescent, descend, seed_graph
 from wakeline.llm.words import binary_runs, bounds_of, owners
 from wakeline.runtime import materialize, scratch_scope
 
-_TILE_SIDE = 1024
-
 
 class Audit(NamedTuple):
     """So many ``queries`` measure the recall, which has ``attempts`` to reach ``target``."""
@@ -47,7 +45,7 @@ def embedding_duplicates(
     """
     rows = embeddings.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    ).withColumn("norm", F.sqrt(_dot("vector", "vector")))
+    ).withColumn("norm", F.sqrt(dot("vector", "vector")))
     usable = F.expr("(norm > 0 AND norm < double('inf') AND vec_id IS NOT NULL) IS TRUE")
     with scratch_scope(embeddings.sparkSession) as keep:
         points = materialize(_distinct_points(rows.where(usable)))
@@ -56,14 +54,14 @@ def embedding_duplicates(
         for attempt in range(audit.attempts):
             graph = descend(points, seed_graph(points, graph, search, attempt), search)
             links = materialize(_confirmed(graph, points, search))
-            degrees = materialize(_degrees(graph, links, points, search.threshold))
+            tally = _tally(links, _crowds(graph, links), points, search.threshold)
             share = F.coalesce("linked", F.lit(0)) / F.col("expected")
-            audited = expected.join(degrees, "node", "left")
+            audited = expected.join(_degrees(tally), "node", "left")
             recall = audited.agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
             if recall >= audit.target:
                 break
 
-        facts = points.join(degrees, "node", "left").selectExpr(
+        facts = points.join(_degrees(tally), "node", "left").selectExpr(
             "vector", "first_id", "copies - 1 + coalesce(linked, 0) AS n_links"
         )
         placed = materialize(
@@ -72,8 +70,8 @@ def embedding_duplicates(
             .select("vec_id", "first_id", "n_links")
             .union(rows.where(~usable).selectExpr("vec_id", "vec_id", "0"))
         )
-        edges = links.select("a.first_id", "b.first_id").union(placed.select("vec_id", "first_id"))
-        labels = components(edges.toDF("a", "b")).toDF("vec_id", "component")
+        edges = tally.select("a", "b").union(placed.select("vec_id", "first_id"))
+        labels = components(edges).toDF("vec_id", "component")
         return keep(
             placed.join(labels, "vec_id", "left")
             .selectExpr(
@@ -86,10 +84,6 @@ def embedding_duplicates(
         )
 
 
-def _dot(left: str, right: str) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
-
-
 def _distinct_points(rows: DataFrame) -> DataFrame:
     def add_unit(batches):
         for batch in batches:
@@ -115,67 +109,42 @@ def _confirmed(graph: DataFrame, points: DataFrame, search: NnDescent) -> DataFr
         )
         for end in "ab"
     )
-    cosine = _dot("vector_a", "vector_b") / (F.col("norm_a") * F.col("norm_b"))
+    cosine = dot("vector_a", "vector_b") / (F.col("norm_a") * F.col("norm_b"))
     joined = pairs.distinct().join(a, "node_a").join(b, "node_b")
     return joined.where(cosine >= search.threshold).select("a", "b")
 
 
-def _degrees(graph: DataFrame, links: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
-    """How many rows of other points each ``node`` is ``linked`` with."""
-    ends = links.selectExpr(
-        "stack(2, a.node, b.node, b.copies, b.node, a.node, a.copies) AS (node, other, linked)"
+def _crowds(graph: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``crowd`` of each ``node`` that has a full list or is linked with one that has."""
+    full = graph.where("full AND place = 1").selectExpr("node", "node AS crowd")
+    if full.isEmpty():
+        return full
+    ends = links.selectExpr("stack(2, a.node, b.node, b.node, a.node) AS (node, other)")
+    stars = components(ends.join(full, "node").selectExpr("node AS a", "other AS b"))
+    placed = full.union(stars).union(stars.select("component", "component"))
+    return materialize(placed.groupBy("node").agg(F.min("crowd").alias("crowd")))
+
+
+def _tally(links: DataFrame, crowds: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """A stored tally of all links of the crowds, and of the ``links`` among the other points."""
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (own, other)").selectExpr(
+        "own.node AS node",
+        "other.node AS other",
+        "other.copies AS linked",
+        "own.first_id AS a",
+        "other.first_id AS b",
     )
-    full = graph.where("full AND place = 1").select("node")
-    if not full.isEmpty():
-        stars = components(ends.join(full, "node").selectExpr("node AS a", "other AS b"))
-        centres = stars.selectExpr("component AS node", "component").distinct()
-        crowds = materialize(stars.union(centres).toDF("node", "crowd"))
-        outside = (
-            ends.join(crowds, "node", "left")
-            .join(crowds.toDF("other", "other_crowd"), "other", "left")
-            .where("crowd IS NULL OR crowd IS DISTINCT FROM other_crowd")
-        )
-        members = materialize(points.drop("unit", "first_id").join(crowds, "node"))
-        ends = outside.select("node", "linked").union(_within_crowds(members, threshold))
-    return ends.groupBy("node").agg(F.sum("linked").alias("linked"))
-
+    if crowds.isEmpty():
+        return materialize(ends.drop("other"))
+    for end in ("node", "other"):
+        ends = ends.join(crowds.select(F.col("node").alias(end)), end, "left_anti")
+    with scratch_scope(points.sparkSession) as keep:
+        return keep(ends.drop("other").unionByName(tally_crowds(crowds, points, threshold)))
 
-def _within_crowds(members: DataFrame, threshold: float) -> DataFrame:
-    """Partial counts of each member's links within its crowd.
 
-    The *core*, within half the threshold's angle of the crowd's mean direction, is all linked by
-    the triangle inequality. Only the other members are compared, with everyone, in tiles.
-    """
-    axes = (
-        members.select("crowd", "norm", F.posexplode("vector"))
-        .groupBy("crowd", "pos")
-        .agg(F.sum(F.col("col") / F.col("norm")).alias("along"))
-        .groupBy("crowd")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "along")))["along"].alias("axis"))
-        .withColumn("axis_norm", F.sqrt(_dot("axis", "axis")))
-    )
-    edge_of_core = (math.sqrt((1 + threshold) / 2) + 1e-9) * F.col("norm") * F.col("axis_norm")
-    sorted_out = materialize(
-        members.join(materialize(axes), "crowd").select(
-            *members.columns, (_dot("vector", "axis") <= edge_of_core).alias("probe")
-        )
-    )
-    core = sorted_out.where("NOT probe")
-    core_rows = materialize(core.groupBy("crowd").agg(F.sum("copies").alias("core_rows")))
-    in_core = core.join(core_rows, "crowd").selectExpr("node", "core_rows - copies AS linked")
-
-    def compare(tile: pa.Table) -> pa.Table:
-        probes, others = tile.filter(tile["probing"]), tile.filter(pc.invert(tile["probing"]))
-        linked = _links(probes, others, threshold)
-        of_probes, of_others = (
-            pa.table({"node": side["node"], "linked": links @ facing["copies"].to_numpy()})
-            for side, links, facing in ((probes, linked, others), (others, linked.T, probes))
-        )
-        return pa.concat_tables([of_probes, of_others.filter(pc.invert(others["probe"]))])
-
-    tiled = tiles(sorted_out, "crowd", "node", F.lit(1 / _TILE_SIDE))
-    by_tile = tiled.groupBy("crowd", "down", "across")
-    return in_core.union(by_tile.applyInArrow(compare, "node long, linked long"))
+def _degrees(tally: DataFrame) -> DataFrame:
+    """How many rows of other points each ``node`` is ``linked`` with."""
+    return tally.groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
 def _brute_force(points: DataFrame, threshold: float, queries: int) -> DataFrame:
@@ -186,23 +155,11 @@ def _brute_force(points: DataFrame, threshold: float, queries: int) -> DataFrame
     def search(batches):
         found = np.zeros(len(shared.value), np.int64)
         for batch in batches:
-            for start in range(0, len(batch), _TILE_SIDE):
-                block = pa.table(batch[start : start + _TILE_SIDE])
-                found += _links(shared.value, block, threshold) @ block["copies"].to_numpy()
+            for start in range(0, len(batch), TILE_SIDE):
+                block = pa.table(batch[start : start + TILE_SIDE])
+                found += links_between(shared.value, block, threshold) @ block["copies"].to_numpy()
         counts = pa.table({"node": shared.value["node"], "expected": found})
         yield from counts.filter(found > 0).to_batches()
 
     partial = points.drop("unit").mapInArrow(search, "node long, expected long")
     return materialize(partial.groupBy("node").agg(F.sum("expected").alias("expected")))
-
-
-def _links(left: pa.Table, right: pa.Table, threshold: float) -> np.ndarray:
-    """Which rows of two bounded tables are different points and linked, in double precision."""
-    linked = np.zeros((len(left), len(right)), bool)
-    widths = [pc.list_value_length(side["vector"]).to_numpy() for side in (left, right)]
-    for width in np.intersect1d(*widths):
-        rows = [np.flatnonzero(of_side == width) for of_side in widths]
-        a, b = left.take(rows[0]), right.take(rows[1])
-        x, y = (pc.list_flatten(side["vector"]).to_numpy().reshape(-1, width) for side in (a, b))
-        linked[np.ix_(*rows)] = x @ y.T / np.outer(a["norm"], b["norm"]) >= threshold
-    return linked & (left["node"].to_numpy()[:, None] != right["node"].to_numpy())
