@@ -90,6 +90,30 @@ def test_links_at_the_threshold_are_found_and_the_audit_tells_how_many(spark):
     assert recall >= 0.99 and math.isclose(found.audited_recall[0], recall)
 
 
+def test_pairs_hidden_in_a_dense_region_are_all_found(spark):
+    # The region's vectors have a cosine of 0.85 with each other, and of 0.901 with one partner.
+    own, of_pair = np.eye(400), np.repeat(np.eye(200), 2, axis=0)
+    region = np.sqrt(np.hstack([np.full((400, 1), 0.85), 0.051 * of_pair, 0.099 * own]))
+    scattered = np.random.default_rng(0).standard_normal(region.shape)
+    vectors = np.vstack([region, scattered]).astype(np.float32)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    result = embedding_duplicates(rows, NnDescent(0.9, neighbours=1, block_size=2))
+    assert result.first().audited_recall == 1
+    assert_rows(result, brute_force(vectors))
+
+
+def test_misses_far_from_the_audited_points_are_found_too(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "_SEED_RECALL", 0.01)
+    vectors = clusters(300, 2, 0.3, seed=3)
+    # The opposite vectors leave the whole without a mean direction.
+    vectors = np.vstack([vectors, -vectors])
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    search, audit = NnDescent(0.9, neighbours=1, block_size=2), Audit(queries=50, attempts=1)
+    result = embedding_duplicates(rows, search, audit)
+    assert result.first().audited_recall == 1
+    assert_rows(result, brute_force(vectors))
+
+
 def test_neighbours_of_neighbours_complete_a_poor_seed(spark, monkeypatch):
     monkeypatch.setattr(nn_descent, "_SEED_RECALL", 0.5)
     vectors = clusters(40, 20, 0.15, seed=2)

@@ -3,7 +3,8 @@
 Equal vectors are folded into one point. Edges are confirmed in double precision, so there is no
 false link. Where lists are full, every link of the *crowd* around them is found exactly, to any
 other point. A sample of points is then searched by brute force, and if too few of their links were
-found, the graph is seeded and refined again.
+found, the graph is seeded more widely and refined again. If that does not help, the regions around
+the misses are compared exactly, and at last all points, so no result falls short of its audit.
 """
 
 from typing import NamedTuple
@@ -11,10 +12,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.crowds import TILE_SIDE, dot, links_between, tally_crowds
+from wakeline.llm.crowds import TILE_SIDE, cosines, dot, links_between, tally_crowds
 from wakeline.llm.linking import components
 from wakeline.llm.nn_descent import NnDescent, descend, seed_graph
 from wakeline.llm.words import binary_runs, bounds_of, owners
@@ -22,7 +23,10 @@ from wakeline.runtime import materialize, scratch_scope
 
 
 class Audit(NamedTuple):
-    """So many ``queries`` measure the recall, which has ``attempts`` to reach ``target``."""
+    """So many ``queries`` measure the recall, which must reach ``target``.
+
+    NN-descent has so many ``attempts``, each twice as wide, before exact comparison takes over.
+    """
 
     queries: int = 1000
     target: float = 0.99
@@ -49,18 +53,7 @@ def embedding_duplicates(
     usable = F.expr("(norm > 0 AND norm < double('inf') AND vec_id IS NOT NULL) IS TRUE")
     with scratch_scope(embeddings.sparkSession) as keep:
         points = materialize(_distinct_points(rows.where(usable)))
-        expected = _brute_force(points, search.threshold, audit.queries)
-        graph = None
-        for attempt in range(audit.attempts):
-            graph = descend(points, seed_graph(points, graph, search, attempt), search)
-            links = materialize(_confirmed(graph, points, search))
-            tally = _tally(links, _crowds(graph, links), points, search.threshold)
-            share = F.coalesce("linked", F.lit(0)) / F.col("expected")
-            audited = expected.join(_degrees(tally), "node", "left")
-            recall = audited.agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
-            if recall >= audit.target:
-                break
-
+        tally, recall = _audited_search(points, search, audit)
         facts = points.join(_degrees(tally), "node", "left").selectExpr(
             "vector", "first_id", "copies - 1 + coalesce(linked, 0) AS n_links"
         )
@@ -84,6 +77,60 @@ def embedding_duplicates(
         )
 
 
+def _audited_search(points: DataFrame, search: NnDescent, audit: Audit) -> tuple[DataFrame, float]:
+    """The tally of the cheapest search that reaches the audit's target, and its recall."""
+    threshold, graph = search.threshold, None
+    expected = _brute_force(points, threshold, audit.queries, F.xxhash64("vector"))
+    for attempt in range(audit.attempts):
+        graph = descend(points, seed_graph(points, graph, search, attempt, 2**attempt), search)
+        links = materialize(_confirmed(graph, points, search))
+        crowds = _crowds(graph, links)
+        tally = _tally(links, crowds, points, threshold)
+        if (recall := _recall(expected, tally)) >= audit.target:
+            return tally, recall
+
+    missed = points.join(_shares(expected, tally).where("share < 1"), "node", "left_semi")
+    regions = _around(missed, points, threshold)
+    crowds = materialize(regions.union(crowds.join(regions, "node", "left_anti")))
+    tally = _tally(links, crowds, points, threshold)
+    # The first sample chose the regions, so only another one can judge them.
+    expected = _brute_force(points, threshold, audit.queries, F.xxhash64(F.lit(1), "vector"))
+    if (recall := _recall(expected, tally)) >= audit.target:
+        return tally, recall
+
+    everyone = points.selectExpr("node", "bigint(size(vector)) AS crowd")
+    tally = _tally(links, materialize(everyone), points, threshold)
+    return tally, _recall(expected, tally)
+
+
+def _shares(expected: DataFrame, tally: DataFrame) -> DataFrame:
+    """The ``share`` of its links that was found for each audited ``node``."""
+    audited = expected.join(_degrees(tally), "node", "left")
+    return audited.selectExpr("node", "coalesce(linked, 0) / expected AS share")
+
+
+def _recall(expected: DataFrame, tally: DataFrame) -> float:
+    return _shares(expected, tally).agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+
+
+def _around(centres: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """Crowds of the points within twice the threshold's angle of a few audited ``centres``."""
+    asked = centres.select("node", "vector", "norm")
+    shared = points.sparkSession.sparkContext.broadcast(asked.toArrow())
+    least = 2 * max(threshold, 0) ** 2 - 1
+
+    def assign(batches):
+        for batch in batches:
+            for start in range(0, len(batch), TILE_SIDE):
+                block = pa.table(batch[start : start + TILE_SIDE])
+                near = cosines(shared.value, block) >= least
+                first = shared.value["node"].take(near.argmax(axis=0))
+                placed = pa.table({"node": block["node"], "crowd": first})
+                yield from placed.filter(near.any(axis=0)).to_batches()
+
+    return materialize(points.select(asked.columns).mapInArrow(assign, "node long, crowd long"))
+
+
 def _distinct_points(rows: DataFrame) -> DataFrame:
     def add_unit(batches):
         for batch in batches:
@@ -147,9 +194,9 @@ def _degrees(tally: DataFrame) -> DataFrame:
     return tally.groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
-def _brute_force(points: DataFrame, threshold: float, queries: int) -> DataFrame:
-    """The ``expected`` links of so many points, where they have any, from a scan of all points."""
-    asked = points.orderBy(F.xxhash64("vector")).limit(queries).select("node", "vector", "norm")
+def _brute_force(points: DataFrame, threshold: float, queries: int, lot: Column) -> DataFrame:
+    """The ``expected`` links of so many points drawn by ``lot``, where they have any, by a scan."""
+    asked = points.orderBy(lot).limit(queries).select("node", "vector", "norm")
     shared = points.sparkSession.sparkContext.broadcast(asked.toArrow())
 
     def search(batches):

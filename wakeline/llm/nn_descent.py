@@ -59,12 +59,15 @@ class NnDescent:
 
 
 def seed_graph(
-    points: DataFrame, graph: DataFrame | None, search: NnDescent, seed: int
+    points: DataFrame, graph: DataFrame | None, search: NnDescent, seed: int, effort: int = 1
 ) -> DataFrame:
-    """A stored graph, with the lists of ``graph`` improved from a new set of hyperplane orders."""
+    """A stored graph, with the lists of ``graph`` improved from a new set of hyperplane orders.
+
+    It takes ``effort`` times the orders that evenly spread points need. Dense regions need more.
+    """
     depth = math.log2(max(2 * points.count() / search.block_size, 2))
     together = (1 - math.acos(min(search.threshold, 0.999)) / math.pi) ** depth
-    orders = math.ceil(math.log(1 - _SEED_RECALL) / math.log(1 - together))
+    orders = effort * math.ceil(math.log(1 - _SEED_RECALL) / math.log(1 - together))
 
     def place(batches):
         for part in _by_width(batches):
