@@ -21,6 +21,7 @@ from wakeline.runtime import (
     settings,
 )
 from wakeline.sources import keyed
+from wakeline.sources.bronze import write_bronze
 from wakeline.sources.keyed import KeyedTable
 from wakeline.sources.objects import (
     ObjectFolder,
@@ -28,6 +29,7 @@ from wakeline.sources.objects import (
     encode_name,
     list_objects,
     read_objects,
+    records,
     write_objects,
 )
 
@@ -57,6 +59,25 @@ def test_objects_keep_their_names_and_bytes(spark, lake):
     assert all(name.startswith("staging/") for name in files_below(lake.root))
 
 
+@pytest.mark.parametrize("write, column", [(write_objects, "content"), (write_bronze, "csv")])
+def test_a_task_holds_few_of_its_files_at_a_time(spark, tmp_path, monkeypatch, write, column):
+    def guarded(batches):
+        for batch in batches:
+            if len(batch) > 20:
+                raise MemoryError(f"{len(batch)} files are held at once")
+            yield from records([batch])
+
+    monkeypatch.setattr("wakeline.sources.objects.records", guarded)
+    files = spark.range(100, numPartitions=1).selectExpr(
+        "id || '.csv' AS source_file",
+        "id || '.csv' AS bronze_key",
+        f"repeat('x', IF(id = 50, 3000000, 100000)) AS {column}",
+    )
+    write(files, str(tmp_path))
+    sizes = {name: len(content) for name, content in files_below(tmp_path).items()}
+    assert sizes == {f"{number}.csv": 100_000 for number in range(100)} | {"50.csv": 3_000_000}
+
+
 def test_an_object_may_have_the_name_of_a_sub_folder(spark, tmp_path):
     folder = ObjectFolder(f"file:{tmp_path}")
     for name in ("resent/a", "resent"):

@@ -13,7 +13,7 @@ from wakeline.operators.workbooks import (
     receipts_of,
 )
 from wakeline.plans.state import State
-from wakeline.runtime import exists, materialize
+from wakeline.runtime import exists, materialize, small_batches
 from wakeline.sources.bronze import write_bronze
 from wakeline.sources.journal import append_new
 from wakeline.sources.objects import read_objects
@@ -65,7 +65,8 @@ def publish_workbooks(
 
 def decode_workbooks(files: DataFrame, state: str) -> DataFrame:
     """The sheet rows of every readable workbook in ``files``. The others are reported."""
-    opened = materialize(open_workbooks(files), "json")
+    with small_batches(files.sparkSession):
+        opened = materialize(open_workbooks(files), "json")
     unreadable = opened.where("error IS NOT NULL")
     _report_rejects(unreadable.withColumn("verdict", F.lit("corrupt")), state)
     return grid_rows(opened)
@@ -84,7 +85,8 @@ def validate_workbooks(
     files: DataFrame, quarantine: str, form: SheetFormat = STANDARD_FORMAT
 ) -> DataFrame:
     """A verdict for every object in ``files``. Rejects are copied to ``quarantine`` with theirs."""
-    verdicts = materialize(receipts_of(convert_workbooks(files, form)))
+    with small_batches(files.sparkSession):
+        verdicts = materialize(receipts_of(convert_workbooks(files, form)))
     rejects = verdicts.where(~accepted()).select("source_file", "verdict", "error")
     append_new(files.select("source_file", "content").join(rejects, "source_file"), quarantine)
     ignored = files.where(~is_workbook()).selectExpr(

@@ -178,6 +178,15 @@ def fine_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {"spark.sql.files.minPartitionNum": 8 * cores})
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand rows to Python about a megabyte at a time, for rows that hold the content of files.
+
+    Left alone, Spark sends thousands of files at once, and each worker keeps the memory that its
+    largest batch took. A row that is larger than a batch still travels whole.
+    """
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20})
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share costly row work on a small table among all cores. A large table is not shuffled.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.keys import bronze_key
-from wakeline.runtime import exists, materialize
+from wakeline.runtime import exists, materialize, small_batches
 from wakeline.schemas import BRONZE_CSV_OPTIONS, BRONZE_SCHEMA
 from wakeline.sources.objects import (
     copy_objects,
@@ -102,7 +102,8 @@ def write_bronze(parts: DataFrame, folder: str) -> DataFrame:
         }
     )
     stored = storing(routed, {"own_key": folder, "own_name": aside}, "csv")
-    receipts = materialize(stored.drop("own_key", "own_name"))
+    with small_batches(spark):
+        receipts = materialize(stored.drop("own_key", "own_name"))
     claimed = receipts.where(_contested(key))
     if exists(spark, aside) and not claimed.isEmpty():
         winners = (

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wakeline.runtime import empty_frame, exists, qualified
+from wakeline.runtime import empty_frame, exists, qualified, small_batches
 from wakeline.schemas import ddl
 
 # ``path`` is where the object ``source_file`` lies below its folder.
@@ -192,7 +192,8 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 def run_for_effect(rows: DataFrame) -> None:
     """Compute rows whose tasks store something, and discard them."""
-    rows.write.format("noop").mode("append").save()
+    with small_batches(rows.sparkSession):
+        rows.write.format("noop").mode("append").save()
 
 
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
