@@ -7,6 +7,7 @@ from wakeline.functions.keys import feed_label
 from wakeline.operators.ordered import GroupOrder, per_group, with_run_number
 from wakeline.operators.series import reports
 from wakeline.operators.typed import with_snapshot_key
+from wakeline.runtime import fits_broadcast, materialize
 from wakeline.schemas import BOAT, BRONZE_COLUMNS, LINE, VALUE_COLUMNS
 
 
@@ -17,16 +18,68 @@ def fingerprint(*columns: str) -> Column:
     return F.struct(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)")))
 
 
+def _narrowed(layers: list[DataFrame], key: Column, keys: DataFrame) -> list[DataFrame]:
+    """The rows of each layer that have one of the ``keys``; all rows if that takes a shuffle."""
+    wanted = materialize(keys.toDF("wanted"))
+    if not fits_broadcast(wanted):
+        return layers
+    return [rows.join(F.broadcast(wanted), key == F.col("wanted"), "left_semi") for rows in layers]
+
+
+def shared_files(bronze: DataFrame, silver: DataFrame) -> list[DataFrame]:
+    """Bronze and silver, narrowed to the files that both hold. Only hashes of names are shuffled.
+
+    This spares work before a comparison. Every shared file stays, and other files may.
+    """
+    file_id = F.xxhash64("source_file")
+    issued, loaded = (rows.select(file_id.alias("file_id")).distinct() for rows in (bronze, silver))
+    return _narrowed([bronze, silver], file_id, issued.join(loaded, "file_id"))
+
+
+def _block() -> Column:
+    """The id that 64 consecutive lines of a file share."""
+    return F.xxhash64("source_file", F.shiftright(F.col("row_no").cast("long"), 6))
+
+
+def _unsettled_blocks(typed_bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """The blocks of both layers whose fingerprints differ, or in which a line comes twice.
+
+    Two issues of one line can differ from each other even though both layers hold them both.
+    """
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        distinct_lines = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(row_no & 63))")))
+        summaries = rows.groupBy(_block().alias("block")).agg(
+            fingerprint(*LINE, *VALUE_COLUMNS).alias("content"),
+            (F.count("row_no") > distinct_lines).alias("repeats"),
+        )
+        return summaries.alias(name)
+
+    return (
+        blocks(typed_bronze, "issued")
+        .join(blocks(silver, "loaded"), "block")
+        .where("issued.content <> loaded.content OR issued.repeats")
+        .select("block")
+    )
+
+
 def corrections(typed_bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per file and column: how many lines differ between bronze and silver, and which first."""
+    """Per file and column: how many lines differ between bronze and silver, and which first.
+
+    Few lines are ever corrected, so blocks of lines are compared by fingerprint first, and only
+    the values of the unsettled ones are shuffled. If those blocks are too many to broadcast, all
+    lines are compared by value. Both layers are read twice, so they should be stored tables.
+    """
+    layers = [typed_bronze, silver]
+    issued, loaded = _narrowed(layers, _block(), _unsettled_blocks(*layers))
 
     def values(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*LINE, F.struct(*VALUE_COLUMNS).alias(name))
 
     changed = (f"IF(loaded.{name} <=> issued.{name}, NULL, '{name}')" for name in VALUE_COLUMNS)
     return (
-        values(typed_bronze, "issued")
-        .join(values(silver, "loaded"), LINE)
+        values(issued, "issued")
+        .join(values(loaded, "loaded"), LINE)
         .withColumn("column_name", F.explode(F.array_compact(F.array(*map(F.expr, changed)))))
         .groupBy("source_file", "column_name")
         .agg(F.count_distinct("row_no").alias("changed_lines"), F.min("row_no").alias("first_row"))

@@ -87,9 +87,9 @@ GROUP BY source_file
 
 def corrected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and column, how many loaded values a reload from bronze would change."""
-    silver = read_table(spark, data_dir, "silver_reports")
-    loaded_files = silver.select("source_file").distinct()
-    rows = read_table(spark, data_dir, "bronze_rows").join(loaded_files, "source_file", "left_semi")
+    rows, silver = reissues.shared_files(
+        read_table(spark, data_dir, "bronze_rows"), read_table(spark, data_dir, "silver_reports")
+    )
     typed = to_silver(with_snapshot_key(rows), read_table(spark, data_dir, "long_names"))
     return reissues.corrections(materialize(typed), silver)
 

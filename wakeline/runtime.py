@@ -124,13 +124,18 @@ def release(*tables: DataFrame) -> None:
         _free(table.sparkSession, _folder_of.pop(table))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table of a few fixed-width columns has few enough rows to be broadcast."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return table.count() <= limit
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table of a few fixed-width columns for broadcast, if its row count allows.
 
     This spares the wide side of a join its shuffle. A larger table is joined as usual.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return table.hint("broadcast") if table.count() <= limit else table
+    return table.hint("broadcast") if fits_broadcast(table) else table
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
