@@ -1,5 +1,6 @@
 """Folders of objects, keyed tables and scratch space."""
 
+import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -78,6 +79,20 @@ def test_a_task_holds_few_of_its_files_at_a_time(spark, tmp_path, monkeypatch, w
     assert sizes == {f"{number}.csv": 100_000 for number in range(100)} | {"50.csv": 3_000_000}
 
 
+def test_a_long_listing_is_not_held_whole(tmp_path):
+    write_files(tmp_path, {f"{below}{n}": b"x" for below in ("", "a/b/") for n in range(4000)})
+    (tmp_path / "dangling").symlink_to("nowhere")
+    folder = ObjectFolder(f"file:{tmp_path}")
+    assert not list(folder.entries("absent"))
+    tracemalloc.start()
+    try:
+        listed = sum(1 for _ in folder.entries(recursive=True))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert listed == 8002 and peak < 100_000
+
+
 def test_an_object_may_have_the_name_of_a_sub_folder(spark, tmp_path):
     folder = ObjectFolder(f"file:{tmp_path}")
     for name in ("resent/a", "resent"):

@@ -19,9 +19,12 @@ from wakeline.schemas import BRONZE_COLUMNS, BRONZE_CSV_OPTIONS, BRONZE_HEADER
 from wakeline.sources.staging import WORKBOOK_SUFFIX
 from wakeline.sources.xlsx import Sheet, first_sheet
 
-# A part, and a batch of parts, ends once its cells and characters come to this many.
+# A part ends once its cells and characters come to this many.
 PART_SIZE = 1 << 20
 
+# A batch of parts ends sooner, as cells take many times their size while they are Python objects.
+_BATCH_SIZE = 1 << 16
+
 _PART_SCHEMA = pa.schema(
     {
         "source_file": pa.string(),
@@ -55,7 +58,7 @@ def open_workbooks(files: DataFrame, form: SheetFormat | None = None) -> DataFra
                 for part, part_size in _parts(name.as_py(), content.as_py(), form):
                     held.append(part)
                     size += part_size + 1
-                    if size >= PART_SIZE:
+                    if size >= _BATCH_SIZE:
                         yield pa.RecordBatch.from_pylist(held, _PART_SCHEMA)
                         held, size = [], 0
         if held:

@@ -13,6 +13,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS_SETTING = "spark.wakeline.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
+# About so much of the files' content goes to or from a Python worker at a time.
+BATCH_BYTES = 1 << 20
+
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders")
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -189,7 +192,7 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     Left alone, Spark sends thousands of files at once, and each worker keeps the memory that its
     largest batch took. A row that is larger than a batch still travels whole.
     """
-    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20})
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
 
 
 def spread(scan: DataFrame) -> DataFrame:

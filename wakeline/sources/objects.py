@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wakeline.runtime import empty_frame, exists, qualified, small_batches
+from wakeline.runtime import BATCH_BYTES, empty_frame, exists, qualified, small_batches
 from wakeline.schemas import ddl
 
 # ``path`` is where the object ``source_file`` lies below its folder.
@@ -110,8 +110,7 @@ class ObjectFolder:
     def entries(self, below: str = "", recursive: bool = False) -> Iterator[dict]:
         """Rows of the ``LISTING_SCHEMA``, without unfinished writes. A folder has no size."""
         start = f"{self._root}/{below}".rstrip("/")
-        selector = fs.FileSelector(start, allow_not_found=True, recursive=recursive)
-        for entry in self._store.get_file_info(selector):
+        for entry in self._walk(start, recursive):
             path = entry.path[len(self._root) + 1 :]
             if not _DRAFT.search(path):
                 yield {
@@ -122,6 +121,20 @@ class ObjectFolder:
                     "modified_at": (entry.mtime_ns or 0) // 1_000_000 * 1000,
                 }
 
+    def _walk(self, start: str, recursive: bool) -> Iterator[fs.FileInfo]:
+        """Arrow gives a listing only as a whole, so a mounted folder is read entry by entry."""
+        if self._store.type_name != "local" or not os.path.isdir(start):
+            selector = fs.FileSelector(start, allow_not_found=True, recursive=recursive)
+            yield from self._store.get_file_info(selector)
+            return
+        with os.scandir(start) as children:
+            for child in children:
+                entry = self._store.get_file_info(child.path)
+                if entry.type != fs.FileType.NotFound:
+                    yield entry
+                if recursive and entry.type == fs.FileType.Directory:
+                    yield from self._walk(entry.path, recursive)
+
     def open(self, path: str) -> pa.NativeFile:
         return self._store.open_input_file(f"{self._root}/{path}")
 
@@ -207,7 +220,7 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     uri, schema = qualified(spark, folder), to_arrow_schema(listing.schema)
 
     def as_batches(entries):
-        return (pa.RecordBatch.from_pylist(some, schema) for some in batched(entries, 10_000))
+        return (pa.RecordBatch.from_pylist(some, schema) for some in batched(entries, 1000))
 
     def top_level(_):
         return as_batches(ObjectFolder(uri).entries())
@@ -253,7 +266,7 @@ def read_objects(listed: DataFrame, folder: str, tasks: int | None = None) -> Da
             for number, row in enumerate(batch.select(place).to_pylist(), 1):
                 contents.append(objects.read(**row))
                 held += len(contents[-1])
-                if held >= _CHUNK_BYTES or number == len(batch):
+                if held >= BATCH_BYTES or number == len(batch):
                     rows = batch[number - len(contents) : number]
                     yield rows.append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0
